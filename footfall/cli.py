@@ -1,0 +1,274 @@
+"""The command line: one command per job, for a scheduler or a person to start.
+
+A command exits with 1 if a build fails its tests, the sessions are stale, or the lake refuses the
+request.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall import schemas
+from footfall.jobs import gold, ingest, marts, models, orders, refresh, silver, sql
+from footfall.operators.merge import SchemaChangeError
+from footfall.operators.quality import freshness
+from footfall.operators.sessions import GAP_MINUTES
+from footfall.runtime import build_session
+from footfall.sources.bronze import RETENTION_DAYS
+from footfall.sources.feed import LATEST, Feed
+from footfall.sources.lake import Lake
+from footfall.sources.table import ConcurrentWriteError, Table
+from footfall.streaming import upkeep
+from footfall.streaming.ingest import land_in_bronze
+from footfall.streaming.runner import INTERVAL_SECONDS, StreamSettings
+from footfall.streaming.sessions import sessionize_records
+
+log = logging.getLogger("footfall")
+
+SHOWN_ROWS = 100
+
+Option = tuple[str, dict]
+
+_COMMANDS: list[tuple[Callable, Sequence[Option]]] = []
+
+
+class StaleSourceError(RuntimeError):
+    """The sessions table has had no new data for longer than is allowed."""
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, show its report if it has one, and return the exit code."""
+    options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+
+    run, now = options.pop("run"), options.pop("now")
+    places = [options.pop(name) for name in ("lake", "silver_database", "gold_database")]
+    lake = Lake(spark or build_session(), *places)
+    try:
+        report = run(lake.at(now) if now else lake, **options)
+    except (
+        gold.FailedBuildError,
+        StaleSourceError,
+        SchemaChangeError,
+        ConcurrentWriteError,
+        LookupError,
+    ) as refusal:
+        log.error("%s", refusal)
+        return 1
+    if report is not None:
+        report.show(SHOWN_ROWS, truncate=False)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
+    parser.add_argument("--lake", required=True, help="the location of the lake")
+    for layer in ("silver", "gold"):
+        parser.add_argument(f"--{layer}-database", default=layer, help="a name or a full location")
+    parser.add_argument("--now", type=_instant, help="run on behalf of this time")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, options in _COMMANDS:
+        name = run.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for flag, details in options:
+            subparser.add_argument(flag, **details)
+    return parser
+
+
+def _command(*options: Option) -> Callable:
+    """Offer a function of the lake as a command. Each option becomes one of its arguments."""
+
+    def register(run: Callable) -> Callable:
+        _COMMANDS.append((run, options))
+        return run
+
+    return register
+
+
+def _option(flag: str, **details) -> Option:
+    return flag, details
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _start_position(text: str) -> str | datetime:
+    return _instant(text) if text[:1].isdigit() else text
+
+
+def _table(lake: Lake, name: str) -> Table:
+    layer, _, table = name.partition(".")
+    database = {"silver": lake.silver_database, "gold": lake.gold_database}.get(layer, layer)
+    return lake.table(database, table)
+
+
+def _stream_settings(lake: Lake, job: str, interval_seconds: int) -> StreamSettings:
+    return StreamSettings(lake.checkpoint(job), interval_seconds or None)
+
+
+_SOURCE = _option("source", help="a Parquet file or folder")
+_TABLE = _option("table", help="such as silver.sessions or gold.daily_revenue")
+_GAP = _option("--gap-minutes", type=int, default=GAP_MINUTES, help="the pause that ends a session")
+_INTERVAL = _option(
+    "--interval-seconds",
+    type=int,
+    default=INTERVAL_SECONDS,
+    help="the time between deliveries; with 0, work off what has arrived and stop",
+)
+
+
+@_command(_SOURCE)
+def load_catalog(lake: Lake, source: str) -> None:
+    """Replace the catalog with a complete product file."""
+    ingest.replace_catalog(lake, lake.spark.read.parquet(source))
+
+
+@_command(_SOURCE)
+def load_accounts(lake: Lake, source: str) -> None:
+    """Replace the registered shoppers with a complete file of them."""
+    lake.accounts.overwrite(lake.spark.read.parquet(source))
+
+
+@_command(_SOURCE)
+def upload_clicks(lake: Lake, source: str) -> None:
+    """Append typed clicks to bronze as gzipped JSON lines."""
+    lake.bronze.upload_clicks(lake.spark.read.parquet(source))
+
+
+@_command(_SOURCE)
+def upload_records(lake: Lake, source: str) -> None:
+    """Append raw stream records to bronze unchanged."""
+    lake.bronze.upload_records(lake.spark.read.parquet(source))
+
+
+@_command(_SOURCE, _option("--add-columns", action="store_true", help="accept new columns"))
+def merge_orders(lake: Lake, source: str, add_columns: bool) -> None:
+    """Merge a load of the order change feed into the orders table."""
+    orders.merge_order_changes(lake, lake.spark.read.parquet(source), add_columns=add_columns)
+
+
+@_command(_GAP)
+def bronze_to_silver(lake: Lake, gap_minutes: int) -> None:
+    """Turn new bronze files into validated, priced sessions."""
+    silver.bronze_to_silver(lake, gap_minutes)
+
+
+@_command()
+def silver_to_gold(lake: Lake) -> None:
+    """Rebuild and test the revenue mart, and publish it if it passes."""
+    gold.build_daily_revenue(lake).require_passed()
+
+
+@_command(_GAP)
+def hourly_refresh(lake: Lake, gap_minutes: int) -> None:
+    """Run bronze-to-silver and silver-to-gold. A retry is always safe."""
+    refresh.refresh(lake, gap_minutes)
+
+
+@_command(*[_option(day, type=date.fromisoformat) for day in ("first_day", "last_day")], _GAP)
+def backfill(lake: Lake, first_day: date, last_day: date, gap_minutes: int) -> None:
+    """Rebuild a range of the revenue mart's days from the clicks."""
+    gold.backfill_daily_revenue(lake, first_day, last_day, gap_minutes).require_passed()
+
+
+@_command(_GAP)
+def release_quarantine(lake: Lake, gap_minutes: int) -> DataFrame:
+    """Move the quarantined sessions that the current catalog repairs to silver."""
+    return silver.release_quarantined(lake, gap_minutes)
+
+
+@_command(_option("--only", nargs="+", choices=marts.MARTS, default=marts.MARTS, metavar="MART"))
+def build_marts(lake: Lake, only: Sequence[str]) -> None:
+    """Rebuild the further gold tables, such as the funnel and the cohorts."""
+    marts.build_marts(lake, only)
+
+
+@_command(_option("until", type=_instant, help="what comes later is held out, to test on"))
+def train_models(lake: Lake, until: datetime) -> None:
+    """Train, apply and measure the models."""
+    clicks, catalog = lake.events.read(), lake.products.read()
+    models.recommend_products(lake, clicks, catalog, until)
+    models.predict_purchases(lake, clicks, catalog, lake.accounts.read(), until)
+    models.segment_shoppers(lake, clicks)
+    models.forecast_revenue(lake, orders.read_orders(lake), catalog, until.astimezone(UTC).date())
+
+
+@_command()
+def check_freshness(lake: Lake) -> None:
+    """Warn after 6 hours without a new session, and fail after 24."""
+    grade = freshness(lake.sessions.read(), "session_end", [lake.clock()]).first()
+    verdict = f"{grade.status}: the newest session ended {grade.age_seconds} seconds ago"
+    if grade.status == "error":
+        raise StaleSourceError(verdict)
+    log.log(logging.INFO if grade.status == "pass" else logging.WARNING, verdict)
+
+
+@_command(_option("--retention-days", type=int, default=RETENTION_DAYS))
+def expire_bronze(lake: Lake, retention_days: int) -> DataFrame:
+    """Put old raw clicks out of reach, and count what is kept."""
+    return ingest.expire_bronze(lake, retention_days).orderBy("ingest_date", ascending=False)
+
+
+@_command(_option("statement"), _option("--output", help="write the whole result here, as Parquet"))
+def query(lake: Lake, statement: str, output: str | None) -> DataFrame | None:
+    """Run Spark SQL over the silver and gold tables."""
+    result = sql.run_sql(lake, statement)
+    return result.write.parquet(output) if output else result
+
+
+@_command(_TABLE)
+def history(lake: Lake, table: str) -> DataFrame:
+    """List a table's commits, newest first."""
+    return _table(lake, table).history().orderBy("snapshot_id", ascending=False)
+
+
+@_command(_TABLE, _option("snapshot_id", type=int))
+def restore(lake: Lake, table: str, snapshot_id: int) -> None:
+    """Make an earlier snapshot of a table current again."""
+    _table(lake, table).restore(snapshot_id)
+
+
+@_command(_TABLE)
+def compact(lake: Lake, table: str) -> None:
+    """Rewrite a table that many small commits have left in many small files."""
+    _table(lake, table).compact()
+
+
+@_command(_SOURCE, _INTERVAL)
+def stream_to_bronze(lake: Lake, source: str, interval_seconds: int) -> None:
+    """Follow a feed of raw records, and land them in bronze."""
+    records = Feed(lake.spark, source, schemas.STREAM_RECORD).stream()
+    land_in_bronze(records, lake.bronze, _stream_settings(lake, "landing", interval_seconds)).wait()
+
+
+@_command(_INTERVAL, _GAP)
+def stream_to_gold(lake: Lake, interval_seconds: int, gap_minutes: int) -> None:
+    """Follow bronze, and keep the sessions and the revenue mart current."""
+    upkeep.keep_revenue_current(lake, interval_seconds or None, gap_minutes).wait()
+
+
+@_command(
+    _SOURCE,
+    _option("--start", type=_start_position, default=LATEST, help="earliest, latest or a time"),
+    _INTERVAL,
+)
+def stream_sessions(lake: Lake, source: str, start: str | datetime, interval_seconds: int) -> None:
+    """Follow a feed of raw records, and store each session as it closes."""
+    feed = Feed(lake.spark, source, schemas.STREAM_RECORD)
+    settings = _stream_settings(lake, "sessions", interval_seconds)
+    sessionize_records(feed, start, lake.products.read(), lake.bronze_sessions, settings).wait()
+
+
+@_command(_SOURCE, _INTERVAL)
+def stream_orders(lake: Lake, source: str, interval_seconds: int) -> None:
+    """Follow the order change feed, and keep the orders table current."""
+    changes = Feed(lake.spark, source, schemas.ORDER_CHANGE).stream()
+    settings = _stream_settings(lake, "orders", interval_seconds)
+    upkeep.keep_orders_current(changes, lake, settings).wait()

@@ -44,6 +44,11 @@ def or_unknown(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(UNKNOWN))
 
 
+def page_of(url: Column | str) -> Column:
+    """A url without its query and fragment."""
+    return F.substring_index(F.substring_index(url, "#", 1), "?", 1)
+
+
 def campaign_of(url: Column | str) -> Column:
     """The first ``utm_campaign`` of a url, as written. Null if it is absent or empty."""
     return F.nullif(F.regexp_extract(url, r"[?&]utm_campaign=([^&#]*)", 1), F.lit(""))

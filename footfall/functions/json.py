@@ -28,18 +28,21 @@ def parse_line(payload: Column, fields: list[str]) -> Column:
 
     ``from_json`` stops at the end of the first value and would accept ``{...} junk``. So the line
     is parsed as the first element of an array whose second element is an end mark, which the
-    parser reaches only if the line holds one value and nothing else.
+    parser reaches only if the line holds one value and nothing else. The mark is the line's own
+    hash, so the line cannot imitate it.
     """
     element = schema_of(**dict.fromkeys([*fields, _END_MARK], TEXT))
-    wrapped = F.concat(F.lit('{"values":['), payload, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    end = [F.lit(f',{{"{_END_MARK}":"'), _end_mark(payload), F.lit('"}]}')]
+    wrapped = F.concat(F.lit('{"values":['), payload, *end)
     return F.from_json(F.when(is_one_line(payload), wrapped), _envelope(element), _STANDARD_JSON)
 
 
-def single_object(parsed: Column) -> Column:
-    """The fields found by :func:`parse_line`, or null unless the line was one JSON object."""
+def single_object(payload: Column, parsed: Column) -> Column:
+    """The fields that :func:`parse_line` found in a line, or null unless it was one JSON object."""
     values = parsed["values"]
     intact = parsed["damage"].isNull() & (F.size(values) == 2)
-    return F.when(intact & F.get(values, 1)[_END_MARK].isNotNull(), F.get(values, 0))
+    reached_end = F.get(values, 1)[_END_MARK] == _end_mark(payload)
+    return F.when(intact & reached_end, F.get(values, 0))
 
 
 def parse_instant(text: Column) -> Column:
@@ -84,5 +87,9 @@ def field_types(entries: Column) -> Column:
     return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
 
 
+def _end_mark(payload: Column) -> Column:
+    return F.xxhash64(payload).cast(TEXT)
+
+
 def _envelope(element: DataType) -> DataType:
     return schema_of(values=ArrayType(element), damage=TEXT)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
+DAY = timedelta(days=1)
 
 
 def utc_now() -> datetime:
@@ -25,7 +26,12 @@ def time_bucket(time: Column | str, width: timedelta) -> Column:
 
 def utc_date(time: Column | str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(time_bucket(time, timedelta(days=1)).cast("int"))
+    return F.date_from_unix_date(time_bucket(time, DAY).cast("int"))
+
+
+def midnight(day: Column | str) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * (DAY // timedelta(seconds=1)))
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:

@@ -31,9 +31,10 @@ def replace_catalog(lake: Lake, products: DataFrame) -> None:
 
 def apply_catalog_uploads(lake: Lake, uploads: DataFrame) -> None:
     """Store each upload in turn, oldest first, so that the table's history holds every version."""
-    uploaded = F.unix_micros("uploaded_at").alias("uploaded")
-    for (moment,) in uploads.select(uploaded).distinct().orderBy("uploaded").collect():
-        replace_catalog(lake, uploads.where(F.col("uploaded_at") == F.timestamp_micros(F.lit(moment))))
+    uploaded = F.unix_micros("uploaded_at")
+    for (moment,) in sorted(uploads.select(uploaded).distinct().collect()):
+        uploaded_then = F.col("uploaded_at") == F.timestamp_micros(F.lit(moment))
+        replace_catalog(lake, uploads.where(uploaded_then))
 
 
 def load_bronze(lake: Lake) -> None:

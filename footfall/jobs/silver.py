@@ -43,7 +43,7 @@ class SessionCounts(NamedTuple):
 
 
 def bronze_to_silver(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCounts:
-    """Turn the new bronze files into priced sessions: valid ones in silver, others in quarantine."""
+    """Turn new bronze files into priced sessions: valid ones in silver, others in quarantine."""
     load_bronze(lake)
     return refresh_sessions(lake, gap_minutes)
 
@@ -82,7 +82,7 @@ def refresh_sessions(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCount
 
 
 def _refresh_slots(lake: Lake, gap_minutes: int) -> Snapshot:
-    """Append the slots of new events, or rebuild all if they rest on other prices or another gap."""
+    """Append the slots of new events, or rebuild all after a change of prices or of the gap."""
     events, products = lake.events.snapshot(), lake.products.snapshot()
     if not products.snapshot_id:
         raise LookupError(f"there is no catalog at {lake.products.location} to price sessions by")

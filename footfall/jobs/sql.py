@@ -29,8 +29,11 @@ WHERE activity_date IS NOT NULL AND category IS NOT NULL AND revenue > 0
 
 
 def register_views(lake: Lake) -> None:
-    """Make the current version of each core table available to SQL under its name."""
-    for table in (lake.sessions, lake.quarantine_sessions, lake.daily_revenue):
+    """Make the current version of the sessions, the orders and all of gold available by name.
+
+    The accounts are left out, since they hold personal data in the clear.
+    """
+    for table in (lake.sessions, lake.quarantine_sessions, *lake.gold_tables()):
         table.read().createOrReplaceTempView(table.name)
     read_orders(lake).createOrReplaceTempView("live_orders")
 

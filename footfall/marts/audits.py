@@ -21,10 +21,13 @@ from footfall.operators.sessions import (
     session_id,
 )
 from footfall.operators.windows import over_preceding, time_chunk
-from footfall.schemas import AMOUNT, BALANCE
+from footfall.schemas import AMOUNT, BALANCE, DOUBLE
 
 WATERMARK_DELAYS = (0, 15, 60, 1800, 3600, 86400)
 
+# In seconds: the stream's watermark, the hourly refresh, and a daily report.
+LATENCY_LIMITS = {"over_15_seconds": 15, "over_an_hour": 3600, "over_a_day": 86400}
+
 _DAY_AND_CATEGORY = ["activity_date", "category"]
 
 
@@ -132,22 +135,74 @@ def revenue_reconciliation(clicks: DataFrame, orders: DataFrame, catalog: DataFr
     )
 
 
+def revenue_anomalies(mart: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """The days on which a category's revenue is over ``factor`` times above or below the usual.
+
+    The row tests of the mart cannot see a lost or doubled load. ``usual`` is the median of the same
+    weekday in the ``weeks`` before, of which more than half must be in the mart. A row that should
+    be there and is not counts as no revenue, up to the mart's last day.
+    """
+    dated = mart.where(F.col("activity_date").isNotNull())
+    weeks_back = F.col("weeks_back")
+    revenue, usual = F.col("revenue").cast(DOUBLE), F.col("usual")
+    compared = (
+        dated.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy(F.date_add("activity_date", weeks_back * 7).alias("activity_date"), "category")
+        .agg(
+            total(F.when(weeks_back == 0, F.col("revenue"))).alias("revenue"),
+            F.median(F.when(weeks_back > 0, revenue)).alias("usual"),
+            F.count(F.when(weeks_back > 0, revenue)).alias("known"),
+        )
+    )
+    anomaly = F.when(revenue > usual * factor, "surge").when(revenue < usual / factor, "slump")
+    return (
+        compared.where(F.col("activity_date") <= dated.select(F.max("activity_date")).scalar())
+        .where((F.col("known") > weeks / 2) & (usual > 0))
+        .select(*_DAY_AND_CATEGORY, "revenue", "usual", anomaly.alias("anomaly"))
+        .where(F.col("anomaly").isNotNull())
+    )
+
+
+def ingest_latency(clicks: DataFrame) -> DataFrame:
+    """Per ingest date, how long the clicks took from the device to the lake.
+
+    ``early`` clicks arrived before their own time, which shows a clock that runs ahead.
+    """
+    delay = F.col("delay")
+    return (
+        clicks.withColumn("delay", seconds_between("event_time", "received_at"))
+        .groupBy(utc_date("received_at").alias("ingest_date"))
+        .agg(
+            F.count("*").alias("clicks"),
+            F.count_if(delay < 0).alias("early"),
+            *[F.count_if(delay > limit).alias(name) for name, limit in LATENCY_LIMITS.items()],
+            F.max(delay).alias("max_seconds"),
+        )
+    )
+
+
 def watermark_lateness(clicks: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
     """How many clicks and users would be late under each watermark delay, in seconds.
 
     A click lags by the distance from its time to the newest time among all clicks received before
-    it. Clicks received together are taken oldest first, so they cannot make each other late.
+    it. Only one row per instant of arrival is put in order, however many clicks came with it.
     """
-    arrivals = clicks.groupBy("received_at", "event_time", "user_id").count()
-    lagged = over_preceding(
+    arrivals = clicks.groupBy("received_at").agg(F.max("event_time").alias("latest"))
+    seen_before = over_preceding(
         arrivals,
         "newest",
         F.max,
-        F.col("event_time"),
+        F.col("latest"),
         keys=[],
-        order=["received_at", "event_time"],
+        order=["received_at"],
         chunk=time_chunk("received_at"),
-    ).withColumn("lag", seconds_between("event_time", "newest"))
+    )
+    lagged = (
+        clicks.groupBy("received_at", "event_time", "user_id")
+        .count()
+        .join(seen_before, "received_at")
+        .withColumn("lag", seconds_between("event_time", "newest"))
+    )
     per_user = lagged.groupBy("user_id").agg(
         *sums("count"),
         *[

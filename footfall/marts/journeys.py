@@ -1,4 +1,4 @@
-"""What happens within sessions: the funnel, abandoned carts and the effect of the gap setting."""
+"""What happens within sessions: landings, the funnel, abandoned carts and the gap setting."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
-from footfall.functions.clicks import ADD_TO_CART, PURCHASE, VIEW, is_event, or_unknown, time_of
+from footfall.functions.clicks import (
+    ADD_TO_CART,
+    PURCHASE,
+    VIEW,
+    is_event,
+    or_unknown,
+    page_of,
+    time_of,
+)
 from footfall.functions.time import utc_date, whole_seconds_between
 from footfall.operators.catalog import enrich
 from footfall.operators.sessions import GAP_MINUTES, SessionRule
@@ -16,6 +24,28 @@ FUNNEL_STEPS = {"viewed": VIEW, "carted": ADD_TO_CART, "purchased": PURCHASE}
 SWEPT_GAPS = (5, 15, 30, 60, 1440)
 
 
+def landing_pages(clicks: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Per page on which sessions begin: how many end after that one click, and how many buy.
+
+    Of several first clicks the smallest page counts. A click without a url gives the null page.
+    """
+    rule = SessionRule(gap_minutes)
+    entry = F.struct("event_time", F.isnull("url"), page_of("url").alias("page"))
+    slots = rule.slots(
+        clicks, F.min(entry).alias("entry"), F.bool_or(is_event(PURCHASE)).alias("bought")
+    )
+    return (
+        rule.merge(slots, F.min("entry").alias("entry"), F.bool_or("bought").alias("bought"))
+        .groupBy(F.col("entry.page").alias("landing_page"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("event_count") == 1).alias("bounces"),
+            F.count_if("bought").alias("purchase_sessions"),
+        )
+        .withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+    )
+
+
 def session_funnel(
     clicks: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:
@@ -71,11 +101,13 @@ def cart_abandonment(
         "session_number",
         utc_date(rule.over_session(F.min("first_time"))).alias("activity_date"),
     )
-    shopping = clicks.where(is_event(ADD_TO_CART, PURCHASE) & F.col("product_id").isNotNull())
     items = (
-        rule.attach(shopping, sessions)
-        .groupBy("user_id", "session_number", "activity_date", "product_id")
+        clicks.where(is_event(ADD_TO_CART, PURCHASE) & F.col("product_id").isNotNull())
+        .groupBy("user_id", rule.slot(), "product_id")
         .agg(F.min(time_of(ADD_TO_CART)).alias("added"), F.max(time_of(PURCHASE)).alias("bought"))
+        .join(sessions, ["user_id", "slot"])
+        .groupBy("user_id", "session_number", "activity_date", "product_id")
+        .agg(F.min("added").alias("added"), F.max("bought").alias("bought"))
         .where(F.col("added").isNotNull())
     )
     abandoned = F.col("bought").isNull() | (F.col("bought") < F.col("added"))

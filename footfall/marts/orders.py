@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, total
-from footfall.functions.time import shifted, utc_date
+from footfall.functions.time import shifted, utc_date, whole_seconds_between
 from footfall.operators.merge import latest_per_key
 from footfall.operators.sessions import GAP_MINUTES, SessionRule, session_id
 from footfall.operators.temporal import interval_join
@@ -18,7 +18,7 @@ from footfall.operators.windows import over_preceding
 from footfall.schemas import BALANCE
 
 DELETE = "D"
-CANCELLED = "cancelled"
+CANCELLED, SHIPPED = "cancelled", "shipped"
 
 # An order's history is sorted in stretches of 2**16 log positions, however long it is.
 _CHUNK_BITS = 16
@@ -87,6 +87,32 @@ def daily_ledger(changes: DataFrame) -> DataFrame:
     )
 
 
+def order_outcomes(changes: DataFrame) -> DataFrame:
+    """What became of each day's live orders: shipped and how fast, cancelled, or paid back.
+
+    Shipping is read from the whole history, since a later refund replaces an order's status.
+    """
+    state = F.struct("op", "status", "refunded", "ordered_at")
+    orders = changes.groupBy("order_id").agg(
+        F.max_by(state, "change_seq").alias("state"),
+        F.min(F.when(F.col("status") == SHIPPED, F.col("changed_at"))).alias("shipped_at"),
+    )
+    seconds_to_ship = whole_seconds_between("ordered_at", "shipped_at")
+    return (
+        orders.select("state.*", "shipped_at")
+        .where(F.col("op") != DELETE)
+        .groupBy(utc_date("ordered_at").alias("order_date"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count("shipped_at").alias("shipped"),
+            F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
+            F.count_if(F.col("refunded") > 0).alias("paid_back"),
+            total("refunded").alias("refunds"),
+            (F.avg(seconds_to_ship) / 3600).alias("avg_hours_to_ship"),
+        )
+    )
+
+
 def match_sessions(
     orders: DataFrame, clicks: DataFrame, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:

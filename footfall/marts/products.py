@@ -84,7 +84,10 @@ def frequent_product_sets(
     rule = SessionRule(gap_minutes)
     sessions = rule.number(rule.slots(clicks)).select("user_id", "slot", session_id())
     members = materialize(
-        rule.attach(_with_product(clicks, ADD_TO_CART, PURCHASE), sessions)
+        _with_product(clicks, ADD_TO_CART, PURCHASE)
+        .select("user_id", rule.slot(), "product_id")
+        .distinct()
+        .join(sessions, ["user_id", "slot"])
         .select(F.col("session_id").alias("basket"), F.col("product_id").alias("item"))
         .distinct(),
         "baskets",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import sums, total
 from footfall.functions.clicks import PURCHASE, is_event, or_unknown
-from footfall.functions.time import utc_date
+from footfall.functions.time import midnight, utc_date
 from footfall.operators.merge import side_by_side
 from footfall.operators.quality import Check, accepted_range, not_null, valid_sessions
 from footfall.operators.sessions import GAP_MINUTES, build_sessions
@@ -112,16 +112,12 @@ def point_in_time_revenue(
     ``first_catalog`` holds until the first upload. An upload is complete, so a product that it
     lacks is unpriced even if an older version listed it.
     """
-    purchases = (
-        clicks.where(is_event(PURCHASE))
-        .groupBy("product_id", "event_time")
-        .agg(F.count("*").alias("purchases"))
-    )
+    moments = uploads.select("uploaded_at").distinct()
     dated = as_of_join(
-        purchases,
-        uploads.select("uploaded_at"),
+        _purchases_between(clicks, moments),
+        moments,
         keys=[],
-        left_time="event_time",
+        left_time="since",
         right_time="uploaded_at",
     ).alias("purchase")
     versions = uploads.unionByName(first_catalog, allowMissingColumns=True).alias("version")
@@ -132,12 +128,30 @@ def point_in_time_revenue(
     unpriced = F.when(F.col("price").isNull(), F.col("purchases")).otherwise(0)
     return (
         dated.join(versions, in_force, "left")
-        .groupBy(
-            utc_date("event_time").alias("purchase_date"), or_unknown("category").alias("category")
-        )
+        .groupBy(utc_date("since").alias("purchase_date"), or_unknown("category").alias("category"))
         .agg(
             *sums("purchases"),
             F.sum(unpriced).alias("unpriced"),
             total(F.col("price") * F.col("purchases")).alias("revenue"),
         )
     )
+
+
+def _purchases_between(clicks: DataFrame, moments: DataFrame) -> DataFrame:
+    """Count each product's ``purchases`` per stretch without a midnight or an upload in it.
+
+    A stretch is named by its beginning, ``since``. This leaves about one row per product and day,
+    so the clicks themselves are never shuffled or sorted.
+    """
+    uploads_by_day = moments.groupBy(utc_date("uploaded_at").alias("day")).agg(
+        F.collect_list("uploaded_at").alias("that_day")
+    )
+    last_upload = F.array_max(F.filter("that_day", lambda moment: moment <= F.col("event_time")))
+    since = F.coalesce(last_upload, midnight("day"))
+    return (
+        clicks.where(is_event(PURCHASE))
+        .withColumn("day", utc_date("event_time"))
+        .join(uploads_by_day, "day", "left")
+        .groupBy("product_id", since.alias("since"))
+        .agg(F.count("*").alias("purchases"))
+    )

@@ -1,10 +1,13 @@
 """How automated a user's traffic looks, so that crawlers can be kept out of conversion figures.
 
-There are no labels to learn from. The score is the mean of signals that an analyst can check, each
-rising from 0 at a value that people reach to 1 at a value that they do not.
+There are no labels to learn from, so the score rests on signals that an analyst can check. They
+count as independent evidence: being active around the clock is enough by itself, while not shopping
+only adds to other signs.
 """
 
+import math
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +18,32 @@ from footfall.functions.time import seconds_between, time_bucket, utc_date
 from footfall.operators.sessions import SessionRule
 from footfall.operators.windows import over_preceding, time_chunk
 
-# Each signal's value where it is still human, and where it is surely automated.
-SIGNALS = {
-    "longest_session_hours": (3.0, 12.0),
-    "hours_per_active_day": (3.0, 12.0),
-    "clicks_per_active_day": (50.0, 300.0),
-    "pause_variation": (0.7, 0.2),
-    "shopping_share": (0.1, 0.01),
-}
+
+class Signal(NamedTuple):
+    """Evidence that rises evenly from 0 at the ``human`` value to ``weight`` at ``automated``."""
+
+    name: str
+    human: float
+    automated: float
+    weight: float
+
+    def evidence(self) -> Column:
+        """The evidence against a user, which is 0 where the signal is missing."""
+        way = (F.col(self.name) - self.human) / (self.automated - self.human)
+        return F.least(F.greatest(way, F.lit(0)), F.lit(1)) * self.weight
+
+
+SIGNALS = [
+    Signal("longest_session_hours", human=6, automated=24, weight=0.9),
+    Signal("hours_per_active_day", human=6, automated=14, weight=0.9),
+    Signal("clicks_per_active_day", human=100, automated=500, weight=0.7),
+    Signal("pause_variation", human=0.6, automated=0.1, weight=0.7),
+    Signal("shopping_share", human=0.1, automated=0.01, weight=0.3),
+]
 
 # Below this many clicks, even pauses and a lack of shopping may well be chance.
 MIN_CLICKS = 30
-THRESHOLD = 0.4
+THRESHOLD = 0.5
 
 
 def automation_scores(clicks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -70,7 +87,7 @@ def automation_scores(clicks: DataFrame, threshold: float = THRESHOLD) -> DataFr
             *sums("shopping", "pauses", "pause_sum", "pause_squares"),
         )
     )
-    score = sum(_ramp(name, *bounds) for name, bounds in SIGNALS.items()) / len(SIGNALS)
+    score = 1 - math.prod(1 - signal.evidence() for signal in SIGNALS)
     return (
         users.select("user_id", "clicks", *_signals())
         .withColumn("score", F.round(score, 4))
@@ -98,8 +115,3 @@ def _signals() -> list[Column]:
         ),
     }
     return [F.round(value, 4).alias(name) for name, value in values.items()]
-
-
-def _ramp(signal: str, human: float, automated: float) -> Column:
-    """0 at ``human`` and for a missing signal, 1 at ``automated``, and linear in between."""
-    return F.least(F.greatest((F.col(signal) - human) / (automated - human), F.lit(0)), F.lit(1))

@@ -79,7 +79,7 @@ def errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _weekly_rhythm(history: DataFrame, first_day: date) -> DataFrame:
-    """The whole store's typical revenue per weekday. Small categories are too noisy for their own."""
+    """The whole store's typical revenue per weekday, since small categories are too noisy."""
     return (
         history.where(F.col("day") >= first_day - timedelta(days=RHYTHM_DAYS))
         .groupBy("day")

@@ -40,7 +40,8 @@ class TasteModel:
         )
         audiences = seen.groupBy("product_id", "category").agg(F.count("*").alias("audience"))
         ranked = number_rows(audiences, "rank", [F.desc("audience"), "product_id"])
-        return cls(seen, materialize(number_rows(ranked, "shelf", ["category", "rank"]), "products"))
+        shelved = number_rows(ranked, "shelf", ["category", "rank"])
+        return cls(seen, materialize(shelved, "products"))
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Each user's ``count`` most likely unseen products, with ``position`` and ``score``.

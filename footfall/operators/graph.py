@@ -1,17 +1,26 @@
 """Iterative graph calculations. Each pass is written out, which keeps plans short and lets a lost
 executor repeat only the pass it was in."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import sums
 from footfall.operators.windows import over_group
-from footfall.runtime import materialize
+from footfall.runtime import cached, materialize, session_settings
 
 STEPS_PER_PASS = 10
 MAX_PASSES = 200
+MOVES_PER_TASK = 250_000
+
+# The steps of a pass are all alike, so they are planned in one go and share their compiled code.
+_REPEATED_STEPS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 class NotConvergedError(RuntimeError):
@@ -82,6 +91,7 @@ def follow(masses: DataFrame, moves: DataFrame, carried: Sequence[str] = ()) ->
     """Send the ``mass`` at each ``node`` one step along ``moves``. Arrivals are not yet summed."""
     return (
         masses.withColumnRenamed("node", "source")
+        .hint("shuffle_hash")
         .join(moves, "source")
         .select(
             *carried, F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
@@ -89,6 +99,20 @@ def follow(masses: DataFrame, moves: DataFrame, carried: Sequence[str] = ()) ->
     )
 
 
+@contextmanager
+def pinned(moves: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``moves`` in place by ``source`` while a block takes many steps along them.
+
+    All shuffles of the block have the same width, chosen from the number of moves. Masses then
+    arrive in the very partition that holds their onward moves, and the moves are shuffled once.
+    """
+    width = 1 + moves.count() // MOVES_PER_TASK
+    settings = {**_REPEATED_STEPS, "spark.sql.shuffle.partitions": str(width)}
+    by_source = moves.repartition("source")
+    with session_settings(moves.sparkSession, settings), cached(by_source):
+        yield by_source
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -108,20 +132,24 @@ def page_rank(
         .agg(*sums("onward"), F.lit(1.0).alias("mass"), F.lit(0.0).alias("before")),
         "ranks",
     )
-    for _ in range(MAX_PASSES):
-        mass, jump, moved = state.agg(
-            F.sum("mass"),
-            F.avg(F.col("mass") * (1 - F.col("onward"))),
-            F.sum(F.abs(F.col("mass") - F.col("before"))),
-        ).first()
-        if mass is None or moved <= tolerance * mass:
-            return state.select("node", (F.col("mass") / F.lit(mass)).alias("score"))
-
-        jumps = state.select(
-            "node", "onward", F.col("mass").alias("before"), F.lit(jump).alias("mass")
-        )
-        for _ in range(STEPS_PER_PASS):
-            arrivals = jumps.unionByName(follow(state, moves), allowMissingColumns=True)
-            state = arrivals.groupBy("node").agg(*sums("onward", "mass", "before"))
-        state = materialize(state, "ranks")
+    with pinned(moves) as moves:
+        for _ in range(MAX_PASSES):
+            mass, jump, moved = state.agg(
+                F.sum("mass"),
+                F.avg(F.col("mass") * (1 - F.col("onward"))),
+                F.sum(F.abs(F.col("mass") - F.col("before"))),
+            ).first()
+            if mass is None or moved <= tolerance * mass:
+                return state.select("node", (F.col("mass") / F.lit(mass)).alias("score"))
+            state = materialize(_rank_pass(state, moves, jump), "ranks")
     raise NotConvergedError("page rank")
+
+
+def _rank_pass(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    """Take several steps, in each of which a node gains ``jump`` beside what its links bring."""
+    jumps = state.select("node", "onward", F.col("mass").alias("before"), F.lit(jump).alias("mass"))
+    totals = sums("onward", "mass", "before")
+    for _ in range(STEPS_PER_PASS):
+        arrivals = jumps.unionByName(follow(state, moves), allowMissingColumns=True)
+        state = arrivals.groupBy("node").agg(*totals)
+    return state

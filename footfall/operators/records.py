@@ -29,8 +29,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     The reason is the first that applies of 'malformed', 'null_user' and 'bad_time', and null for a
     usable click. Unknown fields are ignored, missing ones are null, and no record raises an error.
     """
-    parsed = _evaluate_once(records, "_parsed", json.parse_line(F.col("payload"), CLICK.names))
-    objects = _evaluate_once(parsed, "_click", json.single_object(F.col("_parsed")))
+    objects = _with_object(records, "_click", CLICK.names)
     timed = _evaluate_once(objects, "_time", json.parse_instant(F.col("_click.event_time")))
     reason = (
         F.when(F.col("_click").isNull(), "malformed")
@@ -64,8 +63,7 @@ def field_usage(records: DataFrame) -> DataFrame:
 
     ``expected`` marks what the click schema provides for; all else is drift.
     """
-    parsed = _evaluate_once(records, "_parsed", json.parse_line(F.col("payload"), []))
-    objects = parsed.where(json.single_object(F.col("_parsed")).isNotNull())
+    objects = _with_object(records, "_object", []).where(F.col("_object").isNotNull())
     entries = _evaluate_once(objects, "_entries", json.tagged_entries(F.col("payload")))
     expected = F.col("field").isin(*CLICK.names) & F.col("json_type").isin("string", "null")
     return (
@@ -80,6 +78,13 @@ def field_usage(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_object(records: DataFrame, name: str, fields: list[str]) -> DataFrame:
+    """Add the ``fields`` of each ``payload`` as a struct, which is null if it is malformed."""
+    payload = F.col("payload")
+    parsed = _evaluate_once(records, "_parsed", json.parse_line(payload, fields))
+    return _evaluate_once(parsed, name, json.single_object(payload, F.col("_parsed")))
+
+
 def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column through a generator, so that the optimizer cannot copy it into each filter."""
     return rows.withColumn(name, F.explode(F.array(costly)))

@@ -89,10 +89,6 @@ class SessionRule:
         """An aggregate over all the numbered slots of a slot's session."""
         return measure.over(Window.partitionBy(*self.keys, "session_number"))
 
-    def attach(self, clicks: DataFrame, slots: DataFrame) -> DataFrame:
-        """Add to each click the columns of its slot. ``slots`` must list a slot once."""
-        return clicks.select("*", self.slot()).join(slots, [*self.keys, "slot"]).drop("slot")
-
 
 def session_id() -> Column:
     """The user id and the session's number, as in ``u812-3``."""
@@ -103,7 +99,8 @@ def sessionize(clicks: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Tag every click with its ``session_number`` and ``session_id``."""
     rule = SessionRule(gap_minutes)
     numbers = rule.number(rule.slots(clicks)).select("user_id", "slot", "session_number")
-    return rule.attach(clicks, numbers).select(*clicks.columns, "session_number", session_id())
+    tagged = clicks.select("*", rule.slot()).join(numbers, ["user_id", "slot"])
+    return tagged.select(*clicks.columns, "session_number", session_id())
 
 
 def priced_slots(

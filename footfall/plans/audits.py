@@ -9,7 +9,7 @@ from footfall.functions.time import utc_date
 from footfall.jobs.gold import publish_if_sound
 from footfall.marts import audits
 from footfall.marts.orders import current_orders
-from footfall.marts.revenue import daily_revenue, daily_revenue_checks
+from footfall.marts.revenue import daily_revenue, daily_revenue_checks, daily_revenue_of_clicks
 from footfall.operators.quality import freshness, valid_sessions
 from footfall.operators.sessions import build_sessions
 from footfall.plans import statements as sql
@@ -152,6 +152,47 @@ FROM sides LEFT JOIN catalog USING (product_id) GROUP BY 1, 2
 """
 
 
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and categories whose revenue is more than double or under half the usual."""
+    extract = Extract(spark, data_dir)
+    mart = daily_revenue_of_clicks(extract.clicks, extract.catalog)
+    return audits.revenue_anomalies(Lake.scratch(spark).daily_revenue.store(mart))
+
+
+REVENUE_ANOMALIES_SQL = f"""
+WITH {sql.WEB_SESSIONS}, {sql.gold("valid_sessions")},
+expected AS (
+    SELECT activity_date + 7 * weeks AS activity_date, category,
+           median(CAST(revenue AS DOUBLE)) AS usual
+    FROM gold, unnest([1, 2, 3, 4]) AS ahead (weeks)
+    GROUP BY 1, 2 HAVING count(*) >= 3 AND usual > 0
+),
+compared AS (
+    SELECT activity_date, category, coalesce(revenue, 0) AS revenue, usual
+    FROM expected LEFT JOIN gold USING (activity_date, category)
+    WHERE activity_date <= (SELECT max(activity_date) FROM gold)
+)
+SELECT *, if(revenue > usual, 'surge', 'slump') AS anomaly FROM compared
+WHERE CAST(revenue AS DOUBLE) NOT BETWEEN usual / 2 AND usual * 2
+"""
+
+
+def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's web clicks took to reach the lake."""
+    return audits.ingest_latency(Extract(spark, data_dir).clicks)
+
+
+INGEST_LATENCY_SQL = f"""
+WITH {sql.CLICKS}
+SELECT {sql.day("received_at")} AS ingest_date, count(*) AS clicks,
+       count(*) FILTER (delay < 0) AS early, count(*) FILTER (delay > 15) AS over_15_seconds,
+       count(*) FILTER (delay > 3600) AS over_an_hour,
+       count(*) FILTER (delay > 86400) AS over_a_day, max(delay) AS max_seconds
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay FROM clicks)
+GROUP BY 1
+"""
+
+
 def watermark_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many web clicks would be late under each of several watermark delays."""
     return audits.watermark_lateness(Extract(spark, data_dir).clicks)

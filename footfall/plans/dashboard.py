@@ -9,7 +9,6 @@ from footfall.jobs.sql import TOP_SHOPPER_REPORT, run_sql
 from footfall.marts import dashboard
 from footfall.marts.revenue import daily_revenue
 from footfall.plans import statements as sql
-from footfall.plans.loads import stored
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
 
@@ -18,7 +17,7 @@ _MEAN_RATE = "sum(round(conversion_rate * 10000)) / (10000 * nullif(count(conver
 
 def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = daily_revenue(Extract(spark, data_dir).legacy_sessions)
-    return stored(Lake.scratch(spark).daily_revenue, mart)
+    return Lake.scratch(spark).daily_revenue.store(mart)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def analyst_sql(
 ) -> DataFrame:
     """Run SQL over stored silver and gold; by default, find revenue that hangs on one shopper."""
     lake = Lake.scratch(spark)
-    sessions = stored(lake.sessions, Extract(spark, data_dir).legacy_sessions)
+    sessions = lake.sessions.store(Extract(spark, data_dir).legacy_sessions)
     lake.daily_revenue.overwrite(daily_revenue(sessions))
     return run_sql(lake, statement)
 

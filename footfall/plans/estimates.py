@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.marts import estimates
-from footfall.plans.loads import stored
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
 
@@ -12,7 +11,7 @@ def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and category, and estimate the users of any period from those."""
     extract = Extract(spark, data_dir)
     sketches = estimates.daily_user_sketches(extract.clicks, extract.catalog)
-    return estimates.unique_users(stored(Lake.scratch(spark).gold("user_sketches"), sketches))
+    return estimates.unique_users(Lake.scratch(spark).gold("user_sketches").store(sketches))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

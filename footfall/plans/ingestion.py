@@ -9,7 +9,7 @@ from footfall.operators.catalog import enrich
 from footfall.operators.clicks import deduplicate
 from footfall.operators.records import accepted, decode_records, field_usage
 from footfall.plans import statements as sql
-from footfall.plans.loads import LAST_REFRESH, MONTH_END, stocked_lake, stored
+from footfall.plans.loads import LAST_REFRESH, MONTH_END, stocked_lake
 from footfall.schemas import CLICK, KEYED_RECORD
 from footfall.sources.bronze import RETENTION_DAYS
 from footfall.sources.extract import Extract
@@ -21,7 +21,7 @@ from footfall.streaming.replay import split_at
 def clean_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw records into a silver table of typed clicks that have a user and a time."""
     decoded = decode_records(Extract(spark, data_dir).click_records)
-    return stored(Lake.scratch(spark).silver("app_events"), accepted(decoded, "record_id"))
+    return Lake.scratch(spark).silver("app_events").store(accepted(decoded, "record_id"))
 
 
 CLEAN_CLICKS_SQL = f"WITH {sql.DECODED_CLICKS} SELECT record_id, {sql.CLICK_COLUMNS} FROM clicks"
@@ -59,7 +59,7 @@ FROM fields GROUP BY ALL
 def dedup_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the web clicks with resent copies folded into one row per event."""
     table = Lake.scratch(spark).silver("unique_events")
-    return stored(table, deduplicate(Extract(spark, data_dir).clicks))
+    return table.store(deduplicate(Extract(spark, data_dir).clicks))
 
 
 DEDUP_CLICKS_SQL = f"""
@@ -98,7 +98,8 @@ def click_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the web clicks to a feed as JSON records keyed by user, and return the records."""
     lake = Lake.scratch(spark)
     feed = Feed(spark, f"{lake.location}/feeds/clicks", KEYED_RECORD)
-    ingest.publish_clicks(Extract(spark, data_dir).click_events, feed, lake.silver("unkeyed_clicks"))
+    unkeyed = lake.silver("unkeyed_clicks")
+    ingest.publish_clicks(Extract(spark, data_dir).click_events, feed, unkeyed)
     return feed.read()
 
 

@@ -9,7 +9,6 @@ from footfall.functions.time import shifted
 from footfall.jobs.ingest import replace_catalog
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
-from footfall.sources.table import Table
 
 # The default calendar of the plans. Each plan takes its own dates as arguments.
 FIRST_REFRESH = datetime(2025, 3, 21, tzinfo=UTC)
@@ -29,11 +28,6 @@ def stocked_lake(extract: Extract) -> Lake:
     return lake
 
 
-def stored(table: Table, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the content of a table, and read them from there."""
-    return table.rows_of(table.overwrite(rows))
-
-
 def on_time_and_late(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clicks that arrived within an hour of their time, and the others."""
     on_time = F.col("received_at") <= shifted("event_time", ON_TIME)

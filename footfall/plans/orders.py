@@ -14,7 +14,7 @@ from footfall.jobs.orders import (
 from footfall.marts import orders
 from footfall.operators.masking import Mask
 from footfall.plans import statements as sql
-from footfall.plans.loads import MONTH_END, stored
+from footfall.plans.loads import MONTH_END
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
 from footfall.streaming.replay import split_at
@@ -80,7 +80,7 @@ FROM live_orders LEFT JOIN user_accounts USING (user_id)
 def order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every order with the period in which it held."""
     versions = orders.order_versions(Extract(spark, data_dir).order_changes)
-    return stored(Lake.scratch(spark).silver("order_versions"), versions)
+    return Lake.scratch(spark).silver("order_versions").store(versions)
 
 
 ORDER_VERSIONS_SQL = """
@@ -95,7 +95,7 @@ QUALIFY op <> 'D'
 def orders_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's additions to and reductions of the orders' worth, with the balance."""
     ledger = orders.daily_ledger(Extract(spark, data_dir).order_changes)
-    return stored(Lake.scratch(spark).gold("orders_daily_ledger"), ledger)
+    return Lake.scratch(spark).gold("orders_daily_ledger").store(ledger)
 
 
 ORDERS_DAILY_LEDGER_SQL = f"""
@@ -114,6 +114,25 @@ FROM movements GROUP BY booking_date
 """
 
 
+def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's orders were shipped, cancelled or paid back."""
+    return orders.order_outcomes(Extract(spark, data_dir).order_changes)
+
+
+ORDER_OUTCOMES_SQL = f"""
+WITH {sql.LIVE_ORDERS},
+shipments AS (
+    SELECT order_id, min(changed_at) AS shipped_at FROM order_changes
+    WHERE status = 'shipped' GROUP BY order_id
+)
+SELECT {sql.day("ordered_at")} AS order_date, count(*) AS orders, count(shipped_at) AS shipped,
+       count(*) FILTER (status = 'cancelled') AS cancelled,
+       count(*) FILTER (refunded > 0) AS paid_back, {sql.total("refunded")} AS refunds,
+       avg({sql.seconds("shipped_at")} - {sql.seconds("ordered_at")}) / 3600 AS avg_hours_to_ship
+FROM live_orders LEFT JOIN shipments USING (order_id) GROUP BY 1
+"""
+
+
 def order_session_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live order with the browsing session that led to it, if any."""
     extract = Extract(spark, data_dir)

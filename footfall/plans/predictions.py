@@ -1,90 +1,59 @@
 """Plans that train a model, apply it, and measure it on data that it has not seen."""
 
-import logging
 from datetime import date, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from footfall.jobs import models
 from footfall.marts.orders import current_orders
 from footfall.marts.revenue import daily_revenue_of_clicks
-from footfall.models import automation, forecast, propensity, segments
-from footfall.models.recommendations import TasteModel
-from footfall.plans.loads import TRAINING_END, stored
+from footfall.models.automation import automation_scores, without_automated
+from footfall.plans.loads import TRAINING_END
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
-from footfall.streaming.replay import split_at
-
-log = logging.getLogger(__name__)
 
 FIRST_FORECAST_DAY = TRAINING_END.date()
 
 
-def _report(lake: Lake, name: str, quality: DataFrame) -> None:
-    """Store a model's one row of quality figures in gold, and log it."""
-    log.info("%s: %s", name, stored(lake.gold(name), quality).first().asDict())
-
-
 def product_recommendations(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAINING_END
 ) -> DataFrame:
-    """Store ten unseen products for each shopper, and report their hit rate on the later clicks."""
-    extract = Extract(spark, data_dir)
-    lake = Lake.scratch(spark)
-    training, later = split_at(extract.clicks, "event_time", [train_until])
-    model = TasteModel.fit(training, extract.catalog)
-    recommendations = stored(lake.gold("product_recommendations"), model.recommend())
-    _report(lake, "recommendation_quality", model.hit_rates(recommendations, later))
-    return recommendations
+    """Ten products for each shopper that they have not seen and are likely to click."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    return models.recommend_products(lake, extract.clicks, extract.catalog, train_until)
 
 
 def conversion_propensity(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAINING_END
 ) -> DataFrame:
-    """Train and save a purchase model, then score the later sessions with the saved copy."""
-    extract = Extract(spark, data_dir)
-    lake = Lake.scratch(spark)
-    described = propensity.describe_sessions(extract.clicks, extract.catalog, extract.user_accounts)
-    sessions = stored(lake.silver("session_features"), described)
-    saved_at = f"{lake.location}/models/conversion_propensity"
-    propensity.train(sessions, train_until).save(saved_at)
-    held_out = sessions.where(F.col("session_start") >= train_until)
-    scores = propensity.score(PipelineModel.load(saved_at), held_out)
-    _report(lake, "propensity_quality", propensity.quality(scores))
-    return scores
+    """Each session after the training period, with its predicted chance of a purchase."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    return models.predict_purchases(
+        lake, extract.clicks, extract.catalog, extract.user_accounts, train_until
+    )
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the shoppers into five segments, store the centres, and assign everyone by them."""
-    lake = Lake.scratch(spark)
-    users = stored(lake.silver("user_activity"), segments.activity(Extract(spark, data_dir).clicks))
-    centres = stored(lake.gold("segment_centres"), segments.find_centres(users))
-    return segments.assign(users, centres)
+    """Each shopper's activity, and which of five behavioural segments it puts them in."""
+    return models.segment_shoppers(Lake.scratch(spark), Extract(spark, data_dir).clicks)
 
 
 def revenue_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
-    """Forecast two weeks of order revenue per category, beside what really happened."""
-    extract = Extract(spark, data_dir)
-    lake = Lake.scratch(spark)
-    revenue = forecast.daily_order_revenue(current_orders(extract.order_changes), extract.catalog)
-    daily = stored(lake.gold("daily_order_revenue"), revenue)
-    forecasts = stored(lake.gold("revenue_forecast"), forecast.forecast(daily, first_day))
-    _report(lake, "forecast_quality", forecast.errors(forecasts))
-    return forecasts.drop("baseline")
+    """Two weeks of forecast order revenue per category, beside what really happened."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    orders = current_orders(extract.order_changes)
+    return models.forecast_revenue(lake, orders, extract.catalog, first_day).drop("baseline")
 
 
 def automated_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user scored from 0 to 1 by how automated their timing and browsing look."""
-    return automation.automation_scores(Extract(spark, data_dir).clicks)
+    return automation_scores(Extract(spark, data_dir).clicks)
 
 
 def human_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue mart without the users whose traffic looks automated."""
     extract = Extract(spark, data_dir)
-    table = Lake.scratch(spark).gold("automation_scores")
-    scores = stored(table, automation.automation_scores(extract.clicks))
-    people = automation.without_automated(extract.clicks, scores)
-    return daily_revenue_of_clicks(people, extract.catalog)
+    scores = Lake.scratch(spark).gold("automation_scores").store(automation_scores(extract.clicks))
+    return daily_revenue_of_clicks(without_automated(extract.clicks, scores), extract.catalog)

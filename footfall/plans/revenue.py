@@ -7,7 +7,6 @@ from footfall.operators.catalog import with_exact_prices
 from footfall.operators.quality import valid_sessions
 from footfall.operators.sessions import build_sessions
 from footfall.plans import statements as sql
-from footfall.plans.loads import stored
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
 
@@ -26,7 +25,7 @@ def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     sessions = valid_sessions(build_sessions(extract.clicks, extract.catalog))
     mart = revenue.revenue_by_channel(sessions, extract.user_accounts, unique_ids=True)
-    return stored(Lake.scratch(spark).gold("revenue_by_channel"), mart)
+    return Lake.scratch(spark).gold("revenue_by_channel").store(mart)
 
 
 REVENUE_BY_CHANNEL_SQL = f"""

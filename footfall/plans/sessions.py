@@ -77,7 +77,7 @@ GROUP BY outcome
 
 
 def quarantine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the invalid web sessions. The job runs twice, as after a retry, and adds each once."""
+    """Quarantine the invalid web sessions. Run twice, as after a retry, the job adds each once."""
     extract = Extract(spark, data_dir)
     lake = Lake.scratch(spark)
     for _ in range(2):

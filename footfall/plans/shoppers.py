@@ -6,15 +6,32 @@ from footfall.marts import journeys, shoppers
 from footfall.operators.quality import valid_sessions
 from footfall.operators.sessions import build_sessions
 from footfall.plans import statements as sql
-from footfall.plans.loads import stored
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
 
 
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages on which sessions begin, with their bounces and purchases."""
+    return journeys.landing_pages(Extract(spark, data_dir).clicks)
+
+
+LANDING_PAGES_SQL = f"""
+WITH {sql.CLICKS}, {sql.tagged()},
+visits AS (
+    SELECT first(page ORDER BY event_time, page NULLS LAST) AS landing_page, count(*) AS events,
+           bool_or(event_type = 'purchase') AS bought
+    FROM (SELECT *, regexp_extract(url, '^[^?#]*') AS page FROM tagged) GROUP BY session_id
+)
+SELECT landing_page, count(*) AS sessions, count(*) FILTER (events = 1) AS bounces,
+       count(*) FILTER (bought) AS purchase_sessions, bounces / sessions AS bounce_rate
+FROM visits GROUP BY landing_page
+"""
+
+
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how many sessions per day view, then add to the cart, then purchase."""
     funnel = journeys.session_funnel(Extract(spark, data_dir).clicks)
-    return stored(Lake.scratch(spark).gold("session_funnel"), funnel)
+    return Lake.scratch(spark).gold("session_funnel").store(funnel)
 
 
 SESSION_FUNNEL_SQL = f"""
@@ -95,7 +112,7 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly retention and revenue by the week in which shoppers were first active."""
     extract = Extract(spark, data_dir)
     sessions = valid_sessions(build_sessions(extract.clicks, extract.catalog))
-    return stored(Lake.scratch(spark).gold("customer_cohorts"), shoppers.customer_cohorts(sessions))
+    return Lake.scratch(spark).gold("customer_cohorts").store(shoppers.customer_cohorts(sessions))
 
 
 CUSTOMER_COHORTS_SQL = f"""
@@ -140,7 +157,7 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row of behavioural aggregates per shopper."""
     extract = Extract(spark, data_dir)
     features = shoppers.user_features(extract.clicks, extract.catalog)
-    return stored(Lake.scratch(spark).gold("user_features"), features)
+    return Lake.scratch(spark).gold("user_features").store(features)
 
 
 USER_FEATURES_SQL = f"""

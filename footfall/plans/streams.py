@@ -189,7 +189,7 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str, deliveries: int = 3)
 
 
 def stream_campaign_traffic(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Clicks, users, purchases and revenue per campaign and five minutes, as the stream stored them."""
+    """Clicks, users, purchases and revenue per campaign and five minutes, stored by the stream."""
     extract = Extract(spark, data_dir)
     target, replay = Lake.scratch(spark).gold("campaign_traffic"), Replay(spark)
     feed = replay.feed(_in_order(extract.clicks, "event_time", deliveries))

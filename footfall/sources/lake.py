@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from footfall import schemas
 from footfall.functions.time import utc_now
 from footfall.runtime import scratch_folder
+from footfall.sources import storage
 from footfall.sources.bronze import Bronze
 from footfall.sources.table import Table
 
@@ -52,6 +53,12 @@ class Lake:
         """A table of the gold database."""
         return self.table(self.gold_database, name, schema)
 
+    def gold_tables(self) -> list[Table]:
+        """The revenue mart, and every other table of the gold database that has been published."""
+        names = storage.list_names(self.spark, self.database(self.gold_database), "*")
+        others = [self.gold(name) for name in names if name != self.daily_revenue.name]
+        return [self.daily_revenue, *[table for table in others if table.version()]]
+
     def checkpoint(self, job: str) -> str:
         """Where a stream job saves its progress."""
         return f"{self.database(self.silver_database)}/_checkpoints/{job}"
@@ -101,6 +108,11 @@ class Lake:
         """The latest change of every order, deletes included."""
         return self.silver("orders", schemas.STORED_ORDER)
 
+    @property
+    def accounts(self) -> Table:
+        """Registered shoppers, with their personal data in the clear."""
+        return self.silver("user_accounts", schemas.ACCOUNT)
+
     @property
     def daily_revenue(self) -> Table:
         """The revenue mart."""

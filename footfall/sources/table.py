@@ -135,7 +135,7 @@ class Table:
     def totals_by_snapshot(self, *totals: Column) -> DataFrame:
         """The history, with named counts or sums over the whole table at each commit.
 
-        Totals are taken per file and then added up, so a file that many versions share is read once.
+        Totals are taken per file and then added up, so a file that versions share is read once.
         """
         snapshots = [self._load(number) for number in range(1, self.version() + 1)]
         folders = {part.split("/")[0] for snapshot in snapshots for part in snapshot.parts}
@@ -170,6 +170,10 @@ class Table:
         """Replace the whole content of the table."""
         return self.publish(self.stage(rows), progress)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Overwrite the table, and return the rows as read from there."""
+        return self.rows_of(self.overwrite(rows))
+
     def append(
         self, rows: DataFrame, progress: Progress | None = None, add_columns: bool = False
     ) -> Snapshot:

@@ -11,6 +11,14 @@ from footfall.sources.table import Progress, Table
 
 INTERVAL_SECONDS = 60
 
+# State outgrows the heap on a busy store, so it goes to RocksDB unless the session chose otherwise.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STATE = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -95,6 +103,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSetting
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
     overrides = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    if spark.conf.get(_STATE_STORE, None) is None:
+        overrides |= _ROCKSDB_STATE
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     with session_settings(spark, overrides):
