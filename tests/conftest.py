@@ -1 +1,59 @@
-pytest_plugins = ["tests.support.fixtures"]
+"""Fixtures for a Spark session, an empty lake and the extracts that the plans are run on."""
+
+import os
+
+import pytest
+
+from footfall import Lake, build_session
+from tests.support import shop
+
+# Tests are many tiny jobs, which finish before the JVM's optimizing compiler would pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A small local session. Its time zone is far from UTC, so that relying on it shows."""
+    session = build_session(
+        "footfall-tests",
+        {
+            "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def sample_extract():
+    """About 22,000 clicks of the sample data."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_extract():
+    """About 220,000 clicks of the sample data, which is enough to judge a model by."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_extract(tmp_path_factory):
+    return shop.write(shop.odd_tables(), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_extract(tmp_path_factory):
+    return shop.write({}, tmp_path_factory.mktemp("empty"))

@@ -1 +1 @@
-"""What the tests share: a session, made-up data, and ways to compare results."""
+"""What the tests share: made-up data and faults, and ways to compare results."""

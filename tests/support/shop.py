@@ -1,7 +1,7 @@
 """A small extract in which nearly everything is odd.
 
 All of it is made up for the tests, the personal data and the corrupted records included. One
-crawler makes a third of the clicks, and pauses and delays fall on and around every limit.
+user makes a third of the clicks, and pauses and delays fall on and around every limit.
 """
 
 import json
@@ -24,7 +24,7 @@ SCHEMAS = {
     "user_accounts": schemas.ACCOUNT,
 }
 
-CRAWLER = "u1"
+BUSY_USER = "u1"
 USERS = [*(f"u{number}" for number in range(2, 26)), "U2", "u2 ", "u2-1", "", "ü7", "😀", "￿"]
 CATEGORIES = ["books", "books", "toys", "home", "Books", "books ", "", "unknown", "émail", None]
 PRICES = [10, 25.5, 19.99, 7, 0, -5, 0.004, 0.005, 2.675, 1e8, float("nan"), None]
@@ -124,7 +124,7 @@ def _clicks(chance, visits):
         start = day + timedelta(seconds=chance.choice([0, 36_000.25, 57_600, 85_500.999999]))
         rows += visit(chance.choice([*USERS, None]), start, chance.randint(1, 9))
     for start in ("2025-03-14 22:00", "2025-03-20 22:30", "2025-04-04 23:00", "2025-04-16 23:00"):
-        rows += visit(CRAWLER, at(start), visits * 3 // 4)
+        rows += visit(BUSY_USER, at(start), visits * 3 // 4)
     rows += visit("u5", at("2001-01-01 00:00"), 3, landing=at("2025-03-25 12:00"))
     rows += [("u6", "view", "p1", "/no-time", None, at("2025-04-01 00:00"))] * 2
 
@@ -155,7 +155,7 @@ def _records(chance, clicks):
 def _legacy_sessions(chance):
     rows = []
     for number in range(300):
-        user = chance.choice([*USERS[:8], *[CRAWLER] * 4, "", None])
+        user = chance.choice([*USERS[:8], *[BUSY_USER] * 4, "", None])
         start = at("2025-01-29 23:59:59.5") + timedelta(hours=chance.randrange(100))
         end = start + timedelta(seconds=chance.choice([-5, 0, 0.7, 60, 4000]))
         revenue = chance.choice(["0", "0", "10", "10", "25.50", "-5", "9999999999.99", None])
@@ -185,7 +185,7 @@ def _order_changes(chance, clicks):
             order = {
                 "user_id": user,
                 "product_id": product,
-                "status": chance.choice(["placed", "paid", "cancelled", "Cancelled", None]),
+                "status": chance.choice(["placed", "shipped", "cancelled", "Cancelled", None]),
                 "amount": chance.choice([Decimal("10"), Decimal("25.50"), Decimal("0"), None]),
                 "refunded": chance.choice([Decimal("2.25"), Decimal("30"), None, None]),
                 "ordered_at": None if order_id % 19 == 1 else ordered,
@@ -213,9 +213,10 @@ def _accounts(chance):
         return user, name, email, phone, "1 Sample Road\nTown", channel, at("2024-01-01 00:00")
 
     emails = ["a@example.com", " A@EXAMPLE.COM ", "É@example.com", "é@example.com", "555", " "]
+    phones = ["555", *["", None] * 5]
     shoppers = [
-        account(user, chance.choice([*emails, *[None] * 6]), chance.choice(["555", *["", None] * 5]))
-        for user in [CRAWLER, *USERS[2:]]
+        account(user, chance.choice([*emails, *[None] * 6]), chance.choice(phones))
+        for user in [BUSY_USER, *USERS[2:]]
     ]
     links = chance.sample(range(40), 40)
     chain = [

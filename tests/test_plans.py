@@ -20,7 +20,9 @@ from tests.support.sql import assert_matches_sql
 BATCH_PLANS = {
     audits.batch_stream_reconciliation: audits.BATCH_STREAM_RECONCILIATION_SQL,
     audits.gold_quality_gate: audits.GOLD_QUALITY_GATE_SQL,
+    audits.ingest_latency: audits.INGEST_LATENCY_SQL,
     audits.layer_reconciliation: audits.LAYER_RECONCILIATION_SQL,
+    audits.revenue_anomalies: audits.REVENUE_ANOMALIES_SQL,
     audits.revenue_reconciliation: audits.REVENUE_RECONCILIATION_SQL,
     audits.source_freshness: audits.SOURCE_FRESHNESS_SQL,
     audits.stale_session_audit: audits.STALE_SESSION_AUDIT_SQL,
@@ -48,6 +50,7 @@ BATCH_PLANS = {
     merchandising.frequent_product_sets: merchandising.FREQUENT_PRODUCT_SETS_SQL,
     merchandising.top_products: merchandising.TOP_PRODUCTS_SQL,
     orders.mask_personal_data: orders.MASK_PERSONAL_DATA_SQL,
+    orders.order_outcomes: orders.ORDER_OUTCOMES_SQL,
     orders.order_session_match: orders.ORDER_SESSION_MATCH_SQL,
     orders.order_versions: orders.ORDER_VERSIONS_SQL,
     orders.orders_cdc_merge: orders.LIVE_ORDERS_SQL,
@@ -73,6 +76,7 @@ BATCH_PLANS = {
     shoppers.cart_abandonment: shoppers.CART_ABANDONMENT_SQL,
     shoppers.customer_cohorts: shoppers.CUSTOMER_COHORTS_SQL,
     shoppers.customer_identity_groups: shoppers.CUSTOMER_IDENTITY_GROUPS_SQL,
+    shoppers.landing_pages: shoppers.LANDING_PAGES_SQL,
     shoppers.rolling_active_users: shoppers.ROLLING_ACTIVE_USERS_SQL,
     shoppers.session_funnel: shoppers.SESSION_FUNNEL_SQL,
     shoppers.session_gap_sweep: shoppers.SESSION_GAP_SWEEP_SQL,
@@ -112,6 +116,11 @@ def test_on_odd_rows(spark, plan, odd_extract):
     check(spark, plan, odd_extract)
 
 
+@each_of([revenue.daily_revenue, sessions.bronze_to_silver, streams.stream_sessions])
+def test_main_jobs_on_sample_data(spark, plan, sample_extract):
+    check(spark, plan, sample_extract)
+
+
 @pytest.mark.slow
 @each_of(STATEMENTS)
 def test_on_sample_data(spark, plan, sample_extract):
