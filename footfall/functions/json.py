@@ -1,17 +1,23 @@
 """Strict reading of JSON lines, with built-in expressions only."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import MapType
 
-from footfall.schemas import TEXT, schema_of
+from footfall.schemas import FLAG, TEXT, schema_of
 
+_DAMAGE = "_damage"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": _DAMAGE,
 }
-_END_MARK = "_end_of_line"
+
+# A field name that no sender can know, and so cannot imitate.
+_END_MARK = f"_end_{uuid.uuid4().hex[:12]}"
+
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
@@ -24,25 +30,23 @@ def is_one_line(text: Column) -> Column:
 
 
 def parse_line(payload: Column, fields: list[str]) -> Column:
-    """Parse a line for :func:`single_object`, reading the given top-level fields as text.
+    """Read the given top-level fields of a line as text. They count only if :func:`is_object`.
 
-    ``from_json`` stops at the end of the first value and would accept ``{...} junk``. So the line
-    is parsed as the first element of an array whose second element is an end mark, which the
-    parser reaches only if the line holds one value and nothing else. The mark is the line's own
-    hash, so the line cannot imitate it.
+    ``from_json`` stops at the end of the first value and would accept ``{...} junk``. So an end
+    mark is put in as a last field, just before the line's final brace. The parser finds it at the
+    top level only if that brace closes the object that the line began with.
     """
-    element = schema_of(**dict.fromkeys([*fields, _END_MARK], TEXT))
-    end = [F.lit(f',{{"{_END_MARK}":"'), _end_mark(payload), F.lit('"}]}')]
-    wrapped = F.concat(F.lit('{"values":['), payload, *end)
-    return F.from_json(F.when(is_one_line(payload), wrapped), _envelope(element), _STANDARD_JSON)
+    line = F.concat(F.rtrim(payload, F.lit(" \t")), F.lit("\n"))
+    mark = f'"{_END_MARK}":true}}'
+    last_field = F.when(payload.contains(":"), f",{mark}").otherwise(mark)
+    marked = F.when(is_one_line(payload), F.replace(line, F.lit("}\n"), last_field))
+    schema = schema_of(**dict.fromkeys([*fields, _DAMAGE], TEXT), **{_END_MARK: FLAG})
+    return F.from_json(marked, schema, _STANDARD_JSON)
 
 
-def single_object(payload: Column, parsed: Column) -> Column:
-    """The fields that :func:`parse_line` found in a line, or null unless it was one JSON object."""
-    values = parsed["values"]
-    intact = parsed["damage"].isNull() & (F.size(values) == 2)
-    reached_end = F.get(values, 1)[_END_MARK] == _end_mark(payload)
-    return F.when(intact & reached_end, F.get(values, 0))
+def is_object(parsed: Column) -> Column:
+    """Whether the line given to :func:`parse_line` was one JSON object and nothing else."""
+    return parsed[_END_MARK].isNotNull() & parsed[_DAMAGE].isNull()
 
 
 def parse_instant(text: Column) -> Column:
@@ -85,11 +89,3 @@ def field_types(entries: Column) -> Column:
 
     has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
     return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
-
-
-def _end_mark(payload: Column) -> Column:
-    return F.xxhash64(payload).cast(TEXT)
-
-
-def _envelope(element: DataType) -> DataType:
-    return schema_of(values=ArrayType(element), damage=TEXT)

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import start_of
+from footfall.functions.time import around_days, midnight, start_of
 from footfall.jobs.ingest import load_bronze
 from footfall.marts.revenue import daily_revenue, daily_revenue_checks, daily_revenue_of_clicks
 from footfall.operators.quality import Check, run_checks
@@ -79,11 +79,25 @@ def build_daily_revenue(lake: Lake) -> Build:
     return publish_if_sound(lake, lake.daily_revenue, rows, daily_revenue_checks(), progress)
 
 
-def build_daily_revenue_if_stale(lake: Lake) -> Build | None:
-    """Rebuild the revenue mart, unless it was built from the current sessions."""
-    if lake.daily_revenue.snapshot().progress.get("sessions") == lake.sessions.version():
+def update_daily_revenue(lake: Lake) -> Build | None:
+    """Bring the revenue mart in line with the stored sessions, unless it is so already.
+
+    Only the days on which sessions have changed are computed again, if the commits since the last
+    build all name those days. The mart is still written, tested and published whole.
+    """
+    sessions, mart = lake.sessions.snapshot(), lake.daily_revenue.snapshot()
+    covered = mart.progress.get("sessions")
+    if covered == sessions.snapshot_id:
         return None
-    return build_daily_revenue(lake)
+    days = lake.sessions.days_changed_between(covered, sessions) if covered else None
+    if days is None:
+        return build_daily_revenue(lake)
+
+    changed = lake.sessions.rows_of(sessions).where(around_days(F.col("session_start"), days))
+    kept = lake.daily_revenue.rows_of(mart).where(~around_days(midnight("activity_date"), days))
+    rows = kept.unionByName(daily_revenue(changed))
+    progress = {"sessions": sessions.snapshot_id}
+    return publish_if_sound(lake, lake.daily_revenue, rows, daily_revenue_checks(), progress)
 
 
 def backfill_daily_revenue(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from footfall.jobs.orders import read_orders
 from footfall.marts import audits, campaigns, estimates, journeys, products, revenue, shoppers
+from footfall.marts.catalog import catalog_gaps
 from footfall.marts.orders import match_sessions
 from footfall.models.automation import automation_scores
 from footfall.sources.lake import Lake
@@ -43,8 +44,10 @@ MARTS = {
     "campaign_attribution": Mart(campaigns.last_touch_attribution, ["clicks", "catalog"]),
     "campaign_removal_effect": Mart(campaigns.removal_effects, ["clicks"]),
     "cart_abandonment": Mart(journeys.cart_abandonment, ["clicks", "catalog"]),
+    "catalog_gaps": Mart(catalog_gaps, ["clicks", "catalog"]),
     "customer_cohorts": Mart(shoppers.customer_cohorts, ["sessions"]),
     "customer_identity_groups": Mart(shoppers.identity_groups, ["accounts"]),
+    "customer_value": Mart(shoppers.customer_value, ["orders", "accounts"]),
     "frequent_product_sets": Mart(products.frequent_product_sets, ["clicks"]),
     "heavy_hitters": Mart(estimates.heavy_hitters, ["clicks"]),
     "landing_pages": Mart(journeys.landing_pages, ["clicks"]),

@@ -4,7 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from footfall.marts.orders import as_order_rows, live, with_buyer
+from footfall.marts.orders import (
+    as_order_rows,
+    daily_ledger,
+    feed_health,
+    live,
+    order_outcomes,
+    order_versions,
+    with_buyer,
+)
 from footfall.operators.masking import Mask, mask_columns
 from footfall.operators.merge import apply_changes, evolved_schema
 from footfall.sources.lake import Lake
@@ -42,6 +50,14 @@ def read_orders(lake: Lake, snapshot_id: int | None = None) -> DataFrame:
     return live(lake.orders.read(snapshot_id))
 
 
+def build_order_books(lake: Lake, changes: DataFrame) -> None:
+    """Rebuild the tables that need every change of an order and not just its latest."""
+    lake.silver("order_versions").overwrite(order_versions(changes))
+    lake.gold("orders_daily_ledger").overwrite(daily_ledger(changes))
+    lake.gold("order_outcomes").overwrite(order_outcomes(changes))
+    lake.gold("order_feed_health").overwrite(feed_health(changes))
+
+
 def publish_masked_orders(
     orders: DataFrame,
     accounts: DataFrame,

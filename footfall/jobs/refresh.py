@@ -1,6 +1,6 @@
 """The end-to-end run that a scheduler starts every hour."""
 
-from footfall.jobs.gold import build_daily_revenue_if_stale
+from footfall.jobs.gold import update_daily_revenue
 from footfall.jobs.silver import SessionCounts, bronze_to_silver
 from footfall.operators.sessions import GAP_MINUTES
 from footfall.sources.lake import Lake
@@ -13,6 +13,6 @@ def refresh(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCounts:
     tests, the run raises and readers keep the last good one.
     """
     counts = bronze_to_silver(lake, gap_minutes)
-    if build := build_daily_revenue_if_stale(lake):
+    if build := update_daily_revenue(lake):
         build.require_passed()
     return counts

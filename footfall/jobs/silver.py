@@ -6,28 +6,29 @@ run that stops anywhere is completed by the next one.
 """
 
 import logging
-from datetime import timedelta
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import shifted
+from footfall.functions.time import DAY, time_bucket
 from footfall.jobs.ingest import load_bronze
-from footfall.operators.merge import not_yet_stored, replace_keys, require_unique, upsert
+from footfall.operators.merge import not_yet_stored, require_unique, upsert
 from footfall.operators.quality import (
     count_outcomes,
+    first_breach,
     session_contract,
     split_by_contract,
     valid_sessions,
 )
 from footfall.operators.sessions import (
     GAP_MINUTES,
-    build_sessions,
     priced_slots,
+    session_changes,
     sessions_from_slots,
 )
-from footfall.runtime import cached, materialize
+from footfall.runtime import cached, literal_rows, materialize
 from footfall.schemas import SESSION
 from footfall.sources.lake import Lake
 from footfall.sources.table import Progress, Snapshot, Table
@@ -51,32 +52,22 @@ def bronze_to_silver(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCount
 def refresh_sessions(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCounts:
     """Bring the sessions and their quarantine in line with the events, as a full rebuild would.
 
-    Only the sessions that new clicks can reach are replaced, unless the catalog or the gap has
-    changed. Late clicks can join and renumber sessions, so ids that fall out of use are removed.
+    Only the sessions that new clicks extend, join or renumber are replaced, unless the catalog or
+    the gap has changed. Ids that fall out of use are removed.
     """
     slots = _refresh_slots(lake, gap_minutes)
-    covered = lake.sessions.snapshot().progress.get("activity_slots", 0)
-    if covered == slots.snapshot_id:
-        return SessionCounts(0, 0)
-
-    all_slots = lake.activity_slots.rows_of(slots)
-    new_slots = lake.activity_slots.appended_between(covered, slots)
-    if new_slots is None:
-        reach = _reach(all_slots, gap_minutes)
-        sessions = sessions_from_slots(all_slots, gap_minutes)
-    else:
-        reach = _reach(new_slots, gap_minutes)
-        their_slots = all_slots.join(reach, "user_id", "left_semi")
-        sessions = _within(reach, sessions_from_slots(their_slots, gap_minutes))
 
-    with cached(sessions):
-        outcomes = dict(count_outcomes(sessions, session_contract()).collect())
-        valid, rejects = split_by_contract(sessions, session_contract(), lake.clock())
-        rejects = _keep_first_stamps(rejects, lake.quarantine_sessions.read())
-        _merge_by_id(lake.quarantine_sessions, reach, rejects)
-        _merge_by_id(lake.sessions, reach, valid, {"activity_slots": slots.snapshot_id})
-
-    counts = SessionCounts(valid=outcomes.pop("valid"), quarantined=sum(outcomes.values()))
+    # The two tables catch up together, unless a stop or a rollback has left one further behind.
+    behind: dict[int, list[Table]] = {}
+    for table in (lake.quarantine_sessions, lake.sessions):
+        covered = table.snapshot().progress.get("activity_slots", 0)
+        if covered < slots.snapshot_id:
+            behind.setdefault(covered, []).append(table)
+
+    counts = SessionCounts(0, 0)
+    for covered, tables in behind.items():
+        with cached(_changes_since(lake.activity_slots, covered, slots)) as changes:
+            counts = _store_changes(lake, tables, changes, {"activity_slots": slots.snapshot_id})
     log.info("built %d valid and %d quarantined sessions", *counts)
     return counts
 
@@ -102,23 +93,71 @@ def _refresh_slots(lake: Lake, gap_minutes: int) -> Snapshot:
     return lake.activity_slots.overwrite(all_slots, progress)
 
 
-def _reach(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    """Per user, the moment before which a session must end for these slots not to affect it."""
-    margin = timedelta(minutes=gap_minutes, seconds=1)
-    return slots.groupBy("user_id").agg(shifted(F.min("first_time"), -margin).alias("since"))
+def _changes_since(slots: Table, covered: int, newest: Snapshot) -> DataFrame:
+    """The :func:`session_changes` from one version of the slots to the newest.
 
+    If the slots were rebuilt in between, every session is added afresh, and the earlier ones are
+    named by rows that hold no session of their own.
+    """
+
+    def sessions_of(snapshot: Snapshot) -> DataFrame:
+        return sessions_from_slots(slots.rows_of(snapshot), snapshot.progress["gap_minutes"])
+
+    earlier = literal_rows(slots.spark, [], SESSION)
+    if covered:
+        known, appended = slots.snapshot(covered), slots.appended_between(covered, newest)
+        if appended is not None:
+            return session_changes(slots.rows_of(known), appended, newest.progress["gap_minutes"])
+        earlier = sessions_of(known)
+    retired = earlier.select(F.array(F.struct("session_id", "session_start")).alias("replaces"))
+    afresh = sessions_of(newest).withColumn("replaces", F.array())
+    changes = afresh.unionByName(retired, allowMissingColumns=True)
+    return changes.withColumn("renumbered", F.lit(False))
+
+
+def _store_changes(
+    lake: Lake, tables: Sequence[Table], changes: DataFrame, progress: Progress
+) -> SessionCounts:
+    """Merge the changes into each of ``tables``, noting on which days more than ids changed."""
+    contract = session_contract()
+    starts = F.array_prepend("replaces.session_start", F.col("session_start"))
+    is_added = (F.col("place") == 0) & F.isnotnull("session_id")
+    added_count, valid_count, days = (
+        changes.select("*", F.posexplode(starts).alias("place", "start"))
+        .agg(
+            F.count_if(is_added),
+            F.count_if(is_added & first_breach(contract).isNull()),
+            F.collect_set(F.when(~F.col("renumbered"), time_bucket("start", DAY))),
+        )
+        .first()
+    )
 
-def _within(reach: DataFrame, sessions: DataFrame) -> DataFrame:
-    reached = sessions.join(reach, "user_id").where(F.col("session_end") >= F.col("since"))
-    return reached.select(*sessions.columns)
+    removed = changes.select(F.inline("replaces"))
+    added = changes.where(F.isnotnull("session_id")).select(*SESSION.names)
+    valid, rejects = split_by_contract(added, contract, lake.clock())
+    for table in tables:
+        _replace(table, removed, valid if table == lake.sessions else rejects, progress, days)
+    return SessionCounts(valid_count, added_count - valid_count)
 
 
-def _merge_by_id(
-    table: Table, reach: DataFrame, rebuilt: DataFrame, progress: Progress | None = None
+def _replace(
+    table: Table, removed: DataFrame, added: DataFrame, progress: Progress, days: Sequence[int]
 ) -> None:
-    """Merge rebuilt sessions by id, and delete the other stored sessions within ``reach``."""
-    ids = _within(reach, table.read()).select("session_id").union(rebuilt.select("session_id"))
-    table.merge(ids, lambda stored: replace_keys(stored, ids, rebuilt), progress)
+    """Merge ``added`` by id, and delete ``removed``.
+
+    A removal goes by the start as well as the id, since an imported session may share the id.
+    """
+    keys = removed.unionByName(added.select("session_id"), allowMissingColumns=True)
+    gives_way = [
+        F.col("session_id") == F.col("id"),
+        F.col("start").isNull() | (F.col("session_start") == F.col("start")),
+    ]
+
+    def change(stored: DataFrame) -> DataFrame:
+        rows = _keep_first_stamps(added, stored) if "quarantined_at" in added.columns else added
+        return rows.unionByName(stored.join(keys.toDF("id", "start"), gives_way, "left_anti"))
+
+    table.merge(keys.select("session_id"), change, progress, changed_days=days)
 
 
 def _keep_first_stamps(rejects: DataFrame, stored: DataFrame) -> DataFrame:
@@ -170,8 +209,10 @@ def release_quarantined(lake: Lake, gap_minutes: int = GAP_MINUTES) -> DataFrame
     held = lake.quarantine_sessions.read().select(
         "session_id", "user_id", "session_start", F.col("revenue").alias("old_revenue")
     )
-    their_clicks = lake.events.read().join(held, "user_id", "left_semi")
-    repriced = valid_sessions(build_sessions(their_clicks, lake.products.read(), gap_minutes))
+    # Spark moves this join down to the clicks only if it needs no shuffle of them by user.
+    slots = priced_slots(lake.events.read(), lake.products.read(), gap_minutes)
+    their_slots = slots.join(held, "user_id", "left_semi")
+    repriced = valid_sessions(sessions_from_slots(their_slots, gap_minutes))
     released = materialize(
         repriced.join(held, ["session_id", "user_id", "session_start"]).select(
             *SESSION.names, "old_revenue"

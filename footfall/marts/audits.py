@@ -16,8 +16,8 @@ from footfall.operators.records import decode_records
 from footfall.operators.sessions import (
     GAP_MINUTES,
     SessionRule,
+    merge_priced,
     priced_slots,
-    session_category,
     session_id,
 )
 from footfall.operators.windows import over_preceding, time_chunk
@@ -85,9 +85,7 @@ def batch_stream_reconciliation(
     A batch session belongs to a user and credits everything to its first category. A stream
     session belongs to a user and a category. The totals agree, and the split does not.
     """
-    batch = SessionRule(gap_minutes).merge(
-        priced_slots(clicks, catalog, gap_minutes), session_category(), *sums("revenue")
-    )
+    batch = merge_priced(priced_slots(clicks, catalog, gap_minutes), gap_minutes)
     rule = SessionRule(gap_minutes, keys=("user_id", "category"), precision="millisecond")
     categorized = enrich(clicks, catalog).withColumn("category", or_unknown("category"))
     stream = rule.merge(

@@ -72,10 +72,10 @@ def removal_effects(clicks: DataFrame) -> DataFrame:
     )
     touches = materialize(
         campaign_touches(clicks)
+        .distinct()
         .join(shoppers, "user_id")
         .where(F.col("won_at").isNull() | (F.col("touched_at") <= F.col("won_at")))
-        .select("user_id", "touched_at", "campaign")
-        .distinct(),
+        .drop("won_at"),
         "touches",
     )
     chances = removal_chances(_path_steps(shoppers, touches), START, WON)

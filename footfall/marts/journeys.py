@@ -68,13 +68,14 @@ def session_funnel(
     previous = first
     for step in between:
         events = clicks.where(is_event(steps[step])).select("user_id", rule.slot(), "event_time")
-        in_order = F.when(F.col("event_time") >= F.col(previous), F.col("event_time"))
-        slots = (
+        reached = (
             slots.withColumn(previous, rule.over_session(F.min(previous)))
-            .join(events.distinct(), ["user_id", "slot"], "left")
-            .groupBy(*slots.columns)
-            .agg(F.min(in_order).alias(step))
+            .join(events, ["user_id", "slot"])
+            .where(F.col("event_time") >= F.col(previous))
+            .groupBy("user_id", "session_number")
+            .agg(F.min("event_time").alias(step))
         )
+        slots = slots.unionByName(reached, allowMissingColumns=True)
         previous = step
 
     sessions = slots.groupBy("user_id", "session_number").agg(

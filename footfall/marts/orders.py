@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, total
-from footfall.functions.time import shifted, utc_date, whole_seconds_between
+from footfall.functions.time import seconds_between, shifted, utc_date, whole_seconds_between
 from footfall.operators.merge import latest_per_key
 from footfall.operators.sessions import GAP_MINUTES, SessionRule, session_id
 from footfall.operators.temporal import interval_join
 from footfall.operators.windows import over_preceding
 from footfall.schemas import BALANCE
 
-DELETE = "D"
+INSERT, DELETE = "I", "D"
 CANCELLED, SHIPPED = "cancelled", "shipped"
 
 # An order's history is sorted in stretches of 2**16 log positions, however long it is.
@@ -113,6 +113,25 @@ def order_outcomes(changes: DataFrame) -> DataFrame:
     )
 
 
+def feed_health(changes: DataFrame) -> DataFrame:
+    """Per landing date, how far the change feed is from a tidy one.
+
+    A change is ``out_of_order`` if it landed before the change that precedes it, and
+    ``without_insert`` if it updates or deletes an order that the feed does not show as live. Many
+    of the latter mean that changes are being lost.
+    """
+    once = changes.groupBy("order_id", "change_seq", "op", "changed_at", "landed_at").count()
+    paired = _with_neighbour(once, "before", F.struct("op", "landed_at"), F.col("change_seq"))
+    was_absent = F.col("before.op").isNull() | (F.col("before.op") == DELETE)
+    return paired.groupBy(utc_date("landed_at").alias("landing_date")).agg(
+        F.count("*").alias("changes"),
+        F.sum(F.col("count") - 1).alias("repeats"),
+        F.count_if(F.col("landed_at") < F.col("before.landed_at")).alias("out_of_order"),
+        F.count_if(was_absent & (F.col("op") != INSERT)).alias("without_insert"),
+        F.max(seconds_between("changed_at", "landed_at")).alias("max_lag_seconds"),
+    )
+
+
 def match_sessions(
     orders: DataFrame, clicks: DataFrame, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:

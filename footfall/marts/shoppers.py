@@ -1,4 +1,4 @@
-"""Marts about shoppers: cohorts, active users, features and identities."""
+"""Marts about shoppers: cohorts, active users, features, identities and their worth."""
 
 import string
 from collections.abc import Sequence
@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import sums, total
+from footfall.functions.aggregates import or_zero, sums, total
 from footfall.functions.clicks import event_counts
 from footfall.functions.time import utc_date
+from footfall.marts.orders import CANCELLED
 from footfall.operators.catalog import enrich
 from footfall.operators.graph import connected_components
 from footfall.operators.sessions import GAP_MINUTES, SessionRule
@@ -138,3 +139,31 @@ def identity_groups(accounts: DataFrame) -> DataFrame:
     return over_group(
         customers, "accounts", F.sum, F.lit(1), keys=["customer_id"], spread_by="user_id"
     )
+
+
+def customer_value(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """What each customer has ordered through all their accounts, net of refunds.
+
+    Guests and cancelled orders are left out. A buyer without an account is their own customer.
+    """
+    by_buyer = (
+        orders.where(F.col("user_id").isNotNull() & ~F.col("status").eqNullSafe(CANCELLED))
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(or_zero("amount") - or_zero("refunded")).alias("net_revenue"),
+            F.min("ordered_at").alias("first_order_at"),
+            F.max("ordered_at").alias("last_order_at"),
+        )
+    )
+    return (
+        by_buyer.join(identity_groups(accounts), "user_id", "left")
+        .groupBy(F.coalesce("customer_id", "user_id").alias("customer_id"))
+        .agg(
+            F.count("*").alias("buyers"),
+            *sums("orders"),
+            total("net_revenue").alias("net_revenue"),
+            F.min("first_order_at").alias("first_order_at"),
+            F.max("last_order_at").alias("last_order_at"),
+        )
+    )

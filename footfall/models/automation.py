@@ -95,9 +95,12 @@ def automation_scores(clicks: DataFrame, threshold: float = THRESHOLD) -> DataFr
     )
 
 
-def without_automated(clicks: DataFrame, scores: DataFrame) -> DataFrame:
-    """The clicks of all users who were not found to be automated."""
-    return clicks.join(scores.where("is_automated"), "user_id", "left_anti")
+def without_automated(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """The rows of all users who were not found to be automated.
+
+    The join goes by user, so give it sessions where that will do, and not a crawler's clicks.
+    """
+    return rows.join(scores.where("is_automated"), "user_id", "left_anti")
 
 
 def _signals() -> list[Column]:

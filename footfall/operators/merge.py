@@ -60,11 +60,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return updated.unionByName(inserted)
 
 
-def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop the target's rows that have one of ``keys``, and add ``rows``."""
-    return rows.unionByName(target.join(keys, keys.columns, "left_anti"))
-
-
 def not_yet_stored(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal no stored row in ``columns``, with null equal to null."""
     known = stored.select(*columns).distinct()

@@ -29,18 +29,18 @@ def decode_records(records: DataFrame) -> DataFrame:
     The reason is the first that applies of 'malformed', 'null_user' and 'bad_time', and null for a
     usable click. Unknown fields are ignored, missing ones are null, and no record raises an error.
     """
-    objects = _with_object(records, "_click", CLICK.names)
-    timed = _evaluate_once(objects, "_time", json.parse_instant(F.col("_click.event_time")))
-    reason = (
-        F.when(F.col("_click").isNull(), "malformed")
-        .when(F.col("_click.user_id").isNull(), "null_user")
+    parsed = F.col("_parsed")
+    objects = _evaluate_once(records, "_parsed", json.parse_line(F.col("payload"), CLICK.names))
+    values = {name: F.when(json.is_object(parsed), parsed[name]) for name in CLICK.names}
+    timed = _evaluate_once(objects, "_time", json.parse_instant(values["event_time"]))
+    values["event_time"] = F.col("_time")
+    values["reason"] = (
+        F.when(~json.is_object(parsed), "malformed")
+        .when(parsed["user_id"].isNull(), "null_user")
         .when(F.col("_time").isNull(), "bad_time")
     )
-    carried = [name for name in records.columns if name not in CLICK.names]
-    fields = [f"_click.{name}" for name in CLICK.names if name != "event_time"]
-    return timed.select(
-        *carried, *fields, F.col("_time").alias("event_time"), reason.alias("reason")
-    )
+    carried = [name for name in records.columns if name not in values]
+    return timed.select(*carried, *[value.alias(name) for name, value in values.items()])
 
 
 def accepted(decoded: DataFrame, *carried: str) -> DataFrame:
@@ -63,7 +63,8 @@ def field_usage(records: DataFrame) -> DataFrame:
 
     ``expected`` marks what the click schema provides for; all else is drift.
     """
-    objects = _with_object(records, "_object", []).where(F.col("_object").isNotNull())
+    parsed = _evaluate_once(records, "_parsed", json.parse_line(F.col("payload"), []))
+    objects = parsed.where(json.is_object(F.col("_parsed")))
     entries = _evaluate_once(objects, "_entries", json.tagged_entries(F.col("payload")))
     expected = F.col("field").isin(*CLICK.names) & F.col("json_type").isin("string", "null")
     return (
@@ -78,13 +79,6 @@ def field_usage(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_object(records: DataFrame, name: str, fields: list[str]) -> DataFrame:
-    """Add the ``fields`` of each ``payload`` as a struct, which is null if it is malformed."""
-    payload = F.col("payload")
-    parsed = _evaluate_once(records, "_parsed", json.parse_line(payload, fields))
-    return _evaluate_once(parsed, name, json.single_object(payload, F.col("_parsed")))
-
-
 def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column through a generator, so that the optimizer cannot copy it into each filter."""
     return rows.withColumn(name, F.explode(F.array(costly)))

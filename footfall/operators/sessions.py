@@ -21,7 +21,7 @@ from footfall.functions.aggregates import sums
 from footfall.functions.clicks import click_revenue, or_unknown
 from footfall.functions.time import shifted, time_bucket
 from footfall.operators.catalog import enrich
-from footfall.schemas import AMOUNT
+from footfall.schemas import AMOUNT, SESSION
 
 GAP_MINUTES = 30
 
@@ -115,9 +115,14 @@ def priced_slots(
     )
 
 
-def session_category() -> Column:
-    """Aggregate over priced slots: the earliest known category, ties going to the smallest."""
-    return or_unknown(F.min("first_category")["category"]).alias("category")
+def merge_priced(slots: DataFrame, gap_minutes: int, *measures: Column) -> DataFrame:
+    """Reduce priced slots to sessions, with their exact ``revenue`` and further aggregates.
+
+    The ``category`` is the earliest known one, ties going to the smallest.
+    """
+    first_category = F.min("first_category").alias("first_category")
+    merged = SessionRule(gap_minutes).merge(slots, first_category, *sums("revenue"), *measures)
+    return merged.withColumn("category", or_unknown("first_category.category"))
 
 
 def sessions_from_slots(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -125,16 +130,7 @@ def sessions_from_slots(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> Dat
 
     Revenue is null if it overflows, or if the session holds nothing but unpriced purchases.
     """
-    merged = SessionRule(gap_minutes).merge(slots, session_category(), *sums("revenue"))
-    return merged.select(
-        session_id(),
-        "user_id",
-        "category",
-        "event_count",
-        F.col("revenue").try_cast(AMOUNT).alias("revenue"),
-        "session_start",
-        "session_end",
-    )
+    return merge_priced(slots, gap_minutes).select(*_session_columns())
 
 
 def build_sessions(
@@ -142,3 +138,35 @@ def build_sessions(
 ) -> DataFrame:
     """One priced row per session of the clicks, valid or not."""
     return sessions_from_slots(priced_slots(clicks, catalog, gap_minutes), gap_minutes)
+
+
+def session_changes(known: DataFrame, new: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The sessions that are added, altered or renumbered when ``new`` priced slots join ``known``.
+
+    ``replaces`` lists the ``session_id`` and ``session_start`` of the earlier sessions that a row
+    takes the place of. These lie within it and over a gap apart, so there are few of them.
+    ``renumbered`` marks the rows of which nothing but the id changes.
+    """
+    earlier_as_slots = merge_priced(known.join(new, "user_id", "left_semi"), gap_minutes).select(
+        "user_id",
+        F.col("session_start").alias("first_time"),
+        F.col("session_end").alias("last_time"),
+        "event_count",
+        "first_category",
+        "revenue",
+        F.struct(session_id(), "session_start").alias("earlier"),
+    )
+    merged = merge_priced(
+        earlier_as_slots.unionByName(new, allowMissingColumns=True),
+        gap_minutes,
+        F.collect_list("earlier").alias("replaces"),
+        F.bool_and(F.isnotnull("earlier")).alias("renumbered"),
+    )
+    unchanged = F.col("renumbered") & (F.get("replaces.session_id", 0) == session_id())
+    return merged.where(~unchanged).select(*_session_columns(), "replaces", "renumbered")
+
+
+def _session_columns() -> list[Column | str]:
+    revenue = F.col("revenue").try_cast(AMOUNT).alias("revenue")
+    derived = {"session_id": session_id(), "revenue": revenue}
+    return [derived.get(name, name) for name in SESSION.names]

@@ -9,13 +9,12 @@ from footfall.operators.catalog import enrich
 from footfall.operators.clicks import deduplicate
 from footfall.operators.records import accepted, decode_records, field_usage
 from footfall.plans import statements as sql
-from footfall.plans.loads import LAST_REFRESH, MONTH_END, stocked_lake
+from footfall.plans.loads import LAST_REFRESH, MONTH_END, split_at, stocked_lake
 from footfall.schemas import CLICK, KEYED_RECORD
 from footfall.sources.bronze import RETENTION_DAYS
 from footfall.sources.extract import Extract
 from footfall.sources.feed import Feed
 from footfall.sources.lake import Lake
-from footfall.streaming.replay import split_at
 
 
 def clean_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ SELECT {sql.CLICK_COLUMNS}, category, price FROM clicks LEFT JOIN catalog USING
 def bronze_batch_upload(spark: SparkSession, data_dir: str, cut: datetime = MONTH_END) -> DataFrame:
     """Upload the web clicks to bronze in two loads, and read all of bronze back without loss."""
     bronze = Lake.scratch(spark).bronze
-    for load in split_at(Extract(spark, data_dir).click_events, "received_at", [cut]):
+    for load in split_at(Extract(spark, data_dir).click_events, "received_at", cut):
         bronze.upload_clicks(load)
     return decode_records(bronze.read()).select(*CLICK.names, "ingest_date")
 

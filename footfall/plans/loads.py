@@ -32,3 +32,9 @@ def on_time_and_late(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clicks that arrived within an hour of their time, and the others."""
     on_time = F.col("received_at") <= shifted("event_time", ON_TIME)
     return clicks.where(on_time), clicks.where(~on_time)
+
+
+def split_at(rows: DataFrame, time: str, cut: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows that arrived before ``cut`` or at no known ``time``, and the others."""
+    is_later = F.col(time) >= cut
+    return rows.where(F.col(time).isNull() | ~is_later), rows.where(is_later)

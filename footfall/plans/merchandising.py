@@ -2,11 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.marts import campaigns, products
+from footfall.marts import campaigns, catalog, products
+from footfall.operators.catalog import with_exact_prices
 from footfall.plans import statements as sql
 from footfall.sources.extract import Extract
 
 
+def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicked products that are unlisted, lack a price or category, or cost less than 0."""
+    extract = Extract(spark, data_dir)
+    return catalog.catalog_gaps(extract.clicks, extract.catalog)
+
+
+CATALOG_GAPS_SQL = f"""
+WITH {sql.CLICKS}, {sql.CATALOG}
+SELECT product_id, count(*) AS clicks, count(*) FILTER (event_type = 'purchase') AS purchases,
+       max(event_time) AS last_clicked,
+       CASE WHEN catalog.product_id IS NULL THEN 'unlisted'
+            WHEN price IS NULL THEN 'unpriced'
+            WHEN price < 0 THEN 'negative_price'
+            WHEN category IS NULL THEN 'uncategorized' END AS problem
+FROM clicks LEFT JOIN catalog USING (product_id)
+WHERE product_id IS NOT NULL AND problem IS NOT NULL GROUP BY ALL
+"""
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that each catalog upload added, removed, repriced or recategorized."""
+    extract = Extract(spark, data_dir)
+    return catalog.catalog_changes(extract.catalog, with_exact_prices(extract.catalog_uploads))
+
+
+CATALOG_CHANGES_SQL = f"""
+WITH {sql.CATALOG},
+new AS (SELECT product_id, category, {sql.EXACT_PRICE} AS price, uploaded_at FROM catalog_uploads),
+succession AS (
+    SELECT uploaded_at, lag(uploaded_at) OVER (ORDER BY uploaded_at) AS follows
+    FROM new GROUP BY uploaded_at
+),
+old AS (
+    SELECT product_id, category, price, succession.uploaded_at
+    FROM (FROM new UNION ALL SELECT *, NULL FROM catalog) AS versions
+    JOIN succession ON versions.uploaded_at IS NOT DISTINCT FROM follows
+)
+SELECT uploaded_at, product_id,
+       CASE WHEN old.product_id IS NULL THEN 'added'
+            WHEN new.product_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.category AS old_category, new.category AS new_category,
+       old.price AS old_price, new.price AS new_price
+FROM old FULL JOIN new USING (uploaded_at, product_id)
+WHERE change <> 'changed' OR old.category IS DISTINCT FROM new.category
+   OR old.price IS DISTINCT FROM new.price
+"""
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most purchase revenue in each category."""
     extract = Extract(spark, data_dir)

@@ -14,10 +14,9 @@ from footfall.jobs.orders import (
 from footfall.marts import orders
 from footfall.operators.masking import Mask
 from footfall.plans import statements as sql
-from footfall.plans.loads import MONTH_END
+from footfall.plans.loads import MONTH_END, split_at
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
-from footfall.streaming.replay import split_at
 
 # Public, and so only fit for trying the plan out. Real data needs a secret salt.
 DEMO_SALT = "demo-salt"
@@ -26,7 +25,7 @@ DEMO_SALT = "demo-salt"
 def orders_cdc_merge(spark: SparkSession, data_dir: str, cut: datetime = MONTH_END) -> DataFrame:
     """Merge the change feed into an empty orders table in two loads, and return the live orders."""
     lake = Lake.scratch(spark)
-    for load in split_at(Extract(spark, data_dir).order_changes, "landed_at", [cut]):
+    for load in split_at(Extract(spark, data_dir).order_changes, "landed_at", cut):
         merge_order_changes(lake, load)
     return read_orders(lake)
 
@@ -38,7 +37,7 @@ def schema_evolution(spark: SparkSession, data_dir: str, cut: datetime = MONTH_E
     """Merge two loads of changes, of which the second adds the buyer's channel as a new column."""
     extract = Extract(spark, data_dir)
     lake = Lake.scratch(spark)
-    first, second = split_at(extract.order_changes, "landed_at", [cut])
+    first, second = split_at(extract.order_changes, "landed_at", cut)
     merge_order_changes(lake, first)
     widened = orders.with_buyer(second, extract.user_accounts, "channel")
     merge_order_changes(lake, widened, add_columns=True)
@@ -133,6 +132,27 @@ FROM live_orders LEFT JOIN shipments USING (order_id) GROUP BY 1
 """
 
 
+def order_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's order changes came twice, out of order or without their insert."""
+    return orders.feed_health(Extract(spark, data_dir).order_changes)
+
+
+ORDER_FEED_HEALTH_SQL = f"""
+WITH paired AS (
+    SELECT *, lag(op, 1, 'D') OVER in_order AS op_before,
+           lag(landed_at) OVER in_order AS landed_before
+    FROM (SELECT *, count(*) AS copies FROM order_changes GROUP BY ALL)
+    WINDOW in_order AS (PARTITION BY order_id ORDER BY change_seq)
+)
+SELECT {sql.day("landed_at")} AS landing_date, count(*) AS changes,
+       CAST(sum(copies - 1) AS BIGINT) AS repeats,
+       count(*) FILTER (landed_at < landed_before) AS out_of_order,
+       count(*) FILTER (op_before = 'D' AND op <> 'I') AS without_insert,
+       max(epoch_us(landed_at) - epoch_us(changed_at)) / 1e6 AS max_lag_seconds
+FROM paired GROUP BY 1
+"""
+
+
 def order_session_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live order with the browsing session that led to it, if any."""
     extract = Extract(spark, data_dir)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import models
 from footfall.marts.orders import current_orders
-from footfall.marts.revenue import daily_revenue_of_clicks
+from footfall.marts.revenue import daily_revenue
 from footfall.models.automation import automation_scores, without_automated
+from footfall.operators.quality import valid_sessions
+from footfall.operators.sessions import build_sessions
 from footfall.plans.loads import TRAINING_END
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
@@ -56,4 +58,5 @@ def human_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue mart without the users whose traffic looks automated."""
     extract = Extract(spark, data_dir)
     scores = Lake.scratch(spark).gold("automation_scores").store(automation_scores(extract.clicks))
-    return daily_revenue_of_clicks(without_automated(extract.clicks, scores), extract.catalog)
+    sessions = valid_sessions(build_sessions(extract.clicks, extract.catalog))
+    return daily_revenue(without_automated(sessions, scores), unique_ids=True)

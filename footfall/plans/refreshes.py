@@ -11,10 +11,9 @@ from footfall.marts.revenue import daily_revenue_of_clicks
 from footfall.operators.catalog import newest_upload
 from footfall.operators.merge import compare
 from footfall.plans import statements as sql
-from footfall.plans.loads import MONTH_END, SECOND_REFRESH, on_time_and_late, stocked_lake
+from footfall.plans.loads import MONTH_END, SECOND_REFRESH, on_time_and_late, split_at, stocked_lake
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
-from footfall.streaming.replay import split_at
 
 BACKFILL_FROM, BACKFILL_THROUGH = date(2025, 3, 15), date(2025, 4, 4)
 
@@ -33,7 +32,7 @@ def hourly_refresh(spark: SparkSession, data_dir: str, cut: datetime = MONTH_END
     """Land the raw records in two loads, refresh after each, and return the published mart."""
     extract = Extract(spark, data_dir)
     lake = stocked_lake(extract)
-    for load in split_at(extract.click_records, "received_at", [cut]):
+    for load in split_at(extract.click_records, "received_at", cut):
         lake.bronze.upload_records(load)
         refresh(lake)
     return lake.daily_revenue.read()
@@ -48,7 +47,7 @@ def refresh_after_expiry(
     """Refresh, let old bronze expire, land the rest and refresh again; no session is lost."""
     extract = Extract(spark, data_dir)
     lake = stocked_lake(extract)
-    earlier, later = split_at(extract.click_events, "received_at", [cut])
+    earlier, later = split_at(extract.click_events, "received_at", cut)
     lake.bronze.upload_clicks(earlier)
     silver.bronze_to_silver(lake)
     lake.bronze.expire(now=cut)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.marts import journeys, shoppers
+from footfall.marts.orders import current_orders
 from footfall.operators.quality import valid_sessions
 from footfall.operators.sessions import build_sessions
 from footfall.plans import statements as sql
@@ -203,3 +204,20 @@ reached (user_id, member) AS (
 )
 SELECT user_id, min(member) AS customer_id, count(*) AS accounts FROM reached GROUP BY user_id
 """
+
+
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders and revenue net of refunds, over all the accounts that they hold."""
+    extract = Extract(spark, data_dir)
+    return shoppers.customer_value(current_orders(extract.order_changes), extract.user_accounts)
+
+
+CUSTOMER_VALUE_SQL = f"""
+WITH {sql.LIVE_ORDERS}, customers AS ({CUSTOMER_IDENTITY_GROUPS_SQL})
+SELECT coalesce(customer_id, user_id) AS customer_id, count(DISTINCT user_id) AS buyers,
+       count(*) AS orders,
+       {sql.total("coalesce(amount, 0) - coalesce(refunded, 0)")} AS net_revenue,
+       min(ordered_at) AS first_order_at, max(ordered_at) AS last_order_at
+FROM live_orders LEFT JOIN customers USING (user_id)
+WHERE user_id IS NOT NULL AND status IS DISTINCT FROM 'cancelled' GROUP BY 1
+"""

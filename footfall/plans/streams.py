@@ -1,7 +1,7 @@
 """Plans that replay an extract through the stream jobs.
 
 Each job is stopped after every delivery and restarted from its checkpoint, and the result is read
-from what it stored.
+from what it stored. ``deliveries`` is their least number; a large extract is cut into more.
 """
 
 import logging
@@ -15,25 +15,26 @@ from footfall.jobs.orders import read_orders
 from footfall.operators.records import decode_records
 from footfall.plans import statements as sql
 from footfall.plans.loads import FIRST_REFRESH, SECOND_REFRESH, stocked_lake
-from footfall.schemas import STREAM_RECORD
 from footfall.sources.bronze import ERRORS, RAW_CLICKS
 from footfall.sources.extract import Extract
+from footfall.sources.feed import EARLIEST, Feed
 from footfall.sources.lake import Lake
 from footfall.streaming import alerts, ingest, sessions, traffic, upkeep
-from footfall.streaming.replay import Replay, even_cuts, split_at
+from footfall.streaming.replay import Replay
 from footfall.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
 
-def _in_order(rows: DataFrame, time: str, deliveries: int) -> list[DataFrame]:
-    return split_at(rows, time, even_cuts(rows, time, deliveries))
+def _replayed(rows: DataFrame, time: str, deliveries: int) -> tuple[Replay, Feed]:
+    replay = Replay.in_even_parts(rows, time, deliveries)
+    return replay, replay.feed(rows, time)
 
 
 def stream_land_bronze(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Land the raw stream in bronze, and read back every record with the folder that it went to."""
-    bronze, replay = Lake.scratch(spark).bronze, Replay(spark)
-    feed = replay.feed(_in_order(Extract(spark, data_dir).click_records, "received_at", deliveries))
+    bronze = Lake.scratch(spark).bronze
+    replay, feed = _replayed(Extract(spark, data_dir).click_records, "received_at", deliveries)
     replay.run(lambda: ingest.land_in_bronze(feed.stream(), bronze, replay.settings))
     lines, errors = (
         bronze.read(folder).select(F.lit(folder).alias("folder"), "ingest_date", "payload")
@@ -52,8 +53,8 @@ FROM click_records
 def stream_enrich(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Decode and price the raw stream in order of arrival, and return the stored clicks."""
     extract = Extract(spark, data_dir)
-    lake, replay = stocked_lake(extract), Replay(spark)
-    feed = replay.feed(_in_order(extract.click_records, "received_at", deliveries))
+    lake = stocked_lake(extract)
+    replay, feed = _replayed(extract.click_records, "received_at", deliveries)
     events, rejects = lake.silver("priced_events"), lake.silver("quarantine_records")
     replay.run(
         lambda: ingest.enrich_stream(feed.stream(), lake.products, events, rejects, replay.settings)
@@ -71,8 +72,8 @@ FROM clicks LEFT JOIN catalog USING (product_id)
 
 def stream_dedup(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Drop resent web clicks as they arrive, and return the events that were stored."""
-    lake, replay = Lake.scratch(spark), Replay(spark)
-    feed = replay.feed(_in_order(Extract(spark, data_dir).click_events, "received_at", deliveries))
+    lake = Lake.scratch(spark)
+    replay, feed = _replayed(Extract(spark, data_dir).click_events, "received_at", deliveries)
     unique, too_old = lake.silver("unique_events"), lake.silver("too_old_events")
     replay.run(lambda: ingest.deduplicate_stream(feed.stream(), unique, too_old, replay.settings))
     return unique.read()
@@ -87,14 +88,13 @@ SELECT DISTINCT {sql.CLICK_COLUMNS} FROM clicks WHERE received_at <= event_time
 def stream_sessions(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Sessionize the raw stream in order of event time, and return the closed sessions."""
     extract = Extract(spark, data_dir)
-    target, replay = Lake.scratch(spark).bronze_sessions, Replay(spark)
-    cuts = even_cuts(extract.click_records, "received_at", deliveries)
-    by_event_time = split_at(decode_records(extract.click_records), "event_time", cuts)
-    feed = replay.feed([records.select(*STREAM_RECORD.names) for records in by_event_time])
+    target = Lake.scratch(spark).bronze_sessions
+    replay = Replay.in_even_parts(extract.click_records, "received_at", deliveries)
+    feed = replay.feed(decode_records(extract.click_records), "event_time", ["payload"])
     beats = replay.heartbeats()
     replay.run(
         lambda: sessions.sessionize_records(
-            feed, "earliest", extract.catalog, target, replay.settings, beats
+            feed, EARLIEST, extract.catalog, target, replay.settings, beats
         )
     )
     return target.read()
@@ -121,14 +121,14 @@ def stream_sessions_late_data(
 ) -> DataFrame:
     """Sessionize the web clicks in their real order of arrival, where some come too late."""
     extract = Extract(spark, data_dir)
-    target, replay = Lake.scratch(spark).bronze_sessions, Replay(spark)
-    feed, beats = replay.feed(split_at(extract.clicks, "received_at", cuts)), replay.heartbeats()
+    target, replay = Lake.scratch(spark).bronze_sessions, Replay(spark, cuts)
+    feed, beats = replay.feed(extract.clicks, "received_at"), replay.heartbeats()
     runs = replay.run(
         lambda: sessions.sessionize_clicks(
-            feed.stream(), extract.catalog, target, replay.settings, beats, strict_lateness=True
+            feed.stream(), extract.catalog, target, replay.settings, beats
         )
     )
-    log.warning("rows dropped as late, by delivery: %s", [run.late_rows() for run in runs])
+    log.warning("clicks dropped as late, by delivery: %s", [run.late_rows() for run in runs])
     return target.read()
 
 
@@ -168,8 +168,8 @@ windowed AS (
 
 def stream_orders_cdc(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Merge the order change feed as it lands, and return the live orders."""
-    lake, replay = Lake.scratch(spark), Replay(spark)
-    feed = replay.feed(_in_order(Extract(spark, data_dir).order_changes, "landed_at", deliveries))
+    lake = Lake.scratch(spark)
+    replay, feed = _replayed(Extract(spark, data_dir).order_changes, "landed_at", deliveries)
     replay.run(lambda: upkeep.keep_orders_current(feed.stream(), lake, replay.settings))
     return read_orders(lake)
 
@@ -177,8 +177,8 @@ def stream_orders_cdc(spark: SparkSession, data_dir: str, deliveries: int = 3) -
 def stream_gold_refresh(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Land the raw stream and keep silver and gold current; return the last published mart."""
     extract = Extract(spark, data_dir)
-    lake, replay = stocked_lake(extract), Replay(spark)
-    feed = replay.feed(_in_order(extract.click_records, "received_at", deliveries))
+    lake = stocked_lake(extract)
+    replay, feed = _replayed(extract.click_records, "received_at", deliveries)
 
     def land_and_refresh() -> StreamJob:
         ingest.land_in_bronze(feed.stream(), lake.bronze, replay.settings).wait()
@@ -191,8 +191,8 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str, deliveries: int = 3)
 def stream_campaign_traffic(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Clicks, users, purchases and revenue per campaign and five minutes, stored by the stream."""
     extract = Extract(spark, data_dir)
-    target, replay = Lake.scratch(spark).gold("campaign_traffic"), Replay(spark)
-    feed = replay.feed(_in_order(extract.clicks, "event_time", deliveries))
+    target = Lake.scratch(spark).gold("campaign_traffic")
+    replay, feed = _replayed(extract.clicks, "event_time", deliveries)
     beats = replay.heartbeats()
     replay.run(
         lambda: traffic.report_campaign_traffic(
@@ -214,8 +214,8 @@ FROM clicks LEFT JOIN catalog USING (product_id) WHERE campaign IS NOT NULL GROU
 
 def stream_trending_products(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The five most viewed products of every hour that starts on a quarter hour."""
-    target, replay = Lake.scratch(spark).gold("trending_products"), Replay(spark)
-    feed = replay.feed(_in_order(Extract(spark, data_dir).clicks, "event_time", deliveries))
+    target = Lake.scratch(spark).gold("trending_products")
+    replay, feed = _replayed(Extract(spark, data_dir).clicks, "event_time", deliveries)
     beats = replay.heartbeats()
     replay.run(
         lambda: traffic.report_trending_products(feed.stream(), target, replay.settings, beats)
@@ -244,10 +244,9 @@ def stream_purchase_order_match(
 ) -> DataFrame:
     """Each purchase click with the orders placed for it within ten minutes, or with none."""
     extract = Extract(spark, data_dir)
-    target, replay = Lake.scratch(spark).silver("purchase_orders"), Replay(spark)
-    cuts = even_cuts(extract.clicks, "event_time", deliveries)
-    clicks = replay.feed(split_at(extract.clicks, "event_time", cuts))
-    changes = replay.feed(split_at(extract.order_changes, "ordered_at", cuts))
+    target = Lake.scratch(spark).silver("purchase_orders")
+    replay, clicks = _replayed(extract.clicks, "event_time", deliveries)
+    changes = replay.feed(extract.order_changes, "ordered_at")
     beats = replay.heartbeats()
     replay.run(
         lambda: alerts.match_purchases_to_orders(
@@ -275,8 +274,8 @@ FROM purchases LEFT JOIN placed
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """An alert for each cart add whose product was not bought within half an hour."""
-    target, replay = Lake.scratch(spark).gold("abandoned_carts"), Replay(spark)
-    feed = replay.feed(_in_order(Extract(spark, data_dir).clicks, "event_time", deliveries))
+    target = Lake.scratch(spark).gold("abandoned_carts")
+    replay, feed = _replayed(Extract(spark, data_dir).clicks, "event_time", deliveries)
     beats = replay.heartbeats()
     replay.run(lambda: alerts.alert_abandoned_carts(feed.stream(), target, replay.settings, beats))
     return target.read()

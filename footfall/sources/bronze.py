@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.functions.json import is_one_line
 from footfall.functions.time import utc_date
@@ -120,7 +121,9 @@ class Bronze:
             .save(self.folder(UPLOADS, kind), format=FILE_FORMATS[kind], compression="gzip")
         )
 
-    def _scan(self, reader, folder: str, kind: str) -> DataFrame:
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, folder: str, kind: str
+    ) -> DataFrame:
         files = reader.load(folder, FILE_FORMATS[kind], _PAYLOAD, recursiveFileLookup=True)
         dated = files.select("payload", _ingest_date().alias("ingest_date"))
         horizon = self.horizon()

@@ -4,11 +4,13 @@ The stream jobs take any streaming DataFrame, so a message broker can stand in f
 Spark has its connector.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from footfall.functions.time import utc_now
@@ -28,18 +30,25 @@ class Feed:
     schema: StructType
 
     def send(self, rows: DataFrame) -> None:
-        """Append rows for the consumers."""
-        rows.select(*self.schema.names).write.mode("append").parquet(self.location)
+        """Append rows for the consumers, who see all of them at once or none.
+
+        Seeing a part first could move a consumer's watermark past the rest.
+        """
+        draft = storage.draft_in(self.location)
+        rows.select(*self.schema.names).write.parquet(draft)
+        self.release(draft)
+
+    def release(self, draft: str) -> None:
+        """Hand the consumers a folder of rows that was written beforehand as a draft."""
+        storage.reveal(self.spark, draft, f"{self.location}/{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """Everything sent so far, as a batch."""
-        storage.make_folder(self.spark, self.location)
-        return self.spark.read.schema(self.schema).parquet(self.location)
+        return self._scan(self.spark.read)
 
     def stream(self, since: datetime | None = None) -> DataFrame:
         """The feed as a stream, from its beginning or from what was sent at or after ``since``."""
-        storage.make_folder(self.spark, self.location)
-        rows = self.spark.readStream.schema(self.schema).parquet(self.location)
+        rows = self._scan(self.spark.readStream)
         if since is None:
             return rows
         return rows.where(F.col("_metadata.file_modification_time") >= since)
@@ -60,3 +69,13 @@ class Feed:
             storage.create_text(self.spark, checkpoint, "first_start", utc_now().isoformat())
         first_start = storage.read_text(self.spark, f"{checkpoint}/first_start")
         return self.stream(datetime.fromisoformat(first_start))
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        storage.make_folder(self.spark, self.location)
+        return reader.schema(self.schema).parquet(self.location, recursiveFileLookup=True)
+
+
+def with_arrival(records: DataFrame) -> DataFrame:
+    """Where a feed's producer gave no ``received_at``, take the time at which it wrote the file."""
+    arrival = F.coalesce("received_at", "_metadata.file_modification_time")
+    return records.withColumn("received_at", arrival)

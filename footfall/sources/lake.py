@@ -14,6 +14,9 @@ from footfall.sources import storage
 from footfall.sources.bronze import Bronze
 from footfall.sources.table import Table
 
+# The tables that are merged into, and the time by which their rows are put into files.
+FILED_BY = {"sessions": "session_start", "orders": "changed_at"}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -43,7 +46,14 @@ class Lake:
 
     def table(self, database: str, name: str, schema: StructType | None = None) -> Table:
         """A table of any database."""
-        return Table(self.spark, f"{self.database(database)}/{name}", schema, self.clock)
+        location = f"{self.database(database)}/{name}"
+        return Table(self.spark, location, schema, self.clock, FILED_BY.get(name))
+
+    def named(self, qualified_name: str) -> Table:
+        """A table by its layer and name, as in ``silver.sessions``."""
+        layer, _, name = qualified_name.partition(".")
+        databases = {"silver": self.silver_database, "gold": self.gold_database}
+        return self.table(databases.get(layer, layer), name)
 
     def silver(self, name: str, schema: StructType | None = None) -> Table:
         """A table of the silver database."""

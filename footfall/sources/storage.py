@@ -17,16 +17,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries of ``folder`` match a glob pattern; 0 if the folder is missing."""
-    return len(_matching(spark, folder, pattern))
-
-
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
     return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
 
 
+def file_sizes(spark: SparkSession, location: str, pattern: str) -> dict[str, int]:
+    """The bytes of each matching file in a folder, or of the one file named, by its full path."""
+    matches = _matching(spark, location, pattern)
+    return {status.getPath().toString(): status.getLen() for status in matches}
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
     file_system, path = _resolve(spark, location)
@@ -39,15 +40,27 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, path = _resolve(spark, f"{folder}/{name}")
-    _, draft = _resolve(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = draft_in(folder)
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"{folder}/{name}")
+    reveal(spark, draft, f"{folder}/{name}")
+
+
+def draft_in(folder: str) -> str:
+    """A new location in ``folder`` that readers of the folder pass over."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
+
+
+def reveal(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished draft its final name, in one step. Nothing is ever replaced."""
+    file_system, source = _resolve(spark, draft)
+    _, target = _resolve(spark, location)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(location)
 
 
 def _matching(spark: SparkSession, folder: str, pattern: str):

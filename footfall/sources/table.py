@@ -9,9 +9,9 @@ A table has one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from footfall.functions.aggregates import sum_or_zero
-from footfall.functions.time import utc_now
+from footfall.functions.time import utc_date, utc_now
 from footfall.operators.merge import evolved_schema
 from footfall.runtime import literal_rows
 from footfall.schemas import INSTANT, LONG, TEXT, schema_of
@@ -27,6 +27,9 @@ from footfall.sources import storage
 
 HISTORY = schema_of(snapshot_id=LONG, committed_at=INSTANT, operation=TEXT)
 
+# Compaction gathers the files below this size, and leaves all others as they are.
+SMALL_FILE_BYTES = 8 * 1024**2
+
 Progress = Mapping[str, int]
 
 
@@ -40,7 +43,8 @@ class Snapshot:
 
     ``parts`` are folders and files below the table's data folder. ``progress`` is where jobs note
     how much of their input this version holds; being part of the commit, it is never out of step
-    with the rows.
+    with the rows. ``changed_days`` are the days, counted from 1970, whose daily figures this
+    commit alters, if the job that made it knows them.
     """
 
     snapshot_id: int
@@ -49,6 +53,7 @@ class Snapshot:
     operation: str = ""
     parts: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
+    changed_days: Sequence[int] | None = None
 
     def to_json(self) -> str:
         """The commit as it is stored."""
@@ -75,12 +80,17 @@ class Draft:
 
 @dataclass(frozen=True)
 class Table:
-    """A versioned table at ``location``. Without a ``schema``, the first write decides it."""
+    """A versioned table at ``location``. Without a ``schema``, each overwrite sets its columns.
+
+    Merges put rows whose ``filed_by`` time falls on the same day into the same files. Most changes
+    concern recent rows, and so leave the files of earlier days alone.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType | None = None
     clock: Callable[[], datetime] = utc_now
+    filed_by: str | None = None
 
     @property
     def name(self) -> str:
@@ -88,8 +98,15 @@ class Table:
         return self.location.rstrip("/").rpartition("/")[2]
 
     def version(self) -> int:
-        """The id of the newest snapshot. Ids count the commits from 1."""
-        return storage.count_entries(self.spark, self._log, "*.json")
+        """The id of the newest snapshot. Ids count from 1, so the log is searched, not listed."""
+
+        def is_missing(snapshot_id: int) -> bool:
+            return not storage.exists(self.spark, f"{self._log}/{_commit_name(snapshot_id)}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def snapshot(self, snapshot_id: int | None = None) -> Snapshot:
         """The snapshot with this id, by default the newest."""
@@ -122,12 +139,17 @@ class Table:
 
     def appended_between(self, after: int, until: Snapshot) -> DataFrame | None:
         """The rows added after snapshot ``after``, or None if rows were also changed or removed."""
-        commits = [self._load(number) for number in range(after + 1, until.snapshot_id + 1)]
+        commits = self._between(after, until)
         if any(commit.operation not in ("create", "append", "compact") for commit in commits):
             return None
         added = [commit.parts[-1] for commit in commits if commit.operation == "append"]
         return self._scan(added, until.schema)
 
+    def days_changed_between(self, after: int, until: Snapshot) -> set[int] | None:
+        """The changed days of all commits after snapshot ``after``, or None if one names none."""
+        noted = [commit.changed_days for commit in self._between(after, until)]
+        return None if None in noted else set().union(*noted)
+
     def history(self) -> DataFrame:
         """One row per commit, oldest first."""
         return self._commits().select(*HISTORY.names).orderBy("snapshot_id")
@@ -137,9 +159,10 @@ class Table:
 
         Totals are taken per file and then added up, so a file that versions share is read once.
         """
-        snapshots = [self._load(number) for number in range(1, self.version() + 1)]
-        folders = {part.split("/")[0] for snapshot in snapshots for part in snapshot.parts}
-        every_row = self._scan(sorted(folders), self.snapshot().schema)
+        newest = self.snapshot()
+        parts = [part for snapshot in self._between(0, newest) for part in snapshot.parts]
+        folders = {part.split("/")[0] for part in parts}
+        every_row = self._scan(sorted(folders), newest.schema)
         file = _file_name() if folders else F.lit("")
         per_file = every_row.groupBy(file.alias("file")).agg(*totals)
         own_name_and_folder = F.array("file", F.substring_index("file", "/", 1))
@@ -158,9 +181,10 @@ class Table:
             declared = evolved_schema(base.schema or schema, schema, add_columns=False)
             self._commit(base, "create", declared, [])
 
-    def stage(self, rows: DataFrame, add_columns: bool = False) -> Draft:
+    def stage(self, rows: DataFrame) -> Draft:
         """Write ``rows`` where readers do not see them, to be checked and then published."""
-        return self._write(self.snapshot(), rows, add_columns)
+        base = self.snapshot()
+        return self._write(base if self.schema else replace(base, schema=None), rows)
 
     def publish(self, draft: Draft, progress: Progress | None = None) -> Snapshot:
         """Make a draft the whole content of the table, all at once."""
@@ -178,7 +202,7 @@ class Table:
         self, rows: DataFrame, progress: Progress | None = None, add_columns: bool = False
     ) -> Snapshot:
         """Add rows without touching those already stored."""
-        draft = self.stage(rows, add_columns)
+        draft = self._write(self.snapshot(), rows, add_columns)
         parts = [*draft.base.parts, draft.part]
         return self._commit(draft.base, "append", draft.rows.schema, parts, progress)
 
@@ -188,6 +212,7 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
         add_columns: bool = False,
+        changed_days: Sequence[int] | None = None,
     ) -> Snapshot:
         """Rewrite only the files that hold one of ``keys``, and keep all others as they are.
 
@@ -196,15 +221,26 @@ class Table:
         """
         base = self.snapshot()
         touched = self._files_holding(base, keys)
-        draft = self._write(base, change(self._scan(sorted(touched), base.schema)), add_columns)
+        rows = change(self._scan(sorted(touched), base.schema))
+        draft = self._write(base, self._in_even_files(rows), add_columns)
         parts = [*self._parts_without(base, touched), draft.part]
-        return self._commit(base, "merge", draft.rows.schema, parts, progress)
+        return self._commit(base, "merge", draft.rows.schema, parts, progress, changed_days)
 
-    def compact(self) -> Snapshot:
-        """Rewrite the same rows into evenly sized files, after many small commits."""
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> Snapshot:
+        """Gather the small files that many commits leave behind into files of even size."""
         base = self.snapshot()
-        draft = self._write(base, self.rows_of(base).hint("rebalance"), add_columns=False)
-        return self._commit(base, "compact", base.schema, [draft.part])
+        small = {
+            "/".join(path.split("/")[-2:])
+            for part in base.parts
+            for path, size in storage.file_sizes(self.spark, self._path(part), "*.parquet").items()
+            if size < small_file_bytes
+        }
+        if len(small) < 2:
+            return base
+        rows = self._scan(sorted(small), base.schema)
+        draft = self._write(base, self._in_even_files(rows))
+        parts = [*self._parts_without(base, small), draft.part]
+        return self._commit(base, "compact", base.schema, parts, changed_days=[])
 
     def restore(self, snapshot_id: int) -> Snapshot:
         """Make an earlier snapshot current again, as a new commit. No data is read or copied.
@@ -212,7 +248,7 @@ class Table:
         Its progress notes come back too, so the next run of a job redoes what was rolled back.
         """
         base, earlier = self.snapshot(), self.snapshot(snapshot_id)
-        blank = Snapshot(base.snapshot_id, base.schema, base.committed_at)
+        blank = replace(base, progress={})
         return self._commit(blank, "restore", earlier.schema, earlier.parts, earlier.progress)
 
     @property
@@ -226,6 +262,9 @@ class Table:
         text = storage.read_text(self.spark, f"{self._log}/{_commit_name(snapshot_id)}")
         return Snapshot.from_json(text)
 
+    def _between(self, after: int, until: Snapshot) -> list[Snapshot]:
+        return [self._load(number) for number in range(after + 1, until.snapshot_id + 1)]
+
     def _commits(self) -> DataFrame:
         schema = schema_of(HISTORY, parts=ArrayType(TEXT))
         if not self.version():
@@ -239,7 +278,14 @@ class Table:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
-    def _write(self, base: Snapshot, rows: DataFrame, add_columns: bool) -> Draft:
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits a busy day over several files, and gathers quiet days in one."""
+        if self.filed_by is None:
+            return rows.hint("rebalance")
+        dated = rows.withColumn("_day", utc_date(self.filed_by))
+        return dated.hint("rebalance", "_day").drop("_day")
+
+    def _write(self, base: Snapshot, rows: DataFrame, add_columns: bool = False) -> Draft:
         schema = evolved_schema(base.schema or rows.schema, rows.schema, add_columns)
         part = uuid.uuid4().hex
         rows.write.parquet(self._path(part))
@@ -271,6 +317,7 @@ class Table:
         schema: StructType,
         parts: Sequence[str],
         progress: Progress | None = None,
+        changed_days: Sequence[int] | None = None,
     ) -> Snapshot:
         now = self.clock()
         snapshot = Snapshot(
@@ -280,6 +327,7 @@ class Table:
             operation=operation,
             parts=list(parts),
             progress={**base.progress, **(progress or {})},
+            changed_days=changed_days,
         )
         name = _commit_name(snapshot.snapshot_id)
         try:

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clicks import ADD_TO_CART, PURCHASE, is_event
 from footfall.functions.time import shifted, time_bucket
+from footfall.marts.orders import INSERT
 from footfall.sources.table import Table
 from footfall.streaming.runner import StreamJob, StreamSettings, append_stream
 from footfall.streaming.watermarks import duration, settled_once, with_watermark
 
-INSERT = "I"
-
 _SHOPPER_AND_PRODUCT = ["user_id", "product_id"]
 _MINUTE = timedelta(minutes=1)
 

@@ -1,49 +1,36 @@
 """Replaying stored history through a stream job, to backfill its table or to rehearse a change."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.runtime import literal_rows, scratch_folder
 from footfall.schemas import HEARTBEAT
+from footfall.sources import storage
 from footfall.sources.feed import Feed
 from footfall.streaming.runner import StreamJob, StreamSettings
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
+# A job holds a whole delivery in its state, so a long history is cut into more of them.
+ROWS_PER_CORE_AND_DELIVERY = 2_000_000
+MAX_DELIVERIES = 120
 
-def even_cuts(rows: DataFrame, time: str, parts: int) -> list[datetime]:
-    """Moments that cut the rows into ``parts`` of about the same size."""
-    shares = [part / parts for part in range(1, parts)]
-    (seconds,) = rows.agg(F.percentile_approx(F.unix_seconds(time), shares, 100)).first()
-    return [datetime.fromtimestamp(second, UTC) for second in seconds or []]
 
+class Replay:
+    """Feeds history to a job in deliveries that end at ``cuts``, and in a last one after them.
 
-def split_at(rows: DataFrame, time: Column | str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """The rows before the first cut, from each cut to the next, and from the last cut on.
-
-    Rows without a time go with the first part, so every row is in exactly one.
+    The job is started afresh from its checkpoint for each delivery.
     """
-    time = F.col(time) if isinstance(time, str) else time
-    if not cuts:
-        return [rows]
-    return [
-        rows.where(time.isNull() | (time < cuts[0])),
-        *[rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)],
-        rows.where(time >= cuts[-1]),
-    ]
 
-
-class Replay:
-    """Feeds deliveries to a job, which is started afresh from its checkpoint for each of them."""
-
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, cuts: Sequence[datetime]) -> None:
         self._spark = spark
+        self._cuts = sorted(cuts)
         self._folder = scratch_folder(spark, "replay")
-        self._inputs: list[tuple[Feed, Sequence[DataFrame]]] = []
+        self._drafts: list[tuple[Feed, str]] = []
         self._heartbeats: Feed | None = None
         self.settings = StreamSettings(
             f"{self._folder}/checkpoint",
@@ -51,10 +38,31 @@ class Replay:
             state_partitions=spark.sparkContext.defaultParallelism,
         )
 
-    def feed(self, deliveries: Sequence[DataFrame]) -> Feed:
-        """A feed through which ``deliveries`` will arrive. All feeds need equally many."""
-        feed = Feed(self._spark, f"{self._folder}/feed-{len(self._inputs)}", deliveries[0].schema)
-        self._inputs.append((feed, deliveries))
+    @classmethod
+    def in_even_parts(cls, rows: DataFrame, time: str, at_least: int) -> "Replay":
+        """A replay whose deliveries hold about equally many of ``rows``, cut by their ``time``."""
+        spark = rows.sparkSession
+        shares = [step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)]
+        count, seconds = rows.agg(
+            F.count(time), F.percentile_approx(F.unix_seconds(time), shares, 4 * MAX_DELIVERIES)
+        ).first()
+        capacity = ROWS_PER_CORE_AND_DELIVERY * spark.sparkContext.defaultParallelism
+        parts = min(max(at_least, math.ceil(count / capacity)), MAX_DELIVERIES, count)
+        cuts = [seconds[MAX_DELIVERIES * part // parts] for part in range(1, parts)]
+        return cls(spark, [datetime.fromtimestamp(cut, UTC) for cut in cuts])
+
+    def feed(self, rows: DataFrame, time: str, columns: Sequence[str] = ("*",)) -> Feed:
+        """A feed through which the ``columns`` of ``rows`` will arrive in the order of ``time``.
+
+        Rows without a time come first. All deliveries are written in one pass over the rows.
+        """
+        passed = [F.when(F.col(time) >= cut, number) for number, cut in enumerate(self._cuts, 1)]
+        delivery = F.coalesce(*reversed(passed), F.lit(0)).alias("delivery")
+        location = f"{self._folder}/feed-{len(self._drafts)}"
+        feed = Feed(self._spark, location, rows.select(*columns).schema)
+        draft = storage.draft_in(location)
+        rows.select(*columns, delivery).write.partitionBy("delivery").parquet(draft)
+        self._drafts.append((feed, draft))
         return feed
 
     def heartbeats(self) -> DataFrame:
@@ -64,13 +72,12 @@ class Replay:
 
     def run(self, start_job: Callable[[], StreamJob]) -> list[StreamJob]:
         """Deliver everything, and return the finished run of the job for each delivery."""
-        feeds, deliveries = zip(*self._inputs)
-        steps = list(zip(*deliveries, strict=True))
         runs = []
-        for step in steps:
-            for feed, rows in zip(feeds, step):
-                feed.send(rows)
-            if self._heartbeats and step is steps[-1]:
+        for number in range(len(self._cuts) + 1):
+            for feed, draft in self._drafts:
+                if storage.exists(self._spark, f"{draft}/delivery={number}"):
+                    feed.release(f"{draft}/delivery={number}")
+            if self._heartbeats and number == len(self._cuts):
                 self._heartbeats.send(literal_rows(self._spark, [(END_OF_TIME,)], HEARTBEAT))
             runs.append(start_job().wait())
         return runs

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.runtime import session_settings
 from footfall.sources.table import Progress, Table
+from footfall.streaming.watermarks import LATE_ROWS
 
 INTERVAL_SECONDS = 60
 
@@ -62,12 +63,14 @@ class StreamJob:
 
     def late_rows(self) -> int:
         """Rows dropped as late in recent deliveries. Rows combined beforehand count as one."""
-        return sum(
+        reports = [report for query in self.queries for report in query.recentProgress]
+        ahead_of_state = [report.observedMetrics.get(LATE_ROWS, [0])[0] for report in reports]
+        by_state = [
             operator.numRowsDroppedByWatermark
-            for query in self.queries
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
+            for report in reports
+            for operator in report.stateOperators
+        ]
+        return sum(ahead_of_state) + sum(by_state)
 
 
 @dataclass(frozen=True)

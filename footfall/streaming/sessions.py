@@ -20,7 +20,7 @@ from footfall.schemas import AMOUNT
 from footfall.sources.feed import Feed, StartPosition
 from footfall.sources.table import Table
 from footfall.streaming.runner import StreamJob, StreamSettings, append_stream
-from footfall.streaming.watermarks import duration, with_watermark
+from footfall.streaming.watermarks import duration, with_watermark, without_late
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -65,16 +65,18 @@ def sessionize_clicks(
     target: Table,
     settings: StreamSettings,
     heartbeats: DataFrame | None = None,
-    strict_lateness: bool = False,
+    gap_minutes: int = GAP_MINUTES,
 ) -> StreamJob:
     """Append each session of a click stream to ``target`` once, when it closes.
 
     Each task first merges the clicks that it holds, so a crawler sends a few rows to its session's
-    task and not all its clicks. A click that is too late by itself is then kept if it merges with
-    one that is not. ``strict_lateness`` judges every click alone, and gives up this merging.
+    task and not all its clicks. A click is dropped if a session of its own would have closed before
+    the job was last stopped. One that has become too late since then is kept if it merges with a
+    click that has not.
     """
-    sessions = window_sessions(clicks, catalog, heartbeats)
-    with session_settings(clicks.sparkSession, {_MERGE_BEFORE_SHUFFLE: str(not strict_lateness)}):
+    timely = without_late(clicks, "event_time", timedelta(minutes=gap_minutes), settings.checkpoint)
+    sessions = window_sessions(timely, catalog, heartbeats, gap_minutes)
+    with session_settings(clicks.sparkSession, {_MERGE_BEFORE_SHUFFLE: "true"}):
         return append_stream(sessions, target, settings)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from footfall.jobs.gold import build_daily_revenue_if_stale
+from footfall.jobs.gold import update_daily_revenue
 from footfall.jobs.ingest import load_bronze_continuously
 from footfall.jobs.orders import merge_order_changes
 from footfall.jobs.silver import refresh_sessions
@@ -38,6 +38,6 @@ def keep_revenue_current(
 
     def catch_up() -> None:
         refresh_sessions(lake, gap_minutes)
-        build_daily_revenue_if_stale(lake)
+        update_daily_revenue(lake)
 
     return load_bronze_continuously(lake, interval_seconds, after_each=catch_up)

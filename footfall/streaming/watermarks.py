@@ -1,13 +1,19 @@
 """Event time on streams."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources import storage
+
 # How far a click may trail the newest one seen and still be in order.
 ALLOWED_DISORDER = timedelta(seconds=15)
 
+# The metric under which a query reports the rows that were dropped ahead of its watermark.
+LATE_ROWS = "late_rows"
+
 
 def duration(span: timedelta) -> str:
     """A length of time in the form that windows and watermarks take."""
@@ -41,6 +47,21 @@ def with_watermark(
     )
 
 
+def without_late(stream: DataFrame, time: str, grace: timedelta, checkpoint: str) -> DataFrame:
+    """Drop and count the rows that are ``grace`` or more behind a checkpoint's saved watermark.
+
+    Spark's own test comes after rows have been combined, and so cannot tell them apart.
+    """
+    spark, commits = stream.sparkSession, f"{checkpoint}/commits"
+    deliveries = [int(name) for name in storage.list_names(spark, commits, "*") if name.isdigit()]
+    if not deliveries:
+        return stream
+    saved = json.loads(storage.read_text(spark, f"{commits}/{max(deliveries)}").splitlines()[-1])
+    last_late = saved["nextBatchWatermarkMs"] - grace // timedelta(milliseconds=1)
+    is_late = F.unix_millis(time) <= last_late
+    return stream.observe(LATE_ROWS, F.count_if(is_late)).where(~is_late)
+
+
 def settled_once(stream: DataFrame, *columns: str) -> DataFrame:
     """Each distinct row once, as soon as the watermark has passed it.
 

@@ -1,16 +1,23 @@
 """The command line, through a lake's first day."""
 
+from decimal import Decimal
+
 import pytest
 
 from footfall import cli
 from footfall.jobs.marts import MARTS
 from footfall.jobs.orders import read_orders
-from footfall.plans.orders import LIVE_ORDERS_SQL
+from footfall.plans.orders import (
+    DEMO_SALT,
+    LIVE_ORDERS_SQL,
+    MASK_PERSONAL_DATA_SQL,
+    ORDERS_DAILY_LEDGER_SQL,
+)
 from footfall.plans.revenue import DAILY_REVENUE_SQL, REVENUE_BY_CHANNEL_SQL
 from footfall.schemas import ORDER_CHANGE, SESSION
 from footfall.sources.extract import Extract
 from footfall.sources.feed import Feed
-from tests.support.rows import at, frame, values
+from tests.support.rows import at, click, clicks, frame, products, values
 from tests.support.sql import assert_matches_sql
 
 
@@ -59,6 +66,74 @@ def test_a_stream_can_work_off_its_backlog_and_stop(spark, lake, run, odd_extrac
     assert_matches_sql(read_orders(lake), odd_extract, LIVE_ORDERS_SQL)
 
 
+def test_looking_back_at_an_imported_and_corrected_table(spark, lake, run, tmp_path, capsys):
+    def sessions_file(name, revenue):
+        row = "a-1", "a", "books", 1, Decimal(revenue), at("10:00"), at("10:00")
+        frame(spark, [row], SESSION).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    def shown(*words):
+        capsys.readouterr()
+        assert run(*words) == 0
+        return capsys.readouterr().out
+
+    assert "valid" in shown("import-sessions", sessions_file("old", "11.11"))
+    assert run("silver-to-gold") == 0
+    assert run("upsert-sessions", sessions_file("corrected", "22.22")) == 0
+    assert run("silver-to-gold") == 0
+
+    assert "22.22" in shown("dashboard", "kpis")
+    assert "11.11" in shown("show", "silver.sessions", "--snapshot-id", "1")
+    assert "changed" in shown("revenue-changes", "1", "2")
+
+
+def test_orders_are_booked_and_masked(spark, lake, run, odd_extract, tmp_path):
+    changes, salt_file = f"{odd_extract}/order_changes.parquet", tmp_path / "salt"
+    salt_file.write_text(f"{DEMO_SALT}\n")
+    assert run("load-accounts", f"{odd_extract}/user_accounts.parquet") == 0
+    assert run("merge-orders", changes) == 0
+    assert run("build-order-books", changes) == 0
+    assert run("mask-orders", str(salt_file)) == 0
+
+    ledger, masked = lake.gold("orders_daily_ledger"), lake.gold("masked_orders")
+    assert_matches_sql(ledger.read(), odd_extract, ORDERS_DAILY_LEDGER_SQL)
+    assert_matches_sql(masked.read(), odd_extract, MASK_PERSONAL_DATA_SQL)
+    assert run("mask-orders", str(salt_file), "--mask", "email=drop") == 0
+    assert "email_hash" not in masked.read().columns
+
+
+def test_published_clicks_reach_every_stream_job(spark, lake, run, tmp_path):
+    catalog, source, feed, changes = (str(tmp_path / name) for name in "abcd")
+    products(spark).write.parquet(catalog)
+    clicks(
+        spark,
+        *[click("a", "10:00", url="/?utm_campaign=spring")] * 2,
+        click("a", "10:01", "add_to_cart"),
+        click("a", "10:02", "purchase", "p2"),
+        click("b", "23:00", None),
+    ).write.parquet(source)
+    later_order = {"order_id": 1, "op": "I", "user_id": "b", "product_id": "p1"}
+    frame(spark, [later_order | {"ordered_at": at("23:00")}], ORDER_CHANGE).write.parquet(changes)
+    assert run("load-catalog", catalog) == 0
+    assert run("publish-clicks", source, feed) == 0
+
+    # The clicks are published long after their time, which makes them too old to deduplicate.
+    rows_stored = {
+        ("stream-to-bronze", feed): {},
+        ("stream-to-gold",): {"silver.events": 5, "gold.daily_revenue": 1},
+        ("stream-sessions", feed, "--start", "earliest"): {"bronze.bronze_sessions": 2},
+        ("stream-enrich", feed): {"silver.priced_events": 5},
+        ("stream-dedup", feed): {"silver.unique_events": 0, "silver.too_old_events": 5},
+        ("stream-campaign-traffic", feed): {"gold.campaign_traffic": 1},
+        ("stream-trending-products", feed): {"gold.trending_products": 4},
+        ("stream-abandoned-carts", feed): {"gold.abandoned_carts": 1},
+        ("stream-purchase-orders", feed, changes): {"silver.purchase_orders": 1},
+    }
+    for words, expected in rows_stored.items():
+        assert run(*words, "--interval-seconds", "0") == 0
+        assert {name: lake.named(name).read().count() for name in expected} == expected
+
+
 @pytest.mark.slow
 def test_every_mart_and_model_can_be_built_from_the_lake(lake, run, refreshed, odd_extract):
     assert run("merge-orders", f"{odd_extract}/order_changes.parquet") == 0
@@ -66,3 +141,4 @@ def test_every_mart_and_model_can_be_built_from_the_lake(lake, run, refreshed, o
     assert run("train-models", "2025-04-17") == 0
     assert {table.name for table in lake.gold_tables()} > {*MARTS, "revenue_forecast"}
     assert values(lake.gold("session_funnel").read())
+    assert run("unique-users") == 0

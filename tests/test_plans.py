@@ -47,9 +47,12 @@ BATCH_PLANS = {
     ingestion.schema_drift_report: ingestion.SCHEMA_DRIFT_REPORT_SQL,
     merchandising.bought_together: merchandising.BOUGHT_TOGETHER_SQL,
     merchandising.campaign_attribution: merchandising.CAMPAIGN_ATTRIBUTION_SQL,
+    merchandising.catalog_changes: merchandising.CATALOG_CHANGES_SQL,
+    merchandising.catalog_gaps: merchandising.CATALOG_GAPS_SQL,
     merchandising.frequent_product_sets: merchandising.FREQUENT_PRODUCT_SETS_SQL,
     merchandising.top_products: merchandising.TOP_PRODUCTS_SQL,
     orders.mask_personal_data: orders.MASK_PERSONAL_DATA_SQL,
+    orders.order_feed_health: orders.ORDER_FEED_HEALTH_SQL,
     orders.order_outcomes: orders.ORDER_OUTCOMES_SQL,
     orders.order_session_match: orders.ORDER_SESSION_MATCH_SQL,
     orders.order_versions: orders.ORDER_VERSIONS_SQL,
@@ -76,6 +79,7 @@ BATCH_PLANS = {
     shoppers.cart_abandonment: shoppers.CART_ABANDONMENT_SQL,
     shoppers.customer_cohorts: shoppers.CUSTOMER_COHORTS_SQL,
     shoppers.customer_identity_groups: shoppers.CUSTOMER_IDENTITY_GROUPS_SQL,
+    shoppers.customer_value: shoppers.CUSTOMER_VALUE_SQL,
     shoppers.landing_pages: shoppers.LANDING_PAGES_SQL,
     shoppers.rolling_active_users: shoppers.ROLLING_ACTIVE_USERS_SQL,
     shoppers.session_funnel: shoppers.SESSION_FUNNEL_SQL,

@@ -37,6 +37,15 @@ def test_the_first_reason_that_applies_is_given(spark):
         good.replace(", ", ",\n"): "malformed",
         good.replace("}", ",}"): "malformed",
         good.replace('"a"', "NaN"): "malformed",
+        f"{good} {good}": "malformed",
+        f"[{good}": "malformed",
+        good.replace("}", ', "extra": {}'): "malformed",
+        good.replace("}", ', "url": "}'): "malformed",
+        good.replace("}", ', "url": "\\x"}'): "malformed",
+        good.replace("}", ', "_damage": "none"}'): None,
+        "{,}": "malformed",
+        "}": "malformed",
+        " { } ": "null_user",
         '{"User_Id": "a"}': "null_user",
         '{"user_id": "a", "user_id": null}': "null_user",
         '{"user_id": ""}': "bad_time",

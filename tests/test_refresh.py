@@ -1,5 +1,6 @@
 """The batch jobs under retries, outages, late clicks and failing tests."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -9,7 +10,10 @@ from footfall import Lake
 from footfall.jobs import gold, silver
 from footfall.jobs.ingest import load_clicks, replace_catalog
 from footfall.jobs.refresh import refresh
+from footfall.marts.revenue import daily_revenue
 from footfall.operators.merge import DuplicateKeyError
+from footfall.operators.quality import valid_sessions
+from footfall.operators.sessions import build_sessions
 from footfall.schemas import SESSION
 from tests.support.faults import stopped_at
 from tests.support.rows import PRODUCTS, at, click, clicks, frame, products, values
@@ -93,6 +97,93 @@ def test_late_clicks_renumber_spoil_and_repair_only_their_users_sessions(lake):
     assert sessions_in(lake.quarantine_sessions) == [("a-2", 2, -5)]
 
 
+def test_only_sessions_that_change_are_rewritten_and_only_their_days_computed_again(lake):
+    def on(day, time, *details):
+        return click("a", f"2024-03-0{day} {time}", *details)
+
+    def days_changed():
+        first_of_march = (DAY - date(1970, 1, 1)).days
+        return sorted(day - first_of_march + 1 for day in lake.sessions.snapshot().changed_days)
+
+    load_and_refresh(lake, on(3, "00:10"), on(5, "10:00"), on(7, "10:00"))
+    gold.update_daily_revenue(lake)
+
+    assert load_and_refresh(lake, on(2, "23:50", "purchase")) == (1, 0)
+    assert days_changed() == [2, 3]
+    assert load_and_refresh(lake, on(1, "10:00")) == (4, 0)
+    assert days_changed() == [1]
+
+    # A made-up figure on every stored day shows which of them the update leaves alone.
+    lake.daily_revenue.overwrite(lake.daily_revenue.read().replace(1, 99, "users"))
+    gold.update_daily_revenue(lake).require_passed()
+    stored = values(lake.daily_revenue.read(), "activity_date", "users", "revenue")
+    assert [(day.day, *rest) for day, *rest in stored] == [
+        (1, 1, 0),
+        (2, 1, 10),
+        (5, 99, 0),
+        (7, 99, 0),
+    ]
+
+
+def test_any_sequence_of_loads_prices_stops_and_rollbacks_equals_one_rebuild(spark, lake):
+    chance = random.Random(5)
+
+    def load():
+        rows = [
+            click(
+                chance.choice("abc"),
+                f"2024-03-0{day} {hour}:{chance.randrange(60):02}",
+                chance.choice(["view", "purchase"]),
+                chance.choice(["p1", "p2", "p3", "p404"]),
+            )
+            for day, hour in chance.choices([(1, "22"), (1, "23"), (2, "00"), (4, "09")], k=12)
+        ]
+        number = lake.events.version()
+        on_a_new_day = click("d", f"2024-04-{number + 1:02} 10:00")
+        load_clicks(lake, clicks(spark, *rows, on_a_new_day), number)
+
+    def stop_halfway():
+        load()
+        with stopped_at(lake.sessions):
+            silver.refresh_sessions(lake)
+
+    incidents = [
+        lambda: None,
+        stop_halfway,
+        lambda: lake.sessions.restore(1),
+        lambda: replace_catalog(lake, products(spark, [*PRODUCTS[1:], ("p404", "maps", 4.0)])),
+        lake.activity_slots.compact,
+    ]
+    for incident in incidents:
+        incident()
+        load()
+        silver.refresh_sessions(lake)
+        gold.update_daily_revenue(lake)
+        rebuilt = build_sessions(lake.events.read(), lake.products.read())
+        held = lake.quarantine_sessions.read().select(*SESSION.names)
+        assert values(lake.sessions.read().union(held)) == values(rebuilt)
+        assert values(lake.daily_revenue.read()) == values(daily_revenue(valid_sessions(rebuilt)))
+
+
+def test_repricing_keeps_the_time_of_quarantine_of_a_session_that_stays_the_same(spark, lake):
+    load_and_refresh(lake.at(at("12:00")), *FIRST_LOAD)
+    replace_catalog(lake, products(spark, PRODUCTS[:1]))
+    silver.refresh_sessions(lake.at(at("13:00")))
+    assert values(lake.quarantine_sessions.read(), "session_id", "quarantined_at") == [
+        ("b-1", at("13:00")),
+        ("c-1", at("12:00")),
+    ]
+
+
+def test_an_imported_session_is_not_removed_for_sharing_an_id_in_the_other_table(spark, lake):
+    imported = "c-1", "c", "books", 7, Decimal(1), at("2023-01-01"), at("2023-01-01")
+    silver.import_sessions(lake, frame(spark, [imported], SESSION), "old job")
+    for _ in range(2):
+        load_and_refresh(lake, FIRST_LOAD[-1])
+    assert sessions_in(lake.sessions) == [("c-1", 7, 1)]
+    assert sessions_in(lake.quarantine_sessions) == [("c-1", 2, None)]
+
+
 def test_a_load_that_is_repeated_is_stored_once(spark, lake):
     for _ in range(2):
         load_clicks(lake, clicks(spark, *FIRST_LOAD), load_number=7)

@@ -2,14 +2,17 @@
 
 import json
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.jobs.orders import read_orders
 from footfall.schemas import ORDER_CHANGE, RECEIVED_CLICK, STREAM_RECORD
+from footfall.sources import storage
 from footfall.sources.feed import Feed
-from footfall.streaming import alerts, ingest, sessions, traffic, upkeep
-from footfall.streaming.runner import StreamSettings
+from footfall.streaming import alerts, ingest, replay, sessions, traffic, upkeep
+from footfall.streaming.runner import StreamSettings, for_each_delivery
 from tests.support.faults import files_under, stopped_at
 from tests.support.rows import at, catalog, click, clicks, frame, values
 
@@ -42,9 +45,7 @@ def test_late_clicks_join_open_sessions_start_new_ones_or_are_dropped(spark, lak
 
     def deliver(*rows):
         feed.send(clicks(spark, *[click(*row) for row in rows]))
-        job = sessions.sessionize_clicks(
-            feed.stream(), catalog(spark), target, settings, strict_lateness=True
-        )
+        job = sessions.sessionize_clicks(feed.stream(), catalog(spark), target, settings)
         dropped = job.wait().late_rows()
         return values(target.read(), "session_id", "session_end", "event_count"), dropped
 
@@ -61,6 +62,42 @@ def test_late_clicks_join_open_sessions_start_new_ones_or_are_dropped(spark, lak
     assert deliver(("a", "10:05"), ("a", "10:35"), ("z", "23:00")) == (sorted(closed + later), 1)
 
 
+def test_a_click_that_is_too_late_is_dropped_even_beside_one_that_is_not(
+    spark, lake, feed, settings
+):
+    deliveries = [
+        [click("a", "11:00:15")],
+        [click("b", "10:30"), click("b", "10:30"), click("b", "10:30:00.001"), click("z", "23:00")],
+    ]
+    for rows in deliveries:
+        feed.send(clicks(spark, *rows).coalesce(1))
+        target = lake.bronze_sessions
+        job = sessions.sessionize_clicks(feed.stream(), catalog(spark), target, settings).wait()
+    assert values(target.read(), "user_id", "event_count") == [("a", 1), ("b", 1)]
+    assert job.late_rows() == 2
+
+
+def test_a_send_that_fails_is_not_seen(spark, feed):
+    feed.send(clicks(spark, click("whole", "10:00")))
+    with patch.object(storage, "reveal", side_effect=OSError("made-up outage")):
+        with pytest.raises(OSError):
+            feed.send(clicks(spark, click("cut off", "10:00")))
+    assert values(feed.read(), "user_id") == [("whole",)]
+
+
+def test_a_long_history_is_replayed_in_more_deliveries_and_in_order(spark):
+    history = spark.range(12).withColumn("at", F.timestamp_seconds(F.nullif("id", F.lit(0))))
+    with patch.object(replay, "ROWS_PER_CORE_AND_DELIVERY", 2):
+        rehearsal = replay.Replay.in_even_parts(history, "at", at_least=2)
+    feed, delivered = rehearsal.feed(history, "at", ["id"]), []
+
+    def note(delivery):
+        delivered.append([number for (number,) in values(delivery.rows)])
+
+    rehearsal.run(lambda: for_each_delivery(feed.stream(), note, rehearsal.settings))
+    assert len(delivered) == 3 and sum(delivered, []) == list(range(12))
+
+
 def test_starting_at_the_latest_record_skips_only_the_first_backlog(
     spark, lake, record_feed, settings
 ):

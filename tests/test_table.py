@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.functions.time import around_days
 from footfall.operators.merge import SchemaChangeError, upsert
 from footfall.sources.table import ConcurrentWriteError
 from tests.support.faults import stopped_at
@@ -96,6 +97,38 @@ def test_compaction_keeps_the_rows_and_adds_none_for_followers(table, things):
     assert table.appended_between(2, table.overwrite(things())) is None
 
 
+def test_compaction_leaves_large_files_alone(spark, table, things):
+    table.append(spark.range(5000, numPartitions=1).withColumn("name", F.lit("x")))
+    (large,) = table.read().inputFiles()
+    for number in (-1, -2):
+        table.append(things((number, "x")))
+    compacted = table.compact(small_file_bytes=5000)
+
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert table.read().count() == 5002
+    assert table.compact(small_file_bytes=5000).snapshot_id == compacted.snapshot_id
+
+
+def test_the_newest_version_is_found_however_many_there_are(table, things):
+    assert table.version() == 0
+    table.create(things().schema)
+    assert [table.restore(1).snapshot_id for _ in range(17)] == list(range(2, 19))
+
+
+def test_a_filter_on_days_covers_them_and_reaches_the_files(spark, table, capsys):
+    noons = F.timestamp_seconds(F.col("id") * 86_400 + 43_200).alias("time")
+    stored = table.store(spark.range(-3, 30).select("id", noons))
+    days = [-2, 4, 5, 7, 20]
+
+    chosen = stored.where(around_days(F.col("time"), days))
+    assert values(chosen, "id") == [(day,) for day in days]
+    coarser = stored.where(around_days(F.col("time"), days, max_ranges=3))
+    assert values(coarser, "id") == [(-2,), (4,), (5,), (6,), (7,), (20,)]
+    assert stored.where(around_days(F.col("time"), [])).isEmpty()
+    chosen.explain("formatted")
+    assert "Or(LessThan(time" in capsys.readouterr().out.partition("PushedFilters")[2]
+
+
 def test_an_added_column_is_null_in_older_rows_and_absent_from_older_versions(table, things):
     table.overwrite(things((1, "old")))
     table.append(things((2, "new")).withColumn("colour", F.lit("red")), add_columns=True)
@@ -112,3 +145,12 @@ def test_other_changes_of_schema_are_refused(spark, table, things, schema, add_c
     with pytest.raises(SchemaChangeError):
         table.append(frame(spark, [], schema), add_columns=add_columns)
     assert table.version() == 1
+
+
+def test_only_a_table_without_a_declared_schema_can_be_rebuilt_with_other_columns(lake, things):
+    derived, declared = lake.gold("derived"), lake.gold("declared", things().schema)
+    for table in (derived, declared):
+        table.overwrite(things((1, "a")))
+    assert values(derived.store(things((2, "b")).drop("name"))) == [(2,)]
+    with pytest.raises(SchemaChangeError):
+        declared.overwrite(things((2, "b")).drop("name"))
