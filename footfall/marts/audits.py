@@ -20,7 +20,7 @@ from footfall.operators.sessions import (
     priced_slots,
     session_id,
 )
-from footfall.operators.windows import over_preceding, time_chunk
+from footfall.operators.windows import over_preceding
 from footfall.schemas import AMOUNT, BALANCE, DOUBLE
 
 WATERMARK_DELAYS = (0, 15, 60, 1800, 3600, 86400)
@@ -183,24 +183,16 @@ def watermark_lateness(clicks: DataFrame, delays: Sequence[int] = WATERMARK_DELA
     """How many clicks and users would be late under each watermark delay, in seconds.
 
     A click lags by the distance from its time to the newest time among all clicks received before
-    it. Only one row per instant of arrival is put in order, however many clicks came with it.
+    it. Clicks that arrive together are put oldest first, so that none can make another late.
     """
-    arrivals = clicks.groupBy("received_at").agg(F.max("event_time").alias("latest"))
-    seen_before = over_preceding(
-        arrivals,
+    lagged = over_preceding(
+        clicks.groupBy("received_at", "event_time", "user_id").count(),
         "newest",
         F.max,
-        F.col("latest"),
+        F.col("event_time"),
         keys=[],
-        order=["received_at"],
-        chunk=time_chunk("received_at"),
-    )
-    lagged = (
-        clicks.groupBy("received_at", "event_time", "user_id")
-        .count()
-        .join(seen_before, "received_at")
-        .withColumn("lag", seconds_between("event_time", "newest"))
-    )
+        order=["received_at", "event_time", "user_id"],
+    ).withColumn("lag", seconds_between("event_time", "newest"))
     per_user = lagged.groupBy("user_id").agg(
         *sums("count"),
         *[

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clicks import PURCHASE, is_event
 from footfall.operators.merge import compare
 from footfall.operators.quality import first_breach
-from footfall.operators.windows import over_preceding, time_chunk
+from footfall.operators.windows import over_preceding
 
 
 def catalog_gaps(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -42,14 +42,9 @@ def catalog_changes(first_catalog: DataFrame, uploads: DataFrame) -> DataFrame:
 
     An upload is held against the one before it, and the earliest against ``first_catalog``.
     """
+    moments = uploads.select("uploaded_at").distinct()
     succession = over_preceding(
-        uploads.select("uploaded_at").distinct(),
-        "follows",
-        F.max,
-        F.col("uploaded_at"),
-        keys=[],
-        order=["uploaded_at"],
-        chunk=time_chunk("uploaded_at"),
+        moments, "follows", F.max, F.col("uploaded_at"), keys=[], order=["uploaded_at"]
     )
     replaced = (
         uploads.withColumnRenamed("uploaded_at", "version")

@@ -20,9 +20,6 @@ from footfall.schemas import BALANCE
 INSERT, DELETE = "I", "D"
 CANCELLED, SHIPPED = "cancelled", "shipped"
 
-# An order's history is sorted in stretches of 2**16 log positions, however long it is.
-_CHUNK_BITS = 16
-
 
 def as_order_rows(changes: DataFrame) -> DataFrame:
     """Changes in the shape of the stored orders table, where a delete is a row marked as such."""
@@ -166,5 +163,4 @@ def _with_neighbour(changes: DataFrame, name: str, value: Column, position: Colu
         F.struct(position.alias("position"), value.alias("value")),
         keys=["order_id"],
         order=[position],
-        chunk=F.shiftright(position, _CHUNK_BITS),
     ).withColumn(name, F.col(name)["value"])

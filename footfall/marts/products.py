@@ -19,7 +19,7 @@ from footfall.functions.time import whole_seconds_between
 from footfall.operators.baskets import frequent_sets, top_partners
 from footfall.operators.graph import page_rank
 from footfall.operators.sessions import GAP_MINUTES, SessionRule, session_id
-from footfall.operators.windows import over_preceding, time_chunk, top_per_group
+from footfall.operators.windows import over_preceding, top_per_group
 from footfall.runtime import materialize
 from footfall.schemas import TOTAL
 
@@ -116,7 +116,6 @@ def browsing_steps(clicks: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
         F.struct("event_time", "product_id"),
         keys=["user_id"],
         order=["event_time", "product_id"],
-        chunk=time_chunk("event_time"),
     )
     is_step = (F.col("previous.product_id") != F.col("product_id")) & (
         whole_seconds_between("previous.event_time", "event_time") <= gap_minutes * 60

@@ -1,8 +1,9 @@
-"""Product recommendations from shoppers' tastes in categories.
+"""Product recommendations from shoppers' tastes.
 
-The chance that a shopper clicks a product is their share of interest in its category, times the
-product's share of that category's audience. Both come from counting distinct (user, product)
-pairs, so a crawler weighs no more on any product than anyone else.
+Products that shoppers discover one after another are grouped into *themes*, which are far finer
+than the catalog's categories. The chance that a shopper clicks a product is their share of interest
+in its theme, times the product's share of that theme's audience. Only a user's first click on a
+product counts, so a crawler weighs no more on any product than anyone else.
 """
 
 from dataclasses import dataclass
@@ -10,20 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clicks import or_unknown
-from footfall.operators.windows import number_rows, top_per_group
+from footfall.operators.graph import communities
+from footfall.operators.windows import number_rows, over_preceding, top_per_group
 from footfall.runtime import materialize
 
 # A shopper's taste is blended with the store's as if they had clicked this many more products.
-PRIOR_CLICKS = 2.0
+PRIOR_CLICKS = 12.0
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """What each user has ``seen``, and the ``products`` ranked by their audience.
+    """What each user has ``seen``, and the ``products`` with their theme and audience.
 
-    ``rank`` orders all products. ``shelf`` orders them category by category, so that a category's
-    most popular products are a run of consecutive numbers.
+    ``rank`` orders all products by audience. ``shelf`` orders them theme by theme, so that a
+    theme's most popular products are a run of consecutive numbers.
     """
 
     seen: DataFrame
@@ -33,36 +34,42 @@ class TasteModel:
     def fit(cls, clicks: DataFrame, catalog: DataFrame) -> "TasteModel":
         """Learn from the clicks on listed products."""
         seen = materialize(
-            _user_products(clicks)
-            .join(catalog, "product_id")
-            .select("user_id", "product_id", or_unknown("category").alias("category")),
+            clicks.groupBy("user_id", "product_id")
+            .agg(F.min("event_time").alias("found_at"))
+            .join(catalog, "product_id", "left_semi"),
             "seen",
         )
-        audiences = seen.groupBy("product_id", "category").agg(F.count("*").alias("audience"))
+        audiences = (
+            seen.groupBy("product_id")
+            .agg(F.count("*").alias("audience"))
+            .join(_themes(seen), "product_id", "left")
+            .withColumn("theme", F.coalesce("theme", "product_id"))
+        )
         ranked = number_rows(audiences, "rank", [F.desc("audience"), "product_id"])
-        shelved = number_rows(ranked, "shelf", ["category", "rank"])
+        shelved = number_rows(ranked, "shelf", ["theme", "rank"])
         return cls(seen, materialize(shelved, "products"))
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Each user's ``count`` most likely unseen products, with ``position`` and ``score``.
 
-        Scores fall with popularity, so the best lie at the head of a category that the user knows,
+        Scores fall with popularity, so the best lie at the head of a theme that the user knows,
         or of the whole store. Reading as many past ``count`` as the user has seen there is sure to
         find them, and keeps the candidates in proportion to the clicks.
         """
-        categories = self.products.groupBy("category").agg(
+        themes = self.products.groupBy("theme").agg(
             F.min("shelf").alias("first"),
             F.max("shelf").alias("last"),
-            F.sum("audience").alias("category_audience"),
+            F.sum("audience").alias("theme_audience"),
         )
         depth = F.col("first") + F.col("count") + (count - 1)
         by_taste = (
-            self.seen.groupBy("user_id", "category")
+            self.seen.join(self.products, "product_id")
+            .groupBy("user_id", "theme")
             .count()
-            .join(categories, "category")
+            .join(themes, "theme")
             .select(
                 "user_id",
-                (F.col("count") / F.col("category_audience")).alias("interest"),
+                (F.col("count") / F.col("theme_audience")).alias("interest"),
                 _each_between(F.col("first"), F.least("last", depth)).alias("shelf"),
             )
             .join(self.products, "shelf")
@@ -91,7 +98,8 @@ class TasteModel:
         """
         pair = ["user_id", "product_id"]
         discoveries = (
-            _user_products(later_clicks)
+            later_clicks.select(*pair)
+            .distinct()
             .join(self.products, "product_id", "left_semi")
             .join(self.seen.select("user_id").distinct(), "user_id", "left_semi")
             .join(self.seen, pair, "left_anti")
@@ -123,8 +131,13 @@ class TasteModel:
         return best.select("user_id", "position", "product_id", "score")
 
 
-def _user_products(clicks: DataFrame) -> DataFrame:
-    return clicks.select("user_id", "product_id").distinct()
+def _themes(seen: DataFrame) -> DataFrame:
+    """Each find is linked only to the user's one before, so there are no more links than finds."""
+    order = ["found_at", "product_id"]
+    finds = over_preceding(seen, "before", F.max, F.struct(*order), keys=["user_id"], order=order)
+    links = finds.groupBy("before.product_id", "product_id").count()
+    themes = communities(materialize(links.toDF("source", "target", "weight"), "links"))
+    return themes.toDF("product_id", "theme")
 
 
 def _each_between(first: Column, last: Column) -> Column:

@@ -1,13 +1,13 @@
 """Iterative graph calculations. Each pass is written out, which keeps plans short and lets a lost
 executor repeat only the pass it was in."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import sums
+from footfall.functions.aggregates import or_zero, sums
 from footfall.operators.windows import over_group
 from footfall.runtime import cached, materialize, session_settings
 
@@ -79,6 +79,39 @@ def _small_star(edges: DataFrame) -> DataFrame:
     ).agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
 
 
+def communities(links: DataFrame, passes: int = 4) -> DataFrame:
+    """Find close-knit groups in undirected ``links`` (``source``, ``target``, ``weight``).
+
+    Returns ``node`` and ``community``. In each pass a node joins the neighbouring community to
+    which its ties most exceed chance, as in Barber and Clark, "Detecting network communities by
+    propagating labels under constraints" (2009). A tie to itself, half as strong as its strongest,
+    damps the swapping of places.
+    """
+    ends = F.explode(F.create_map("source", "target", "target", "source")).alias("node", "other")
+    both_ways = links.where(F.col("source") != F.col("target")).select(ends, "weight")
+    nodes = both_ways.groupBy("node").agg(
+        F.sum("weight").alias("degree"), (F.max("weight") / 2).alias("own_weight")
+    )
+    ties = both_ways.union(nodes.select("node", "node", "own_weight"))
+    ties = materialize(ties.join(nodes.drop("own_weight"), "node"), "ties")
+
+    members = ties.where(F.col("node") == F.col("other")).withColumnRenamed("other", "community")
+    (all_degrees,) = members.agg(F.sum("degree")).first()
+    shortfall = F.col("degree") * F.col("chance") - F.col("weight")
+    for _ in range(passes):
+        chances = members.groupBy("community").agg((F.sum("degree") / all_degrees).alias("chance"))
+        members = materialize(
+            ties.join(members.select(F.col("node").alias("other"), "community"), "other")
+            .groupBy("node", "degree", "community")
+            .agg(*sums("weight"))
+            .join(chances, "community")
+            .groupBy("node", "degree")
+            .agg(F.min_by("community", F.struct(shortfall, "community")).alias("community")),
+            "communities",
+        )
+    return members.select("node", "community")
+
+
 def transition_shares(links: DataFrame) -> DataFrame:
     """Turn the ``weight`` of each link into its ``share`` of all that leaves its ``source``."""
     totalled = over_group(
@@ -87,20 +120,8 @@ def transition_shares(links: DataFrame) -> DataFrame:
     return totalled.select("source", "target", (F.col("weight") / F.col("leaving")).alias("share"))
 
 
-def follow(masses: DataFrame, moves: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Send the ``mass`` at each ``node`` one step along ``moves``. Arrivals are not yet summed."""
-    return (
-        masses.withColumnRenamed("node", "source")
-        .hint("shuffle_hash")
-        .join(moves, "source")
-        .select(
-            *carried, F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
-        )
-    )
-
-
 @contextmanager
-def pinned(moves: DataFrame) -> Iterator[DataFrame]:
+def _pinned(moves: DataFrame) -> Iterator[DataFrame]:
     """Hold ``moves`` in place by ``source`` while a block takes many steps along them.
 
     All shuffles of the block have the same width, chosen from the number of moves. Masses then
@@ -132,7 +153,7 @@ def page_rank(
         .agg(*sums("onward"), F.lit(1.0).alias("mass"), F.lit(0.0).alias("before")),
         "ranks",
     )
-    with pinned(moves) as moves:
+    with _pinned(moves) as moves:
         for _ in range(MAX_PASSES):
             mass, jump, moved = state.agg(
                 F.sum("mass"),
@@ -146,10 +167,16 @@ def page_rank(
 
 
 def _rank_pass(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    """Take several steps, in each of which a node gains ``jump`` beside what its links bring."""
-    jumps = state.select("node", "onward", F.col("mass").alias("before"), F.lit(jump).alias("mass"))
-    totals = sums("onward", "mass", "before")
+    """Take several steps, counting mass in units of what one node gains from jumps in a step.
+
+    A node's mass is then 1 plus its ``inflow``, so the steps need only the moves and no node list.
+    """
+    start = state.select("node", "onward", (F.col("mass") / jump).alias("before"))
+    mass = 1 + or_zero("inflow")
+    inflow = F.sum(mass * F.col("share")).alias("inflow")
+    inflows = start.select(F.col("node").alias("source"), (F.col("before") - 1).alias("inflow"))
     for _ in range(STEPS_PER_PASS):
-        arrivals = jumps.unionByName(follow(state, moves), allowMissingColumns=True)
-        state = arrivals.groupBy("node").agg(*totals)
-    return state
+        flows = moves.join(inflows.hint("shuffle_hash"), "source", "left")
+        inflows = flows.groupBy(F.col("target").alias("source")).agg(inflow)
+    arrived = start.join(inflows.withColumnRenamed("source", "node"), "node", "left")
+    return arrived.select(*start.columns, mass.alias("mass"))

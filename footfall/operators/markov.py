@@ -5,7 +5,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import sums
 from footfall.operators import graph
 from footfall.runtime import literal_rows, materialize
 from footfall.schemas import DOUBLE, TEXT, schema_of
@@ -70,10 +69,10 @@ def _by_walking(
     for _ in range(graph.MAX_PASSES):
         for _ in range(graph.STEPS_PER_PASS):
             walks = (
-                graph.follow(walks, moves, carried=["removed"])
-                .where(F.col("node") != F.col("removed"))
-                .groupBy("removed", "node")
-                .agg(*sums("mass"))
+                walks.join(moves, F.col("node") == F.col("source"))
+                .where(F.col("target") != F.col("removed"))
+                .groupBy("removed", F.col("target").alias("node"))
+                .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
             )
         walks = materialize(walks, "walks")
         arrived = F.col("node") == goal

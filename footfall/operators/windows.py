@@ -5,28 +5,19 @@ key's rows into pieces, and pass only one summary row per piece through a window
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero
-from footfall.functions.time import time_bucket
 from footfall.runtime import materialize
 
-# A year has about 100,000 chunks of this length, which balances their number against their size.
-TIME_CHUNK = timedelta(minutes=5)
 SALTS = 1024
 
 # An aggregate that gives the same answer when applied to its own partial results: min, max or sum.
 Combine = Callable[[Column | str], Column]
 
 
-def time_chunk(time: Column | str) -> Column:
-    """The ``chunk`` for :func:`over_preceding` when rows are ordered by time."""
-    return time_bucket(time, TIME_CHUNK)
-
-
 def over_preceding(
     rows: DataFrame,
     name: str,
@@ -35,29 +26,28 @@ def over_preceding(
     *,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    chunk: Column,
 ) -> DataFrame:
     """Add ``name``: ``value`` combined over all earlier rows of the same key, null if none.
 
-    ``chunk`` cuts a key's rows into consecutive stretches, and must never fall along ``order``.
-    Each stretch is sorted on its own, headed by one extra row that stands for all earlier ones.
-    With ``F.max`` of a struct that starts with the order, the result is the previous row.
+    A key's rows in each range are taken on their own, headed by one extra row that stands for all
+    its earlier ranges. With ``F.max`` of a struct that starts with the order, the result is the
+    previous row. Rows that tie in the whole order share a range, so aggregate heavy repeats first.
     """
     earlier = (Window.unboundedPreceding, -1)
-    own = rows.withColumns({"_chunk": chunk, "_value": value, "_own": F.lit(True)})
-    across_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*earlier)
+    own = _in_ranges(rows, [*keys, *order]).withColumns({"_value": value, "_own": F.lit(True)})
+    across_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*earlier)
     carried_in = (
-        own.groupBy(*keys, "_chunk")
+        own.groupBy(*keys, "_range")
         .agg(combine("_value").alias("_value"))
-        .withColumns({"_value": combine("_value").over(across_chunks), "_own": F.lit(False)})
+        .withColumns({"_value": combine("_value").over(across_ranges), "_own": F.lit(False)})
         .where(F.col("_value").isNotNull())
     )
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_own", *order).rowsBetween(*earlier)
+    in_range = Window.partitionBy(*keys, "_range").orderBy("_place").rowsBetween(*earlier)
     return (
         own.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(name, combine("_value").over(in_chunk))
+        .withColumn(name, combine("_value").over(in_range))
         .where("_own")
-        .drop("_chunk", "_value", "_own")
+        .select(*rows.columns, name)
     )
 
 
@@ -98,11 +88,9 @@ def top_per_group(
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in a total ``order``, without gathering them in one task.
 
-    The sorted rows are written once, which fixes the ranges that the sort chose. A row's number is
-    then its place in its range plus the sizes of the ranges before it.
+    A row's number is its place in its range plus the sizes of the ranges before it.
     """
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order).withColumns(places), "sorted")
+    placed = _in_ranges(rows, order)
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy("_range")
@@ -111,3 +99,13 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Da
     )
     number = F.col("_place") + F.col("_offset") + 1
     return placed.join(offsets, "_range").select(*rows.columns, number.alias(name))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into consecutive ranges of even size, however their values are distributed.
+
+    ``_range`` and ``_place`` both rise along the order. Spark chooses the ranges from a sample, so
+    the rows are written once, and every later reader and retry sees the same ranges.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(places), "sorted")

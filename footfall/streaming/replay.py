@@ -7,13 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.runtime import literal_rows, scratch_folder
+from footfall.runtime import scratch_folder
 from footfall.schemas import HEARTBEAT
 from footfall.sources import storage
 from footfall.sources.feed import Feed
 from footfall.streaming.runner import StreamJob, StreamSettings
 
-END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+# In seconds since 1970, and so late that it also closes windows at the end of the year 9999.
+END_OF_TIME = 10**12
 
 # A job holds a whole delivery in its state, so a long history is cut into more of them.
 ROWS_PER_CORE_AND_DELIVERY = 2_000_000
@@ -78,6 +79,7 @@ class Replay:
                 if storage.exists(self._spark, f"{draft}/delivery={number}"):
                     feed.release(f"{draft}/delivery={number}")
             if self._heartbeats and number == len(self._cuts):
-                self._heartbeats.send(literal_rows(self._spark, [(END_OF_TIME,)], HEARTBEAT))
+                last_beat = F.timestamp_seconds(F.lit(END_OF_TIME)).alias("beat_time")
+                self._heartbeats.send(self._spark.range(1, numPartitions=1).select(last_beat))
             runs.append(start_job().wait())
         return runs

@@ -17,6 +17,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -107,7 +108,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSetting
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
     overrides = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
     if spark.conf.get(_STATE_STORE, None) is None:
-        overrides |= _ROCKSDB_STATE
+        overrides |= {key: spark.conf.get(key, usual) for key, usual in _ROCKSDB_STATE.items()}
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     with session_settings(spark, overrides):

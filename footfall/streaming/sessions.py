@@ -22,7 +22,16 @@ from footfall.sources.table import Table
 from footfall.streaming.runner import StreamJob, StreamSettings, append_stream
 from footfall.streaming.watermarks import duration, with_watermark, without_late
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
+
+# A backlog closes nearly every session that it opens. Until RocksDB compacts them away, each later
+# lookup has to step over the deleted entries, and a changelog would bring them back at a restart.
+_FOR_BACKLOGS = {
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
 
 
 def window_sessions(
@@ -76,7 +85,8 @@ def sessionize_clicks(
     """
     timely = without_late(clicks, "event_time", timedelta(minutes=gap_minutes), settings.checkpoint)
     sessions = window_sessions(timely, catalog, heartbeats, gap_minutes)
-    with session_settings(clicks.sparkSession, {_MERGE_BEFORE_SHUFFLE: "true"}):
+    tuning = _FOR_BACKLOGS if settings.interval_seconds is None else {}
+    with session_settings(clicks.sparkSession, _MERGE_BEFORE_SHUFFLE | tuning):
         return append_stream(sessions, target, settings)
 
 

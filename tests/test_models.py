@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.jobs import models
 from footfall.marts.orders import current_orders
 from footfall.models import automation, forecast, propensity, segments
-from footfall.models.recommendations import PRIOR_CLICKS
+from footfall.models.recommendations import PRIOR_CLICKS, TasteModel
 from footfall.plans import predictions
 from footfall.plans import statements as sql
 from footfall.plans.loads import TRAINING_END
@@ -47,17 +47,19 @@ def recommended_by_user(recommendations):
 
 def test_recommendations_equal_scoring_every_unseen_product(spark, odd_extract):
     seen = products_by_user(odd_extract, IN_TRAINING)
-    categories = "SELECT product_id, coalesce(category, 'unknown') FROM products"
-    category = dict(query(odd_extract, categories))
+    extract = Extract(spark, odd_extract)
+    training = extract.clicks.where(F.col("event_time") < TRAINING_END)
+    theme = dict(values(TasteModel.fit(training, extract.catalog).products, "product_id", "theme"))
     audience = Counter(product for products in seen.values() for product in products)
-    category_audience = Counter(category[product] for product in audience.elements())
+    theme_audience = Counter(theme[product] for product in audience.elements())
+    assert set(theme) == set(audience) and 1 < len(theme_audience) < len(audience)
 
     recommended = recommended_by_user(predictions.product_recommendations(spark, odd_extract))
     assert set(recommended) <= set(seen)
     for user, products in seen.items():
-        taste = Counter(category[product] for product in products)
+        taste = Counter(theme[product] for product in products)
         scores = {
-            product: count * taste[category[product]] / category_audience[category[product]]
+            product: count * taste[theme[product]] / theme_audience[theme[product]]
             + count * PRIOR_CLICKS / audience.total()
             for product, count in audience.items()
             if product not in products
@@ -83,7 +85,7 @@ def test_recommendations_beat_the_most_popular_products(spark, lake, large_extra
             hits += not found.isdisjoint(product for product, _ in recommended[user])
             baseline_hits += not found.isdisjoint(unseen[:10])
 
-    assert test_users >= 1000 and hits > baseline_hits
+    assert test_users >= 1000 and hits > 1.3 * baseline_hits
     assert values(lake.gold("recommendation_quality").read()) == [
         (test_users, hits / test_users, baseline_hits / test_users)
     ]

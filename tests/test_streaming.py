@@ -158,7 +158,9 @@ def test_deduplication_forgets_what_can_no_longer_come_again(spark, lake, feed,
     job = ingest.deduplicate_stream(
         feed.stream(), lake.silver("unique"), lake.silver("too_old"), settings, timedelta(days=1)
     )
-    assert job.wait().queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    job.wait()
+    remembered = spark.read.format("statestore").load(settings.for_output("unique").checkpoint)
+    assert values(remembered, "key.user_id") == [("new",)]
 
 
 def test_other_users_traffic_raises_the_alert_of_a_shopper_who_left(spark, lake, feed, settings):

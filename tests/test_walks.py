@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -58,6 +58,15 @@ def test_components_follow_long_chains_and_large_stars(spark):
     }
 
 
+def test_communities_are_told_apart_despite_a_bridge_and_a_hub(spark):
+    groups = ["abcde", "fghij", "klmno"]
+    weights = {pair: 2 for group in groups for pair in combinations(group, 2)}
+    weights |= {("e", "f"): 1, ("a", "a"): 9, **{("hub", node): 1 for node in "".join(groups)}}
+    community = dict(values(graph.communities(links(spark, weights))))
+    found = [{community[node] for node in group} for group in groups]
+    assert [len(labels) for labels in found] == [1, 1, 1] and len(set().union(*found)) == 3
+
+
 def test_page_rank_with_a_trap_a_dead_end_and_a_loner(spark, monkeypatch):
     monkeypatch.setattr(graph, "MOVES_PER_TASK", 3)
     weights = {("a", "b"): 3, ("a", "end"): 1, ("b", "c"): 1, ("c", "b"): 2}

@@ -1,6 +1,7 @@
 """The skew-proof windows and time joins agree with doing it row by row."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from footfall.runtime import session_settings
 from tests.support.rows import at, frame, in_order, values
 
 SCHEMA = "key string, place long, amount long"
+SEVERAL_RANGES = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
 
 
 @pytest.fixture
@@ -24,24 +26,31 @@ def rows():
 
 
 @pytest.mark.parametrize(("combine", "by_hand"), [(F.sum, sum), (F.min, min)])
-def test_over_preceding_reaches_across_chunks(spark, rows, combine, by_hand):
+def test_over_preceding_reaches_across_ranges(spark, rows, combine, by_hand):
     def expected(key, place):
         earlier = [row[2] for row in rows if row[0] == key and row[1] < place]
         known = [amount for amount in earlier if amount is not None]
         return by_hand(known) if known else None
 
-    result = over_preceding(
-        frame(spark, rows, SCHEMA),
-        "before",
-        combine,
-        F.col("amount"),
-        keys=["key"],
-        order=["place"],
-        chunk=F.floor(F.col("place") / 16),
-    )
+    amounts = frame(spark, rows, SCHEMA)
+    with session_settings(spark, SEVERAL_RANGES):
+        result = over_preceding(
+            amounts, "before", combine, F.col("amount"), keys=["key"], order=["place"]
+        )
     assert values(result) == in_order((*row, expected(*row[:2])) for row in rows)
 
 
+def test_a_burst_of_one_key_is_shared_out_evenly(spark):
+    in_one_place = frame(spark, [("hot", 0, number) for number in range(12_000)], SCHEMA)
+    with session_settings(spark, SEVERAL_RANGES):
+        counted = over_preceding(
+            in_one_place, "before", F.sum, F.lit(1), keys=["key"], order=["place", "amount"]
+        )
+        rows_per_task = Counter(values(counted, F.spark_partition_id(), F.col("before") >= 0))
+    assert counted.where(F.col("before") == F.col("amount")).count() == 11_999
+    assert max(rows_per_task.values()) < 5_000
+
+
 def test_over_group_combines_all_pieces(spark, rows):
     keyed = [row for row in rows if row[0] is not None]
     result = over_group(
@@ -62,8 +71,7 @@ def test_top_per_group_keeps_the_first_rows(spark, rows):
 
 
 def test_number_rows_counts_on_from_range_to_range(spark, rows):
-    several_ranges = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}
-    with session_settings(spark, several_ranges):
+    with session_settings(spark, SEVERAL_RANGES):
         numbered = number_rows(frame(spark, rows, SCHEMA), "number", [F.desc("place")])
     places = sorted((row[1] for row in rows), reverse=True)
     assert values(numbered, "number", "place") == list(enumerate(places, 1))
