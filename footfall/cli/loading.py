@@ -4,33 +4,43 @@ from pyspark.sql import DataFrame
 
 from footfall.cli.commands import SOURCE, command, option
 from footfall.jobs import ingest, orders, silver
+from footfall.operators.merge import require_unique
 from footfall.schemas import KEYED_RECORD
 from footfall.sources.feed import Feed
 from footfall.sources.lake import Lake
 
+NAME = option("--name", help="a load is stored once per name, which makes a retry safe")
+
+
+def _read_keyed(lake: Lake, source: str, key: str) -> DataFrame:
+    """A file with a key twice is refused, since every join to it would count rows twice."""
+    rows = lake.spark.read.parquet(source)
+    require_unique(rows, [key])
+    return rows
+
 
 @command(SOURCE)
 def load_catalog(lake: Lake, source: str) -> None:
     """Replace the catalog with a complete product file."""
-    ingest.replace_catalog(lake, lake.spark.read.parquet(source))
+    ingest.replace_catalog(lake, _read_keyed(lake, source, "product_id"))
 
 
 @command(SOURCE)
 def load_accounts(lake: Lake, source: str) -> None:
     """Replace the registered shoppers with a complete file of them."""
-    lake.accounts.overwrite(lake.spark.read.parquet(source))
+    lake.accounts.overwrite(_read_keyed(lake, source, "user_id"))
 
 
-@command(SOURCE)
-def upload_clicks(lake: Lake, source: str) -> None:
+@command(SOURCE, NAME)
+def upload_clicks(lake: Lake, source: str, name: str | None) -> None:
     """Append typed clicks to bronze as gzipped JSON lines."""
-    lake.bronze.upload_clicks(lake.spark.read.parquet(source))
+    lake.bronze.upload_clicks(lake.spark.read.parquet(source), name)
 
 
-@command(SOURCE)
-def upload_records(lake: Lake, source: str) -> None:
+@command(SOURCE, NAME)
+def upload_records(lake: Lake, source: str, name: str | None) -> None:
     """Append raw stream records to bronze unchanged."""
-    lake.bronze.upload_records(lake.spark.read.parquet(source))
+    lake.bronze.upload_records(lake.spark.read.parquet(source), name)
 
 
 @command(SOURCE, option("feed", help="the folder that the stream jobs follow"))

@@ -71,12 +71,16 @@ def publish_if_sound(
     return build
 
 
+def publish_daily_revenue(lake: Lake, rows: DataFrame, progress: Progress | None = None) -> Build:
+    """Put a whole revenue mart through its tests, and publish it if it passes."""
+    return publish_if_sound(lake, lake.daily_revenue, rows, daily_revenue_checks(), progress)
+
+
 def build_daily_revenue(lake: Lake) -> Build:
     """Rebuild the whole revenue mart from the stored sessions."""
     sessions = lake.sessions.snapshot()
     rows = daily_revenue(lake.sessions.rows_of(sessions))
-    progress = {"sessions": sessions.snapshot_id}
-    return publish_if_sound(lake, lake.daily_revenue, rows, daily_revenue_checks(), progress)
+    return publish_daily_revenue(lake, rows, {"sessions": sessions.snapshot_id})
 
 
 def update_daily_revenue(lake: Lake) -> Build | None:
@@ -96,8 +100,7 @@ def update_daily_revenue(lake: Lake) -> Build | None:
     changed = lake.sessions.rows_of(sessions).where(around_days(F.col("session_start"), days))
     kept = lake.daily_revenue.rows_of(mart).where(~around_days(midnight("activity_date"), days))
     rows = kept.unionByName(daily_revenue(changed))
-    progress = {"sessions": sessions.snapshot_id}
-    return publish_if_sound(lake, lake.daily_revenue, rows, daily_revenue_checks(), progress)
+    return publish_daily_revenue(lake, rows, {"sessions": sessions.snapshot_id})
 
 
 def backfill_daily_revenue(
@@ -117,4 +120,4 @@ def backfill_daily_revenue(
     in_range = F.col("activity_date").between(first_day, last_day)
     rebuilt = daily_revenue_of_clicks(clicks, lake.products.read(), gap_minutes).where(in_range)
     rows = lake.daily_revenue.read().where(~in_range).unionByName(rebuilt)
-    return publish_if_sound(lake, lake.daily_revenue, rows, daily_revenue_checks())
+    return publish_daily_revenue(lake, rows)

@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.time import utc_date
-from footfall.jobs.gold import publish_if_sound
+from footfall.jobs.gold import publish_daily_revenue
 from footfall.marts import audits
 from footfall.marts.orders import current_orders
-from footfall.marts.revenue import daily_revenue, daily_revenue_checks, daily_revenue_of_clicks
+from footfall.marts.revenue import daily_revenue, daily_revenue_of_clicks
 from footfall.operators.quality import freshness, valid_sessions
 from footfall.operators.sessions import build_sessions
 from footfall.plans import statements as sql
@@ -27,8 +27,7 @@ FRESHNESS_CHECKS = (
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the mart of the legacy sessions through the gate, and return the outcome of each test."""
     lake = Lake.scratch(spark)
-    mart = daily_revenue(Extract(spark, data_dir).legacy_sessions)
-    publish_if_sound(lake, lake.daily_revenue, mart, daily_revenue_checks())
+    publish_daily_revenue(lake, daily_revenue(Extract(spark, data_dir).legacy_sessions))
     return lake.check_results.read().select("check_name", "failures", "passed")
 
 

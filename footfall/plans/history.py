@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.jobs.gold import publish_daily_revenue
 from footfall.jobs.history import daily_revenue_changes, session_history
 from footfall.marts.revenue import daily_revenue_of_clicks
 from footfall.operators.quality import valid_sessions
@@ -72,11 +73,10 @@ def gold_snapshot_diff(
     """Publish the mart as it stood at ``cut`` and at the end, and list the rows that differ."""
     extract = Extract(spark, data_dir)
     lake = Lake.scratch(spark)
-    old, new = (
-        lake.daily_revenue.overwrite(daily_revenue_of_clicks(clicks, extract.catalog))
-        for clicks in (_arrived_before(extract, cut), extract.clicks)
-    )
-    return daily_revenue_changes(lake, old.snapshot_id, new.snapshot_id)
+    for clicks in (_arrived_before(extract, cut), extract.clicks):
+        mart = daily_revenue_of_clicks(clicks, extract.catalog)
+        publish_daily_revenue(lake, mart).require_passed()
+    return daily_revenue_changes(lake, old_snapshot=1, new_snapshot=2)
 
 
 GOLD_SNAPSHOT_DIFF_SQL = f"""

@@ -2,18 +2,20 @@
 
 Bronze validates nothing and never edits a file. Under its location lie::
 
-    uploads/raw_clicks/ingest_date=.../   batch loads, and files that other tools drop there
-    uploads/errors/ingest_date=.../       payloads that cannot be stored as one line
-    stream/raw_clicks/ingest_date=.../    the same two folders for the landing stream
+    uploads/raw_clicks/load=.../ingest_date=.../   batch loads; other tools may add files too
+    uploads/errors/load=.../ingest_date=.../       payloads that cannot be stored as one line
+    stream/raw_clicks/ingest_date=.../             the same two folders for the landing stream
     stream/errors/ingest_date=.../
 
 The stream has folders of its own because Spark's file sink keeps a manifest, and readers of such a
 folder see only the files listed in it.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +59,20 @@ class Bronze:
         """Where the uploads or the stream keep their raw clicks or their errors."""
         return f"{self.location}/{origin}/{kind}"
 
-    def upload_records(self, records: DataFrame) -> None:
-        """Append raw records (``payload``, ``received_at``) unchanged."""
+    def upload_records(self, records: DataFrame, name: str | None = None) -> None:
+        """Append raw records (``payload``, ``received_at``) unchanged.
+
+        A load with a ``name`` is stored only once, so that a retry cannot double its clicks.
+        """
+        load = name or uuid.uuid4().hex
         for kind, rows in route(records).items():
-            self._append(kind, rows)
+            self._append(kind, rows, load)
 
-    def upload_clicks(self, clicks: DataFrame) -> None:
-        """Append typed clicks, which must have a ``received_at``, as JSON lines."""
+    def upload_clicks(self, clicks: DataFrame, name: str | None = None) -> None:
+        """Append typed clicks, which must have a ``received_at``, as JSON lines, once per name."""
         ingest_date = utc_date("received_at").alias("ingest_date")
-        self._append(RAW_CLICKS, clicks.select(click_payload().alias("payload"), ingest_date))
+        lines = clicks.select(click_payload().alias("payload"), ingest_date)
+        self._append(RAW_CLICKS, lines, name or uuid.uuid4().hex)
 
     def read(self, kind: str = RAW_CLICKS) -> DataFrame:
         """``payload`` and ``ingest_date`` of everything that has not expired."""
@@ -112,14 +119,16 @@ class Bronze:
     def _horizons(self) -> str:
         return f"{self.location}/expired_before"
 
-    def _append(self, kind: str, rows: DataFrame) -> None:
+    def _append(self, kind: str, rows: DataFrame, load: str) -> None:
+        """The files of a load appear all at once or not at all."""
+        folder = self.folder(UPLOADS, kind)
+        draft, final = storage.draft_in(folder), f"{folder}/load={quote(load, safe='')}"
+        if storage.exists(self.spark, final):
+            return
         # A gzip file is read by one task. Rebalancing splits busy dates and gathers quiet ones.
-        (
-            rows.hint("rebalance", "ingest_date")
-            .write.mode("append")
-            .partitionBy("ingest_date")
-            .save(self.folder(UPLOADS, kind), format=FILE_FORMATS[kind], compression="gzip")
-        )
+        by_date = rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
+        by_date.save(draft, format=FILE_FORMATS[kind], compression="gzip")
+        storage.reveal(self.spark, draft, final)
 
     def _scan(
         self, reader: DataFrameReader | DataStreamReader, folder: str, kind: str

@@ -4,10 +4,12 @@ import gzip
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from footfall.jobs.ingest import load_bronze
+from footfall.sources import storage
 from footfall.sources.bronze import RAW_CLICKS, UPLOADS
 from tests.support.faults import files_under
 from tests.support.rows import at, click, clicks, values
@@ -29,6 +31,21 @@ def test_uploads_are_gzipped_json_lines_that_later_uploads_leave_alone(spark, la
     }
 
 
+def test_a_named_load_is_stored_once_however_its_attempts_end(spark, lake):
+    def upload():
+        lake.bronze.upload_clicks(clicks(spark, click("a", "10:00")), name="web/2024-03-01 10:00")
+
+    with patch.object(storage, "reveal", side_effect=OSError("made-up outage")):
+        with pytest.raises(OSError):
+            upload()
+    assert lake.bronze.read().isEmpty()
+    for _ in range(2):
+        upload()
+        load_bronze(lake)
+    assert values(lake.bronze.read(), "ingest_date") == [(date(2024, 3, 1),)]
+    assert values(lake.events.read(), "user_id") == [("a",)]
+
+
 def test_files_that_other_tools_drop_in_are_loaded_too(lake):
     folder = Path(lake.bronze.folder(UPLOADS, RAW_CLICKS), "2024", "03")
     folder.mkdir(parents=True)

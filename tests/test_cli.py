@@ -59,6 +59,12 @@ def test_exit_codes_tell_a_scheduler_what_failed(spark, lake, run, capsys):
     assert "restore" in capsys.readouterr().out
 
 
+def test_a_catalog_that_lists_a_product_twice_is_refused(spark, lake, run, tmp_path):
+    products(spark).union(products(spark)).write.parquet(str(tmp_path / "doubled"))
+    assert run("load-catalog", str(tmp_path / "doubled")) == 1
+    assert lake.products.version() == 0
+
+
 def test_a_stream_can_work_off_its_backlog_and_stop(spark, lake, run, odd_extract, tmp_path):
     feed = Feed(spark, str(tmp_path / "feed"), ORDER_CHANGE)
     feed.send(Extract(spark, odd_extract).order_changes)
@@ -89,6 +95,7 @@ def test_looking_back_at_an_imported_and_corrected_table(spark, lake, run, tmp_p
 
 def test_orders_are_booked_and_masked(spark, lake, run, odd_extract, tmp_path):
     changes, salt_file = f"{odd_extract}/order_changes.parquet", tmp_path / "salt"
+    # The salt is made up for the test.
     salt_file.write_text(f"{DEMO_SALT}\n")
     assert run("load-accounts", f"{odd_extract}/user_accounts.parquet") == 0
     assert run("merge-orders", changes) == 0

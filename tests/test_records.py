@@ -1,6 +1,7 @@
 """Encoding and decoding of JSON clicks. The corrupted payloads are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 from footfall.jobs.ingest import publish_clicks, quarantine_records
@@ -59,6 +60,32 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert dict(values(decoded, "payload", "reason")) == reasons
 
 
+def test_randomly_damaged_lines_are_judged_as_a_strict_parser_would(spark):
+    chance = random.Random(6)
+    intact = '{"user_id": "a", "n": [-1.5, {"b": null}], "url": "/\\u00e9\\"", "ok": true}'
+
+    def damaged():
+        text = intact
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randint(0, len(text))
+            junk = chance.choice(["", *'{}[]",:\\ \t\x00\'0e/'])
+            text = text[:place] + junk + text[place + chance.choice([0, 1, 1, 9, 99]) :]
+        return text
+
+    def by_hand(text):
+        try:
+            fields = json.loads(text)
+        except ValueError:
+            return "malformed"
+        if not isinstance(fields, dict):
+            return "malformed"
+        return "null_user" if fields.get("user_id") is None else "bad_time"
+
+    expected = {text: by_hand(text) for text in [damaged() for _ in range(20_000)]}
+    decoded = decode_records(stream_records(spark, expected))
+    assert set(values(decoded, "payload", "reason")) ^ set(expected.items()) == set()
+
+
 def test_times_become_utc_instants(spark):
     instants = {
         "2024-03-01T10:00:00Z": at("10:00"),
