@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, sums
 from footfall.operators.windows import over_group
-from footfall.runtime import cached, materialize, session_settings
+from footfall.runtime import REUSE_COMPILED_CODE, cached, materialize, session_settings
 
 STEPS_PER_PASS = 10
 MAX_PASSES = 200
@@ -19,7 +19,7 @@ MOVES_PER_TASK = 250_000
 _REPEATED_STEPS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
+    **REUSE_COMPILED_CODE,
 }
 
 

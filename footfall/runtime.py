@@ -13,6 +13,12 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lets repeated steps and restarted streams reuse the code that Spark has already compiled for them.
+REUSE_COMPILED_CODE = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 # No result depends on these; the library gives the same answers in a session built elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,8 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **REUSE_COMPILED_CODE,
 }
 
 

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.runtime import scratch_folder
+from footfall.runtime import REUSE_COMPILED_CODE, scratch_folder, session_settings
 from footfall.schemas import HEARTBEAT
 from footfall.sources import storage
 from footfall.sources.feed import Feed
@@ -81,5 +81,6 @@ class Replay:
             if self._heartbeats and number == len(self._cuts):
                 last_beat = F.timestamp_seconds(F.lit(END_OF_TIME)).alias("beat_time")
                 self._heartbeats.send(self._spark.range(1, numPartitions=1).select(last_beat))
-            runs.append(start_job().wait())
+            with session_settings(self._spark, REUSE_COMPILED_CODE):
+                runs.append(start_job().wait())
         return runs
