@@ -9,6 +9,7 @@ from footfall.sources.feed import LATEST, Feed, StartPosition, with_arrival
 from footfall.sources.lake import Lake
 from footfall.streaming import alerts, ingest, sessions, traffic, upkeep
 from footfall.streaming.runner import INTERVAL_SECONDS, StreamSettings
+from footfall.streaming.watermarks import without_early
 
 RECORDS = option("records", help="a feed of raw click records")
 CHANGES = option("changes", help="a feed of order changes")
@@ -36,6 +37,10 @@ def _clicks(lake: Lake, feed: str) -> DataFrame:
     return accepted(decode_records(_records(lake, feed)), "received_at")
 
 
+def _timely_clicks(lake: Lake, feed: str) -> DataFrame:
+    return without_early(_clicks(lake, feed))
+
+
 def _changes(lake: Lake, feed: str) -> DataFrame:
     return Feed(lake.spark, feed, ORDER_CHANGE).stream()
 
@@ -62,7 +67,9 @@ def stream_sessions(lake: Lake, records: str, start: StartPosition, interval_sec
     """Store each session as it closes, in bronze.bronze_sessions."""
     feed, catalog = Feed(lake.spark, records, STREAM_RECORD), lake.products.read()
     settings = _settings(lake, "sessions", interval_seconds)
-    sessions.sessionize_records(feed, start, catalog, lake.bronze_sessions, settings).wait()
+    sessions.sessionize_records(
+        feed, start, catalog, lake.bronze_sessions, settings, trust_clocks=False
+    ).wait()
 
 
 @command(RECORDS, INTERVAL)
@@ -93,7 +100,8 @@ def stream_campaign_traffic(lake: Lake, records: str, interval_seconds: int) ->
     """Report each campaign's traffic every five minutes, in gold.campaign_traffic."""
     target, catalog = lake.gold("campaign_traffic"), lake.products.read()
     settings = _settings(lake, target.name, interval_seconds)
-    traffic.report_campaign_traffic(_clicks(lake, records), catalog, target, settings).wait()
+    clicks = _timely_clicks(lake, records)
+    traffic.report_campaign_traffic(clicks, catalog, target, settings).wait()
 
 
 @command(RECORDS, INTERVAL)
@@ -101,7 +109,7 @@ def stream_trending_products(lake: Lake, records: str, interval_seconds: int) ->
     """Rank the most viewed products of the past hour, in gold.trending_products."""
     target = lake.gold("trending_products")
     settings = _settings(lake, target.name, interval_seconds)
-    traffic.report_trending_products(_clicks(lake, records), target, settings).wait()
+    traffic.report_trending_products(_timely_clicks(lake, records), target, settings).wait()
 
 
 @command(RECORDS, INTERVAL)
@@ -109,7 +117,7 @@ def stream_abandoned_carts(lake: Lake, records: str, interval_seconds: int) -> N
     """Raise an alert for each cart add that no purchase follows, in gold.abandoned_carts."""
     target = lake.gold("abandoned_carts")
     settings = _settings(lake, target.name, interval_seconds)
-    alerts.alert_abandoned_carts(_clicks(lake, records), target, settings).wait()
+    alerts.alert_abandoned_carts(_timely_clicks(lake, records), target, settings).wait()
 
 
 @command(RECORDS, CHANGES, INTERVAL)
@@ -117,5 +125,5 @@ def stream_purchase_orders(lake: Lake, records: str, changes: str, interval_seco
     """Match each purchase click to its orders, or to none, in silver.purchase_orders."""
     target = lake.silver("purchase_orders")
     settings = _settings(lake, target.name, interval_seconds)
-    streams = _clicks(lake, records), _changes(lake, changes)
+    streams = _timely_clicks(lake, records), _changes(lake, changes)
     alerts.match_purchases_to_orders(*streams, target, settings).wait()

@@ -15,16 +15,18 @@ from footfall.operators.windows import over_group, top_per_group
 from footfall.runtime import materialize
 
 # Basket sizes above which the methods for large baskets take over. They affect only the cost.
-LARGE_FOR_PAIRS = 128
+LARGE_FOR_PAIRS = (32, 64, 128, 256, 512, 1024, 2048)
 LARGE_FOR_SETS = 32
 
 
-def top_partners(members: DataFrame, count: int, large: int = LARGE_FOR_PAIRS) -> DataFrame:
+def top_partners(members: DataFrame, count: int, large: int | None = None) -> DataFrame:
     """For each ``item``, the ``count`` other items that it shares most baskets with.
 
     Returns ``item``, ``partner``, ``shared`` and ``position``. Ties go to the smallest partner.
     """
     sized = _with_sizes(members)
+    if large is None:
+        large = _cheapest_limit(sized)
     counts = _pair_counts(sized.where(F.col("size") <= large))
     in_large = sized.where(F.col("size") > large)
     if not in_large.isEmpty():
@@ -32,6 +34,26 @@ def top_partners(members: DataFrame, count: int, large: int = LARGE_FOR_PAIRS) -
     return top_per_group(counts, ["item"], [F.desc("shared"), "partner"], count)
 
 
+def _cheapest_limit(sized: DataFrame) -> int:
+    """The size above which baskets are best treated as large.
+
+    Each further large basket can double the kinds in all the others. So it pays to list a few keen
+    shoppers if that leaves a crawler on its own.
+    """
+    band = F.pow(2, F.ceil(F.log2("size")))
+    baskets_by_size = dict(sized.groupBy(band).agg(F.sum(1 / F.col("size"))).collect())
+
+    def pairs(limit: int) -> float:
+        listed = {size: baskets for size, baskets in baskets_by_size.items() if size <= limit}
+        kinds = 2 ** min(sum(baskets_by_size.values()) - sum(listed.values()), 64)
+        return sum(
+            baskets * (size**2 / 2 if size in listed else min(size, kinds) ** 2)
+            for size, baskets in baskets_by_size.items()
+        )
+
+    return min(LARGE_FOR_PAIRS, key=pairs)
+
+
 def _with_sizes(members: DataFrame) -> DataFrame:
     sized = over_group(members, "size", F.sum, F.lit(1), keys=["basket"], spread_by="item")
     return materialize(sized, "baskets")

@@ -1,12 +1,39 @@
-"""A join for small inputs whose output is large."""
+"""Joins whose two sides, or whose input and output, differ greatly in size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.runtime import estimated_bytes
+
 PIECES = 32
 
+# Below this size, shuffling a table costs about as much as building a sieve for it.
+SIEVE_FROM_BYTES = 4 * 1024**3
+
+# A sieve is at most 2**23 words of 64 bits, however many keys there are. With 50 million keys it
+# holds back nine in ten of the other rows.
+SIEVE_BITS = 2**29
+
+
+def semi_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large ``stored`` table that match one of ``keys``, in all of its columns.
+
+    An hour's keys are too many to broadcast, and a plain join would shuffle years of rows to find
+    them. So the rows first pass a sieve with one bit per hash value, and only those that get
+    through are joined.
+    """
+    if estimated_bytes(stored) >= SIEVE_FROM_BYTES:
+        place = F.pmod(F.xxhash64(*keys.columns), F.lit(SIEVE_BITS)).cast("int")
+        word, bit = F.shiftright(place, 6), place % 64
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        same_types = keys.to(stored.select(*keys.columns).schema)
+        sieve = same_types.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = [word == F.col("_word"), F.getbit("_bits", bit) == 1]
+        stored = stored.join(F.broadcast(sieve), passes, "left_semi")
+    return stored.join(keys, keys.columns, "left_semi")
+
 
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str

@@ -21,6 +21,7 @@ from footfall.functions.aggregates import sums
 from footfall.functions.clicks import click_revenue, or_unknown
 from footfall.functions.time import shifted, time_bucket
 from footfall.operators.catalog import enrich
+from footfall.operators.joins import semi_join
 from footfall.schemas import AMOUNT, SESSION
 
 GAP_MINUTES = 30
@@ -147,7 +148,8 @@ def session_changes(known: DataFrame, new: DataFrame, gap_minutes: int = GAP_MIN
     takes the place of. These lie within it and over a gap apart, so there are few of them.
     ``renumbered`` marks the rows of which nothing but the id changes.
     """
-    earlier_as_slots = merge_priced(known.join(new, "user_id", "left_semi"), gap_minutes).select(
+    of_their_users = semi_join(known, new.select("user_id"))
+    earlier_as_slots = merge_priced(of_their_users, gap_minutes).select(
         "user_id",
         F.col("session_start").alias("first_time"),
         F.col("session_end").alias("last_time"),

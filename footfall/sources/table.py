@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.time import utc_date, utc_now
+from footfall.operators.joins import semi_join
 from footfall.operators.merge import evolved_schema
 from footfall.runtime import literal_rows
 from footfall.schemas import INSTANT, LONG, TEXT, schema_of
@@ -30,6 +31,9 @@ HISTORY = schema_of(snapshot_id=LONG, committed_at=INSTANT, operation=TEXT)
 # Compaction gathers the files below this size, and leaves all others as they are.
 SMALL_FILE_BYTES = 8 * 1024**2
 
+# No second writer may compact a table under a running stream, so appends do it at this interval.
+COMMITS_PER_COMPACTION = 100
+
 Progress = Mapping[str, int]
 
 
@@ -201,10 +205,13 @@ class Table:
     def append(
         self, rows: DataFrame, progress: Progress | None = None, add_columns: bool = False
     ) -> Snapshot:
-        """Add rows without touching those already stored."""
+        """Add rows to those already stored."""
         draft = self._write(self.snapshot(), rows, add_columns)
         parts = [*draft.base.parts, draft.part]
-        return self._commit(draft.base, "append", draft.rows.schema, parts, progress)
+        appended = self._commit(draft.base, "append", draft.rows.schema, parts, progress)
+        if appended.snapshot_id % COMMITS_PER_COMPACTION:
+            return appended
+        return self._compact(appended, parts[-COMMITS_PER_COMPACTION:], SMALL_FILE_BYTES)
 
     def merge(
         self,
@@ -229,18 +236,7 @@ class Table:
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> Snapshot:
         """Gather the small files that many commits leave behind into files of even size."""
         base = self.snapshot()
-        small = {
-            "/".join(path.split("/")[-2:])
-            for part in base.parts
-            for path, size in storage.file_sizes(self.spark, self._path(part), "*.parquet").items()
-            if size < small_file_bytes
-        }
-        if len(small) < 2:
-            return base
-        rows = self._scan(sorted(small), base.schema)
-        draft = self._write(base, self._in_even_files(rows))
-        parts = [*self._parts_without(base, small), draft.part]
-        return self._commit(base, "compact", base.schema, parts, changed_days=[])
+        return self._compact(base, base.parts, small_file_bytes)
 
     def restore(self, snapshot_id: int) -> Snapshot:
         """Make an earlier snapshot current again, as a new commit. No data is read or copied.
@@ -278,6 +274,20 @@ class Table:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
+    def _compact(self, base: Snapshot, among: Sequence[str], small_file_bytes: int) -> Snapshot:
+        small = {
+            "/".join(path.split("/")[-2:])
+            for part in among
+            for path, size in storage.file_sizes(self.spark, self._path(part), "*.parquet").items()
+            if size < small_file_bytes
+        }
+        if len(small) < 2:
+            return base
+        rows = self._scan(sorted(small), base.schema)
+        draft = self._write(base, self._in_even_files(rows))
+        parts = [*self._parts_without(base, small), draft.part]
+        return self._commit(base, "compact", base.schema, parts, changed_days=[])
+
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         """Rebalancing splits a busy day over several files, and gathers quiet days in one."""
         if self.filed_by is None:
@@ -296,7 +306,7 @@ class Table:
         if not snapshot.parts:
             return set()
         stored = self.rows_of(snapshot).select(*keys.columns, _file_name().alias("file"))
-        holding = stored.join(keys, keys.columns, "left_semi").select("file").distinct()
+        holding = semi_join(stored, keys).select("file").distinct()
         return {row.file for row in holding.collect()}
 
     def _parts_without(self, snapshot: Snapshot, files: set[str]) -> list[str]:

@@ -17,10 +17,10 @@ from footfall.operators.records import accepted, decode_records
 from footfall.operators.sessions import GAP_MINUTES
 from footfall.runtime import session_settings
 from footfall.schemas import AMOUNT
-from footfall.sources.feed import Feed, StartPosition
+from footfall.sources.feed import Feed, StartPosition, with_arrival
 from footfall.sources.table import Table
 from footfall.streaming.runner import StreamJob, StreamSettings, append_stream
-from footfall.streaming.watermarks import duration, with_watermark, without_late
+from footfall.streaming.watermarks import duration, with_watermark, without_early, without_late
 
 _MERGE_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
@@ -97,9 +97,15 @@ def sessionize_records(
     target: Table,
     settings: StreamSettings,
     heartbeats: DataFrame | None = None,
+    trust_clocks: bool = True,
 ) -> StreamJob:
-    """Decode the JSON records of ``source`` from ``start`` on, and store their closed sessions."""
-    records = source.stream_from(start, settings.checkpoint).select("payload")
-    return sessionize_clicks(
-        accepted(decode_records(records)), catalog, target, settings, heartbeats
-    )
+    """Decode the JSON records of ``source`` from ``start`` on, and store their closed sessions.
+
+    Without ``trust_clocks``, clicks that are dated after their arrival are left out.
+    """
+    records = source.stream_from(start, settings.checkpoint)
+    if trust_clocks:
+        clicks = accepted(decode_records(records))
+    else:
+        clicks = without_early(accepted(decode_records(with_arrival(records)), "received_at"))
+    return sessionize_clicks(clicks, catalog, target, settings, heartbeats)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.time import shifted
 from footfall.sources import storage
 
 # How far a click may trail the newest one seen and still be in order.
@@ -47,6 +48,15 @@ def with_watermark(
     )
 
 
+def without_early(clicks: DataFrame, max_lead: timedelta = ALLOWED_DISORDER) -> DataFrame:
+    """Leave out the clicks that are dated over ``max_lead`` after they were received.
+
+    A watermark never goes back, so one clock that runs years ahead would make every later click
+    late for good. Bronze and the batch sessions keep such clicks.
+    """
+    return clicks.where(F.col("event_time") <= shifted("received_at", max_lead))
+
+
 def without_late(stream: DataFrame, time: str, grace: timedelta, checkpoint: str) -> DataFrame:
     """Drop and count the rows that are ``grace`` or more behind a checkpoint's saved watermark.
 

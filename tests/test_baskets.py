@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations, permutations
+from unittest.mock import patch
 
 import pytest
 
 from footfall.operators.baskets import frequent_sets, top_partners
+from footfall.operators.joins import fan_out_join
 from tests.support.rows import frame, in_order, values
 
 ITEMS = [f"i{number:02d}" for number in range(24)]
@@ -27,7 +29,7 @@ def members(spark, baskets):
     return frame(spark, rows, "basket string, item string")
 
 
-@pytest.mark.parametrize("large", [0, 5, 20, 100])
+@pytest.mark.parametrize("large", [None, 0, 5, 20, 100])
 def test_top_partners(spark, baskets, large):
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
@@ -41,6 +43,18 @@ def test_top_partners(spark, baskets, large):
     assert values(result, "item", "position", "partner", "shared") == in_order(expected)
 
 
+def test_a_crawler_among_keen_shoppers_does_not_have_its_pairs_listed(spark):
+    chance = random.Random(7)
+    everything = [f"i{number:05d}" for number in range(20_000)]
+    keen = [chance.sample(everything, 150) for _ in range(20)]
+    with patch("footfall.operators.baskets.fan_out_join", wraps=fan_out_join) as pairing:
+        partners = top_partners(members(spark, [everything, *keen]), count=1)
+    assert pairing.call_args.args[0].count() == 1
+    in_a_keen_basket = {item for basket in keen for item in basket}
+    assert values(partners.where("shared > 1"), "item") == in_order(zip(in_a_keen_basket))
+    assert partners.count() == len(everything)
+
+
 @pytest.mark.parametrize(("large", "min_baskets"), [(5, 3), (5, 5), (100, 4)])
 def test_frequent_sets(spark, baskets, large, min_baskets):
     counts = Counter(

@@ -118,19 +118,21 @@ def test_published_clicks_reach_every_stream_job(spark, lake, run, tmp_path):
         click("a", "10:01", "add_to_cart"),
         click("a", "10:02", "purchase", "p2"),
         click("b", "23:00", None),
+        click("wrong clock", "2999-01-01 00:00", None),
     ).write.parquet(source)
     later_order = {"order_id": 1, "op": "I", "user_id": "b", "product_id": "p1"}
     frame(spark, [later_order | {"ordered_at": at("23:00")}], ORDER_CHANGE).write.parquet(changes)
     assert run("load-catalog", catalog) == 0
     assert run("publish-clicks", source, feed) == 0
 
-    # The clicks are published long after their time, which makes them too old to deduplicate.
+    # The wrong clock must not close b's session. All other clicks are published so long after
+    # their time that they are too old to deduplicate.
     rows_stored = {
         ("stream-to-bronze", feed): {},
-        ("stream-to-gold",): {"silver.events": 5, "gold.daily_revenue": 1},
+        ("stream-to-gold",): {"silver.events": 6, "gold.daily_revenue": 2},
         ("stream-sessions", feed, "--start", "earliest"): {"bronze.bronze_sessions": 2},
-        ("stream-enrich", feed): {"silver.priced_events": 5},
-        ("stream-dedup", feed): {"silver.unique_events": 0, "silver.too_old_events": 5},
+        ("stream-enrich", feed): {"silver.priced_events": 6},
+        ("stream-dedup", feed): {"silver.unique_events": 1, "silver.too_old_events": 5},
         ("stream-campaign-traffic", feed): {"gold.campaign_traffic": 1},
         ("stream-trending-products", feed): {"gold.trending_products": 4},
         ("stream-abandoned-carts", feed): {"gold.abandoned_carts": 1},

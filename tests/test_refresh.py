@@ -125,7 +125,10 @@ def test_only_sessions_that_change_are_rewritten_and_only_their_days_computed_ag
     ]
 
 
-def test_any_sequence_of_loads_prices_stops_and_rollbacks_equals_one_rebuild(spark, lake):
+def test_any_sequence_of_loads_prices_stops_and_rollbacks_equals_one_rebuild(
+    spark, lake, monkeypatch
+):
+    monkeypatch.setattr("footfall.operators.joins.SIEVE_FROM_BYTES", 0)
     chance = random.Random(5)
 
     def load():

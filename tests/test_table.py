@@ -109,6 +109,15 @@ def test_compaction_leaves_large_files_alone(spark, table, things):
     assert table.compact(small_file_bytes=5000).snapshot_id == compacted.snapshot_id
 
 
+def test_steady_appends_compact_themselves(table, things, monkeypatch):
+    monkeypatch.setattr("footfall.sources.table.COMMITS_PER_COMPACTION", 3)
+    for number in range(4):
+        newest = table.append(things((number, "x")).coalesce(1), {"input": number})
+    assert (len(newest.parts), newest.progress) == (2, {"input": 3})
+    assert values(table.read(), "id") == [(0,), (1,), (2,), (3,)]
+    assert values(table.appended_between(2, newest), "id") == [(2,), (3,)]
+
+
 def test_the_newest_version_is_found_however_many_there_are(table, things):
     assert table.version() == 0
     table.create(things().schema)

@@ -1,4 +1,4 @@
-"""The skew-proof windows and time joins agree with doing it row by row."""
+"""The skew-proof windows and joins agree with doing it row by row."""
 
 import random
 from collections import Counter
@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import joins
 from footfall.operators.temporal import as_of_join, interval_join
 from footfall.operators.windows import number_rows, over_group, over_preceding, top_per_group
 from footfall.runtime import session_settings
@@ -113,3 +114,18 @@ def test_interval_join_finds_intervals_longer_than_a_cell(spark):
     assert values(joined, "moment", "opened") == list(
         zip(times, [None, start, start, start, None, None])
     )
+
+
+@pytest.mark.parametrize("sieve_bits", [128, joins.SIEVE_BITS])
+def test_a_sieve_loses_no_match_and_is_the_only_broadcast(spark, monkeypatch, capsys, sieve_bits):
+    monkeypatch.setattr(joins, "SIEVE_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "SIEVE_BITS", sieve_bits)
+    stored = [(f"k{number}", number, 1) for number in range(900)] + [(None, None, 1)]
+    keys = frame(spark, [*stored[::9] * 2, ("absent", 1, 1)], SCHEMA).drop("amount")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = joins.semi_join(frame(spark, stored, SCHEMA), keys)
+        found.explain()
+        assert values(found) == in_order(stored[:900:9])
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastExchange") == 1
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
