@@ -15,8 +15,8 @@ from footfall.cli.commands import commands_of, instant
 from footfall.jobs.gold import FailedBuildError
 from footfall.operators.merge import DuplicateKeyError, SchemaChangeError
 from footfall.runtime import build_session
+from footfall.sources.commits import ConcurrentWriteError
 from footfall.sources.lake import Lake
-from footfall.sources.table import ConcurrentWriteError
 
 log = logging.getLogger("footfall")
 

@@ -14,8 +14,9 @@ from footfall.marts.revenue import daily_revenue, daily_revenue_checks, daily_re
 from footfall.operators.quality import Check, run_checks
 from footfall.operators.sessions import GAP_MINUTES
 from footfall.runtime import literal_rows
+from footfall.sources.commits import Progress
 from footfall.sources.lake import Lake
-from footfall.sources.table import Progress, Table
+from footfall.sources.table import Table
 
 log = logging.getLogger(__name__)
 

@@ -15,8 +15,9 @@ from footfall.marts.orders import (
 )
 from footfall.operators.masking import Mask, mask_columns
 from footfall.operators.merge import apply_changes, evolved_schema
+from footfall.sources.commits import Progress
 from footfall.sources.lake import Lake
-from footfall.sources.table import Progress, Table
+from footfall.sources.table import Table
 
 BUYER_POLICY = {
     "user_id": Mask.HASH,

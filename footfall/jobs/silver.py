@@ -30,8 +30,9 @@ from footfall.operators.sessions import (
 )
 from footfall.runtime import cached, literal_rows, materialize
 from footfall.schemas import SESSION
+from footfall.sources.commits import Progress, Snapshot
 from footfall.sources.lake import Lake
-from footfall.sources.table import Progress, Snapshot, Table
+from footfall.sources.table import Table
 
 log = logging.getLogger(__name__)
 

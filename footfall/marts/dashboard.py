@@ -3,12 +3,12 @@
 Rankings carry a ``position``, because the order of a DataFrame does not survive being stored.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, sums, total
 from footfall.operators.windows import number_rows
-from footfall.schemas import DAILY_REVENUE, DOUBLE, GRAND_TOTAL, LONG
+from footfall.schemas import DAILY_REVENUE, DOUBLE, GRAND_TOTAL
 
 
 def typed(mart: DataFrame) -> DataFrame:
@@ -65,15 +65,11 @@ def category_summary(mart: DataFrame) -> DataFrame:
 
 def detail(mart: DataFrame) -> DataFrame:
     """Every row of the mart, highest revenue first."""
-    order = [
-        F.desc_nulls_last("revenue"),
-        F.asc_nulls_last("activity_date"),
-        F.asc_nulls_last("category"),
-    ]
-    return number_rows(typed(mart), "position", order).orderBy("position")
+    ties = F.asc_nulls_last("activity_date"), F.asc_nulls_last("category")
+    return _ranked(typed(mart), F.desc_nulls_last("revenue"), *ties)
 
 
-def _grouped(mart: DataFrame, key: str):
+def _grouped(mart: DataFrame, key: str) -> GroupedData:
     return typed(mart).where(F.col(key).isNotNull()).groupBy(key)
 
 
@@ -82,7 +78,5 @@ def _mean_conversion() -> Column:
     return F.avg(F.col("conversion_rate").try_cast("decimal(34,16)")).cast(DOUBLE)
 
 
-def _ranked(summary: DataFrame, *order: Column | str) -> DataFrame:
-    """Number a chart's rows. With one row per category or day, a single window is enough."""
-    position = F.row_number().over(Window.orderBy(*order)).cast(LONG)
-    return summary.withColumn("position", position).orderBy("position")
+def _ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return number_rows(rows, "position", order).orderBy("position")

@@ -39,11 +39,12 @@ class TasteModel:
             .join(catalog, "product_id", "left_semi"),
             "seen",
         )
-        audiences = (
+        audiences = materialize(
             seen.groupBy("product_id")
             .agg(F.count("*").alias("audience"))
             .join(_themes(seen), "product_id", "left")
-            .withColumn("theme", F.coalesce("theme", "product_id"))
+            .withColumn("theme", F.coalesce("theme", "product_id")),
+            "audiences",
         )
         ranked = number_rows(audiences, "rank", [F.desc("audience"), "product_id"])
         shelved = number_rows(ranked, "shelf", ["theme", "rank"])

@@ -178,5 +178,5 @@ def _rank_pass(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
     for _ in range(STEPS_PER_PASS):
         flows = moves.join(inflows.hint("shuffle_hash"), "source", "left")
         inflows = flows.groupBy(F.col("target").alias("source")).agg(inflow)
-    arrived = start.join(inflows.withColumnRenamed("source", "node"), "node", "left")
-    return arrived.select(*start.columns, mass.alias("mass"))
+    arrivals = inflows.withColumnRenamed("source", "node").hint("shuffle_hash")
+    return start.join(arrivals, "node", "left").select(*start.columns, mass.alias("mass"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +10,8 @@ from footfall.operators import graph
 from footfall.runtime import literal_rows, materialize
 from footfall.schemas import DOUBLE, TEXT, schema_of
 
-# Up to this many states, the transition matrix takes at most 8 MB and is inverted directly.
-DIRECT_STATES = 1000
+# Up to this many states, the transition matrix takes at most 72 MB and is inverted directly.
+DIRECT_STATES = 3000
 
 _CHANCES = schema_of(removed=TEXT, chance=DOUBLE)
 
@@ -42,21 +43,21 @@ def removal_chances(
 
 def _by_inversion(moves: DataFrame, start: str, goal: str) -> DataFrame:
     """Removing a state loses the walks that touch it and would have won from there."""
-    matrix = moves.toArrow().to_pydict()
-    index = {state: number for number, state in enumerate(sorted(set(matrix["source"])))}
-    between, to_goal = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for source, target, share in zip(matrix["source"], matrix["target"], matrix["share"]):
-        if target in index:
-            between[index[source], index[target]] = share
-        elif target == goal:
-            to_goal[index[source]] = share
+    table = moves.toArrow()
+    states = table["source"].unique().to_pylist()
+    with_goal = pa.array([*states, goal])
+    table = table.filter(pc.is_in(table["target"], with_goal))
+    cells = tuple(pc.index_in(table[end], with_goal).to_numpy() for end in ("source", "target"))
+    shares = np.zeros((len(states), len(with_goal)))
+    shares[cells] = table["share"].to_numpy()
 
-    visits = np.linalg.inv(np.eye(len(index)) - between)
-    wins = visits @ to_goal
-    touches = visits[index[start]] / np.diag(visits)
-    touches[index[start]] = 0
-    chances = np.clip(wins[index[start]] - touches * wins, 0, 1)
-    return moves.sparkSession.createDataFrame(pa.table({"removed": list(index), "chance": chances}))
+    first = states.index(start)
+    visits = np.linalg.inv(np.eye(len(states)) - shares[:, :-1])
+    wins = visits @ shares[:, -1]
+    touches = visits[first] / np.diag(visits)
+    touches[first] = 0
+    chances = np.clip(wins[first] - touches * wins, 0, 1)
+    return moves.sparkSession.createDataFrame(pa.table({"removed": states, "chance": chances}))
 
 
 def _by_walking(

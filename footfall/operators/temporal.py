@@ -1,4 +1,4 @@
-"""Joins on time, as equi-joins and windows whose work is spread over the calendar."""
+"""Joins on time, as equi-joins and windows that share a busy key's rows among tasks."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -29,12 +29,7 @@ def as_of_join(
     )
     is_left = F.col("_offer").isNull()
     matched = over_preceding(
-        timeline,
-        "_match",
-        F.min,
-        F.col("_offer"),
-        keys=keys,
-        order=["_time", is_left],
+        timeline, "_match", F.min, F.col("_offer"), keys=keys, order=["_time", is_left]
     )
     return matched.where(is_left).select(*left.columns, *[f"_match.{name}" for name in payload])
 

@@ -7,26 +7,22 @@ write that stops midway is invisible and every earlier version stays readable.
 A table has one writer at a time.
 """
 
-import json
 import uuid
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.time import utc_date, utc_now
 from footfall.operators.joins import semi_join
 from footfall.operators.merge import evolved_schema
-from footfall.runtime import literal_rows
-from footfall.schemas import INSTANT, LONG, TEXT, schema_of
+from footfall.runtime import estimated_bytes, literal_rows
 from footfall.sources import storage
-
-HISTORY = schema_of(snapshot_id=LONG, committed_at=INSTANT, operation=TEXT)
+from footfall.sources.commits import HISTORY, CommitLog, Progress, Snapshot
 
 # Compaction gathers the files below this size, and leaves all others as they are.
 SMALL_FILE_BYTES = 8 * 1024**2
@@ -34,44 +30,6 @@ SMALL_FILE_BYTES = 8 * 1024**2
 # No second writer may compact a table under a running stream, so appends do it at this interval.
 COMMITS_PER_COMPACTION = 100
 
-Progress = Mapping[str, int]
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed to the table while this write was under way."""
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. Number 0 stands for a table that has no commit yet.
-
-    ``parts`` are folders and files below the table's data folder. ``progress`` is where jobs note
-    how much of their input this version holds; being part of the commit, it is never out of step
-    with the rows. ``changed_days`` are the days, counted from 1970, whose daily figures this
-    commit alters, if the job that made it knows them.
-    """
-
-    snapshot_id: int
-    schema: StructType | None
-    committed_at: datetime | None = None
-    operation: str = ""
-    parts: Sequence[str] = ()
-    progress: Progress = field(default_factory=dict)
-    changed_days: Sequence[int] | None = None
-
-    def to_json(self) -> str:
-        """The commit as it is stored."""
-        encoded = {"schema": self.schema.jsonValue(), "committed_at": self.committed_at.isoformat()}
-        return json.dumps(vars(self) | encoded)
-
-    @classmethod
-    def from_json(cls, text: str) -> "Snapshot":
-        """The reverse of :meth:`to_json`."""
-        stored = json.loads(text)
-        stored["schema"] = StructType.fromJson(stored["schema"])
-        stored["committed_at"] = datetime.fromisoformat(stored["committed_at"])
-        return cls(**stored)
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -102,39 +60,24 @@ class Table:
         return self.location.rstrip("/").rpartition("/")[2]
 
     def version(self) -> int:
-        """The id of the newest snapshot. Ids count from 1, so the log is searched, not listed."""
-
-        def is_missing(snapshot_id: int) -> bool:
-            return not storage.exists(self.spark, f"{self._log}/{_commit_name(snapshot_id)}")
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        """The id of the newest snapshot. Ids count the commits from 1."""
+        return self._log.newest_id()
 
     def snapshot(self, snapshot_id: int | None = None) -> Snapshot:
         """The snapshot with this id, by default the newest."""
         newest = self.version()
         if snapshot_id is None:
-            return self._load(newest) if newest else Snapshot(0, self.schema)
+            return self._log.load(newest) if newest else Snapshot(0, self.schema)
         if not 1 <= snapshot_id <= newest:
             raise LookupError(f"{self.location} has no snapshot {snapshot_id}")
-        return self._load(snapshot_id)
-
-    def version_at(self, moment: datetime) -> int:
-        """The id of the last snapshot committed at or before ``moment``."""
-        ids = range(1, self.version() + 1)
-        found = bisect_right(ids, moment, key=lambda number: self._load(number).committed_at)
-        if not found:
-            raise LookupError(f"{self.location} had no snapshot yet at {moment.isoformat()}")
-        return found
+        return self._log.load(snapshot_id)
 
     def read(self, snapshot_id: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The current rows, those of one snapshot, or those that were current at a moment."""
         if as_of is not None:
             if snapshot_id is not None:
                 raise ValueError("give a snapshot id or a moment, not both")
-            snapshot_id = self.version_at(as_of)
+            snapshot_id = self._log.id_at(as_of)
         return self.rows_of(self.snapshot(snapshot_id))
 
     def rows_of(self, snapshot: Snapshot) -> DataFrame:
@@ -143,7 +86,7 @@ class Table:
 
     def appended_between(self, after: int, until: Snapshot) -> DataFrame | None:
         """The rows added after snapshot ``after``, or None if rows were also changed or removed."""
-        commits = self._between(after, until)
+        commits = self._log.between(after, until)
         if any(commit.operation not in ("create", "append", "compact") for commit in commits):
             return None
         added = [commit.parts[-1] for commit in commits if commit.operation == "append"]
@@ -151,12 +94,12 @@ class Table:
 
     def days_changed_between(self, after: int, until: Snapshot) -> set[int] | None:
         """The changed days of all commits after snapshot ``after``, or None if one names none."""
-        noted = [commit.changed_days for commit in self._between(after, until)]
+        noted = [commit.changed_days for commit in self._log.between(after, until)]
         return None if None in noted else set().union(*noted)
 
     def history(self) -> DataFrame:
         """One row per commit, oldest first."""
-        return self._commits().select(*HISTORY.names).orderBy("snapshot_id")
+        return self._log.read().select(*HISTORY.names).orderBy("snapshot_id")
 
     def totals_by_snapshot(self, *totals: Column) -> DataFrame:
         """The history, with named counts or sums over the whole table at each commit.
@@ -164,14 +107,14 @@ class Table:
         Totals are taken per file and then added up, so a file that versions share is read once.
         """
         newest = self.snapshot()
-        parts = [part for snapshot in self._between(0, newest) for part in snapshot.parts]
+        parts = [part for snapshot in self._log.between(0, newest) for part in snapshot.parts]
         folders = {part.split("/")[0] for part in parts}
         every_row = self._scan(sorted(folders), newest.schema)
         file = _file_name() if folders else F.lit("")
         per_file = every_row.groupBy(file.alias("file")).agg(*totals)
         own_name_and_folder = F.array("file", F.substring_index("file", "/", 1))
         return (
-            self._commits()
+            self._log.read()
             .withColumn("part", F.explode_outer("parts"))
             .join(per_file.withColumn("part", F.explode(own_name_and_folder)), "part", "left")
             .groupBy(*HISTORY.names)
@@ -248,25 +191,12 @@ class Table:
         return self._commit(blank, "restore", earlier.schema, earlier.parts, earlier.progress)
 
     @property
-    def _log(self) -> str:
-        return f"{self.location}/commits"
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.location}/commits")
 
     def _path(self, part: str) -> str:
         return f"{self.location}/data/{part}"
 
-    def _load(self, snapshot_id: int) -> Snapshot:
-        text = storage.read_text(self.spark, f"{self._log}/{_commit_name(snapshot_id)}")
-        return Snapshot.from_json(text)
-
-    def _between(self, after: int, until: Snapshot) -> list[Snapshot]:
-        return [self._load(number) for number in range(after + 1, until.snapshot_id + 1)]
-
-    def _commits(self) -> DataFrame:
-        schema = schema_of(HISTORY, parts=ArrayType(TEXT))
-        if not self.version():
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).json(self._log)
-
     def _scan(self, parts: Sequence[str], schema: StructType | None) -> DataFrame:
         if schema is None:
             raise LookupError(f"there is no table at {self.location}")
@@ -276,7 +206,7 @@ class Table:
 
     def _compact(self, base: Snapshot, among: Sequence[str], small_file_bytes: int) -> Snapshot:
         small = {
-            "/".join(path.split("/")[-2:])
+            _as_part(path)
             for part in among
             for path, size in storage.file_sizes(self.spark, self._path(part), "*.parquet").items()
             if size < small_file_bytes
@@ -305,7 +235,11 @@ class Table:
         """Only file names are collected, of which the scan's own listing already holds all."""
         if not snapshot.parts:
             return set()
-        stored = self.rows_of(snapshot).select(*keys.columns, _file_name().alias("file"))
+        rows = self.rows_of(snapshot)
+        # A single small file is rewritten sooner than it is searched.
+        if estimated_bytes(rows) < SMALL_FILE_BYTES and len(files := rows.inputFiles()) <= 1:
+            return set(map(_as_part, files))
+        stored = rows.select(*keys.columns, _file_name().alias("file"))
         holding = semi_join(stored, keys).select("file").distinct()
         return {row.file for row in holding.collect()}
 
@@ -339,18 +273,15 @@ class Table:
             progress={**base.progress, **(progress or {})},
             changed_days=changed_days,
         )
-        name = _commit_name(snapshot.snapshot_id)
-        try:
-            storage.create_text(self.spark, self._log, name, snapshot.to_json())
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.location} changed during the write") from error
+        self._log.add(snapshot)
         return snapshot
 
 
-def _commit_name(snapshot_id: int) -> str:
-    return f"{snapshot_id:010d}.json"
+def _as_part(path: str) -> str:
+    """A file's full path as it is written in a snapshot's parts."""
+    return "/".join(path.split("/")[-2:])
 
 
 def _file_name() -> Column:
-    """The file that a scanned row comes from, written as in a snapshot's parts."""
+    """:func:`_as_part` of the file that a scanned row comes from."""
     return F.substring_index("_metadata.file_path", "/", -2)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.runtime import session_settings
-from footfall.sources.table import Progress, Table
+from footfall.sources.commits import Progress
+from footfall.sources.table import Table
 from footfall.streaming.watermarks import LATE_ROWS
 
 INTERVAL_SECONDS = 60

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import around_days
 from footfall.operators.merge import SchemaChangeError, upsert
-from footfall.sources.table import ConcurrentWriteError
+from footfall.sources.commits import ConcurrentWriteError
 from tests.support.faults import stopped_at
 from tests.support.rows import at, frame, values
 
