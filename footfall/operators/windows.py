@@ -10,13 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero
-from footfall.runtime import estimated_bytes, materialize
+from footfall.runtime import materialize
 
 SALTS = 1024
 
-# Rows that come from less than this much data are numbered by a single task.
-ONE_TASK_BYTES = 4 * 1024**2
-
 # An aggregate that gives the same answer when applied to its own partial results: min, max or sum.
 Combine = Callable[[Column | str], Column]
 
@@ -88,15 +85,11 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[Column | str], one_task_bytes: int = ONE_TASK_BYTES
-) -> DataFrame:
-    """Number all rows from 1 in a total ``order``, in one task only if they are known to be few.
+def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 in a total ``order``.
 
-    Otherwise a row's number is its place in its range plus the sizes of the ranges before it.
+    A row's number is its place in its range plus the sizes of the ranges before it.
     """
-    if estimated_bytes(rows) < one_task_bytes:
-        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     placed = _in_ranges(rows, order)
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -71,11 +71,10 @@ def test_top_per_group_keeps_the_first_rows(spark, rows):
     assert values(best, "key", "place", "position") == in_order(expected)
 
 
-@pytest.mark.parametrize("one_task_bytes", [0, 2**63])
-def test_number_rows_counts_on_from_range_to_range(spark, rows, one_task_bytes):
+def test_number_rows_counts_on_from_range_to_range(spark, rows):
     unsorted = frame(spark, rows, SCHEMA)
     with session_settings(spark, SEVERAL_RANGES):
-        numbered = number_rows(unsorted, "number", [F.desc("place")], one_task_bytes)
+        numbered = number_rows(unsorted, "number", [F.desc("place")])
     places = sorted((row[1] for row in rows), reverse=True)
     assert values(numbered, "number", "place") == list(enumerate(places, 1))
 
