@@ -1,6 +1,8 @@
 """Small bookkeeping files, on whichever file system Spark resolves a location to."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,13 +43,26 @@ def read_text(spark: SparkSession, location: str) -> str:
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a small file that appears whole or not at all. An existing file is never replaced."""
     draft = draft_in(folder)
-    file_system, path = _resolve(spark, draft)
+    with new_file(spark, draft) as write:
+        write(text.encode())
+    reveal(spark, draft, f"{folder}/{name}")
+
+
+@contextmanager
+def new_file(spark: SparkSession, location: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file that does not exist yet, and give the function that appends to it."""
+    file_system, path = _resolve(spark, location)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        yield stream.write
     finally:
         stream.close()
-    reveal(spark, draft, f"{folder}/{name}")
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system's scheme and authority."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def draft_in(folder: str) -> str:
