@@ -30,9 +30,10 @@ REMOVED = "[REMOVED]"
 class Policy:
     """A term is hidden from a disclosure of ``max_disclosure``, where 1 identifies the entity.
 
-    It occurs with an entity if it is part of it or within ``context_terms`` of it. It must do so in
-    ``min_contexts`` different wordings, since any rare word beside a single mention, or beside copies
-    of it, would seem to give the entity away. A generalised term keeps ``stem_length`` characters.
+    It occurs with an entity if it is part of it or within ``context_terms`` of it. It must do so
+    in ``min_contexts`` documents that word it differently, since any rare word beside a single
+    mention, or beside copies of it, would seem to give the entity away. A generalised term keeps
+    ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.8
@@ -54,8 +55,10 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     entities = mentions.groupBy("entity").agg(information.alias("information"))
     together = (
         mentions.select("entity", "row", F.inline("context"))
+        .groupBy("entity", "term", "row")
+        .agg(F.min("wording").alias("wording"))
         .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("wording").alias("ways"))
+        .agg(F.count("*").alias("with_both"), F.count_distinct("wording").alias("ways"))
         .where(F.col("ways") >= policy.min_contexts)
     )
     mutual_information = F.col("information") + F.log(F.col("with_both") / F.col("with_term"))
