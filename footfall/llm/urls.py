@@ -104,7 +104,8 @@ class _MappedRules:
         self._digests = np.frombuffer(digests, np.int64)
         size = len(self._digests)
         self._blocks = pa.Array.from_buffers(pa.uint8(), size, [None, blocks])
-        self._rules = pa.Array.from_buffers(pa.large_binary(), size, [None, ends, rules])
+        buffers = [None, ends, rules or pa.py_buffer(b"")]
+        self._rules = pa.Array.from_buffers(pa.large_binary(), size, buffers)
 
     def find(self, digests: np.ndarray, probes: list[bytes]) -> np.ndarray:
         """The entry of each probe, or -1. Of the entries with its digest, only an equal one counts."""
