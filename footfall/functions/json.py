@@ -20,6 +20,14 @@ _END_MARK = f"_end_{uuid.uuid4().hex[:12]}"
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Spark would print a number anew, 1.50 as 1.5. So numbers pass the parser as strings with this mark.
+_NUMBER_MARK = f"_number_{uuid.uuid4().hex[:12]}"
+_MAY_HOLD_A_NUMBER = r'"\s*+:\s*+[-\d\[{]'
+_UP_TO_A_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _OFFSET = r"(Z|[+-]\d\d:\d\d)"
 
@@ -30,13 +38,15 @@ def is_one_line(text: Column) -> Column:
 
 
 def parse_line(payload: Column, fields: list[str]) -> Column:
-    """Read the given top-level fields of a line as text. They count only if :func:`is_object`.
+    """Read the given top-level fields of a line, for :func:`is_object` and :func:`text_of`.
 
     ``from_json`` stops at the end of the first value and would accept ``{...} junk``. So an end
     mark is put in as a last field, just before the line's final brace. The parser finds it at the
     top level only if that brace closes the object that the line began with.
     """
-    line = F.concat(F.rtrim(payload, F.lit(" \t")), F.lit("\n"))
+    quoted = F.regexp_replace(payload, _UP_TO_A_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    exact = F.when(payload.rlike(_MAY_HOLD_A_NUMBER), quoted).otherwise(payload)
+    line = F.concat(F.rtrim(exact, F.lit(" \t")), F.lit("\n"))
     mark = f'"{_END_MARK}":true}}'
     last_field = F.when(payload.contains(":"), f",{mark}").otherwise(mark)
     marked = F.when(is_one_line(payload), F.replace(line, F.lit("}\n"), last_field))
@@ -49,6 +59,14 @@ def is_object(parsed: Column) -> Column:
     return parsed[_END_MARK].isNotNull() & parsed[_DAMAGE].isNull()
 
 
+def text_of(parsed: Column, field: str) -> Column:
+    """A field of a parsed object: a string decoded, any other value as JSON, numbers as written."""
+    value = parsed[field]
+    unmarked = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    text = F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
+    return F.when(is_object(parsed), text)
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date and time as a timestamp, in UTC if it names no offset; else null."""
     with_offset = F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), text).when(

@@ -31,7 +31,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     """
     parsed = F.col("_parsed")
     objects = _evaluate_once(records, "_parsed", json.parse_line(F.col("payload"), CLICK.names))
-    values = {name: F.when(json.is_object(parsed), parsed[name]) for name in CLICK.names}
+    values = {name: json.text_of(parsed, name) for name in CLICK.names}
     timed = _evaluate_once(objects, "_time", json.parse_instant(values["event_time"]))
     values["event_time"] = F.col("_time")
     values["reason"] = (

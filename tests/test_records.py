@@ -106,6 +106,15 @@ def test_values_of_other_types_read_as_their_json_text(spark):
     assert values(decoded) == [("17", "true", "1.5", " é ", at("10:00"))]
 
 
+def test_numbers_keep_their_own_text(spark):
+    written = ["1.50", "1e3", "-0", "1E+400", "9" * 40, '[1.0,{"a":-2e1},"3.0"]']
+    as_strings = {'"1.50"': "1.50", r'"a\": 1.50,"': 'a": 1.50,'}
+    expected = dict(zip(written, written)) | as_strings | dict.fromkeys(["01", "1.", "-", "1 2"])
+    payloads = [f'{{"n": 1.0, "user_id": {value} }}' for value in expected]
+    decoded = decode_records(stream_records(spark, payloads))
+    assert values(decoded, "record_id", "user_id") == list(enumerate(expected.values()))
+
+
 def test_drift_tells_quoted_numbers_from_numbers(spark):
     payloads = ['{"user_id": "17", "a": [1]}', '{"user_id": 17, "a": 1, "a": {"b": null}}', "[1]"]
     usage = field_usage(stream_records(spark, payloads))
