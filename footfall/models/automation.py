@@ -17,6 +17,8 @@ from footfall.functions.clicks import ADD_TO_CART, PURCHASE, is_event
 from footfall.functions.time import seconds_between, time_bucket, utc_date
 from footfall.operators.sessions import SessionRule
 from footfall.operators.windows import over_preceding
+from footfall.runtime import materialize
+from footfall.schemas import CLICK
 
 
 class Signal(NamedTuple):
@@ -36,6 +38,8 @@ class Signal(NamedTuple):
 SIGNALS = [
     Signal("longest_session_hours", human=6, automated=24, weight=0.9),
     Signal("hours_per_active_day", human=6, automated=14, weight=0.9),
+    Signal("peak_clicks_per_minute", human=60, automated=240, weight=0.9),
+    Signal("peak_pages_per_hour", human=150, automated=600, weight=0.7),
     Signal("clicks_per_active_day", human=100, automated=500, weight=0.7),
     Signal("pause_variation", human=0.6, automated=0.1, weight=0.7),
     Signal("shopping_share", human=0.1, automated=0.01, weight=0.3),
@@ -50,11 +54,15 @@ def automation_scores(clicks: DataFrame, threshold: float = THRESHOLD) -> DataFr
     """Per user: ``clicks``, the signals, a ``score`` from 0 to 1 and the verdict ``is_automated``.
 
     ``pause_variation`` is the spread of the pauses within sessions relative to their mean, and
-    ``shopping_share`` the share of cart adds and purchases. Resent clicks count once.
+    ``shopping_share`` the share of cart adds and purchases. A page is a product with its url.
+    Clicks that agree in all five columns are resent ones, and count once.
     """
     rule = SessionRule()
+    page = F.xxhash64("product_id", "url").alias("page")
+    distinct = clicks.select(*CLICK.names).distinct()
+    clicks = materialize(distinct.select("user_id", "event_type", "event_time", page), "clicks")
     instants = clicks.groupBy("user_id", "event_time").agg(
-        F.bool_or(is_event(ADD_TO_CART, PURCHASE)).alias("shops")
+        F.count("*").alias("clicks"), F.count_if(is_event(ADD_TO_CART, PURCHASE)).alias("shopping")
     )
     paced = over_preceding(
         instants,
@@ -68,7 +76,7 @@ def automation_scores(clicks: DataFrame, threshold: float = THRESHOLD) -> DataFr
     pause = F.when(elapsed <= rule.gap.total_seconds(), elapsed)
     slots = rule.slots(
         paced,
-        F.count_if("shops").alias("shopping"),
+        *sums("clicks", "shopping"),
         F.count(pause).alias("pauses"),
         F.sum(pause).alias("pause_sum"),
         F.sum(pause * pause).alias("pause_squares"),
@@ -79,12 +87,13 @@ def automation_scores(clicks: DataFrame, threshold: float = THRESHOLD) -> DataFr
         .withColumn("session_seconds", session_seconds)
         .groupBy("user_id")
         .agg(
-            F.sum("event_count").alias("clicks"),
             F.max("session_seconds").alias("longest_seconds"),
             F.count_distinct(time_bucket("first_time", timedelta(hours=1))).alias("hours"),
             F.count_distinct(utc_date("first_time")).alias("days"),
-            *sums("shopping", "pauses", "pause_sum", "pause_squares"),
+            *sums("clicks", "shopping", "pauses", "pause_sum", "pause_squares"),
         )
+        .join(_peak(clicks, F.count("*"), timedelta(minutes=1), "burst"), "user_id")
+        .join(_peak(clicks, F.count_distinct("page"), timedelta(hours=1), "breadth"), "user_id")
     )
     score = 1 - math.prod(1 - signal.evidence() for signal in SIGNALS)
     return (
@@ -102,6 +111,12 @@ def without_automated(rows: DataFrame, scores: DataFrame) -> DataFrame:
     return rows.join(scores.where("is_automated"), "user_id", "left_anti")
 
 
+def _peak(clicks: DataFrame, measure: Column, period: timedelta, name: str) -> DataFrame:
+    """Each user's highest ``measure`` in any one ``period``."""
+    periods = clicks.groupBy("user_id", time_bucket("event_time", period)).agg(measure.alias(name))
+    return periods.groupBy("user_id").agg(F.max(name).alias(name))
+
+
 def _signals() -> list[Column]:
     mean_square_ratio = F.try_divide(
         F.col("pause_squares") * F.col("pauses"), F.col("pause_sum") ** 2
@@ -110,6 +125,8 @@ def _signals() -> list[Column]:
     values = {
         "longest_session_hours": F.col("longest_seconds") / 3600,
         "hours_per_active_day": F.col("hours") / F.col("days"),
+        "peak_clicks_per_minute": F.col("burst"),
+        "peak_pages_per_hour": F.col("breadth"),
         "clicks_per_active_day": F.col("clicks") / F.col("days"),
         "pause_variation": F.when(F.col("pauses") >= MIN_CLICKS, variation),
         "shopping_share": F.when(

@@ -4,7 +4,7 @@ Revenue is a category's recent level times the store's weekly rhythm. Both are m
 one-day promotion does not move and which suit an error measured in absolute terms.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,8 @@ from footfall.functions.time import utc_date
 from footfall.operators.catalog import enrich
 from footfall.schemas import DOUBLE
 
-# How many of the latest days set the level, and at most how many set the rhythm.
+# How many of the latest days set the level. All days set the rhythm.
 LEVEL_DAYS = 28
-RHYTHM_DAYS = 364
 
 
 def daily_order_revenue(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def forecast(daily: DataFrame, first_day: date, days: int = 14) -> DataFrame:
         .select("category", F.date_add(F.lit(first_day), "offset").alias("day"))
         .withColumn("weekday", F.weekday("day"))
         .join(daily, ["category", "day"], "left")
-        .join(_weekly_rhythm(history, first_day), "weekday", "left")
+        .join(_weekly_rhythm(history), "weekday", "left")
         .withColumn("revenue", or_zero("revenue"))
     )
     levels = (
@@ -78,11 +77,10 @@ def errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _weekly_rhythm(history: DataFrame, first_day: date) -> DataFrame:
+def _weekly_rhythm(history: DataFrame) -> DataFrame:
     """The whole store's typical revenue per weekday, since small categories are too noisy."""
     return (
-        history.where(F.col("day") >= first_day - timedelta(days=RHYTHM_DAYS))
-        .groupBy("day")
+        history.groupBy("day")
         .agg(F.sum("revenue").cast(DOUBLE).alias("revenue"))
         .groupBy(F.weekday("day").alias("weekday"))
         .agg(F.median("revenue").alias("rhythm"))
