@@ -1,26 +1,17 @@
 """Iterative graph calculations. Each pass is written out, which keeps plans short and lets a lost
 executor repeat only the pass it was in."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, sums
 from footfall.operators.windows import over_group
-from footfall.runtime import REUSE_COMPILED_CODE, cached, materialize, session_settings
+from footfall.runtime import materialize
 
 STEPS_PER_PASS = 10
 MAX_PASSES = 200
-MOVES_PER_TASK = 250_000
-
-# The steps of a pass are all alike, so they are planned in one go and share their compiled code.
-_REPEATED_STEPS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.constraintPropagation.enabled": "false",
-    **REUSE_COMPILED_CODE,
-}
 
 
 class NotConvergedError(RuntimeError):
@@ -35,19 +26,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014): chains shrink geometrically and the links never grow in number.
     """
     edges = materialize(
-        links.where(F.col("source") != F.col("target")).select(
+        links.where(F.col("source") != F.col("target"))
+        .select(
             F.greatest("source", "target").alias("node"),
             F.least("source", "target").alias("parent"),
-        ),
+        )
+        .distinct(),
         "edges",
     )
     for _ in range(MAX_PASSES):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.select("node", F.col("parent").alias("component"))
+        if _are_stars(edges):
+            return edges.toDF("node", "component")
+        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
     raise NotConvergedError("connected components")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other link."""
+    ends = F.explode(F.create_map("node", F.lit(True), "parent", F.lit(False)))
+    is_open = (F.bool_or("is_child") & (F.count("*") > 1)).alias("is_open")
+    nodes = edges.select(ends.alias("end", "is_child")).groupBy("end").agg(is_open)
+    return nodes.where("is_open").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node that it knows."""
     both_ends = F.array(
@@ -63,9 +64,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         spread_by="other",
     )
     return stars.where(F.col("other") > F.col("centre")).select(
-        F.col("other").alias("node"),
-        F.col("lowest").alias("parent"),
-        (F.col("lowest") != F.col("centre")).alias("moved"),
+        F.col("other").alias("node"), F.col("lowest").alias("parent")
     )
 
 
@@ -73,19 +72,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its smallest parent, and hang its other parents on that one."""
     stars = over_group(edges, "lowest", F.min, F.col("parent"), keys=["node"], spread_by="parent")
     stays = F.col("parent") == F.col("lowest")
-    return stars.groupBy(
+    return stars.select(
         F.when(stays, F.col("node")).otherwise(F.col("parent")).alias("node"),
         F.col("lowest").alias("parent"),
-    ).agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
+    ).distinct()
 
 
-def communities(links: DataFrame, passes: int = 4) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Find close-knit groups in undirected ``links`` (``source``, ``target``, ``weight``).
 
     Returns ``node`` and ``community``. In each pass a node joins the neighbouring community to
     which its ties most exceed chance, as in Barber and Clark, "Detecting network communities by
     propagating labels under constraints" (2009). A tie to itself, half as strong as its strongest,
-    damps the swapping of places.
+    damps the swapping of places. Passes end with the first that raises the modularity by no more
+    than ``tolerance``.
     """
     ends = F.explode(F.create_map("source", "target", "target", "source")).alias("node", "other")
     both_ways = links.where(F.col("source") != F.col("target")).select(ends, "weight")
@@ -98,18 +98,26 @@ def communities(links: DataFrame, passes: int = 4) -> DataFrame:
     members = ties.where(F.col("node") == F.col("other")).withColumnRenamed("other", "community")
     (all_degrees,) = members.agg(F.sum("degree")).first()
     shortfall = F.col("degree") * F.col("chance") - F.col("weight")
-    for _ in range(passes):
+    modularity_before = -math.inf
+    for _ in range(MAX_PASSES):
         chances = members.groupBy("community").agg((F.sum("degree") / all_degrees).alias("chance"))
-        members = materialize(
+        choices = materialize(
             ties.join(members.select(F.col("node").alias("other"), "community"), "other")
             .groupBy("node", "degree", "community")
-            .agg(*sums("weight"))
+            .agg(*sums("weight"), F.bool_or(F.col("node") == F.col("other")).alias("is_own"))
             .join(chances, "community")
             .groupBy("node", "degree")
-            .agg(F.min_by("community", F.struct(shortfall, "community")).alias("community")),
+            .agg(
+                F.min_by("community", F.struct(shortfall, "community")).alias("community"),
+                F.sum(F.when(F.col("is_own"), -shortfall / all_degrees)).alias("fit_so_far"),
+            ),
             "communities",
         )
-    return members.select("node", "community")
+        (modularity,) = choices.agg(or_zero(F.sum("fit_so_far"))).first()
+        if modularity - modularity_before <= tolerance:
+            return members.select("node", "community")
+        members, modularity_before = choices, modularity
+    raise NotConvergedError("communities")
 
 
 def transition_shares(links: DataFrame) -> DataFrame:
@@ -120,20 +128,6 @@ def transition_shares(links: DataFrame) -> DataFrame:
     return totalled.select("source", "target", (F.col("weight") / F.col("leaving")).alias("share"))
 
 
-@contextmanager
-def _pinned(moves: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``moves`` in place by ``source`` while a block takes many steps along them.
-
-    All shuffles of the block have the same width, chosen from the number of moves. Masses then
-    arrive in the very partition that holds their onward moves, and the moves are shuffled once.
-    """
-    width = 1 + moves.count() // MOVES_PER_TASK
-    settings = {**_REPEATED_STEPS, "spark.sql.shuffle.partitions": str(width)}
-    by_source = moves.repartition("source")
-    with session_settings(moves.sparkSession, settings), cached(by_source):
-        yield by_source
-
-
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -153,16 +147,15 @@ def page_rank(
         .agg(*sums("onward"), F.lit(1.0).alias("mass"), F.lit(0.0).alias("before")),
         "ranks",
     )
-    with _pinned(moves) as moves:
-        for _ in range(MAX_PASSES):
-            mass, jump, moved = state.agg(
-                F.sum("mass"),
-                F.avg(F.col("mass") * (1 - F.col("onward"))),
-                F.sum(F.abs(F.col("mass") - F.col("before"))),
-            ).first()
-            if mass is None or moved <= tolerance * mass:
-                return state.select("node", (F.col("mass") / F.lit(mass)).alias("score"))
-            state = materialize(_rank_pass(state, moves, jump), "ranks")
+    for _ in range(MAX_PASSES):
+        mass, jump, moved = state.agg(
+            F.sum("mass"),
+            F.avg(F.col("mass") * (1 - F.col("onward"))),
+            F.sum(F.abs(F.col("mass") - F.col("before"))),
+        ).first()
+        if mass is None or moved <= tolerance * mass:
+            return state.select("node", (F.col("mass") / F.lit(mass)).alias("score"))
+        state = materialize(_rank_pass(state, moves, jump), "ranks")
     raise NotConvergedError("page rank")
 
 
@@ -170,6 +163,7 @@ def _rank_pass(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
     """Take several steps, counting mass in units of what one node gains from jumps in a step.
 
     A node's mass is then 1 plus its ``inflow``, so the steps need only the moves and no node list.
+    They are one query, in which Spark shuffles the moves once and reuses that for every step.
     """
     start = state.select("node", "onward", (F.col("mass") / jump).alias("before"))
     mass = 1 + or_zero("inflow")

@@ -1,28 +1,37 @@
-"""Absorbing Markov chains: how likely a goal is, with and without each state on the way."""
+"""Absorbing Markov chains: how likely a goal is, with and without each state on the way.
+
+Let ``visits[a, b]`` be the expected number of visits to ``b`` on a walk from ``a``. Removing state
+``c`` loses the walks that touch it, ``visits[start, c] / visits[c, c]`` of all, and that would have
+won from there. So a state needs one column of ``visits``, which is one sparse linear system. Tasks
+solve these for a block of states each; they hold the counted moves and a few vectors, never a square.
+"""
+
+import sys
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators import graph
-from footfall.runtime import literal_rows, materialize
-from footfall.schemas import DOUBLE, TEXT, schema_of
+from footfall.operators.graph import transition_shares
+from footfall.runtime import materialize
+
+MIN_STATES_PER_BLOCK = 64
 
-# Up to this many states, the transition matrix takes at most 72 MB and is inverted directly.
-DIRECT_STATES = 3000
+_FIRST_DIRECTIONS = 64
+_MAX_RESTARTS = 8
 
-_CHANCES = schema_of(removed=TEXT, chance=DOUBLE)
+# The solver travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Step = Callable[[np.ndarray], np.ndarray]
 
-def removal_chances(
-    links: DataFrame,
-    start: str,
-    goal: str,
-    direct_states: int = DIRECT_STATES,
-    tolerance: float = 1e-12,
-) -> DataFrame:
+
+def removal_chances(links: DataFrame, start: str, goal: str, tolerance: float = 1e-13) -> DataFrame:
     """The ``chance`` of ever reaching ``goal`` if entering the ``removed`` state ends the walk.
 
     ``links`` (``source``, ``target``, ``weight``) are counted steps of finite paths that all begin
@@ -31,52 +40,81 @@ def removal_chances(
     """
     # Staying in a state delays the end of a walk but cannot change it.
     onward = links.where(F.col("source") != F.col("target"))
-    moves = materialize(graph.transition_shares(onward), "moves")
-    states = moves.select(F.col("source").alias("removed")).distinct()
-    state_count = states.count()
-    if state_count == 0:
-        return literal_rows(links.sparkSession, [], _CHANCES)
-    if state_count <= direct_states:
-        return _by_inversion(moves, start, goal)
-    return _by_walking(moves, states, start, goal, tolerance)
-
-
-def _by_inversion(moves: DataFrame, start: str, goal: str) -> DataFrame:
-    """Removing a state loses the walks that touch it and would have won from there."""
-    table = moves.toArrow()
-    states = table["source"].unique().to_pylist()
-    with_goal = pa.array([*states, goal])
-    table = table.filter(pc.is_in(table["target"], with_goal))
-    cells = tuple(pc.index_in(table[end], with_goal).to_numpy() for end in ("source", "target"))
-    shares = np.zeros((len(states), len(with_goal)))
-    shares[cells] = table["share"].to_numpy()
-
-    first = states.index(start)
-    visits = np.linalg.inv(np.eye(len(states)) - shares[:, :-1])
-    wins = visits @ shares[:, -1]
-    touches = visits[first] / np.diag(visits)
-    touches[first] = 0
-    chances = np.clip(wins[first] - touches * wins, 0, 1)
-    return moves.sparkSession.createDataFrame(pa.table({"removed": states, "chance": chances}))
-
-
-def _by_walking(
-    moves: DataFrame, states: DataFrame, start: str, goal: str, tolerance: float
-) -> DataFrame:
-    """Walk all scenarios side by side until next to no probability is still under way."""
-    moves = moves.union(literal_rows(moves.sparkSession, [(goal, goal, 1.0)], moves.schema))
-    at_first = F.create_map(F.lit(start), F.lit(1.0), F.lit(goal), F.lit(0.0))
-    walks = states.select("removed", F.explode(at_first).alias("node", "mass"))
-    for _ in range(graph.MAX_PASSES):
-        for _ in range(graph.STEPS_PER_PASS):
-            walks = (
-                walks.join(moves, F.col("node") == F.col("source"))
-                .where(F.col("target") != F.col("removed"))
-                .groupBy("removed", F.col("target").alias("node"))
-                .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            )
-        walks = materialize(walks, "walks")
-        arrived = F.col("node") == goal
-        if walks.where(~arrived & (F.col("mass") > tolerance)).isEmpty():
-            return walks.where(arrived).select("removed", F.col("mass").alias("chance"))
-    raise graph.NotConvergedError("removal chances")
+    moves = materialize(transition_shares(onward), "moves")
+    states = moves.select("source").distinct().count()
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    blocks = min(cores, 1 + states // MIN_STATES_PER_BLOCK)
+
+    def solve_block(own_moves: pa.Table) -> pa.Table:
+        return _chances_of_block(own_moves, blocks, start, goal, tolerance)
+
+    return (
+        moves.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(solve_block, "removed string, chance double")
+    )
+
+
+def _chances_of_block(
+    moves: pa.Table, blocks: int, start: str, goal: str, tolerance: float
+) -> pa.Table:
+    states = moves["source"].unique().sort()
+    source = pc.index_in(moves["source"], states).to_numpy().astype(np.intp)
+    target = pc.index_in(moves["target"], states).fill_null(len(states)).to_numpy().astype(np.intp)
+    share = moves["share"].to_numpy()
+
+    def step(values: np.ndarray) -> np.ndarray:
+        return np.bincount(source, share * np.append(values, 0.0)[target])
+
+    solve = partial(_sum_of_steps, step, tolerance=tolerance)
+    wins = solve(np.bincount(source, share * pc.equal(moves["target"], goal).to_numpy()))
+    first = pc.index(states, start).as_py()
+
+    def chance_without(state: int) -> float:
+        if state == first:
+            return wins[first]
+        visits = solve(np.bincount([state], [1.0], len(states)))
+        return wins[first] - visits[first] / visits[state] * wins[state]
+
+    own = np.arange(moves["block"][0].as_py(), len(states), blocks)
+    chances = np.clip([chance_without(state) for state in own], 0, 1)
+    return pa.table({"removed": states.take(own), "chance": chances})
+
+
+def _sum_of_steps(step: Step, initial: np.ndarray, tolerance: float) -> np.ndarray:
+    """The ``x`` with ``x = initial + step(x)``, by restarted GMRES (Saad and Schultz, 1986).
+
+    Plain repetition would take as many steps as the longest walks, which a crawler makes very long.
+    Each restart may search twice as many directions, so that long cycles do not make it stall.
+    """
+    solution, residual = np.zeros(len(initial)), initial
+    for restart in range(_MAX_RESTARTS):
+        if np.abs(residual).max() <= tolerance * max(solution.max(), 1):
+            return solution
+        directions = min(_FIRST_DIRECTIONS * 2**restart, len(initial))
+        solution += _correction(step, residual, directions, tolerance)
+        residual = initial + step(solution) - solution
+    raise ArithmeticError("the chances of a Markov chain did not settle")
+
+
+def _correction(step: Step, wanted: np.ndarray, directions: int, tolerance: float) -> np.ndarray:
+    """An ``x`` for which ``x - step(x)`` comes as close to ``wanted`` as ``directions`` allow."""
+    size = np.linalg.norm(wanted)
+    basis, images = np.empty((directions + 1, len(wanted))), np.zeros((directions + 1, directions))
+    # The longer this vector, which is orthogonal to all images, the smaller the residual.
+    unreached = np.ones(directions + 1)
+    basis[0] = wanted / size
+    for used in range(1, directions + 1):
+        image = basis[used - 1] - step(basis[used - 1])
+        for _ in range(2):
+            along = basis[:used] @ image
+            images[:used, used - 1] += along
+            image -= along @ basis[:used]
+        images[used, used - 1] = length = np.linalg.norm(image)
+        overlap = unreached[:used] @ images[:used, used - 1]
+        if size * length <= tolerance * abs(overlap):
+            break
+        basis[used], unreached[used] = image / length, -overlap / length
+    weights = np.linalg.lstsq(images[: used + 1, :used], size * np.eye(used + 1)[0])[0]
+    return weights @ basis[:used]

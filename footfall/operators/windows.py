@@ -67,9 +67,9 @@ def over_group(
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     per_piece = (
-        salted.groupBy(*keys, "_salt")
-        .agg(combine(value).alias(name))
-        .withColumn(name, combine(name).over(Window.partitionBy(*keys)))
+        salted.groupBy(*keys)
+        .agg(combine(value).alias(name), F.collect_set("_salt").alias("_salt"))
+        .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(per_piece, [*keys, "_salt"]).select(*rows.columns, name)
 

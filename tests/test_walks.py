@@ -67,8 +67,16 @@ def test_communities_are_told_apart_despite_a_bridge_and_a_hub(spark):
     assert [len(labels) for labels in found] == [1, 1, 1] and len(set().union(*found)) == 3
 
 
-def test_page_rank_with_a_trap_a_dead_end_and_a_loner(spark, monkeypatch):
-    monkeypatch.setattr(graph, "MOVES_PER_TASK", 3)
+def test_communities_go_on_until_they_have_settled(spark):
+    # Each link is a little stronger than the one before, so a triangle wins over a node per pass.
+    line = {(f"n{place}", f"n{place + 1}"): 100 + place for place in range(8)}
+    line |= {pair: 200 for pair in combinations(["n8", "p", "q"], 2)}
+    crowd = {pair: 10**6 for pair in combinations("xyz", 2)}
+    community = dict(values(graph.communities(links(spark, line | crowd), tolerance=1e-9)))
+    assert len({community[f"n{place}"] for place in range(9)}) <= 2
+
+
+def test_page_rank_with_a_trap_a_dead_end_and_a_loner(spark):
     weights = {("a", "b"): 3, ("a", "end"): 1, ("b", "c"): 1, ("c", "b"): 2}
     nodes = ["a", "b", "c", "end", "loner"]
     ranks = graph.page_rank(frame(spark, zip(nodes), "node string"), links(spark, weights))
@@ -94,15 +102,37 @@ def test_product_rank_on_odd_rows(spark, odd_extract):
     assert scores == pytest.approx(solved_ranks(weights, list(viewed)), abs=1e-9)
 
 
-@pytest.mark.parametrize("direct_states", [1000, 0])
-def test_removal_chances_by_either_method(spark, direct_states):
+@pytest.mark.parametrize(
+    "crawl",
+    [[], [f"ring{step % 45}" for step in range(90_000)], [f"line{step}" for step in range(70)]],
+    ids=["no crawler", "round and round", "a long way"],
+)
+def test_removal_chances_however_long_the_walks_are(spark, crawl):
     paths = [["a", "b", "won"], ["a", "a", "lost"], ["b", "a", "won"], ["c", "lost"], ["won"]]
+    paths.append([*crawl, "a", "lost"])
     weights = Counter(step for path in paths for step in pairwise(["start", *path]))
-    chances = removal_chances(links(spark, weights), "start", "won", direct_states)
-    expected = {state: solved_chance(weights, state) for state in ("start", "a", "b", "c")}
+    chances = removal_chances(links(spark, weights), "start", "won")
+    expected = {state: solved_chance(weights, state) for state in {"start", *"abc", *crawl}}
     assert dict(values(chances)) == pytest.approx(expected, abs=1e-10)
 
 
+def test_removal_chances_of_five_thousand_campaigns(spark):
+    chance, names = random.Random(1), [f"c{number}" for number in range(5000)]
+    paths = [[name, *chance.sample(names[:40], 2), chance.choice(["won", "lost"])] for name in names]
+    weights = Counter(step for path in paths for step in pairwise(["start", *path]))
+    chances = dict(values(removal_chances(links(spark, weights), "start", "won")))
+    assert len(chances) == len(names) + 1
+
+    leaving = Counter(state for path in paths for state in ["start", *path])
+    for removed in ("c0", "c39", "c4999"):
+        wins = Counter(won=1)
+        for _ in range(80):
+            earlier, wins = wins, Counter(won=1)
+            for (source, target), weight in weights.items():
+                wins[source] += (source != removed) * earlier[target] * weight / leaving[source]
+        assert chances[removed] == pytest.approx(wins["start"], abs=1e-10)
+
+
 def test_campaign_removal_effect_on_odd_rows(spark, odd_extract):
     weights, users = Counter(), Counter()
     for clicks in odd_clicks_by_user().values():
