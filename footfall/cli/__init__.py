@@ -17,6 +17,8 @@ from footfall.operators.merge import DuplicateKeyError, SchemaChangeError
 from footfall.runtime import build_session
 from footfall.sources.commits import ConcurrentWriteError
 from footfall.sources.lake import Lake
+from footfall.sources.storage import UnsafeLocationError
+from footfall.sources.table import LostDeliveriesError
 
 log = logging.getLogger("footfall")
 
@@ -27,7 +29,9 @@ _REFUSALS = (
     DuplicateKeyError,
     FailedBuildError,
     LookupError,
+    LostDeliveriesError,
     SchemaChangeError,
+    UnsafeLocationError,
     building.StaleSourceError,
 )
 

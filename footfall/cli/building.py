@@ -98,6 +98,6 @@ def expire_bronze(lake: Lake, retention_days: int) -> DataFrame:
 
 
 @command(TABLE)
-def compact(lake: Lake, table: str) -> None:
-    """Gather the small files that many commits have left in a table."""
-    lake.named(table).compact()
+def rewrite(lake: Lake, table: str) -> None:
+    """Write a table afresh, in place of the many small files that a stream has appended."""
+    lake.named(table).overwrite(lake.named(table).read())

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from footfall.cli.commands import GAP, OUTPUT, TABLE, command, option
-from footfall.jobs import gold, silver
+from footfall.jobs import gold, refresh, silver
 from footfall.sources.lake import Lake
 
 
@@ -21,7 +21,17 @@ def release_quarantine(lake: Lake, gap_minutes: int) -> DataFrame:
     return silver.release_quarantined(lake, gap_minutes)
 
 
-@command(TABLE, option("snapshot_id", type=int))
-def restore(lake: Lake, table: str, snapshot_id: int) -> None:
+@command(option("--ingest-dates", type=date.fromisoformat, nargs="+", help="by default all"), GAP)
+def rebuild_from_bronze(lake: Lake, ingest_dates: list[date] | None, gap_minutes: int) -> None:
+    """Repair silver and gold by decoding bronze again."""
+    refresh.rebuild_from_bronze(lake, ingest_dates, gap_minutes)
+
+
+@command(
+    TABLE,
+    option("snapshot_id", type=int),
+    option("--discard-deliveries", action="store_true", help="even if a stream has written since"),
+)
+def restore(lake: Lake, table: str, snapshot_id: int, discard_deliveries: bool) -> None:
     """Make an earlier snapshot of a table current again."""
-    lake.named(table).restore(snapshot_id)
+    lake.named(table).restore(snapshot_id, discard_deliveries)

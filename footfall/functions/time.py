@@ -1,8 +1,6 @@
 """Time arithmetic in UTC, whatever time zone the session happens to use."""
 
-from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,22 +34,6 @@ def midnight(day: Column | str) -> Column:
     return _day_start(F.unix_date(day))
 
 
-def around_days(time: Column, days: Collection[int], max_ranges: int = 16) -> Column:
-    """A test that is true on all of ``days``, which are UTC days counted from 1970.
-
-    It is a few ranges of whole days, by which a Parquet scan can skip files. The ranges leave out
-    only the widest gaps, so days that are very scattered bring in some of those between them.
-    """
-    if not days:
-        return F.lit(False)
-    gaps = [(day + 1, later) for day, later in pairwise(sorted(days)) if later > day + 1]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1]
-    covered = (time >= _day_start(min(days))) & (time < _day_start(max(days) + 1))
-    for first, end in widest:
-        covered &= (time < _day_start(first)) | (time >= _day_start(end))
-    return covered
-
-
 def shifted(time: Column | str, by: timedelta) -> Column:
     """An instant moved by elapsed time, so that daylight saving plays no part."""
     return F.timestamp_micros(F.unix_micros(time) + by // MICROSECOND)

@@ -8,8 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import around_days, midnight, start_of
-from footfall.jobs.ingest import load_bronze
+from footfall.functions.time import start_of
+from footfall.jobs.ingest import clicks_from_bronze
 from footfall.marts.revenue import daily_revenue, daily_revenue_checks, daily_revenue_of_clicks
 from footfall.operators.quality import Check, run_checks
 from footfall.operators.sessions import GAP_MINUTES
@@ -53,17 +53,18 @@ def publish_if_sound(
 ) -> Build:
     """Write ``rows`` aside, run and record all checks, and publish only if every one passes."""
     draft = table.stage(rows)
-    checked = run_checks(draft.rows, checks)
+    written = table.rows_of(draft.content)
+    checked = run_checks(written, checks)
     results = checked.collect()
     lake.check_results.append(
         literal_rows(lake.spark, results, checked.schema).select(
             F.lit(table.name).alias("table_name"),
-            F.lit(draft.part).alias("build_id"),
+            F.lit(draft.run).alias("build_id"),
             F.lit(lake.clock()).alias("checked_at"),
             "*",
         )
     )
-    build = Build(draft.rows, {result.check_name: result.failures for result in results})
+    build = Build(written, {result.check_name: result.failures for result in results})
     if build.passed:
         table.publish(draft, progress)
         log.info("published %s", table.name)
@@ -87,20 +88,21 @@ def build_daily_revenue(lake: Lake) -> Build:
 def update_daily_revenue(lake: Lake) -> Build | None:
     """Bring the revenue mart in line with the stored sessions, unless it is so already.
 
-    Only the days on which sessions have changed are computed again, if the commits since the last
-    build all name those days. The mart is still written, tested and published whole.
+    Only the days whose sessions have been written since the last build are computed again, whichever
+    job wrote them. The mart is still written, tested and published whole.
     """
     sessions, mart = lake.sessions.snapshot(), lake.daily_revenue.snapshot()
     covered = mart.progress.get("sessions")
     if covered == sessions.snapshot_id:
         return None
-    days = lake.sessions.days_changed_between(covered, sessions) if covered else None
-    if days is None:
+    if not covered:
         return build_daily_revenue(lake)
 
-    changed = lake.sessions.rows_of(sessions).where(around_days(F.col("session_start"), days))
-    kept = lake.daily_revenue.rows_of(mart).where(~around_days(midnight("activity_date"), days))
-    rows = kept.unionByName(daily_revenue(changed))
+    known = lake.sessions.snapshot(covered)
+    days = sessions.without(known).partitions | known.without(sessions).partitions
+    is_outdated = F.unix_date("activity_date").isin(list(days - {None}))
+    kept = lake.daily_revenue.rows_of(mart).where(~is_outdated)
+    rows = kept.unionByName(daily_revenue(lake.sessions.rows_of(sessions.only(days))))
     return publish_daily_revenue(lake, rows, {"sessions": sessions.snapshot_id})
 
 
@@ -109,15 +111,14 @@ def backfill_daily_revenue(
 ) -> Build:
     """Rebuild a range of the mart's days from the clicks, and leave all other days as they are.
 
-    Bronze is replayed through the silver events, which also hold the clicks of expired files.
+    Bronze is decoded again; stored events stand in only for the dates that it no longer has.
     Reading starts just over one gap before the range, which shows whether a session began earlier.
     It has no end, because a session that starts in the range may run on for days.
     """
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
-    load_bronze(lake)
     since = start_of(first_day) - timedelta(minutes=gap_minutes + 1)
-    clicks = lake.events.read().where(F.col("event_time") >= since)
+    clicks = clicks_from_bronze(lake).where(F.col("event_time") >= since)
     in_range = F.col("activity_date").between(first_day, last_day)
     rebuilt = daily_revenue_of_clicks(clicks, lake.products.read(), gap_minutes).where(in_range)
     rows = lake.daily_revenue.read().where(~in_range).unionByName(rebuilt)

@@ -1,6 +1,7 @@
 """Getting clicks and products into the lake, and old raw data out of it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from footfall.operators.records import (
     without_accepted_payloads,
 )
 from footfall.runtime import cached
-from footfall.schemas import CLICK, PRODUCT
+from footfall.schemas import CLICK, DATE, PRODUCT
 from footfall.sources.bronze import ERRORS, RAW_CLICKS, RETENTION_DAYS, Bronze
+from footfall.sources.commits import ConcurrentWriteError
 from footfall.sources.feed import Feed
 from footfall.sources.lake import Lake
 from footfall.sources.table import Table
@@ -53,7 +55,7 @@ def load_bronze_continuously(
 
     def store(delivery: Delivery) -> None:
         with cached(delivery.rows) as decoded:
-            delivery.append_to(lake.events, accepted(decoded))
+            delivery.append_to(lake.events, accepted(decoded, "ingest_date"))
             delivery.append_to(lake.bronze_rejects, rejected(decoded, "ingest_date"))
         after_each()
 
@@ -62,13 +64,45 @@ def load_bronze_continuously(
     return for_each_delivery(lines, store, settings)
 
 
+def replay_bronze(lake: Lake, ingest_dates: Collection[date] | None = None) -> None:
+    """Decode bronze again, by default all of it, in place of those dates' events and rejects.
+
+    Dates that bronze no longer has keep what is stored. Waiting files are loaded first, so that no
+    later load adds them again; if more land on a replayed date meanwhile, the replay is refused.
+    """
+    lines = lake.bronze.read()
+    load_bronze(lake)
+    for file in set(lake.bronze.read().inputFiles()).difference(lines.inputFiles()):
+        _, is_dated, rest = file.rpartition("/ingest_date=")
+        if not is_dated or ingest_dates is None or rest[:10] in map(str, ingest_dates):
+            raise ConcurrentWriteError(f"{file} landed during the replay; leave out its date")
+    if ingest_dates is not None:
+        lines = lines.where(F.col("ingest_date").isin(list(ingest_dates)))
+
+    with cached(without_accepted_payloads(decode_records(lines))) as decoded:
+        days = lake.events.partitions_of(decoded)
+        if days:
+            lake.events.replace_partitions(days, lambda _: accepted(decoded, "ingest_date"))
+            others = lake.bronze_rejects.read().where(~F.unix_date("ingest_date").isin(list(days)))
+            lake.bronze_rejects.overwrite(others.union(rejected(decoded, "ingest_date")))
+
+
+def clicks_from_bronze(lake: Lake) -> DataFrame:
+    """Every click: decoded afresh where bronze has its date, and otherwise from the stored events."""
+    lines, events = lake.bronze.read(), lake.events.snapshot()
+    expired = events.without(events.only(lake.events.partitions_of(lines)))
+    return accepted(decode_records(lines), "ingest_date").unionByName(lake.events.rows_of(expired))
+
+
 def load_clicks(lake: Lake, clicks: DataFrame, load_number: int) -> None:
     """Append clicks that are already typed to the silver events.
 
-    Loads are numbered in rising order, and one whose number has been reached is skipped.
+    Loads are numbered in rising order, and one whose number has been reached is skipped. Such clicks
+    were never in bronze, so they have no ingest date and no replay touches them.
     """
     if load_number > lake.events.snapshot().progress.get("typed load", -1):
-        rows = usable_clicks(clicks).select(*CLICK.names)
+        no_date = F.lit(None).cast(DATE).alias("ingest_date")
+        rows = usable_clicks(clicks).select(*CLICK.names, no_date)
         lake.events.append(rows, {"typed load": load_number})
 
 

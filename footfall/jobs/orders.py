@@ -38,8 +38,8 @@ def merge_order_changes(
     """
     rows = as_order_rows(changes)
     evolved_schema(lake.orders.snapshot().schema, rows.schema, add_columns)
-    lake.orders.merge(
-        rows.select("order_id").distinct(),
+    lake.orders.replace_partitions(
+        lake.orders.partitions_of(rows),
         lambda stored: apply_changes(stored, rows, ["order_id"], "change_seq"),
         progress,
         add_columns,

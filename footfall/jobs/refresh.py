@@ -1,7 +1,11 @@
-"""The end-to-end run that a scheduler starts every hour."""
+"""The end-to-end run that a scheduler starts every hour, and the one that repairs a lake."""
 
-from footfall.jobs.gold import update_daily_revenue
-from footfall.jobs.silver import SessionCounts, bronze_to_silver
+from collections.abc import Collection
+from datetime import date
+
+from footfall.jobs.gold import build_daily_revenue, update_daily_revenue
+from footfall.jobs.ingest import replay_bronze
+from footfall.jobs.silver import SessionCounts, bronze_to_silver, refresh_sessions
 from footfall.operators.sessions import GAP_MINUTES
 from footfall.sources.lake import Lake
 
@@ -16,3 +20,16 @@ def refresh(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCounts:
     if build := update_daily_revenue(lake):
         build.require_passed()
     return counts
+
+
+def rebuild_from_bronze(
+    lake: Lake, ingest_dates: Collection[date] | None = None, gap_minutes: int = GAP_MINUTES
+) -> SessionCounts:
+    """Repair silver and gold after a faulty load or a rollback, by replaying bronze's dates.
+
+    History whose raw files have expired is kept. Replaying again loses and doubles nothing.
+    """
+    replay_bronze(lake, ingest_dates)
+    counts = refresh_sessions(lake, gap_minutes)
+    build_daily_revenue(lake).require_passed()
+    return counts

@@ -1,12 +1,15 @@
 """The sessions table and its quarantine.
 
-A refresh has three stages: bronze files to events, events to priced slots, and slots to sessions.
-Each commit notes how much of the stage's input it covers, so a stage does only what is new, and a
-run that stops anywhere is completed by the next one.
+A refresh has three stages: bronze files to events, events to session state, and that state to
+validated sessions. Each commit notes how much of the stage's input it covers, so a stage does only
+what is new, and a run that stops anywhere is completed by the next one.
+
+The state is partitioned by the day on which a user's *next* session starts, so all last sessions lie
+in one partition. Clicks that come on time need no other; older days are opened only for late clicks.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,13 +27,14 @@ from footfall.operators.quality import (
 )
 from footfall.operators.sessions import (
     GAP_MINUTES,
+    build_sessions,
+    continue_sessions,
     priced_slots,
-    session_changes,
-    sessions_from_slots,
+    sessions_from_state,
 )
-from footfall.runtime import cached, literal_rows, materialize
+from footfall.runtime import cached, materialize
 from footfall.schemas import SESSION
-from footfall.sources.commits import Progress, Snapshot
+from footfall.sources.commits import Partition, Progress, Snapshot
 from footfall.sources.lake import Lake
 from footfall.sources.table import Table
 
@@ -56,109 +60,135 @@ def refresh_sessions(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCount
     Only the sessions that new clicks extend, join or renumber are replaced, unless the catalog or
     the gap has changed. Ids that fall out of use are removed.
     """
-    slots = _refresh_slots(lake, gap_minutes)
+    state = _refresh_state(lake, gap_minutes)
 
     # The two tables catch up together, unless a stop or a rollback has left one further behind.
     behind: dict[int, list[Table]] = {}
     for table in (lake.quarantine_sessions, lake.sessions):
-        covered = table.snapshot().progress.get("activity_slots", 0)
-        if covered < slots.snapshot_id:
+        covered = table.snapshot().progress.get("session_state", 0)
+        if covered < state.snapshot_id:
             behind.setdefault(covered, []).append(table)
 
     counts = SessionCounts(0, 0)
     for covered, tables in behind.items():
-        with cached(_changes_since(lake.activity_slots, covered, slots)) as changes:
-            counts = _store_changes(lake, tables, changes, {"activity_slots": slots.snapshot_id})
+        with cached(_changes_since(lake.session_state, covered, state)) as changes:
+            counts = _store_changes(lake, tables, changes, {"session_state": state.snapshot_id})
     log.info("built %d valid and %d quarantined sessions", *counts)
     return counts
 
 
-def _refresh_slots(lake: Lake, gap_minutes: int) -> Snapshot:
-    """Append the slots of new events, or rebuild all after a change of prices or of the gap."""
+def _refresh_state(lake: Lake, gap_minutes: int) -> Snapshot:
+    """Take up new events, or build all sessions afresh if prices, the gap or old events changed."""
     events, products = lake.events.snapshot(), lake.products.snapshot()
     if not products.snapshot_id:
         raise LookupError(f"there is no catalog at {lake.products.location} to price sessions by")
     rules = {"products": products.snapshot_id, "gap_minutes": gap_minutes}
     progress = {"events": events.snapshot_id, **rules}
-    slots = lake.activity_slots.snapshot()
-    if slots.progress == progress:
-        return slots
-
-    catalog = lake.products.rows_of(products)
-    if rules.items() <= slots.progress.items():
-        new_events = lake.events.appended_between(slots.progress["events"], events)
-        if new_events is not None:
-            new_slots = priced_slots(new_events, catalog, gap_minutes)
-            return lake.activity_slots.append(new_slots, progress)
-    all_slots = priced_slots(lake.events.rows_of(events), catalog, gap_minutes)
-    return lake.activity_slots.overwrite(all_slots, progress)
+    table = lake.session_state
+    state = table.snapshot()
+    if progress.items() <= state.progress.items():
+        return state
+
+    def slots_of(clicks: Snapshot) -> DataFrame:
+        catalog = lake.products.rows_of(products)
+        return priced_slots(lake.events.rows_of(clicks), catalog, gap_minutes)
+
+    known = lake.events.snapshot(state.progress.get("events", 0))
+    if rules.items() <= state.progress.items() and not known.without(events).parts:
+        with cached(slots_of(events.without(known))) as new_slots:
+            return _continue_state(table, new_slots, gap_minutes, progress)
+    afresh = continue_sessions(table.read(snapshot_id=0), slots_of(events), gap_minutes)
+    return table.overwrite(afresh, {**progress, "built_afresh": state.snapshot_id + 1})
+
+
+def _continue_state(table: Table, new: DataFrame, gap_minutes: int, progress: Progress) -> Snapshot:
+    """Replace the last sessions, and the earlier ones that ``new`` slots can reach or renumber."""
+    state = table.snapshot()
+    earliest = new.groupBy(F.col("user_id").alias("user")).agg(F.min("first_time").alias("since"))
+    is_reached = (F.col("user_id") == F.col("user")) & (F.col("next_start") > F.col("since"))
+
+    (first_day,) = new.agg(time_bucket(F.min("first_time"), DAY)).first()
+    days = {day for day in state.partitions if None not in (day, first_day) and day >= first_day}
+    if days:
+        candidates = table.rows_of(state.only(days))
+        days = table.partitions_of(candidates.join(earliest, is_reached, "left_semi"))
 
+    def change(stored: DataFrame) -> DataFrame:
+        last, earlier = (stored.where(test("next_start")) for test in (F.isnull, F.isnotnull))
+        reopened = last.union(earlier.join(earliest, is_reached, "left_semi"))
+        continued = continue_sessions(reopened, new, gap_minutes)
+        return continued.union(earlier.join(earliest, is_reached, "left_anti"))
 
-def _changes_since(slots: Table, covered: int, newest: Snapshot) -> DataFrame:
-    """The :func:`session_changes` from one version of the slots to the newest.
+    return table.replace_partitions({None, *days}, change, progress)
 
-    If the slots were rebuilt in between, every session is added afresh, and the earlier ones are
-    named by rows that hold no session of their own.
-    """
 
-    def sessions_of(snapshot: Snapshot) -> DataFrame:
-        return sessions_from_slots(slots.rows_of(snapshot), snapshot.progress["gap_minutes"])
+def _changes_since(table: Table, covered: int, newest: Snapshot) -> DataFrame:
+    """The sessions that a newer state has added (``sign`` 1) or removed (``sign`` -1).
 
-    earlier = literal_rows(slots.spark, [], SESSION)
-    if covered:
-        known, appended = slots.snapshot(covered), slots.appended_between(covered, newest)
-        if appended is not None:
-            return session_changes(slots.rows_of(known), appended, newest.progress["gap_minutes"])
-        earlier = sessions_of(known)
-    retired = earlier.select(F.array(F.struct("session_id", "session_start")).alias("replaces"))
-    afresh = sessions_of(newest).withColumn("replaces", F.array())
-    changes = afresh.unionByName(retired, allowMissingColumns=True)
-    return changes.withColumn("renumbered", F.lit(False))
+    After a fresh build, every session counts as added again, which also repairs the tables.
+    """
+    known = table.snapshot(covered)
+    added, removed = (
+        sessions_from_state(table.rows_of(own.without(other))).withColumn("sign", F.lit(sign))
+        for own, other, sign in ((newest, known, 1), (known, newest, -1))
+    )
+    changes = added.union(removed)
+    if known.progress.get("built_afresh") != newest.progress["built_afresh"]:
+        return changes
+    net = changes.groupBy(*SESSION.names).agg(F.sum("sign").alias("sign"))
+    return net.where(F.col("sign") != 0)
 
 
 def _store_changes(
-    lake: Lake, tables: Sequence[Table], changes: DataFrame, progress: Progress
+    lake: Lake, tables: Collection[Table], changes: DataFrame, progress: Progress
 ) -> SessionCounts:
-    """Merge the changes into each of ``tables``, noting on which days more than ids changed."""
-    contract = session_contract()
-    starts = F.array_prepend("replaces.session_start", F.col("session_start"))
-    is_added = (F.col("place") == 0) & F.isnotnull("session_id")
-    added_count, valid_count, days = (
-        changes.select("*", F.posexplode(starts).alias("place", "start"))
-        .agg(
-            F.count_if(is_added),
-            F.count_if(is_added & first_breach(contract).isNull()),
-            F.collect_set(F.when(~F.col("renumbered"), time_bucket("start", DAY))),
-        )
-        .first()
-    )
-
-    removed = changes.select(F.inline("replaces"))
-    added = changes.where(F.isnotnull("session_id")).select(*SESSION.names)
-    valid, rejects = split_by_contract(added, contract, lake.clock())
-    for table in tables:
-        _replace(table, removed, valid if table == lake.sessions else rejects, progress, days)
+    """Replace, in each of ``tables``, the partitions in which changed sessions start."""
+    contract, is_added = session_contract(), F.col("sign") > 0
+    added_count, valid_count, *partitions = changes.agg(
+        F.count_if(is_added),
+        F.count_if(is_added & first_breach(contract).isNull()),
+        *[F.collect_set(table.partitioning()) for table in tables],
+    ).first()
+
+    valid, rejects = split_by_contract(changes.where(is_added).drop("sign"), contract, lake.clock())
+    # A removal goes by the start as well as the id, since an imported session may share the id.
+    outdated = changes.select("session_id", "session_start")
+    for table, changed in zip(tables, map(set, partitions)):
+        if table == lake.sessions:
+            _replace_valid(table, changed, outdated, valid, progress)
+        else:
+            _replace_rejects(table, changed, outdated, rejects, progress)
     return SessionCounts(valid_count, added_count - valid_count)
 
 
-def _replace(
-    table: Table, removed: DataFrame, added: DataFrame, progress: Progress, days: Sequence[int]
+def _replace_valid(
+    table: Table, days: set[Partition], outdated: DataFrame, added: DataFrame, progress: Progress
 ) -> None:
-    """Merge ``added`` by id, and delete ``removed``.
+    """Merge ``added`` by id. Only days that other jobs have written are searched for such ids."""
+    current = table.snapshot()
+    last_refresh = table.snapshot(current.progress.get("refreshed_in", 0))
+    imported = current.without(last_refresh).partitions.union(current.progress.get("imported", []))
+    ids = added.select("session_id")
+    if imported - days:
+        searched = table.rows_of(current.only(imported - days))
+        days = days | table.partitions_of(searched.join(ids, "session_id", "left_semi"))
 
-    A removal goes by the start as well as the id, since an imported session may share the id.
-    """
-    keys = removed.unionByName(added.select("session_id"), allowMissingColumns=True)
-    gives_way = [
-        F.col("session_id") == F.col("id"),
-        F.col("start").isNull() | (F.col("session_start") == F.col("start")),
-    ]
+    def change(stored: DataFrame) -> DataFrame:
+        remaining = stored.join(outdated, outdated.columns, "left_anti")
+        return added.unionByName(remaining.join(ids, "session_id", "left_anti"))
 
+    notes = {**progress, "refreshed_in": current.snapshot_id + 1, "imported": list(imported)}
+    table.replace_partitions(days, change, notes)
+
+
+def _replace_rejects(
+    table: Table, periods: set[Partition], outdated: DataFrame, added: DataFrame, progress: Progress
+) -> None:
     def change(stored: DataFrame) -> DataFrame:
-        rows = _keep_first_stamps(added, stored) if "quarantined_at" in added.columns else added
-        return rows.unionByName(stored.join(keys.toDF("id", "start"), gives_way, "left_anti"))
+        remaining = stored.join(outdated, outdated.columns, "left_anti")
+        return _keep_first_stamps(added, stored).unionByName(remaining)
 
-    table.merge(keys.select("session_id"), change, progress, changed_days=days)
+    table.replace_partitions(periods, change, progress)
 
 
 def _keep_first_stamps(rejects: DataFrame, stored: DataFrame) -> DataFrame:
@@ -174,12 +204,15 @@ def _keep_first_stamps(rejects: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_sessions(lake: Lake, sessions: DataFrame) -> None:
-    """Merge sessions into silver by id: replace matches, insert the rest and delete nothing."""
+    """Merge sessions into silver by id: replace matches, insert the rest and delete nothing.
+
+    An id does not tell its day, so the stored ids are searched. Only days with a match are rewritten.
+    """
+    table = lake.sessions
     with cached(sessions):
         require_unique(sessions, ["session_id"])
-        lake.sessions.merge(
-            sessions.select("session_id"), lambda stored: upsert(stored, sessions, ["session_id"])
-        )
+        days = table.partitions_of(table.read().join(sessions, "session_id", "left_semi"))
+        table.replace_partitions(days, lambda stored: upsert(stored, sessions, ["session_id"]))
 
 
 def quarantine_invalid(lake: Lake, sessions: DataFrame) -> None:
@@ -204,23 +237,29 @@ def import_sessions(lake: Lake, sessions: DataFrame, name: str) -> DataFrame:
 def release_quarantined(lake: Lake, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Reprice the quarantined sessions by the current catalog and move those that now pass.
 
-    Returns the released sessions with their ``old_revenue``. Silver is written first, so a run that
-    stops in between loses nothing.
+    Returns the released sessions with their ``old_revenue``. Only the clicks of these sessions are
+    priced, and only their days rewritten. Silver is written first, so a run that stops in between
+    loses nothing.
     """
-    held = lake.quarantine_sessions.read().select(
-        "session_id", "user_id", "session_start", F.col("revenue").alias("old_revenue")
-    )
-    # Spark moves this join down to the clicks only if it needs no shuffle of them by user.
-    slots = priced_slots(lake.events.read(), lake.products.read(), gap_minutes)
-    their_slots = slots.join(held, "user_id", "left_semi")
-    repriced = valid_sessions(sessions_from_slots(their_slots, gap_minutes))
+    quarantine = lake.quarantine_sessions
+    held = quarantine.read().drop("category").withColumnRenamed("revenue", "old_revenue")
+    spans = held.select(F.col("user_id").alias("user"), "session_start", "session_end")
+    in_a_span = [
+        F.col("user_id") == F.col("user"),
+        F.col("event_time").between(F.col("session_start"), F.col("session_end")),
+    ]
+    clicks = lake.events.read().join(spans, in_a_span, "left_semi")
+    repriced = valid_sessions(build_sessions(clicks, lake.products.read(), gap_minutes))
+    same_clicks = ["user_id", "session_start", "session_end", "event_count"]
     released = materialize(
-        repriced.join(held, ["session_id", "user_id", "session_start"]).select(
-            *SESSION.names, "old_revenue"
-        ),
+        repriced.drop("session_id").join(held, same_clicks).select(*SESSION.names, "old_revenue"),
         "released",
     )
-    upsert_sessions(lake, released.drop("old_revenue"))
-    ids = released.select("session_id", "session_start")
-    lake.quarantine_sessions.merge(ids, lambda stored: stored.join(ids, ids.columns, "left_anti"))
+
+    def without_released(stored: DataFrame) -> DataFrame:
+        return stored.join(released, ["session_id", "session_start"], "left_anti")
+
+    days, moved = lake.sessions.partitions_of(released), released.drop("old_revenue")
+    _replace_valid(lake.sessions, days, moved.select("session_id"), moved, progress={})
+    quarantine.replace_partitions(quarantine.partitions_of(released), without_released)
     return released

@@ -1,8 +1,15 @@
 """Plain SQL over silver and gold, for analysts."""
 
+import re
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.jobs.orders import read_orders
+from footfall.marts.orders import live
+from footfall.runtime import literal_rows
+from footfall.schemas import TEXT, schema_of
+from footfall.sources.commits import HISTORY
 from footfall.sources.lake import Lake
 
 # The shopper who brought most of each day's revenue in a category, and how much of it.
@@ -27,18 +34,67 @@ FROM daily_revenue LEFT JOIN leaders USING (activity_date, category)
 WHERE activity_date IS NOT NULL AND category IS NOT NULL AND revenue > 0
 """
 
+# What each commit of the orders table did to the net revenue of each order date.
+RESTATEMENT_REPORT = """
+WITH booked AS (
+    SELECT snapshot_id,
+           date_from_unix_date(CAST(floor(unix_seconds(ordered_at) / 86400) AS INT)) AS order_date,
+           count(*) AS orders, sum(coalesce(amount, 0) - coalesce(refunded, 0)) AS net
+    FROM live_orders_versions
+    WHERE status IS DISTINCT FROM 'cancelled'
+    GROUP BY ALL
+),
+compared AS (
+    SELECT snapshot_id + age AS snapshot_id, order_date,
+           sum(if(age = 0, orders, 0)) AS order_count,
+           CAST(sum(if(age = 0, net, 0)) AS DECIMAL(24, 2)) AS net_revenue,
+           max(if(age = 1, net, NULL)) AS net_before
+    FROM booked LATERAL VIEW explode(array(0, 1)) AS age
+    GROUP BY 1, 2
+)
+SELECT committed_at, snapshot_id, operation, order_date, order_count, net_revenue,
+       CAST(net_revenue - net_before AS DECIMAL(24, 2)) AS restated
+FROM commit_history JOIN compared USING (snapshot_id)
+WHERE table_name = 'orders'
+"""
+
 
-def register_views(lake: Lake) -> None:
-    """Make the current version of the sessions, the orders and all of gold available by name.
+def register_views(lake: Lake, statement: str | None = None) -> None:
+    """Make the sessions, ``live_orders`` and all of gold available by name, as they are now.
 
-    The accounts are left out, since they hold personal data in the clear.
+    ``<name>_versions`` has the rows of every snapshot after its ``snapshot_id``, and
+    ``commit_history`` the commits of every stored table after its ``table_name``. Given a
+    ``statement``, only the views that it names are made, and it may name one snapshot as in
+    ``sessions_v3``. The accounts and the buyers' ids are left out, as they would undo the masking.
     """
-    for table in (lake.sessions, lake.quarantine_sessions, *lake.gold_tables()):
-        table.read().createOrReplaceTempView(table.name)
-    read_orders(lake).createOrReplaceTempView("live_orders")
+    words = set(re.findall(r"\w+", statement.lower())) if statement else set()
+    tables = (lake.sessions, lake.quarantine_sessions, *lake.gold_tables())
+    for name, table in ({"live_orders": lake.orders} | {t.name: t for t in tables}).items():
+        views = {name: table.read, f"{name}_versions": table.versions}
+        for word in words:
+            if one_snapshot := re.fullmatch(rf"{name}_v(\d+)", word):
+                views[word] = partial(table.read, int(one_snapshot[1]))
+        for view, read in views.items():
+            if view in words or not statement:
+                rows = live(read()).drop("user_id") if table == lake.orders else read()
+                rows.createOrReplaceTempView(view)
+    if "commit_history" in words or not statement:
+        commit_history(lake).createOrReplaceTempView("commit_history")
+
+
+def commit_history(lake: Lake) -> DataFrame:
+    """One row per commit of each stored table."""
+    databases = ("bronze", "catalog", lake.silver_database, lake.gold_database)
+    histories = [
+        table.history().select(F.lit(table.name).alias("table_name"), "*")
+        for database in dict.fromkeys(databases)
+        for table in lake.stored_tables(database)
+    ]
+    nothing = literal_rows(lake.spark, [], schema_of(schema_of(table_name=TEXT), HISTORY))
+    return reduce(DataFrame.union, histories, nothing)
 
 
 def run_sql(lake: Lake, statement: str) -> DataFrame:
     """Run an analyst's Spark SQL against the lake as it is now."""
-    register_views(lake)
+    register_views(lake, statement)
     return lake.spark.sql(statement)

@@ -11,7 +11,7 @@ from footfall.functions.clicks import or_unknown
 from footfall.functions.time import utc_date, whole_seconds_between
 from footfall.marts.campaigns import campaign_touches
 from footfall.operators.catalog import enrich
-from footfall.operators.joins import fan_out_join
+from footfall.operators.joins import pairs_within
 from footfall.runtime import materialize
 from footfall.schemas import DATE, DOUBLE
 
@@ -71,12 +71,12 @@ def audience_overlap(clicks: DataFrame) -> DataFrame:
         .withColumn("users", F.hll_sketch_estimate("sketch")),
         "audiences",
     )
-    a, b = (audiences.toDF(*[f"{name}_{side}" for name in audiences.columns]) for side in "ab")
     separately = F.col("users_a") + F.col("users_b")
     estimate = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
     return (
-        fan_out_join(a, b, [], spread_by="campaign_a")
-        .where(F.col("campaign_a") < F.col("campaign_b"))
+        pairs_within(audiences, [], by="campaign")
+        .select("a.*", "b.*")
+        .toDF(*[f"{name}_{side}" for side in "ab" for name in audiences.columns])
         .withColumn(
             "combined_users", F.least(F.greatest(estimate, "users_a", "users_b"), separately)
         )

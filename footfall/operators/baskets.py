@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, sums
-from footfall.operators.joins import fan_out_join
-from footfall.operators.windows import over_group, top_per_group
+from footfall.operators.joins import pairs_within
+from footfall.operators.windows import number_rows, over_group, top_per_group
 from footfall.runtime import materialize
 
 # Basket sizes above which the methods for large baskets take over. They affect only the cost.
@@ -89,12 +89,7 @@ def _add_large_baskets(counts: DataFrame, members: DataFrame, count: int) -> Dat
     smallest = top_per_group(kinds, ["kind"], ["item"], count + 1)
 
     held = members.join(smallest.where(F.col("position") == 1), "item").select("basket", "kind")
-    overlaps = materialize(
-        fan_out_join(held, held.withColumnsRenamed(as_partner), ["basket"], spread_by="kind")
-        .groupBy("kind", "partner_kind")
-        .agg(F.count("*").alias("overlap")),
-        "overlaps",
-    )
+    overlaps = materialize(_overlaps(held), "overlaps")
     contenders = overlaps.join(smallest.withColumnsRenamed(as_partner), "partner_kind")
     nominated = (
         kinds.join(
@@ -114,6 +109,30 @@ def _add_large_baskets(counts: DataFrame, members: DataFrame, count: int) -> Dat
     )
 
 
+def _overlaps(held: DataFrame) -> DataFrame:
+    """In how many baskets each ``kind`` lies with each ``partner_kind``, itself included.
+
+    Baskets are taken 64 at a time as the bits of a word, so one pair of rows counts for all of them.
+    """
+    numbered = number_rows(held.select("basket").distinct(), "number", ["basket"])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    words = materialize(
+        held.join(numbered, "basket")
+        .groupBy(F.floor(F.col("number") / 64).alias("word"), "kind")
+        .agg(F.bit_or(bit).alias("bits")),
+        "words",
+    )
+    both_ways = F.explode(F.create_map("a.kind", "b.kind", "b.kind", "a.kind"))
+    common = F.col("a.bits").bitwiseAND(F.col("b.bits"))
+    return (
+        words.select("kind", F.col("kind").alias("partner_kind"), "bits")
+        .union(pairs_within(words, ["word"], by="kind").select(both_ways, common))
+        .where(F.col("bits") != 0)
+        .groupBy("kind", "partner_kind")
+        .agg(F.sum(F.bit_count("bits")).alias("overlap"))
+    )
+
+
 def frequent_sets(
     members: DataFrame, min_baskets: int, max_items: int = 3, large: int = LARGE_FOR_SETS
 ) -> DataFrame:
@@ -131,7 +150,7 @@ def frequent_sets(
     )
     levels = [_frequent(found, min_baskets)]
     for _ in range(1, max_items):
-        found = materialize(_grow(found.join(levels[-1], "items"), members, min_baskets), "sets")
+        found = materialize(_grow(found, levels[-1], members, min_baskets), "sets")
         levels.append(_frequent(found, min_baskets))
     return reduce(DataFrame.union, levels[1:]).select("items", "baskets")
 
@@ -143,32 +162,43 @@ def _frequent(found: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(counted.where(F.col("baskets") >= min_baskets), "frequent")
 
 
-def _grow(found: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
-    """Extend each occurrence of a set by one later item of its basket.
+def _grow(found: DataFrame, frequent: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
+    """Unite each two ``frequent`` sets of a basket that differ only in their last item.
 
-    If a set's large baskets are too few to make it frequent on their own, each frequent extension
-    also occurs in a small basket. Those large baskets then list nothing, and are only looked up
-    for the extensions that the small ones propose.
+    A small basket lists all such unions. A large one lists, in tiles, only those of two sets that
+    large baskets alone make frequent. Any other frequent union also occurs in a small basket, so
+    large baskets are just looked up for what the small ones propose. A union counts only if the set
+    that remains without its first item is frequent too.
     """
-    contents = members.select("basket", "item")
-    proposes = ~F.col("is_large") | (F.col("large_baskets") >= min_baskets)
-    listed = (
-        found.where(proposes)
-        .join(contents, "basket")
-        .where(F.col("item") > F.element_at("items", -1))
+    sets = found.join(frequent, "items").select(
+        "basket",
+        "is_large",
+        "large_baskets",
+        F.slice("items", 1, F.size("items") - 1).alias("stem"),
+        F.element_at("items", -1).alias("item"),
+    )
+    small, large = sets.where(~F.col("is_large")), sets.where("is_large")
+    partners = small.select("basket", "stem", "item", "large_baskets")
+    in_small = (
+        small.join(partners.toDF("basket", "stem", "partner", "its_large"), ["basket", "stem"])
+        .where(F.col("item") < F.col("partner"))
+        .withColumn("large_baskets", F.least("large_baskets", "its_large"))
+    )
+    self_sufficient = large.where(F.col("large_baskets") >= min_baskets)
+    in_large = pairs_within(self_sufficient, ["basket", "stem"], by="item").select(
+        "a.*", F.col("b.item").alias("partner")
     )
     proposals = (
-        listed.where(F.col("large_baskets").between(1, min_baskets - 1))
-        .groupBy("items", "large_baskets", "item")
+        in_small.where(F.col("large_baskets").between(1, min_baskets - 1))
+        .groupBy("stem", "item", "partner", "large_baskets")
         .count()
         .where(F.col("count") + F.col("large_baskets") >= min_baskets)
-        .select("items", "item")
-    )
-    looked_up = (
-        found.where(~proposes)
-        .join(proposals, "items")
-        .join(contents, ["basket", "item"], "left_semi")
-    )
-    return listed.unionByName(looked_up).select(
-        "basket", "is_large", F.array_append("items", F.col("item")).alias("items")
     )
+    contents = members.select("basket", F.col("item").alias("partner"))
+    looked_up = large.join(proposals, ["stem", "item"]).join(contents, contents.columns, "left_semi")
+
+    items = F.concat("stem", F.array("item", "partner")).alias("items")
+    unions = [part.select("basket", "is_large", items) for part in (in_small, in_large, looked_up)]
+    tails = frequent.select(F.col("items").alias("tail"))
+    has_that_tail = F.slice("items", 2, F.size("items")) == F.col("tail")
+    return reduce(DataFrame.union, unions).join(tails, has_that_tail, "left_semi")

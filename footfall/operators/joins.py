@@ -1,51 +1,47 @@
-"""Joins whose two sides, or whose input and output, differ greatly in size."""
+"""A self-join whose output is far larger than its input."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.runtime import estimated_bytes
+from footfall.runtime import shuffle_partitions
 
-PIECES = 32
+BLOCK_ROWS = 128
 
-# Below this size, shuffling a table costs about as much as building a sieve for it.
-SIEVE_FROM_BYTES = 4 * 1024**3
 
-# A sieve is at most 2**23 words of 64 bits, however many keys there are. With 50 million keys it
-# holds back nine in ten of the other rows.
-SIEVE_BITS = 2**29
-
-
-def semi_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large ``stored`` table that match one of ``keys``, in all of its columns.
-
-    An hour's keys are too many to broadcast, and a plain join would shuffle years of rows to find
-    them. So the rows first pass a sieve with one bit per hash value, and only those that get
-    through are joined.
-    """
-    if estimated_bytes(stored) >= SIEVE_FROM_BYTES:
-        place = F.pmod(F.xxhash64(*keys.columns), F.lit(SIEVE_BITS)).cast("int")
-        word, bit = F.shiftright(place, 6), place % 64
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-        same_types = keys.to(stored.select(*keys.columns).schema)
-        sieve = same_types.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        passes = [word == F.col("_word"), F.getbit("_bits", bit) == 1]
-        stored = stored.join(F.broadcast(sieve), passes, "left_semi")
-    return stored.join(keys, keys.columns, "left_semi")
-
-
-def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str
+def pairs_within(
+    rows: DataFrame, keys: Sequence[str], by: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """An inner join in which the matches of one key are shared out among several tasks.
+    """Each two rows with equal ``keys``, as structs ``a`` and ``b`` with ``a`` the smaller in ``by``.
 
-    Adaptive execution sizes tasks by their input, so it would give such a join a single task. Here
-    a key's left rows are cut into pieces by a hash of ``spread_by``, each piece gets a copy of the
-    key's right rows, and the number of tasks is fixed.
+    This is for results that are a row per pair by their nature. A group is dealt into blocks of about
+    ``block_rows``, and each tile of the triangle of block pairs is joined on its own. So the number of
+    tiles grows with the group, no pair is made twice, and no task holds a large group's pairs.
     """
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    on = [*keys, "_piece"]
-    pieces = left.withColumn("_piece", F.pmod(F.hash(spread_by), F.lit(PIECES)))
-    copies = right.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
-    return pieces.repartition(tasks, *on).join(copies, on).drop("_piece")
+    if keys:
+        sized = rows.join(rows.groupBy(*keys).agg(F.count("*").alias("_size")), list(keys))
+    else:
+        sized = rows.withColumn("_size", rows.select(F.count("*")).scalar())
+    blocks = F.ceil(F.col("_size") / block_rows)
+    own = F.pmod(F.xxhash64(by), blocks)
+    tile = [*keys, "_row", "_column"]
+
+    def side(name: str, fixed: str, varying: str, others) -> DataFrame:
+        copies = sized.select(
+            *keys, F.struct(*rows.columns).alias(name), own.alias(fixed), others.alias(varying)
+        )
+        # Adaptive execution sizes tasks by their input, and would give all tiles to a few.
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    left = side("a", "_row", "_column", F.explode(F.sequence(own, blocks - 1)))
+    right = side("b", "_column", "_row", F.explode(F.sequence(F.lit(0), own)))
+    in_order = F.col("a")[by] < F.col("b")[by]
+    return (
+        left.join(right.hint("shuffle_hash"), tile)
+        .where(in_order | (F.col("_row") < F.col("_column")))
+        .select(
+            F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("b"),
+        )
+    )

@@ -6,8 +6,8 @@ gap and always share a session, so each slot is reduced to one row by an ordinar
 combines before it shuffles. Only these rows are then put in order, and at the usual gap the
 busiest user has 48 of them a day.
 
-Slots can overlap or repeat without harm, so those of separate loads can be stored side by side and
-merged into sessions later, without the clicks.
+Slots can overlap or repeat without harm, and a whole session can stand in for its slots. So stored
+sessions are continued and corrected from new clicks alone.
 """
 
 from collections.abc import Sequence
@@ -17,12 +17,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import sums
+from footfall.functions.aggregates import or_zero, sums
 from footfall.functions.clicks import click_revenue, or_unknown
 from footfall.functions.time import shifted, time_bucket
 from footfall.operators.catalog import enrich
-from footfall.operators.joins import semi_join
-from footfall.schemas import AMOUNT, SESSION
+from footfall.schemas import AMOUNT, SESSION, SESSION_STATE, TOTAL
 
 GAP_MINUTES = 30
 
@@ -141,31 +140,42 @@ def build_sessions(
     return sessions_from_slots(priced_slots(clicks, catalog, gap_minutes), gap_minutes)
 
 
-def session_changes(known: DataFrame, new: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """The sessions that are added, altered or renumbered when ``new`` priced slots join ``known``.
+def continue_sessions(state: DataFrame, new: DataFrame, gap_minutes: int) -> DataFrame:
+    """The rows of session state that take the place of ``state`` once ``new`` priced slots join it.
 
-    ``replaces`` lists the ``session_id`` and ``session_start`` of the earlier sessions that a row
-    takes the place of. These lie within it and over a gap apart, so there are few of them.
-    ``renumbered`` marks the rows of which nothing but the id changes.
+    ``state`` need hold only a user's last sessions, from the first whose ``next_start`` is null or
+    after their earliest new click; sessions before that one cannot change. Numbers go on from there.
     """
-    of_their_users = semi_join(known, new.select("user_id"))
-    earlier_as_slots = merge_priced(of_their_users, gap_minutes).select(
+    as_slots = state.select(
         "user_id",
         F.col("session_start").alias("first_time"),
         F.col("session_end").alias("last_time"),
         "event_count",
         "first_category",
         "revenue",
-        F.struct(session_id(), "session_start").alias("earlier"),
+        (F.col("session_number") - 1).alias("sessions_before"),
     )
     merged = merge_priced(
-        earlier_as_slots.unionByName(new, allowMissingColumns=True),
+        as_slots.unionByName(new, allowMissingColumns=True),
         gap_minutes,
-        F.collect_list("earlier").alias("replaces"),
-        F.bool_and(F.isnotnull("earlier")).alias("renumbered"),
+        F.min("sessions_before").alias("sessions_before"),
     )
-    unchanged = F.col("renumbered") & (F.get("replaces.session_id", 0) == session_id())
-    return merged.where(~unchanged).select(*_session_columns(), "replaces", "renumbered")
+    in_order = Window.partitionBy("user_id").orderBy("session_number")
+    of_the_user = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left_out = or_zero(F.min("sessions_before").over(of_the_user))
+    return merged.withColumns(
+        {
+            "session_number": F.col("session_number") + left_out,
+            "revenue": F.col("revenue").cast(TOTAL),
+            "next_start": F.lead("session_start").over(in_order),
+        }
+    ).select(*SESSION_STATE.names)
+
+
+def sessions_from_state(state: DataFrame) -> DataFrame:
+    """Session state as rows of the sessions table, valid or not."""
+    named = state.withColumn("category", or_unknown("first_category.category"))
+    return named.select(*_session_columns())
 
 
 def _session_columns() -> list[Column | str]:

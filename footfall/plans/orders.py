@@ -1,7 +1,7 @@
 """Plans over the change feed of the orders database."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +11,19 @@ from footfall.jobs.orders import (
     publish_masked_orders,
     read_orders,
 )
+from footfall.jobs.sql import RESTATEMENT_REPORT, run_sql
 from footfall.marts import orders
 from footfall.operators.masking import Mask
 from footfall.plans import statements as sql
-from footfall.plans.loads import MONTH_END, split_at
+from footfall.plans.loads import LAST_REFRESH, MONTH_END, split_at
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
 
 # Public, and so only fit for trying the plan out. Real data needs a secret salt.
 DEMO_SALT = "demo-salt"
 
+ORDER_LOADS = (MONTH_END, datetime(2025, 4, 16, tzinfo=UTC), LAST_REFRESH)
+
 
 def orders_cdc_merge(spark: SparkSession, data_dir: str, cut: datetime = MONTH_END) -> DataFrame:
     """Merge the change feed into an empty orders table in two loads, and return the live orders."""
@@ -33,6 +36,42 @@ def orders_cdc_merge(spark: SparkSession, data_dir: str, cut: datetime = MONTH_E
 LIVE_ORDERS_SQL = f"WITH {sql.LIVE_ORDERS} SELECT {sql.ORDER_COLUMNS} FROM live_orders"
 
 
+def orders_restatement_sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = RESTATEMENT_REPORT,
+    loads: Sequence[datetime] = ORDER_LOADS,
+) -> DataFrame:
+    """Commit the orders at each load, the last with all that is left, and ask SQL what changed."""
+    lake, waiting = Lake.scratch(spark), Extract(spark, data_dir).order_changes
+    for moment in loads[:-1]:
+        landed, waiting = split_at(waiting, "landed_at", moment)
+        merge_order_changes(lake.at(moment), landed)
+    merge_order_changes(lake.at(loads[-1]), waiting)
+    return run_sql(lake, statement)
+
+
+ORDER_RESTATEMENTS_SQL = f"""
+WITH loads(number, cut) AS (
+    VALUES (1, TIMESTAMPTZ '{ORDER_LOADS[0]}'), (2, '{ORDER_LOADS[1]}'), (3, 'infinity')
+),
+versions AS (
+    SELECT * FROM order_changes JOIN loads ON landed_at < cut
+    QUALIFY row_number() OVER (PARTITION BY number, order_id ORDER BY change_seq DESC) = 1
+),
+booked AS (
+    SELECT number, {sql.day("ordered_at")} AS order_date, count(*) AS orders,
+           {sql.total("coalesce(amount, 0) - coalesce(refunded, 0)", 24)} AS net
+    FROM versions WHERE op <> 'D' AND status IS DISTINCT FROM 'cancelled' GROUP BY 1, 2
+)
+SELECT coalesce(own.order_date, earlier.order_date) AS order_date,
+       coalesce(own.orders, 0) AS order_count, coalesce(own.net, 0) AS net_revenue,
+       CAST(coalesce(own.net, 0) - earlier.net AS DECIMAL(24, 2)) AS restated
+FROM booked AS own FULL JOIN (FROM booked WHERE number < 3) AS earlier
+  ON own.number = earlier.number + 1 AND own.order_date IS NOT DISTINCT FROM earlier.order_date
+"""
+
+
 def schema_evolution(spark: SparkSession, data_dir: str, cut: datetime = MONTH_END) -> DataFrame:
     """Merge two loads of changes, of which the second adds the buyer's channel as a new column."""
     extract = Extract(spark, data_dir)

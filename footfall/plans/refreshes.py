@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import gold, silver
 from footfall.jobs.ingest import load_clicks, replace_catalog
 from footfall.jobs.refresh import refresh
-from footfall.marts.revenue import daily_revenue_of_clicks
 from footfall.operators.catalog import newest_upload
 from footfall.operators.merge import compare
 from footfall.plans import statements as sql
@@ -66,8 +65,8 @@ def gold_backfill(
     extract = Extract(spark, data_dir)
     lake = stocked_lake(extract)
     on_time, late = on_time_and_late(extract.clicks)
-    load_clicks(lake, on_time, load_number=0)
-    lake.daily_revenue.overwrite(daily_revenue_of_clicks(lake.events.read(), lake.products.read()))
+    lake.bronze.upload_clicks(on_time)
+    refresh(lake)
     lake.bronze.upload_clicks(late)
     gold.backfill_daily_revenue(lake, first_day, last_day).require_passed()
     return lake.daily_revenue.read()

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Even a small write has a file for each of its partitions, which one task would write in turn.
+_ON_EVERY_CORE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 # Lets repeated steps and restarted streams reuse the code that Spark has already compiled for them.
 REUSE_COMPILED_CODE = {
     "spark.sql.artifact.isolation.enabled": "false",
@@ -75,9 +78,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``, which for a table goes by its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def write_partitioned(rows: DataFrame, column: str, location: str, **options: str) -> None:
+    """Write a folder for each value of ``column``, splitting busy values over several files."""
+    with session_settings(rows.sparkSession, _ON_EVERY_CORE):
+        rows.hint("rebalance", column).write.partitionBy(column).save(location, **options)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle that adaptive execution is not to narrow."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner, which for a table goes by its files, would broadcast ``rows``."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager

@@ -36,6 +36,7 @@ def schema_of(*inherited: StructType, **columns: DataType) -> StructType:
 
 CLICK = schema_of(user_id=TEXT, event_type=TEXT, product_id=TEXT, url=TEXT, event_time=INSTANT)
 RECEIVED_CLICK = schema_of(CLICK, received_at=INSTANT)
+STORED_CLICK = schema_of(CLICK, ingest_date=DATE)
 STREAM_RECORD = schema_of(record_id=LONG, partition_key=TEXT, payload=TEXT, received_at=INSTANT)
 KEYED_RECORD = schema_of(partition_key=TEXT, event_time=INSTANT, payload=TEXT)
 HEARTBEAT = schema_of(beat_time=INSTANT)
@@ -54,6 +55,16 @@ SESSION = schema_of(
     session_end=INSTANT,
 )
 QUARANTINED_SESSION = schema_of(SESSION, reason=TEXT, quarantined_at=INSTANT)
+SESSION_STATE = schema_of(
+    user_id=TEXT,
+    session_number=LONG,
+    session_start=INSTANT,
+    session_end=INSTANT,
+    event_count=LONG,
+    first_category=schema_of(event_time=INSTANT, category=TEXT),
+    revenue=TOTAL,
+    next_start=INSTANT,
+)
 
 DAILY_REVENUE = schema_of(
     activity_date=DATE,

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import DataStreamReader
 from footfall.functions.json import is_one_line
 from footfall.functions.time import utc_date
 from footfall.operators.records import click_payload
-from footfall.runtime import literal_rows, session_settings
+from footfall.runtime import literal_rows, write_partitioned
 from footfall.schemas import DATE, TEXT, schema_of
 from footfall.sources import storage
 
@@ -37,9 +37,6 @@ UPLOADS, STREAM = "uploads", "stream"
 RAW_CLICKS, ERRORS = "raw_clicks", "errors"
 FILE_FORMATS = {RAW_CLICKS: "text", ERRORS: "json"}
 
-# Even a small load has a file for each of its dates, which one task would write one after another.
-_ON_EVERY_CORE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 _PAYLOAD = schema_of(payload=TEXT)
 _LANDED = schema_of(_PAYLOAD, ingest_date=DATE)
 
@@ -128,10 +125,7 @@ class Bronze:
         draft, final = storage.draft_in(folder), f"{folder}/load={quote(load, safe='')}"
         if storage.exists(self.spark, final):
             return
-        # A gzip file is read by one task. Rebalancing splits busy dates and gathers quiet ones.
-        by_date = rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
-        with session_settings(self.spark, _ON_EVERY_CORE):
-            by_date.save(draft, format=FILE_FORMATS[kind], compression="gzip")
+        write_partitioned(rows, "ingest_date", draft, format=FILE_FORMATS[kind], compression="gzip")
         storage.reveal(self.spark, draft, final)
 
     def _scan(

@@ -2,8 +2,8 @@
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,11 @@ from footfall.sources import storage
 
 HISTORY = schema_of(snapshot_id=LONG, committed_at=INSTANT, operation=TEXT)
 
-Progress = Mapping[str, int]
+# The progress notes of streams begin with this.
+STREAM_NOTE = "stream "
+
+Partition = int | None
+Progress = Mapping[str, int | list[Partition]]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -26,10 +30,9 @@ class ConcurrentWriteError(RuntimeError):
 class Snapshot:
     """One version of a table. Number 0 stands for a table that has no commit yet.
 
-    ``parts`` are folders and files below the table's data folder. ``progress`` is where jobs note
-    how much of their input this version holds; being part of the commit, it is never out of step
-    with the rows. ``changed_days`` are the days, counted from 1970, whose daily figures this
-    commit alters, if the job that made it knows them.
+    ``parts`` are folders below the table's data folder: a run, or one partition of a run.
+    ``progress`` is where jobs note how much of their input this version holds; being part of the
+    commit, it is never out of step with the rows.
     """
 
     snapshot_id: int
@@ -38,7 +41,26 @@ class Snapshot:
     operation: str = ""
     parts: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
-    changed_days: Sequence[int] | None = None
+
+    @property
+    def partitions(self) -> set[Partition]:
+        """The partitions that have been written."""
+        return set(map(_partition_of, self.parts))
+
+    @property
+    def deliveries(self) -> Progress:
+        """The last delivery of each stream that feeds the table."""
+        return {key: note for key, note in self.progress.items() if key.startswith(STREAM_NOTE)}
+
+    def only(self, partitions: Collection[Partition]) -> "Snapshot":
+        """What this snapshot holds in ``partitions``."""
+        chosen = [part for part in self.parts if _partition_of(part) in partitions]
+        return replace(self, parts=chosen)
+
+    def without(self, other: "Snapshot") -> "Snapshot":
+        """What this snapshot holds in folders that ``other`` does not have."""
+        shared = set(other.parts)
+        return replace(self, parts=[part for part in self.parts if part not in shared])
 
     def to_json(self) -> str:
         """The commit as it is stored."""
@@ -85,9 +107,9 @@ class CommitLog:
         text = storage.read_text(self.spark, f"{self.folder}/{_file_name(snapshot_id)}")
         return Snapshot.from_json(text)
 
-    def between(self, after: int, until: Snapshot) -> list[Snapshot]:
-        """The snapshots that follow number ``after``, up to and including ``until``."""
-        return [self.load(number) for number in range(after + 1, until.snapshot_id + 1)]
+    def up_to(self, last: Snapshot) -> list[Snapshot]:
+        """All snapshots from the first to ``last``."""
+        return [self.load(number) for number in range(1, last.snapshot_id + 1)]
 
     def read(self) -> DataFrame:
         """One row per commit, with the ``parts`` that the table then had."""
@@ -107,3 +129,8 @@ class CommitLog:
 
 def _file_name(snapshot_id: int) -> str:
     return f"{snapshot_id:010d}.json"
+
+
+def _partition_of(part: str) -> Partition:
+    value = part.partition("=")[2]
+    return int(value) if value.lstrip("-").isdigit() else None

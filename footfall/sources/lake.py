@@ -5,17 +5,28 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.functions.time import utc_now
+from footfall.functions.time import DAY, time_bucket, utc_now
 from footfall.runtime import scratch_folder
 from footfall.sources import storage
 from footfall.sources.bronze import Bronze
 from footfall.sources.table import Table
 
-# The tables that are merged into, and the time by which their rows are put into files.
-FILED_BY = {"sessions": "session_start", "orders": "changed_at"}
+# Order ids rise, so a load touches few ranges. The wrap bounds the folders if ids are scattered.
+ORDERS_PER_RANGE = 2**20
+ORDER_RANGES = 2**14
+
+# The tables of which jobs replace a part, and the partition of a row in each.
+PARTITIONING = {
+    "events": lambda: F.unix_date("ingest_date"),
+    "session_state": lambda: time_bucket("next_start", DAY),
+    "sessions": lambda: time_bucket("session_start", DAY),
+    "quarantine_sessions": lambda: time_bucket("session_start", 32 * DAY),
+    "orders": lambda: F.pmod(F.floor(F.col("order_id") / ORDERS_PER_RANGE), F.lit(ORDER_RANGES)),
+}
 
 
 @dataclass(frozen=True)
@@ -47,7 +58,7 @@ class Lake:
     def table(self, database: str, name: str, schema: StructType | None = None) -> Table:
         """A table of any database."""
         location = f"{self.database(database)}/{name}"
-        return Table(self.spark, location, schema, self.clock, FILED_BY.get(name))
+        return Table(self.spark, location, schema, self.clock, PARTITIONING.get(name))
 
     def named(self, qualified_name: str) -> Table:
         """A table by its layer and name, as in ``silver.sessions``."""
@@ -63,11 +74,15 @@ class Lake:
         """A table of the gold database."""
         return self.table(self.gold_database, name, schema)
 
+    def stored_tables(self, database: str) -> list[Table]:
+        """The tables of a database that have a commit."""
+        names = storage.list_names(self.spark, self.database(database), "*")
+        return [table for name in names if (table := self.table(database, name)).version()]
+
     def gold_tables(self) -> list[Table]:
         """The revenue mart, and every other table of the gold database that has been published."""
-        names = storage.list_names(self.spark, self.database(self.gold_database), "*")
-        others = [self.gold(name) for name in names if name != self.daily_revenue.name]
-        return [self.daily_revenue, *[table for table in others if table.version()]]
+        stored = self.stored_tables(self.gold_database)
+        return [self.daily_revenue, *[table for table in stored if table.name != "daily_revenue"]]
 
     def checkpoint(self, job: str) -> str:
         """Where a stream job saves its progress."""
@@ -90,8 +105,8 @@ class Lake:
 
     @property
     def events(self) -> Table:
-        """Every usable click, typed. It outlives the bronze files that it came from."""
-        return self.silver("events", schemas.CLICK)
+        """Every usable click, typed, under the date of its bronze file, which it outlives."""
+        return self.silver("events", schemas.STORED_CLICK)
 
     @property
     def bronze_rejects(self) -> Table:
@@ -99,9 +114,9 @@ class Lake:
         return self.silver("bronze_rejects")
 
     @property
-    def activity_slots(self) -> Table:
-        """Priced summaries of the events, from which sessions are rebuilt without the clicks."""
-        return self.silver("activity_slots")
+    def session_state(self) -> Table:
+        """All sessions, valid or not, in the form from which new clicks can continue them."""
+        return self.silver("session_state", schemas.SESSION_STATE)
 
     @property
     def sessions(self) -> Table:

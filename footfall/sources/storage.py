@@ -3,9 +3,17 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+# The schemes of object stores, which rename by copying one file after another.
+OBJECT_STORES = frozenset({"cos", "gs", "obs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"})
+
+
+class UnsafeLocationError(ValueError):
+    """A location cannot show a finished write in one step, so readers could see a part of it."""
+
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it is there already."""
@@ -21,13 +29,11 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
-    return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
-
-
-def file_sizes(spark: SparkSession, location: str, pattern: str) -> dict[str, int]:
-    """The bytes of each matching file in a folder, or of the one file named, by its full path."""
-    matches = _matching(spark, location, pattern)
-    return {status.getPath().toString(): status.getLen() for status in matches}
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    matching = file_system.listStatus(path, _hadoop_class(spark, "GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -67,6 +73,8 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def draft_in(folder: str) -> str:
     """A new location in ``folder`` that readers of the folder pass over."""
+    if urlsplit(folder).scheme in OBJECT_STORES:
+        raise UnsafeLocationError(f"{folder} is in a store that has no atomic rename")
     return f"{folder}/_draft-{uuid.uuid4().hex}"
 
 
@@ -78,13 +86,6 @@ def reveal(spark: SparkSession, draft: str, location: str) -> None:
         raise FileExistsError(location)
 
 
-def _matching(spark: SparkSession, folder: str, pattern: str):
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return file_system.listStatus(path, _hadoop_class(spark, "GlobFilter")(pattern))
-
-
 def _resolve(spark: SparkSession, location: str):
     path = _hadoop_class(spark, "Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,14 +1,14 @@
-"""Parquet tables with a commit log.
+"""Parquet tables with a log of runs.
 
-Spark writes each result to a folder of its own. A small JSON commit then lists the folders and
-files that make up the table, and readers follow the newest commit. Files are never changed, so a
-write that stops midway is invisible and every earlier version stays readable.
+Spark writes each result to a folder of its own, with ``partitionBy`` if the table is partitioned. A
+small JSON commit then names the folders that make up the table, and readers follow the newest commit.
+Nothing is ever changed, so a write that stops midway is invisible and earlier versions stay readable.
 
 A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -17,18 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.aggregates import sum_or_zero
-from footfall.functions.time import utc_date, utc_now
-from footfall.operators.joins import semi_join
+from footfall.functions.time import utc_now
 from footfall.operators.merge import evolved_schema
-from footfall.runtime import estimated_bytes, literal_rows
+from footfall.runtime import literal_rows, write_partitioned
 from footfall.sources import storage
-from footfall.sources.commits import HISTORY, CommitLog, Progress, Snapshot
+from footfall.sources.commits import HISTORY, CommitLog, Partition, Progress, Snapshot
 
-# Compaction gathers the files below this size, and leaves all others as they are.
-SMALL_FILE_BYTES = 8 * 1024**2
+_PARTITION = "partition"
 
-# No second writer may compact a table under a running stream, so appends do it at this interval.
-COMMITS_PER_COMPACTION = 100
+
+class LostDeliveriesError(RuntimeError):
+    """A rollback would discard rows that a stream has delivered and will not deliver again."""
 
 
 @dataclass(frozen=True)
@@ -36,41 +35,43 @@ class Draft:
     """Rows that are written and can be inspected, but that no reader of the table sees yet."""
 
     base: Snapshot
-    part: str
-    rows: DataFrame
+    run: str
+    content: Snapshot
 
 
 @dataclass(frozen=True)
 class Table:
     """A versioned table at ``location``. Without a ``schema``, each overwrite sets its columns.
 
-    Merges put rows whose ``filed_by`` time falls on the same day into the same files. Most changes
-    concern recent rows, and so leave the files of earlier days alone.
+    ``partitioning`` gives the number of a row's partition. Without it there is one, called None.
     """
 
     spark: SparkSession
     location: str
     schema: StructType | None = None
     clock: Callable[[], datetime] = utc_now
-    filed_by: str | None = None
+    partitioning: Callable[[], Column] | None = None
 
     @property
     def name(self) -> str:
         """The last part of the table's location."""
         return self.location.rstrip("/").rpartition("/")[2]
 
+    def beside(self, suffix: str) -> "Table":
+        """A side table of the same database, named after this one."""
+        return Table(self.spark, f"{self.location.rstrip('/')}_{suffix}", clock=self.clock)
+
     def version(self) -> int:
         """The id of the newest snapshot. Ids count the commits from 1."""
         return self._log.newest_id()
 
     def snapshot(self, snapshot_id: int | None = None) -> Snapshot:
-        """The snapshot with this id, by default the newest."""
+        """The snapshot with this id, by default the newest. Number 0 is empty."""
         newest = self.version()
-        if snapshot_id is None:
-            return self._log.load(newest) if newest else Snapshot(0, self.schema)
-        if not 1 <= snapshot_id <= newest:
+        wanted = newest if snapshot_id is None else snapshot_id
+        if not 0 <= wanted <= newest:
             raise LookupError(f"{self.location} has no snapshot {snapshot_id}")
-        return self._log.load(snapshot_id)
+        return self._log.load(wanted) if wanted else Snapshot(0, self.schema)
 
     def read(self, snapshot_id: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The current rows, those of one snapshot, or those that were current at a moment."""
@@ -81,44 +82,35 @@ class Table:
         return self.rows_of(self.snapshot(snapshot_id))
 
     def rows_of(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of a snapshot that the caller already holds."""
-        return self._scan(snapshot.parts, snapshot.schema)
-
-    def appended_between(self, after: int, until: Snapshot) -> DataFrame | None:
-        """The rows added after snapshot ``after``, or None if rows were also changed or removed."""
-        commits = self._log.between(after, until)
-        if any(commit.operation not in ("create", "append", "compact") for commit in commits):
-            return None
-        added = [commit.parts[-1] for commit in commits if commit.operation == "append"]
-        return self._scan(added, until.schema)
-
-    def days_changed_between(self, after: int, until: Snapshot) -> set[int] | None:
-        """The changed days of all commits after snapshot ``after``, or None if one names none."""
-        noted = [commit.changed_days for commit in self._log.between(after, until)]
-        return None if None in noted else set().union(*noted)
+        """The rows of a snapshot that the caller holds, or of a selection of its partitions."""
+        if snapshot.schema is None:
+            raise LookupError(f"there is no table at {self.location}")
+        if not snapshot.parts:
+            return literal_rows(self.spark, [], snapshot.schema)
+        return self.spark.read.schema(snapshot.schema).parquet(*map(self._path, snapshot.parts))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which ``rows`` belong."""
+        return {row[0] for row in rows.select(self.partitioning()).distinct().collect()}
 
     def history(self) -> DataFrame:
         """One row per commit, oldest first."""
         return self._log.read().select(*HISTORY.names).orderBy("snapshot_id")
 
-    def totals_by_snapshot(self, *totals: Column) -> DataFrame:
-        """The history, with named counts or sums over the whole table at each commit.
+    def versions(self) -> DataFrame:
+        """The rows of all snapshots, after their ``snapshot_id``. What they share is read once."""
+        holding = self._log.read().select("snapshot_id", F.explode("parts").alias("_part"))
+        return holding.join(self._rows_ever_stored(), "_part").drop("_part")
 
-        Totals are taken per file and then added up, so a file that versions share is read once.
-        """
-        newest = self.snapshot()
-        parts = [part for snapshot in self._log.between(0, newest) for part in snapshot.parts]
-        folders = {part.split("/")[0] for part in parts}
-        every_row = self._scan(sorted(folders), newest.schema)
-        file = _file_name() if folders else F.lit("")
-        per_file = every_row.groupBy(file.alias("file")).agg(*totals)
-        own_name_and_folder = F.array("file", F.substring_index("file", "/", 1))
+    def totals_by_snapshot(self, *totals: Column) -> DataFrame:
+        """The history, with named counts or sums over the whole table at each commit."""
+        per_part = self._rows_ever_stored().groupBy("_part").agg(*totals)
         return (
             self._log.read()
-            .withColumn("part", F.explode_outer("parts"))
-            .join(per_file.withColumn("part", F.explode(own_name_and_folder)), "part", "left")
+            .withColumn("_part", F.explode_outer("parts"))
+            .join(per_part, "_part", "left")
             .groupBy(*HISTORY.names)
-            .agg(*[sum_or_zero(column) for column in per_file.schema[1:]])
+            .agg(*[sum_or_zero(column) for column in per_part.schema[1:]])
         )
 
     def create(self, schema: StructType) -> None:
@@ -135,7 +127,8 @@ class Table:
 
     def publish(self, draft: Draft, progress: Progress | None = None) -> Snapshot:
         """Make a draft the whole content of the table, all at once."""
-        return self._commit(draft.base, "overwrite", draft.rows.schema, [draft.part], progress)
+        content = draft.content
+        return self._commit(draft.base, "overwrite", content.schema, content.parts, progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Replace the whole content of the table."""
@@ -150,43 +143,37 @@ class Table:
     ) -> Snapshot:
         """Add rows to those already stored."""
         draft = self._write(self.snapshot(), rows, add_columns)
-        parts = [*draft.base.parts, draft.part]
-        appended = self._commit(draft.base, "append", draft.rows.schema, parts, progress)
-        if appended.snapshot_id % COMMITS_PER_COMPACTION:
-            return appended
-        return self._compact(appended, parts[-COMMITS_PER_COMPACTION:], SMALL_FILE_BYTES)
+        parts = [*draft.base.parts, *draft.content.parts]
+        return self._commit(draft.base, "append", draft.content.schema, parts, progress)
 
-    def merge(
+    def replace_partitions(
         self,
-        keys: DataFrame,
+        partitions: Collection[Partition],
         change: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
         add_columns: bool = False,
-        changed_days: Sequence[int] | None = None,
     ) -> Snapshot:
-        """Rewrite only the files that hold one of ``keys``, and keep all others as they are.
+        """Give ``change`` the rows of ``partitions``, and store what it returns in their place.
 
-        ``change`` is given every row of those files and returns the rows that take their place,
-        inserts included.
+        No other partition is read or rewritten. Returned rows that belong in one are added to it.
         """
         base = self.snapshot()
-        touched = self._files_holding(base, keys)
-        rows = change(self._scan(sorted(touched), base.schema))
-        draft = self._write(base, self._in_even_files(rows), add_columns)
-        parts = [*self._parts_without(base, touched), draft.part]
-        return self._commit(base, "merge", draft.rows.schema, parts, progress, changed_days)
-
-    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> Snapshot:
-        """Gather the small files that many commits leave behind into files of even size."""
-        base = self.snapshot()
-        return self._compact(base, base.parts, small_file_bytes)
+        replaced = base.only(partitions)
+        written = self._write(base, change(self.rows_of(replaced)), add_columns).content
+        parts = [*base.without(replaced).parts, *written.parts]
+        return self._commit(base, "merge", written.schema, parts, progress)
 
-    def restore(self, snapshot_id: int) -> Snapshot:
+    def restore(self, snapshot_id: int, discard_deliveries: bool = False) -> Snapshot:
         """Make an earlier snapshot current again, as a new commit. No data is read or copied.
 
-        Its progress notes come back too, so the next run of a job redoes what was rolled back.
+        Its progress notes come back too, so the next batch job redoes what was rolled back. A
+        stream's checkpoint does not go back, so its deliveries are discarded only with leave.
         """
         base, earlier = self.snapshot(), self.snapshot(snapshot_id)
+        if earlier.schema is None:
+            raise LookupError(f"{self.location} has no snapshot {snapshot_id}")
+        if base.deliveries != earlier.deliveries and not discard_deliveries:
+            raise LostDeliveriesError(f"a stream has fed {self.name} since snapshot {snapshot_id}")
         blank = replace(base, progress={})
         return self._commit(blank, "restore", earlier.schema, earlier.parts, earlier.progress)
 
@@ -197,62 +184,26 @@ class Table:
     def _path(self, part: str) -> str:
         return f"{self.location}/data/{part}"
 
-    def _scan(self, parts: Sequence[str], schema: StructType | None) -> DataFrame:
-        if schema is None:
-            raise LookupError(f"there is no table at {self.location}")
-        if not parts:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
-
-    def _compact(self, base: Snapshot, among: Sequence[str], small_file_bytes: int) -> Snapshot:
-        small = {
-            _as_part(path)
-            for part in among
-            for path, size in storage.file_sizes(self.spark, self._path(part), "*.parquet").items()
-            if size < small_file_bytes
-        }
-        if len(small) < 2:
-            return base
-        rows = self._scan(sorted(small), base.schema)
-        draft = self._write(base, self._in_even_files(rows))
-        parts = [*self._parts_without(base, small), draft.part]
-        return self._commit(base, "compact", base.schema, parts, changed_days=[])
-
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing splits a busy day over several files, and gathers quiet days in one."""
-        if self.filed_by is None:
-            return rows.hint("rebalance")
-        dated = rows.withColumn("_day", utc_date(self.filed_by))
-        return dated.hint("rebalance", "_day").drop("_day")
+    def _rows_ever_stored(self) -> DataFrame:
+        """The rows of all committed runs, each with the ``_part`` that holds it."""
+        newest = self.snapshot()
+        parts = {part for snapshot in self._log.up_to(newest) for part in snapshot.parts}
+        folder = F.regexp_extract("_metadata.file_path", ".*/data/(.*)/", 1)
+        rows = self.rows_of(replace(newest, parts=sorted(parts)))
+        return rows.withColumn("_part", folder if parts else F.lit(""))
 
     def _write(self, base: Snapshot, rows: DataFrame, add_columns: bool = False) -> Draft:
         schema = evolved_schema(base.schema or rows.schema, rows.schema, add_columns)
-        part = uuid.uuid4().hex
-        rows.write.parquet(self._path(part))
-        return Draft(base, part, self._scan([part], schema))
-
-    def _files_holding(self, snapshot: Snapshot, keys: DataFrame) -> set[str]:
-        """Only file names are collected, of which the scan's own listing already holds all."""
-        if not snapshot.parts:
-            return set()
-        rows = self.rows_of(snapshot)
-        # A single small file is rewritten sooner than it is searched.
-        if estimated_bytes(rows) < SMALL_FILE_BYTES and len(files := rows.inputFiles()) <= 1:
-            return set(map(_as_part, files))
-        stored = rows.select(*keys.columns, _file_name().alias("file"))
-        holding = semi_join(stored, keys).select("file").distinct()
-        return {row.file for row in holding.collect()}
-
-    def _parts_without(self, snapshot: Snapshot, files: set[str]) -> list[str]:
-        opened_folders = {file.split("/")[0] for file in files}
-        parts = []
-        for part in snapshot.parts:
-            if part in opened_folders:
-                names = storage.list_names(self.spark, self._path(part), "*.parquet")
-                parts += [f"{part}/{name}" for name in names]
-            else:
-                parts.append(part)
-        return [part for part in parts if part not in files]
+        run = uuid.uuid4().hex
+        if self.partitioning is None:
+            rows.write.parquet(self._path(run))
+            parts = [run]
+        else:
+            numbered = rows.withColumn(_PARTITION, self.partitioning())
+            write_partitioned(numbered, _PARTITION, self._path(run), format="parquet")
+            folders = storage.list_names(self.spark, self._path(run), f"{_PARTITION}=*")
+            parts = [f"{run}/{folder}" for folder in folders]
+        return Draft(base, run, Snapshot(0, schema, parts=parts))
 
     def _commit(
         self,
@@ -261,7 +212,6 @@ class Table:
         schema: StructType,
         parts: Sequence[str],
         progress: Progress | None = None,
-        changed_days: Sequence[int] | None = None,
     ) -> Snapshot:
         now = self.clock()
         snapshot = Snapshot(
@@ -271,17 +221,6 @@ class Table:
             operation=operation,
             parts=list(parts),
             progress={**base.progress, **(progress or {})},
-            changed_days=changed_days,
         )
         self._log.add(snapshot)
         return snapshot
-
-
-def _as_part(path: str) -> str:
-    """A file's full path as it is written in a snapshot's parts."""
-    return "/".join(path.split("/")[-2:])
-
-
-def _file_name() -> Column:
-    """:func:`_as_part` of the file that a scanned row comes from."""
-    return F.substring_index("_metadata.file_path", "/", -2)

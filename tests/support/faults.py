@@ -26,6 +26,21 @@ def stopped_at(table, after_commit: bool = False):
             yield
 
 
+@contextmanager
+def unreadable(table, partitions):
+    """Corrupt the files of some partitions on purpose, so that the block fails if it opens one."""
+    folders = [Path(table.location, "data", part) for part in table.snapshot().only(partitions).parts]
+    contents = {path: path.read_bytes() for folder in folders for path in folder.glob("part-*")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def files_under(folder, pattern: str = "*") -> set[tuple[Path, int]]:
     """Each file below a folder, with the time when it was last written."""
     paths = Path(folder).rglob(pattern)

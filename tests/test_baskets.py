@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from footfall.operators.baskets import frequent_sets, top_partners
-from footfall.operators.joins import fan_out_join
+from footfall.operators.joins import pairs_within
 from tests.support.rows import frame, in_order, values
 
 ITEMS = [f"i{number:02d}" for number in range(24)]
@@ -47,7 +47,7 @@ def test_a_crawler_among_keen_shoppers_does_not_have_its_pairs_listed(spark):
     chance = random.Random(7)
     everything = [f"i{number:05d}" for number in range(20_000)]
     keen = [chance.sample(everything, 150) for _ in range(20)]
-    with patch("footfall.operators.baskets.fan_out_join", wraps=fan_out_join) as pairing:
+    with patch("footfall.operators.baskets.pairs_within", wraps=pairs_within) as pairing:
         partners = top_partners(members(spark, [everything, *keen]), count=1)
     assert pairing.call_args.args[0].count() == 1
     in_a_keen_basket = {item for basket in keen for item in basket}
@@ -65,3 +65,20 @@ def test_frequent_sets(spark, baskets, large, min_baskets):
     assert values(frequent_sets(members(spark, baskets), min_baskets, large=large)) == in_order(
         expected
     )
+
+
+def test_seventy_crawlers_that_buy_much_of_the_catalog_count_exactly(spark, baskets):
+    chance = random.Random(3)
+    catalog = [f"i{number:02d}" for number in range(60)]
+    baskets += [sorted(chance.sample(catalog, 36)) for _ in range(70)]
+    counts = Counter(
+        items for basket in baskets for size in (2, 3) for items in combinations(basket, size)
+    )
+    frequent = [(list(items), count) for items, count in counts.items() if count >= 24]
+    assert values(frequent_sets(members(spark, baskets), 24)) == in_order(frequent)
+
+    def best(item):
+        return min((-counts[min(item, other), max(item, other)], other) for other in catalog)
+
+    partners = top_partners(members(spark, baskets), count=1, large=32)
+    assert values(partners, "item", -partners.shared, "partner") == [(i, *best(i)) for i in catalog]

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs.orders import merge_order_changes, read_orders
+from footfall.jobs.sql import run_sql
 from footfall.operators.merge import SchemaChangeError
-from footfall.schemas import ORDER, ORDER_CHANGE
-from tests.support.rows import frame, values
+from footfall.schemas import ORDER, ORDER_CHANGE, SESSION
+from footfall.sources.lake import ORDERS_PER_RANGE
+from tests.support.faults import unreadable
+from tests.support.rows import at, frame, values
 
 
 @pytest.fixture
@@ -39,3 +42,28 @@ def test_a_new_column_needs_leave_and_spares_the_history(lake, changes):
     merge_order_changes(lake, widened, add_columns=True)
     assert values(read_orders(lake), "order_id", "channel") == [(1, None), (2, "ad")]
     assert read_orders(lake, snapshot_id=1).columns == ORDER.names
+
+
+def test_a_load_neither_reads_nor_rewrites_other_ranges_of_orders(lake, changes):
+    far = 5 * ORDERS_PER_RANGE
+    merge_order_changes(lake, changes((1, 1, "I", "placed"), (far, 2, "I", "placed")))
+    with unreadable(lake.orders, [0]):
+        merge_order_changes(lake, changes((far, 3, "U", "paid")))
+    assert values(read_orders(lake), "order_id", "status") == [(1, "placed"), (far, "paid")]
+
+
+def test_sql_sees_commits_and_earlier_versions_but_no_buyer(lake, changes):
+    merge_order_changes(lake.at(at("10:00")), changes((1, 1, "I", "placed"), (2, 2, "I", "placed")))
+    merge_order_changes(lake.at(at("11:00")), changes((1, 3, "U", "paid"), (2, 4, "D", None)))
+    lake.at(at("12:00")).sessions.create(SESSION)
+
+    assert values(run_sql(lake, "FROM commit_history")) == [
+        ("orders", 1, at("10:00"), "merge"),
+        ("orders", 2, at("11:00"), "merge"),
+        ("sessions", 1, at("12:00"), "create"),
+    ]
+    versions = run_sql(lake, "SELECT snapshot_id, order_id, status FROM live_orders_versions")
+    assert values(versions) == [(1, 1, "placed"), (1, 2, "placed"), (2, 1, "paid")]
+    assert values(run_sql(lake, "SELECT count(*) FROM live_orders_v1")) == [(2,)]
+    for view in ("live_orders", "live_orders_versions", "live_orders_v1"):
+        assert "user_id" not in run_sql(lake, f"FROM {view}").columns

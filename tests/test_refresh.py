@@ -5,20 +5,22 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import Lake
 from footfall.jobs import gold, silver
 from footfall.jobs.ingest import load_clicks, replace_catalog
-from footfall.jobs.refresh import refresh
+from footfall.jobs.refresh import rebuild_from_bronze, refresh
 from footfall.marts.revenue import daily_revenue
 from footfall.operators.merge import DuplicateKeyError
 from footfall.operators.quality import valid_sessions
 from footfall.operators.sessions import build_sessions
 from footfall.schemas import SESSION
-from tests.support.faults import stopped_at
+from tests.support.faults import stopped_at, unreadable
 from tests.support.rows import PRODUCTS, at, click, clicks, frame, products, values
 
 DAY = date(2024, 3, 1)
+DAY_NUMBER = (DAY - date(1970, 1, 1)).days
 
 # Two sessions of one user, a session of another, and one that has no revenue.
 FIRST_LOAD = [
@@ -57,7 +59,7 @@ def test_a_run_that_is_stopped_at_every_commit_ends_like_one_that_is_not(spark,
     tables = [
         lake.events,
         lake.bronze_rejects,
-        lake.activity_slots,
+        lake.session_state,
         lake.quarantine_sessions,
         lake.sessions,
         lake.daily_revenue,
@@ -101,35 +103,82 @@ def test_only_sessions_that_change_are_rewritten_and_only_their_days_computed_ag
     def on(day, time, *details):
         return click("a", f"2024-03-0{day} {time}", *details)
 
-    def days_changed():
-        first_of_march = (DAY - date(1970, 1, 1)).days
-        return sorted(day - first_of_march + 1 for day in lake.sessions.snapshot().changed_days)
-
     load_and_refresh(lake, on(3, "00:10"), on(5, "10:00"), on(7, "10:00"))
     gold.update_daily_revenue(lake)
 
-    assert load_and_refresh(lake, on(2, "23:50", "purchase")) == (1, 0)
-    assert days_changed() == [2, 3]
+    with unreadable(lake.sessions, [DAY_NUMBER + 4, DAY_NUMBER + 6]):
+        assert load_and_refresh(lake, on(2, "23:50", "purchase")) == (1, 0)
+        gold.update_daily_revenue(lake).require_passed()
     assert load_and_refresh(lake, on(1, "10:00")) == (4, 0)
-    assert days_changed() == [1]
-
-    # A made-up figure on every stored day shows which of them the update leaves alone.
-    lake.daily_revenue.overwrite(lake.daily_revenue.read().replace(1, 99, "users"))
     gold.update_daily_revenue(lake).require_passed()
-    stored = values(lake.daily_revenue.read(), "activity_date", "users", "revenue")
-    assert [(day.day, *rest) for day, *rest in stored] == [
-        (1, 1, 0),
-        (2, 1, 10),
-        (5, 99, 0),
-        (7, 99, 0),
-    ]
+
+    stored = values(lake.daily_revenue.read(), "activity_date", "revenue")
+    assert [(day.day, revenue) for day, revenue in stored] == [(1, 0), (2, 10), (5, 0), (7, 0)]
 
 
-def test_any_sequence_of_loads_prices_stops_and_rollbacks_equals_one_rebuild(
-    spark, lake, monkeypatch
-):
-    monkeypatch.setattr("footfall.operators.joins.SIEVE_FROM_BYTES", 0)
-    chance = random.Random(5)
+def test_an_hour_of_clicks_that_come_on_time_opens_no_file_of_an_earlier_day(spark, lake):
+    def land(*rows):
+        lake.bronze.upload_clicks(clicks(spark, *rows))
+        refresh(lake)
+
+    land(click("b", "10:00"), *[click("a", f"2024-03-0{day} 09:50") for day in range(1, 5)])
+    earlier_days = range(DAY_NUMBER, DAY_NUMBER + 3)
+    with (
+        unreadable(lake.events, earlier_days),
+        unreadable(lake.session_state, earlier_days),
+        unreadable(lake.sessions, earlier_days),
+    ):
+        land(*[click(user, "2024-03-04 10:10") for user in "abc"], click("a", "2024-03-04 10:55"))
+    newest = lake.sessions.read().where(F.col("session_start") > at("2024-03-04"))
+    assert dict(values(newest, "session_id", "event_count")) == {"a-4": 2, "a-5": 1, "b-2": 1, "c-1": 1}
+    assert values(lake.daily_revenue.read()) == values(daily_revenue(lake.sessions.read()))
+
+
+def test_gold_loses_an_imported_session_when_a_new_one_takes_its_id(spark, lake):
+    imported = "a-1", "a", "books", 7, Decimal(99), at("2023-01-01"), at("2023-01-01")
+    silver.import_sessions(lake, frame(spark, [imported], SESSION), "old job")
+    for user in "ba":
+        lake.bronze.upload_clicks(clicks(spark, click(user, "10:00", "purchase")))
+        refresh(lake)
+    assert sessions_in(lake.sessions) == [("a-1", 1, 10), ("b-1", 1, 10)]
+    assert values(lake.daily_revenue.read(), "activity_date", "sessions", "revenue") == [(DAY, 2, 20)]
+
+
+def test_a_replay_of_bronze_repairs_a_rollback_and_keeps_what_has_expired(spark, lake):
+    def land(user, day):
+        time = f"2024-03-0{day} 10:00"
+        lake.bronze.upload_clicks(clicks(spark, click(user, time, "purchase"), click(None, time)))
+
+    def revenue():
+        return sum(amount for (amount,) in values(lake.daily_revenue.read(), "revenue"))
+
+    for user, day in (("expired", 1), ("rolled back", 2)):
+        land(user, day)
+        refresh(lake)
+    lake.bronze.expire(at("2024-03-02"), retention_days=0)
+    lake.events.restore(1, discard_deliveries=True)
+    refresh(lake)
+    assert revenue() == 10
+    gold.backfill_daily_revenue(lake, DAY, date(2024, 3, 9))
+    assert revenue() == 20
+
+    land("waiting", 2)
+    rebuild_from_bronze(lake, [DAY])
+    assert values(lake.sessions.read(), "user_id") == [("expired",), ("waiting",)]
+    for job in (rebuild_from_bronze, rebuild_from_bronze, refresh):
+        job(lake)
+        assert (revenue(), lake.sessions.read().count()) == (30, 3)
+        assert (lake.events.read().count(), lake.bronze_rejects.read().count()) == (3, 3)
+
+
+def test_any_sequence_of_loads_imports_prices_stops_and_rollbacks_equals_one_rebuild(spark, lake):
+    chance, imported = random.Random(5), []
+
+    def import_ids_that_later_loads_take():
+        for number in (5, 6, 7, 99):
+            start = at(f"2023-01-{number % 30:02}")
+            imported.append((f"d-{number}", "d", "old", 1, Decimal(number), start, start))
+        silver.import_sessions(lake, frame(spark, imported, SESSION), "old job")
 
     def load():
         rows = [
@@ -154,18 +203,21 @@ def test_any_sequence_of_loads_prices_stops_and_rollbacks_equals_one_rebuild(
         lambda: None,
         stop_halfway,
         lambda: lake.sessions.restore(1),
+        import_ids_that_later_loads_take,
         lambda: replace_catalog(lake, products(spark, [*PRODUCTS[1:], ("p404", "maps", 4.0)])),
-        lake.activity_slots.compact,
+        lambda: lake.session_state.overwrite(lake.session_state.read()),
     ]
     for incident in incidents:
         incident()
         load()
         silver.refresh_sessions(lake)
         gold.update_daily_revenue(lake)
-        rebuilt = build_sessions(lake.events.read(), lake.products.read())
+        rebuilt = values(build_sessions(lake.events.read(), lake.products.read()))
+        expected = {session[0]: session for session in imported + rebuilt}
         held = lake.quarantine_sessions.read().select(*SESSION.names)
-        assert values(lake.sessions.read().union(held)) == values(rebuilt)
-        assert values(lake.daily_revenue.read()) == values(daily_revenue(valid_sessions(rebuilt)))
+        assert values(lake.sessions.read().union(held)) == sorted(expected.values())
+        assert values(lake.daily_revenue.read()) == values(daily_revenue(lake.sessions.read()))
+        assert valid_sessions(held).isEmpty()
 
 
 def test_repricing_keeps_the_time_of_quarantine_of_a_session_that_stays_the_same(spark, lake):

@@ -1,11 +1,14 @@
 """Versioned tables: commits, looking back, rolling back and merging."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.time import around_days
 from footfall.operators.merge import SchemaChangeError, upsert
 from footfall.sources.commits import ConcurrentWriteError
+from footfall.sources.storage import UnsafeLocationError, draft_in
+from footfall.sources.table import LostDeliveriesError
 from tests.support.faults import stopped_at
 from tests.support.rows import at, frame, values
 
@@ -75,47 +78,35 @@ def test_a_rollback_is_a_new_commit_and_keeps_the_faulty_version(table, things):
     assert values(table.read(2)) == [(1, "faulty")]
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table, things):
-    table.overwrite(things((1, "a"), (2, "b")).repartitionByRange(2, "id"))
-    untouched = table.read().where("id = 1").select("_metadata.file_path").first().file_path
-    source = things((2, "changed"), (3, "inserted"))
-    table.merge(source.select("id"), lambda stored: upsert(stored, source, ["id"]))
-
-    assert values(table.read()) == [(1, "a"), (2, "changed"), (3, "inserted")]
-    assert table.read().where("id = 1").select("_metadata.file_path").first().file_path == untouched
-
-
-def test_compaction_keeps_the_rows_and_adds_none_for_followers(table, things):
-    for number in range(3):
-        table.append(things((number, "x")))
-    table.compact()
-    assert len(table.read().inputFiles()) == 1
+def test_a_rollback_discards_what_a_stream_delivered_only_with_leave(table, things):
+    for number in range(2):
+        table.append(things((number, "x")), {"stream a": number})
+    with pytest.raises(LostDeliveriesError):
+        table.restore(1)
+    assert table.read().count() == 2
+    table.restore(1, discard_deliveries=True)
+    assert table.read().count() == 1
 
-    newest = table.append(things((3, "x")))
-    assert values(table.read(), "id") == [(0,), (1,), (2,), (3,)]
-    assert values(table.appended_between(2, newest), "id") == [(2,), (3,)]
-    assert table.appended_between(2, table.overwrite(things())) is None
 
+def test_a_merge_rewrites_only_its_partitions_and_every_version_stays_readable(table, things):
+    table = replace(table, partitioning=lambda: F.floor(F.col("id") / 10))
+    first = [(-1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    table.overwrite(things(*first))
+    untouched = {file for file in table.read().inputFiles() if "=0/" not in file}
+    source = things((2, "changed"), (33, "inserted"))
+    table.replace_partitions(table.partitions_of(source), lambda old: upsert(old, source, ["id"]))
 
-def test_compaction_leaves_large_files_alone(spark, table, things):
-    table.append(spark.range(5000, numPartitions=1).withColumn("name", F.lit("x")))
-    (large,) = table.read().inputFiles()
-    for number in (-1, -2):
-        table.append(things((number, "x")))
-    compacted = table.compact(small_file_bytes=5000)
+    second = [(-1, "a"), (1, "b"), (2, "changed"), (33, "inserted"), (None, "d")]
+    assert table.snapshot().partitions == {-1, 0, 3, None}
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+    assert values(table.versions()) == [(1, *row) for row in first] + [(2, *row) for row in second]
+    totals = table.totals_by_snapshot(F.count("*").alias("rows"))
+    assert values(totals, "snapshot_id", "rows") == [(1, 4), (2, 5)]
 
-    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
-    assert table.read().count() == 5002
-    assert table.compact(small_file_bytes=5000).snapshot_id == compacted.snapshot_id
 
-
-def test_steady_appends_compact_themselves(table, things, monkeypatch):
-    monkeypatch.setattr("footfall.sources.table.COMMITS_PER_COMPACTION", 3)
-    for number in range(4):
-        newest = table.append(things((number, "x")).coalesce(1), {"input": number})
-    assert (len(newest.parts), newest.progress) == (2, {"input": 3})
-    assert values(table.read(), "id") == [(0,), (1,), (2,), (3,)]
-    assert values(table.appended_between(2, newest), "id") == [(2,), (3,)]
+def test_a_store_without_an_atomic_rename_is_refused():
+    with pytest.raises(UnsafeLocationError):
+        draft_in("s3a://made-up/lake")
 
 
 def test_the_newest_version_is_found_however_many_there_are(table, things):
@@ -124,20 +115,6 @@ def test_the_newest_version_is_found_however_many_there_are(table, things):
     assert [table.restore(1).snapshot_id for _ in range(17)] == list(range(2, 19))
 
 
-def test_a_filter_on_days_covers_them_and_reaches_the_files(spark, table, capsys):
-    noons = F.timestamp_seconds(F.col("id") * 86_400 + 43_200).alias("time")
-    stored = table.store(spark.range(-3, 30).select("id", noons))
-    days = [-2, 4, 5, 7, 20]
-
-    chosen = stored.where(around_days(F.col("time"), days))
-    assert values(chosen, "id") == [(day,) for day in days]
-    coarser = stored.where(around_days(F.col("time"), days, max_ranges=3))
-    assert values(coarser, "id") == [(-2,), (4,), (5,), (6,), (7,), (20,)]
-    assert stored.where(around_days(F.col("time"), [])).isEmpty()
-    chosen.explain("formatted")
-    assert "Or(LessThan(time" in capsys.readouterr().out.partition("PushedFilters")[2]
-
-
 def test_an_added_column_is_null_in_older_rows_and_absent_from_older_versions(table, things):
     table.overwrite(things((1, "old")))
     table.append(things((2, "new")).withColumn("colour", F.lit("red")), add_columns=True)

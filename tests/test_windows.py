@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from collections import Counter
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,16 +119,12 @@ def test_interval_join_finds_intervals_longer_than_a_cell(spark):
     )
 
 
-@pytest.mark.parametrize("sieve_bits", [128, joins.SIEVE_BITS])
-def test_a_sieve_loses_no_match_and_is_the_only_broadcast(spark, monkeypatch, capsys, sieve_bits):
-    monkeypatch.setattr(joins, "SIEVE_FROM_BYTES", 0)
-    monkeypatch.setattr(joins, "SIEVE_BITS", sieve_bits)
-    stored = [(f"k{number}", number, 1) for number in range(900)] + [(None, None, 1)]
-    keys = frame(spark, [*stored[::9] * 2, ("absent", 1, 1)], SCHEMA).drop("amount")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = joins.semi_join(frame(spark, stored, SCHEMA), keys)
-        found.explain()
-        assert values(found) == in_order(stored[:900:9])
-    plan = capsys.readouterr().out
-    assert plan.count("BroadcastExchange") == 1
-    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_pairs_are_made_once_and_spread_over_all_tasks(spark, keys):
+    rows = [("hot" if place % 4 else f"k{place % 3}", place, 1) for place in range(120)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        pairs = joins.pairs_within(frame(spark, rows, SCHEMA), keys, by="place", block_rows=8)
+        found = values(pairs, "a.place", F.col("b.place").alias("other"), F.spark_partition_id())
+    expected = [(a[1], b[1]) for a, b in combinations(rows, 2) if not keys or a[0] == b[0]]
+    assert [pair[:2] for pair in found] == expected
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
