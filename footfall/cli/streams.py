@@ -1,15 +1,18 @@
 """Commands that follow a feed until they are stopped."""
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from footfall.cli.commands import GAP, command, instant, option
 from footfall.operators.records import accepted, decode_records
 from footfall.schemas import ORDER_CHANGE, STREAM_RECORD
-from footfall.sources.feed import LATEST, Feed, StartPosition, with_arrival
+from footfall.sources.feed import EARLIEST, LATEST, Feed, StartPosition, starting_at, with_arrival
 from footfall.sources.lake import Lake
+from footfall.sources.table import Table
 from footfall.streaming import alerts, ingest, sessions, traffic, upkeep
-from footfall.streaming.runner import INTERVAL_SECONDS, StreamSettings
-from footfall.streaming.watermarks import without_early
+from footfall.streaming.runner import INTERVAL_SECONDS, StreamJob, StreamSettings
 
 RECORDS = option("records", help="a feed of raw click records")
 CHANGES = option("changes", help="a feed of order changes")
@@ -19,6 +22,11 @@ INTERVAL = option(
     default=INTERVAL_SECONDS,
     help="the time between deliveries; with 0, work off what has arrived and stop",
 )
+MAX_LEAD = option(
+    "--max-lead-seconds",
+    type=int,
+    help="move clicks dated this long after their arrival to the table <target>_early_clicks",
+)
 
 
 def _settings(lake: Lake, job: str, interval_seconds: int) -> StreamSettings:
@@ -29,16 +37,31 @@ def _start_position(text: str) -> StartPosition:
     return instant(text) if text[:1].isdigit() else text
 
 
-def _records(lake: Lake, feed: str) -> DataFrame:
-    return with_arrival(Feed(lake.spark, feed, STREAM_RECORD).stream())
+def _records(lake: Lake, feed: str, start: StartPosition = EARLIEST, job: str = "") -> DataFrame:
+    source = Feed(lake.spark, feed, STREAM_RECORD)
+    return with_arrival(starting_at(source, start, lake.checkpoint(job)))
 
 
-def _clicks(lake: Lake, feed: str) -> DataFrame:
-    return accepted(decode_records(_records(lake, feed)), "received_at")
+def _clicks(records: DataFrame) -> DataFrame:
+    return accepted(decode_records(records), "received_at")
 
 
-def _timely_clicks(lake: Lake, feed: str) -> DataFrame:
-    return without_early(_clicks(lake, feed))
+def _follow_clicks(
+    lake: Lake,
+    target: Table,
+    job: Callable[[DataFrame, Table, StreamSettings], StreamJob],
+    records: str,
+    interval_seconds: int,
+    max_lead_seconds: int | None,
+    start: StartPosition = EARLIEST,
+) -> None:
+    """Run a job that has a watermark on a feed's clicks, if asked without those from the future."""
+    settings = _settings(lake, target.name, interval_seconds)
+    clicks, keeper = _clicks(_records(lake, records, start, target.name)), StreamJob([])
+    if max_lead_seconds is not None:
+        early, max_lead = target.beside("early_clicks"), timedelta(seconds=max_lead_seconds)
+        clicks, keeper = ingest.set_aside_early(clicks, early, settings, max_lead)
+    (keeper + job(clicks, target, settings)).wait()
 
 
 def _changes(lake: Lake, feed: str) -> DataFrame:
@@ -62,14 +85,15 @@ def stream_to_gold(lake: Lake, interval_seconds: int, gap_minutes: int) -> None:
     RECORDS,
     option("--start", type=_start_position, default=LATEST, help="earliest, latest or a time"),
     INTERVAL,
+    MAX_LEAD,
 )
-def stream_sessions(lake: Lake, records: str, start: StartPosition, interval_seconds: int) -> None:
+def stream_sessions(lake: Lake, **options) -> None:
     """Store each session as it closes, in bronze.bronze_sessions."""
-    feed, catalog = Feed(lake.spark, records, STREAM_RECORD), lake.products.read()
-    settings = _settings(lake, "sessions", interval_seconds)
-    sessions.sessionize_records(
-        feed, start, catalog, lake.bronze_sessions, settings, trust_clocks=False
-    ).wait()
+
+    def job(clicks: DataFrame, target: Table, settings: StreamSettings) -> StreamJob:
+        return sessions.sessionize_stream(clicks, EARLIEST, lake.products.read(), target, settings)
+
+    _follow_clicks(lake, lake.bronze_sessions, job, **options)
 
 
 @command(RECORDS, INTERVAL)
@@ -85,7 +109,7 @@ def stream_dedup(lake: Lake, records: str, interval_seconds: int) -> None:
     """Store each click once however often it is sent, in silver.unique_events."""
     unique, too_old = lake.silver("unique_events"), lake.silver("too_old_events")
     settings = _settings(lake, unique.name, interval_seconds)
-    ingest.deduplicate_stream(_clicks(lake, records), unique, too_old, settings).wait()
+    ingest.deduplicate_stream(_clicks(_records(lake, records)), unique, too_old, settings).wait()
 
 
 @command(CHANGES, INTERVAL)
@@ -95,35 +119,34 @@ def stream_orders(lake: Lake, changes: str, interval_seconds: int) -> None:
     upkeep.keep_orders_current(_changes(lake, changes), lake, settings).wait()
 
 
-@command(RECORDS, INTERVAL)
-def stream_campaign_traffic(lake: Lake, records: str, interval_seconds: int) -> None:
+@command(RECORDS, INTERVAL, MAX_LEAD)
+def stream_campaign_traffic(lake: Lake, **options) -> None:
     """Report each campaign's traffic every five minutes, in gold.campaign_traffic."""
-    target, catalog = lake.gold("campaign_traffic"), lake.products.read()
-    settings = _settings(lake, target.name, interval_seconds)
-    clicks = _timely_clicks(lake, records)
-    traffic.report_campaign_traffic(clicks, catalog, target, settings).wait()
 
+    def job(clicks: DataFrame, target: Table, settings: StreamSettings) -> StreamJob:
+        return traffic.report_campaign_traffic(clicks, lake.products.read(), target, settings)
 
-@command(RECORDS, INTERVAL)
-def stream_trending_products(lake: Lake, records: str, interval_seconds: int) -> None:
+    _follow_clicks(lake, lake.gold("campaign_traffic"), job, **options)
+
+
+@command(RECORDS, INTERVAL, MAX_LEAD)
+def stream_trending_products(lake: Lake, **options) -> None:
     """Rank the most viewed products of the past hour, in gold.trending_products."""
     target = lake.gold("trending_products")
-    settings = _settings(lake, target.name, interval_seconds)
-    traffic.report_trending_products(_timely_clicks(lake, records), target, settings).wait()
+    _follow_clicks(lake, target, traffic.report_trending_products, **options)
 
 
-@command(RECORDS, INTERVAL)
-def stream_abandoned_carts(lake: Lake, records: str, interval_seconds: int) -> None:
+@command(RECORDS, INTERVAL, MAX_LEAD)
+def stream_abandoned_carts(lake: Lake, **options) -> None:
     """Raise an alert for each cart add that no purchase follows, in gold.abandoned_carts."""
-    target = lake.gold("abandoned_carts")
-    settings = _settings(lake, target.name, interval_seconds)
-    alerts.alert_abandoned_carts(_timely_clicks(lake, records), target, settings).wait()
+    _follow_clicks(lake, lake.gold("abandoned_carts"), alerts.alert_abandoned_carts, **options)
 
 
-@command(RECORDS, CHANGES, INTERVAL)
-def stream_purchase_orders(lake: Lake, records: str, changes: str, interval_seconds: int) -> None:
+@command(RECORDS, CHANGES, INTERVAL, MAX_LEAD)
+def stream_purchase_orders(lake: Lake, changes: str, **options) -> None:
     """Match each purchase click to its orders, or to none, in silver.purchase_orders."""
-    target = lake.silver("purchase_orders")
-    settings = _settings(lake, target.name, interval_seconds)
-    streams = _timely_clicks(lake, records), _changes(lake, changes)
-    alerts.match_purchases_to_orders(*streams, target, settings).wait()
+
+    def job(clicks: DataFrame, target: Table, settings: StreamSettings) -> StreamJob:
+        return alerts.match_purchases_to_orders(clicks, _changes(lake, changes), target, settings)
+
+    _follow_clicks(lake, lake.silver("purchase_orders"), job, **options)

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.runtime import fits_a_broadcast
 from footfall.schemas import PRICE, PRODUCT
 
+# Over how many tasks a stream spreads the clicks on one product.
+STREAM_SALTS = 32
+
 
 def with_exact_prices(products: DataFrame) -> DataFrame:
     """Round prices half up to cents. A price that is NaN or too large becomes unknown."""
@@ -22,6 +26,13 @@ def enrich(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The catalog must list a product once. There is no broadcast hint: Spark broadcasts a catalog
     that it finds to be small, and otherwise shuffles it and splits the partitions of hot products.
+    Stateful streams have no such splitting, so their shuffled join is salted.
     """
-    joined = rows.join(catalog.select(*PRODUCT.names), "product_id", "left")
+    listed = catalog.select(*PRODUCT.names)
+    if rows.isStreaming and not fits_a_broadcast(listed):
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
+        copies = listed.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        joined = salted.join(copies, ["product_id", "_salt"], "left")
+    else:
+        joined = rows.join(listed, "product_id", "left")
     return joined.select(*rows.columns, "category", "price")

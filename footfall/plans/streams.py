@@ -6,7 +6,7 @@ from what it stored. ``deliveries`` is their least number; a large extract is cu
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def stream_sessions(spark: SparkSession, data_dir: str, deliveries: int = 2) ->
     feed = replay.feed(decode_records(extract.click_records), "event_time", ["payload"])
     beats = replay.heartbeats()
     replay.run(
-        lambda: sessions.sessionize_records(
+        lambda: sessions.sessionize_stream(
             feed, EARLIEST, extract.catalog, target, replay.settings, beats
         )
     )
@@ -114,6 +114,42 @@ WITH {sql.DECODED_CLICKS}, {sql.CATALOG}, {sql.CATEGORIZED_CLICKS}, {sql.windowe
 """
 
 
+def stream_web_app_sessions(
+    spark: SparkSession, data_dir: str, deliveries: int = 2, app_lag_days: int = 7
+) -> DataFrame:
+    """Sessionize the web clicks and the app's records as one, while the app's stream lags behind."""
+    extract = Extract(spark, data_dir)
+    target = Lake.scratch(spark).table("bronze", "web_app_sessions")
+    replay, web = _replayed(extract.clicks, "event_time", deliveries)
+    records = decode_records(extract.click_records)
+    app = replay.feed(records, "event_time", ["payload"], timedelta(days=app_lag_days))
+    sources, beats = {"web": web.stream(), "app": app.stream()}, replay.heartbeats()
+    replay.run(
+        lambda: sessions.sessionize_sources(sources, extract.catalog, target, replay.settings, beats)
+    )
+    return target.read()
+
+
+STREAM_WEB_APP_SESSIONS_SQL = f"""
+WITH {sql.CLICKS}, {sql.DECODED}, {sql.CATALOG},
+both_sources AS (
+    SELECT 'web' AS origin, {sql.CLICK_COLUMNS} FROM clicks
+    UNION ALL SELECT 'app', {sql.CLICK_COLUMNS} FROM decoded WHERE reason IS NULL
+),
+categorized AS (
+    SELECT origin, user_id, coalesce(category, 'unknown') AS category,
+           {sql.floor_to_millis("event_time")} AS event_time,
+           if(event_type = 'purchase', price, 0) AS value
+    FROM both_sources LEFT JOIN catalog USING (product_id)
+),
+{sql.windowed()}
+SELECT user_id, category, session_start, session_end,
+       count(*) FILTER (origin = 'web') AS web_clicks, count(*) FILTER (origin = 'app') AS app_clicks,
+       TRY_CAST(sum(value) AS DECIMAL(12, 2)) AS revenue
+FROM windowed GROUP BY user_id, category, session_start, session_end
+"""
+
+
 def stream_sessions_late_data(
     spark: SparkSession,
     data_dir: str,
@@ -124,8 +160,8 @@ def stream_sessions_late_data(
     target, replay = Lake.scratch(spark).bronze_sessions, Replay(spark, cuts)
     feed, beats = replay.feed(extract.clicks, "received_at"), replay.heartbeats()
     runs = replay.run(
-        lambda: sessions.sessionize_clicks(
-            feed.stream(), extract.catalog, target, replay.settings, beats
+        lambda: sessions.sessionize_stream(
+            feed, EARLIEST, extract.catalog, target, replay.settings, beats
         )
     )
     log.warning("clicks dropped as late, by delivery: %s", [run.late_rows() for run in runs])

@@ -18,16 +18,23 @@ from footfall.sources import storage
 
 EARLIEST, LATEST = "earliest", "latest"
 
+# A backlog is read in deliveries of at most this size, so that a failure repeats only one of them.
+DELIVERY_BYTES = 64 * 1024**3
+
 StartPosition = str | datetime
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Producers append files to ``location``; each consumer keeps its own place in them."""
+    """Producers append files to ``location``; each consumer keeps its own place in them.
+
+    A single send should be smaller than ``delivery_bytes``, or it is delivered in parts.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
+    delivery_bytes: int = DELIVERY_BYTES
 
     def send(self, rows: DataFrame) -> None:
         """Append rows for the consumers, who see all of them at once or none.
@@ -48,33 +55,35 @@ class Feed:
 
     def stream(self, since: datetime | None = None) -> DataFrame:
         """The feed as a stream, from its beginning or from what was sent at or after ``since``."""
-        rows = self._scan(self.spark.readStream)
+        rows = self._scan(self.spark.readStream.option("maxBytesPerTrigger", self.delivery_bytes))
         if since is None:
             return rows
         return rows.where(F.col("_metadata.file_modification_time") >= since)
 
-    def stream_from(self, start: StartPosition, checkpoint: str) -> DataFrame:
-        """The stream from 'earliest', 'latest' or a moment.
-
-        'latest' means the moment of the consumer's first start. That moment is saved beside its
-        checkpoint, so that a restart does not skip what was sent while it was down.
-        """
-        if isinstance(start, datetime):
-            return self.stream(start)
-        if start == EARLIEST:
-            return self.stream()
-        if start != LATEST:
-            raise ValueError(f"start at '{EARLIEST}', '{LATEST}' or a moment, not at {start!r}")
-        if not storage.exists(self.spark, f"{checkpoint}/first_start"):
-            storage.create_text(self.spark, checkpoint, "first_start", utc_now().isoformat())
-        first_start = storage.read_text(self.spark, f"{checkpoint}/first_start")
-        return self.stream(datetime.fromisoformat(first_start))
-
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         storage.make_folder(self.spark, self.location)
         return reader.schema(self.schema).parquet(self.location, recursiveFileLookup=True)
 
 
+def starting_at(source: Feed | DataFrame, start: StartPosition, checkpoint: str) -> DataFrame:
+    """A stream from 'earliest', 'latest' or a moment. One that is no feed goes by ``received_at``.
+
+    'latest' means the moment of the consumer's first start. That moment is saved beside its
+    checkpoint, so that a restart does not skip what was sent while it was down.
+    """
+    is_feed = isinstance(source, Feed)
+    if start == EARLIEST:
+        return source.stream() if is_feed else source
+    if start == LATEST:
+        spark = source.spark if is_feed else source.sparkSession
+        if not storage.exists(spark, f"{checkpoint}/first_start"):
+            storage.create_text(spark, checkpoint, "first_start", utc_now().isoformat())
+        start = datetime.fromisoformat(storage.read_text(spark, f"{checkpoint}/first_start"))
+    if not isinstance(start, datetime):
+        raise ValueError(f"start at '{EARLIEST}', '{LATEST}' or a moment, not at {start!r}")
+    return source.stream(start) if is_feed else source.where(F.col("received_at") >= start)
+
+
 def with_arrival(records: DataFrame) -> DataFrame:
     """Where a feed's producer gave no ``received_at``, take the time at which it wrote the file."""
     arrival = F.coalesce("received_at", "_metadata.file_modification_time")

@@ -15,7 +15,7 @@ from footfall.functions.time import shifted, time_bucket
 from footfall.marts.orders import INSERT
 from footfall.sources.table import Table
 from footfall.streaming.runner import StreamJob, StreamSettings, append_stream
-from footfall.streaming.watermarks import duration, settled_once, with_watermark
+from footfall.streaming.watermarks import settled_once, time_window, true_time, with_watermark
 
 _SHOPPER_AND_PRODUCT = ["user_id", "product_id"]
 _MINUTE = timedelta(minutes=1)
@@ -42,7 +42,9 @@ def match_purchases_to_orders(
     inserts = order_changes.where(F.col("op") == INSERT).select(*placement).dropna()
     placements = settled_once(with_watermark(inserts, "ordered_at", heartbeats), *placement)
     matches = _followed_by(purchases, placements, "ordered_at", wait)
-    return append_stream(matches.select("event.*", "order_id", "ordered_at"), target, settings)
+    times = {name: true_time(name) for name in ("event_time", "ordered_at")}
+    reported = matches.select("event.*", "order_id", "ordered_at").withColumns(times)
+    return append_stream(reported, target, settings)
 
 
 def alert_abandoned_carts(
@@ -63,7 +65,7 @@ def alert_abandoned_carts(
     adds = settled_once(timed.where(is_event(ADD_TO_CART)), *_SHOPPER_AND_PRODUCT, "event_time")
     purchases = (
         timed.where(is_event(PURCHASE))
-        .groupBy(*_SHOPPER_AND_PRODUCT, F.window("event_time", duration(_MINUTE)))
+        .groupBy(*_SHOPPER_AND_PRODUCT, time_window("event_time", _MINUTE))
         .agg(F.array(F.min("event_time"), F.max("event_time")).alias("bought_at"))
         .select(*_SHOPPER_AND_PRODUCT, F.window_time("window").alias("minute_end"), "bought_at")
     )
@@ -72,7 +74,8 @@ def alert_abandoned_carts(
     alerts = (
         _followed_by(adds, purchases, "minute_end", wait + _MINUTE, settles)
         .where(F.col("minute_end").isNull())
-        .select("event.*", alert_at.alias("alert_at"))
+        .select("event.*", true_time(alert_at).alias("alert_at"))
+        .withColumn("event_time", true_time("event_time"))
         .withColumnRenamed("event_time", "added_at")
     )
     return append_stream(alerts, target, settings)

@@ -1,6 +1,6 @@
 """Streams that bring clicks into the lake: landing, enrichment and removal of resent clicks."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from footfall.streaming.runner import (
     for_each_delivery,
     start,
 )
-from footfall.streaming.watermarks import duration
+from footfall.streaming.watermarks import true_time, with_watermark
 
 # How long after an event a copy of it is still recognized.
 RESEND_HORIZON = timedelta(days=30)
@@ -69,6 +69,19 @@ def enrich_stream(
     return for_each_delivery(stream, store, settings)
 
 
+def set_aside_early(
+    clicks: DataFrame, early: Table, settings: StreamSettings, max_lead: timedelta
+) -> tuple[DataFrame, StreamJob]:
+    """The clicks dated at most ``max_lead`` after they arrived, and a job that stores the others.
+
+    A watermark never goes back, so one clock that runs years ahead would make every later click
+    late for good. Put this ahead of a job with windows or waits if its clocks cannot be trusted.
+    """
+    is_early = F.coalesce(F.col("event_time") > shifted("received_at", max_lead), F.lit(False))
+    keeper = append_stream(clicks.where(is_early), early, settings.for_output("early"))
+    return clicks.where(~is_early), keeper
+
+
 def deduplicate_stream(
     events: DataFrame,
     unique: Table,
@@ -97,12 +110,9 @@ def _first_copies(clicks: DataFrame, memory: timedelta) -> DataFrame:
     and follows the arrival times, so that a device whose clock runs years ahead cannot make the
     job forget or refuse events.
     """
-    by_device = clicks.select(*CLICK.names).withWatermark("event_time", duration(memory))
-    by_arrival = (
-        clicks.select(F.col("received_at").alias("event_time"))
-        .withWatermark("event_time", duration(memory))
-        .where(F.col("event_time") > datetime.max.replace(tzinfo=UTC))
-    )
+    by_device = with_watermark(clicks.select(*CLICK.names), "event_time", delay=memory)
+    arrivals = clicks.select(F.col("received_at").alias("event_time"), F.lit(False).alias("passes"))
+    by_arrival = with_watermark(arrivals, "event_time", delay=memory).where("passes").drop("passes")
     return (
         by_device.unionByName(by_arrival, allowMissingColumns=True)
         .withColumn("delivered_at", F.current_timestamp())
@@ -110,4 +120,5 @@ def _first_copies(clicks: DataFrame, memory: timedelta) -> DataFrame:
         .agg((F.min("delivered_at") == F.max("delivered_at")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
+        .withColumn("event_time", true_time("event_time"))
     )

@@ -1,13 +1,15 @@
 """Replaying stored history through a stream job, to backfill its table or to rehearse a change."""
 
 import math
+import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.runtime import REUSE_COMPILED_CODE, scratch_folder, session_settings
+from footfall.functions.time import shifted
+from footfall.runtime import scratch_folder
 from footfall.schemas import HEARTBEAT
 from footfall.sources import storage
 from footfall.sources.feed import Feed
@@ -18,7 +20,8 @@ END_OF_TIME = 10**12
 
 # A job holds a whole delivery in its state, so a long history is cut into more of them.
 ROWS_PER_CORE_AND_DELIVERY = 2_000_000
-MAX_DELIVERIES = 120
+
+NO_LAG = timedelta(0)
 
 
 class Replay:
@@ -43,24 +46,28 @@ class Replay:
     def in_even_parts(cls, rows: DataFrame, time: str, at_least: int) -> "Replay":
         """A replay whose deliveries hold about equally many of ``rows``, cut by their ``time``."""
         spark = rows.sparkSession
-        shares = [step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)]
-        count, seconds = rows.agg(
-            F.count(time), F.percentile_approx(F.unix_seconds(time), shares, 4 * MAX_DELIVERIES)
-        ).first()
+        (count,) = rows.agg(F.count(time)).first()
         capacity = ROWS_PER_CORE_AND_DELIVERY * spark.sparkContext.defaultParallelism
-        parts = min(max(at_least, math.ceil(count / capacity)), MAX_DELIVERIES, count)
-        cuts = [seconds[MAX_DELIVERIES * part // parts] for part in range(1, parts)]
+        parts = min(max(at_least, math.ceil(count / capacity)), count)
+        if parts < 2:
+            return cls(spark, [])
+        shares = [part / parts for part in range(1, parts)]
+        (cuts,) = rows.agg(F.percentile_approx(F.unix_seconds(time), shares, 100 * parts)).first()
         return cls(spark, [datetime.fromtimestamp(cut, UTC) for cut in cuts])
 
-    def feed(self, rows: DataFrame, time: str, columns: Sequence[str] = ("*",)) -> Feed:
+    def feed(
+        self, rows: DataFrame, time: str, columns: Sequence[str] = ("*",), lag: timedelta = NO_LAG
+    ) -> Feed:
         """A feed through which the ``columns`` of ``rows`` will arrive in the order of ``time``.
 
-        Rows without a time come first. All deliveries are written in one pass over the rows.
+        Rows without a time come first. Until the last delivery, the feed stays ``lag`` behind the
+        cuts. All deliveries are written in one pass over the rows.
         """
-        passed = [F.when(F.col(time) >= cut, number) for number, cut in enumerate(self._cuts, 1)]
+        due = shifted(time, lag)
+        passed = [F.when(due >= cut, number) for number, cut in enumerate(self._cuts, 1)]
         delivery = F.coalesce(*reversed(passed), F.lit(0)).alias("delivery")
         location = f"{self._folder}/feed-{len(self._drafts)}"
-        feed = Feed(self._spark, location, rows.select(*columns).schema)
+        feed = Feed(self._spark, location, rows.select(*columns).schema, delivery_bytes=sys.maxsize)
         draft = storage.draft_in(location)
         rows.select(*columns, delivery).write.partitionBy("delivery").parquet(draft)
         self._drafts.append((feed, draft))
@@ -81,6 +88,5 @@ class Replay:
             if self._heartbeats and number == len(self._cuts):
                 last_beat = F.timestamp_seconds(F.lit(END_OF_TIME)).alias("beat_time")
                 self._heartbeats.send(self._spark.range(1, numPartitions=1).select(last_beat))
-            with session_settings(self._spark, REUSE_COMPILED_CODE):
-                runs.append(start_job().wait())
+            runs.append(start_job().wait())
         return runs

@@ -1,15 +1,17 @@
 """Starting stream jobs, and committing their output to tables exactly once."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from footfall.runtime import session_settings
-from footfall.sources.commits import Progress
+from footfall.runtime import REUSE_COMPILED_CODE, literal_rows, session_settings
+from footfall.schemas import LONG, schema_of
+from footfall.sources.commits import STREAM_NOTE, Progress
 from footfall.sources.table import Table
-from footfall.streaming.watermarks import LATE_ROWS
 
 INTERVAL_SECONDS = 60
 
@@ -29,31 +31,59 @@ class StreamSettings:
 
     With ``interval_seconds`` of None, the job works off what has arrived and then stops.
     ``state_partitions`` counts only at the first start, and defaults to the shuffle partitions.
+    ``tuning`` holds SQL settings for this job alone.
     """
 
     checkpoint: str
     interval_seconds: int | None = INTERVAL_SECONDS
     state_partitions: int | None = None
+    tuning: Mapping[str, str] = field(default_factory=dict)
+
+    def tuned(self, defaults: Mapping[str, str]) -> "StreamSettings":
+        """The same settings with further tuning, where the caller has not chosen otherwise."""
+        return replace(self, tuning={**defaults, **self.tuning})
 
     def for_output(self, name: str) -> "StreamSettings":
         """The settings for one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
+class LateRows:
+    """Stores how many rows each delivery lost to the watermark, which Spark soon forgets."""
+
+    SCHEMA = schema_of(delivery=LONG, late_rows=LONG)
+
+    def __init__(self, table: Table) -> None:
+        self.total = 0
+        self._table, self._lock, self._noted = table, Lock(), -1
+
+    def note(self, reports: Iterable[StreamingQueryProgress | None]) -> None:
+        """Append the counts of those deliveries that have not been noted yet."""
+        with self._lock:
+            for report in filter(None, reports):
+                late = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
+                if late and report.batchId > self._noted:
+                    row = report.batchId, late
+                    self._table.append(literal_rows(self._table.spark, [row], self.SCHEMA))
+                    self._noted, self.total = report.batchId, self.total + late
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A running job, which has one query per independent output."""
 
     queries: Sequence[StreamingQuery]
+    lateness: Mapping[StreamingQuery, LateRows] = field(default_factory=dict)
 
     def __add__(self, other: "StreamJob") -> "StreamJob":
-        return StreamJob([*self.queries, *other.queries])
+        return StreamJob([*self.queries, *other.queries], {**self.lateness, **other.lateness})
 
     def wait(self) -> "StreamJob":
         """Block until the job has ended. If one query fails, stop the others and raise."""
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+                for query, late_rows in self.lateness.items():
+                    late_rows.note([query.lastProgress])
         finally:
             self.stop()
         return self
@@ -62,17 +92,13 @@ class StreamJob:
         """Stop the job. It can be started again from its checkpoint."""
         for query in self.queries:
             query.stop()
+        self.late_rows()
 
     def late_rows(self) -> int:
-        """Rows dropped as late in recent deliveries. Rows combined beforehand count as one."""
-        reports = [report for query in self.queries for report in query.recentProgress]
-        ahead_of_state = [report.observedMetrics.get(LATE_ROWS, [0])[0] for report in reports]
-        by_state = [
-            operator.numRowsDroppedByWatermark
-            for report in reports
-            for operator in report.stateOperators
-        ]
-        return sum(ahead_of_state) + sum(by_state)
+        """Rows dropped as late since the start. Rows combined beforehand count as one."""
+        for query, late_rows in self.lateness.items():
+            late_rows.note(query.recentProgress)
+        return sum(late_rows.total for late_rows in self.lateness.values())
 
 
 @dataclass(frozen=True)
@@ -80,17 +106,17 @@ class Delivery:
     """One micro-batch. After a failure Spark hands over the same rows under the same number."""
 
     rows: DataFrame
-    stream_id: str
+    query_id: str
     number: int
 
     @property
     def progress(self) -> Progress:
         """The note to commit along with the delivery's rows."""
-        return {self.stream_id: self.number}
+        return {STREAM_NOTE + self.query_id: self.number}
 
     def is_in(self, table: Table) -> bool:
         """Whether an earlier attempt has committed this delivery to the table."""
-        return table.snapshot().progress.get(self.stream_id, -1) >= self.number
+        return table.snapshot().progress.get(STREAM_NOTE + self.query_id, -1) >= self.number
 
     def append_to(self, table: Table, rows: DataFrame) -> None:
         """Append rows derived from the delivery, unless the table has them already."""
@@ -107,12 +133,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSetting
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
-    overrides = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    overrides = {"spark.sql.streaming.multipleWatermarkPolicy": "min", **REUSE_COMPILED_CODE}
     if spark.conf.get(_STATE_STORE, None) is None:
         overrides |= {key: spark.conf.get(key, usual) for key, usual in _ROCKSDB_STATE.items()}
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with session_settings(spark, overrides):
+    # A query copies the session's settings as it starts, so they need hold only for that moment.
+    with session_settings(spark, {**overrides, **settings.tuning}):
         return StreamJob([writer.start(checkpointLocation=settings.checkpoint)])
 
 
@@ -127,16 +154,28 @@ def for_each_delivery(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Delivery(rows, f"stream {query_id}", number))
+        handle(Delivery(rows, query_id, number))
 
     return start(spark, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), settings)
 
 
 def append_stream(
-    stream: DataFrame, table: Table, settings: StreamSettings, output_mode: str = "append"
+    stream: DataFrame,
+    table: Table,
+    settings: StreamSettings,
+    output_mode: str = "append",
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
-    """Append every row of a stream to a table exactly once, a whole delivery at a time."""
-    table.create(stream.schema)
-    return for_each_delivery(
-        stream, lambda delivery: delivery.append_to(table, delivery.rows), settings, output_mode
-    )
+    """Append each delivery of a stream, after ``finish``, to a table exactly once.
+
+    Rows that a watermark drops are counted per delivery in the side table ``<table>_late_rows``.
+    """
+    spark, late_rows = stream.sparkSession, LateRows(table.beside("late_rows"))
+
+    def store(delivery: Delivery) -> None:
+        late_rows.note(spark.streams.get(delivery.query_id).recentProgress)
+        delivery.append_to(table, finish(delivery.rows))
+
+    table.create(finish(literal_rows(spark, [], stream.schema)).schema)
+    (query,) = for_each_delivery(stream, store, settings, output_mode).queries
+    return StreamJob([query], {query: late_rows})

@@ -5,25 +5,30 @@ milliseconds, end one gap after their last click, and are not validated. A very
 dropped, or opens a session beside one already closed, so treat them as provisional.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clicks import click_revenue, or_unknown
 from footfall.functions.time import utc_text
 from footfall.operators.catalog import enrich
+from footfall.operators.clicks import usable_clicks
 from footfall.operators.records import accepted, decode_records
 from footfall.operators.sessions import GAP_MINUTES
-from footfall.runtime import session_settings
-from footfall.schemas import AMOUNT
-from footfall.sources.feed import Feed, StartPosition, with_arrival
+from footfall.schemas import AMOUNT, SESSION
+from footfall.sources.feed import Feed, StartPosition, starting_at
 from footfall.sources.table import Table
 from footfall.streaming.runner import StreamJob, StreamSettings, append_stream
-from footfall.streaming.watermarks import duration, with_watermark, without_early, without_late
+from footfall.streaming.watermarks import duration, true_time, with_watermark
 
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+_SESSION_TUNING = {
+    # A crawler then sends a few rows from each task to its session's task, and not all its clicks.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Lateness then goes by the current watermark, and not by that of the delivery before.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
 # A backlog closes nearly every session that it opens. Until RocksDB compacts them away, each later
@@ -34,78 +39,80 @@ _FOR_BACKLOGS = {
 }
 
 
-def window_sessions(
-    clicks: DataFrame,
+def sessionize_stream(
+    source: Feed | DataFrame,
+    start: StartPosition,
     catalog: DataFrame,
+    target: Table,
+    settings: StreamSettings,
     heartbeats: DataFrame | None = None,
     gap_minutes: int = GAP_MINUTES,
-) -> DataFrame:
-    """One priced row per user, category and session window, of a stream or a batch.
+) -> StreamJob:
+    """Append each session of ``source``, from ``start`` on, to ``target`` once, when it closes.
 
-    The id is the user id and the start time, so two categories can share one.
+    The source is a feed or any stream, of typed clicks or of records with a JSON ``payload``. A
+    session's id is the user id and the start time, so two categories can share one.
     """
-    timed = clicks.select(
-        "user_id",
-        "event_type",
-        "product_id",
-        F.date_trunc("millisecond", "event_time").alias("event_time"),
-    )
-    window = F.session_window("event_time", duration(timedelta(minutes=gap_minutes)))
-    start_text = utc_text("session_window.start", "yyyy-MM-dd HH:mm:ss.SSS")
-    return (
-        enrich(with_watermark(timed, "event_time", heartbeats), catalog)
-        .groupBy("user_id", or_unknown("category").alias("category"), window)
-        .agg(F.count("*").alias("event_count"), F.sum(click_revenue()).alias("revenue"))
-        .select(
-            F.concat_ws("-", "user_id", start_text).alias("session_id"),
-            "user_id",
-            "category",
-            "event_count",
-            F.col("revenue").try_cast(AMOUNT).alias("revenue"),
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
-        )
-    )
+    clicks = _timed_clicks(starting_at(source, start, settings.checkpoint), heartbeats)
+    sessions = _window_sessions([clicks], catalog, gap_minutes, F.count("*").alias("event_count"))
+    session_id = F.concat_ws("-", "user_id", utc_text("session_start", "yyyy-MM-dd HH:mm:ss.SSS"))
+    return _store(sessions.withColumn("session_id", session_id)[SESSION.names], target, settings)
 
 
-def sessionize_clicks(
-    clicks: DataFrame,
+def sessionize_sources(
+    sources: Mapping[str, DataFrame],
     catalog: DataFrame,
     target: Table,
     settings: StreamSettings,
     heartbeats: DataFrame | None = None,
     gap_minutes: int = GAP_MINUTES,
 ) -> StreamJob:
-    """Append each session of a click stream to ``target`` once, when it closes.
+    """Sessionize several named streams as one, counting ``<name>_clicks`` for each.
 
-    Each task first merges the clicks that it holds, so a crawler sends a few rows to its session's
-    task and not all its clicks. A click is dropped if a session of its own would have closed before
-    the job was last stopped. One that has become too late since then is kept if it merges with a
-    click that has not.
+    Every source has a watermark of its own and the slowest decides, so a session closes only when
+    all have passed its end, and no click is late because its source lags behind the others.
     """
-    timely = without_late(clicks, "event_time", timedelta(minutes=gap_minutes), settings.checkpoint)
-    sessions = window_sessions(timely, catalog, heartbeats, gap_minutes)
-    tuning = _FOR_BACKLOGS if settings.interval_seconds is None else {}
-    with session_settings(clicks.sparkSession, _MERGE_BEFORE_SHUFFLE | tuning):
-        return append_stream(sessions, target, settings)
+    clicks = [
+        _timed_clicks(stream, heartbeats).withColumn("source", F.lit(name))
+        for name, stream in sources.items()
+    ]
+    counts = [F.count_if(F.col("source") == name).alias(f"{name}_clicks") for name in sources]
+    return _store(_window_sessions(clicks, catalog, gap_minutes, *counts), target, settings)
 
 
-def sessionize_records(
-    source: Feed,
-    start: StartPosition,
-    catalog: DataFrame,
-    target: Table,
-    settings: StreamSettings,
-    heartbeats: DataFrame | None = None,
-    trust_clocks: bool = True,
-) -> StreamJob:
-    """Decode the JSON records of ``source`` from ``start`` on, and store their closed sessions.
+def _timed_clicks(stream: DataFrame, heartbeats: DataFrame | None) -> DataFrame:
+    is_encoded = "payload" in stream.columns
+    clicks = accepted(decode_records(stream)) if is_encoded else usable_clicks(stream)
+    time = F.date_trunc("millisecond", "event_time").alias("event_time")
+    narrow = clicks.select("user_id", "event_type", "product_id", time)
+    return with_watermark(narrow, "event_time", heartbeats)
+
+
+def _window_sessions(
+    streams: Sequence[DataFrame], catalog: DataFrame, gap_minutes: int, *counts: Column
+) -> DataFrame:
+    """One priced row per user, category and session window.
 
-    Without ``trust_clocks``, clicks that are dated after their arrival are left out.
+    Spark tests for lateness where it keeps state, which for sessions is after clicks have been
+    merged. So each click first passes a deduplication under a ticket of its own. That removes no
+    repeat, but drops and counts the click if a session of its own would already have closed.
     """
-    records = source.stream_from(start, settings.checkpoint)
-    if trust_clocks:
-        clicks = accepted(decode_records(records))
-    else:
-        clicks = without_early(accepted(decode_records(with_arrival(records)), "received_at"))
-    return sessionize_clicks(clicks, catalog, target, settings, heartbeats)
+    own_window = F.session_window("event_time", duration(timedelta(minutes=gap_minutes)))
+    timely = (
+        reduce(DataFrame.union, streams)
+        .select("*", own_window, F.uuid().alias("ticket"))
+        .drop("event_time")
+        .dropDuplicates(["ticket", "session_window"])
+    )
+    bounds = [true_time(f"session_window.{end}").alias(f"session_{end}") for end in ("start", "end")]
+    sessions = (
+        enrich(timely, catalog)
+        .groupBy("user_id", or_unknown("category").alias("category"), "session_window")
+        .agg(*counts, F.sum(click_revenue()).try_cast(AMOUNT).alias("revenue"))
+    )
+    return sessions.select("user_id", "category", *bounds, *sessions.columns[3:])
+
+
+def _store(sessions: DataFrame, target: Table, settings: StreamSettings) -> StreamJob:
+    tuning = _SESSION_TUNING | (_FOR_BACKLOGS if settings.interval_seconds is None else {})
+    return append_stream(sessions, target, settings.tuned(tuning))

@@ -9,10 +9,9 @@ from footfall.functions.aggregates import sums, total
 from footfall.functions.clicks import PURCHASE, VIEW, campaign_of, click_revenue, is_event
 from footfall.operators.catalog import enrich
 from footfall.operators.windows import top_per_group
-from footfall.runtime import literal_rows
 from footfall.sources.table import Table
-from footfall.streaming.runner import StreamJob, StreamSettings, append_stream, for_each_delivery
-from footfall.streaming.watermarks import duration, with_watermark
+from footfall.streaming.runner import StreamJob, StreamSettings, append_stream
+from footfall.streaming.watermarks import time_window, true_time, with_watermark
 
 
 def report_campaign_traffic(
@@ -34,7 +33,7 @@ def report_campaign_traffic(
     brought = with_watermark(tagged, "event_time", heartbeats).where(F.col("campaign").isNotNull())
     traffic = (
         enrich(brought, catalog)
-        .groupBy(F.window("event_time", duration(window)), "campaign", "user_id")
+        .groupBy(time_window("event_time", window), "campaign", "user_id")
         .agg(
             F.count("*").alias("click_count"),
             F.count_if(is_event(PURCHASE)).alias("purchases"),
@@ -46,7 +45,7 @@ def report_campaign_traffic(
             F.count("*").alias("users"),
             total("revenue").alias("revenue"),
         )
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", true_time("window.start"))
         .select("window_start", "campaign", "click_count", "users", "purchases", "revenue")
     )
     return append_stream(traffic, target, settings)
@@ -70,16 +69,13 @@ def report_trending_products(
     )
     views = (
         timed.where(is_event(VIEW) & F.col("product_id").isNotNull())
-        .groupBy(F.window("event_time", duration(window), duration(slide)), "product_id")
+        .groupBy(time_window("event_time", window, slide), "product_id")
         .agg(F.count("*").alias("views"))
-        .select(F.col("window.start").alias("window_start"), "product_id", "views")
+        .select(true_time("window.start").alias("window_start"), "product_id", "views")
     )
 
     def ranked(closed: DataFrame) -> DataFrame:
         best = top_per_group(closed, ["window_start"], [F.desc("views"), "product_id"], count)
         return best.select("window_start", "position", "product_id", "views")
 
-    target.create(ranked(literal_rows(clicks.sparkSession, [], views.schema)).schema)
-    return for_each_delivery(
-        views, lambda delivery: delivery.append_to(target, ranked(delivery.rows)), settings
-    )
+    return append_stream(views, target, settings, finish=ranked)

@@ -1,19 +1,18 @@
 """Event time on streams."""
 
-import json
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import shifted
-from footfall.sources import storage
 
 # How far a click may trail the newest one seen and still be in order.
 ALLOWED_DISORDER = timedelta(seconds=15)
 
-# The metric under which a query reports the rows that were dropped ahead of its watermark.
-LATE_ROWS = "late_rows"
+# Spark's watermark starts at 1970, where reset clocks stand too, and would drop all that is dated
+# then or earlier. So a watermarked time is held 10,000 years ahead of the true one.
+_HEAD_START = timedelta(days=3_652_425)
 
 
 def duration(span: timedelta) -> str:
@@ -32,6 +31,8 @@ def with_watermark(
     A watermark stands still while no rows arrive, and windows then stay open. ``heartbeats`` is a
     stream of ``beat_time`` values by which the producer says that event time has come this far.
     They move the watermark and are not passed on.
+
+    ``time`` and all that is derived from it must be read through :func:`true_time` afterwards.
     """
     others = [name for name in stream.columns if name != time]
     packed = stream.select(time, F.struct(*others, F.lit(True).alias("_is_row")).alias("_row"))
@@ -41,6 +42,7 @@ def with_watermark(
     # The optimizer pushes filters below a watermark, but not below the generator that unpacks.
     return (
         packed.where(F.col(time).isNotNull())
+        .withColumn(time, shifted(time, _HEAD_START))
         .withWatermark(time, duration(delay))
         .select(time, F.inline(F.array("_row")))
         .where("_is_row")
@@ -48,28 +50,15 @@ def with_watermark(
     )
 
 
-def without_early(clicks: DataFrame, max_lead: timedelta = ALLOWED_DISORDER) -> DataFrame:
-    """Leave out the clicks that are dated over ``max_lead`` after they were received.
-
-    A watermark never goes back, so one clock that runs years ahead would make every later click
-    late for good. Bronze and the batch sessions keep such clicks.
-    """
-    return clicks.where(F.col("event_time") <= shifted("received_at", max_lead))
+def true_time(watermarked: Column | str) -> Column:
+    """The instant that a time from :func:`with_watermark` stands for."""
+    return shifted(watermarked, -_HEAD_START)
 
 
-def without_late(stream: DataFrame, time: str, grace: timedelta, checkpoint: str) -> DataFrame:
-    """Drop and count the rows that are ``grace`` or more behind a checkpoint's saved watermark.
-
-    Spark's own test comes after rows have been combined, and so cannot tell them apart.
-    """
-    spark, commits = stream.sparkSession, f"{checkpoint}/commits"
-    deliveries = [int(name) for name in storage.list_names(spark, commits, "*") if name.isdigit()]
-    if not deliveries:
-        return stream
-    saved = json.loads(storage.read_text(spark, f"{commits}/{max(deliveries)}").splitlines()[-1])
-    last_late = saved["nextBatchWatermarkMs"] - grace // timedelta(milliseconds=1)
-    is_late = F.unix_millis(time) <= last_late
-    return stream.observe(LATE_ROWS, F.count_if(is_late)).where(~is_late)
+def time_window(watermarked: str, length: timedelta, slide: timedelta | None = None) -> Column:
+    """Windows over a time from :func:`with_watermark`, laid out from the true year 1970."""
+    slide = slide or length
+    return F.window(watermarked, duration(length), duration(slide), duration(_HEAD_START % slide))
 
 
 def settled_once(stream: DataFrame, *columns: str) -> DataFrame:

@@ -126,6 +126,9 @@ def _clicks(chance, visits):
     for start in ("2025-03-14 22:00", "2025-03-20 22:30", "2025-04-04 23:00", "2025-04-16 23:00"):
         rows += visit(BUSY_USER, at(start), visits * 3 // 4)
     rows += visit("u5", at("2001-01-01 00:00"), 3, landing=at("2025-03-25 12:00"))
+    for reset in (at("1970-01-01 00:00"), at("1969-12-31 21:59:59")):
+        for kind, product in (("view", "p1"), ("add_to_cart", "p1"), ("purchase", "p2")):
+            rows.append(("u7", kind, product, "/?utm_campaign=mail", reset, at("2025-03-05 12:00")))
     rows += [("u6", "view", "p1", "/no-time", None, at("2025-04-01 00:00"))] * 2
 
     spree = at("2025-04-11 00:00")

@@ -130,7 +130,10 @@ def test_published_clicks_reach_every_stream_job(spark, lake, run, tmp_path):
     rows_stored = {
         ("stream-to-bronze", feed): {},
         ("stream-to-gold",): {"silver.events": 6, "gold.daily_revenue": 2},
-        ("stream-sessions", feed, "--start", "earliest"): {"bronze.bronze_sessions": 2},
+        ("stream-sessions", feed, "--start", "earliest", "--max-lead-seconds", "15"): {
+            "bronze.bronze_sessions": 2,
+            "bronze.bronze_sessions_early_clicks": 1,
+        },
         ("stream-enrich", feed): {"silver.priced_events": 6},
         ("stream-dedup", feed): {"silver.unique_events": 1, "silver.too_old_events": 5},
         ("stream-campaign-traffic", feed): {"gold.campaign_traffic": 1},

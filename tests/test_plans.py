@@ -58,6 +58,7 @@ BATCH_PLANS = {
     orders.order_versions: orders.ORDER_VERSIONS_SQL,
     orders.orders_cdc_merge: orders.LIVE_ORDERS_SQL,
     orders.orders_daily_ledger: orders.ORDERS_DAILY_LEDGER_SQL,
+    orders.orders_restatement_sql: orders.ORDER_RESTATEMENTS_SQL,
     orders.schema_evolution: orders.SCHEMA_EVOLUTION_SQL,
     refreshes.catalog_repricing: refreshes.CATALOG_REPRICING_SQL,
     refreshes.gold_backfill: refreshes.GOLD_BACKFILL_SQL,
@@ -99,6 +100,7 @@ STREAM_PLANS = {
     streams.stream_sessions: streams.STREAM_SESSIONS_SQL,
     streams.stream_sessions_late_data: streams.STREAM_SESSIONS_LATE_DATA_SQL,
     streams.stream_trending_products: streams.STREAM_TRENDING_PRODUCTS_SQL,
+    streams.stream_web_app_sessions: streams.STREAM_WEB_APP_SESSIONS_SQL,
 }
 
 STATEMENTS = BATCH_PLANS | STREAM_PLANS

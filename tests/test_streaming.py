@@ -1,6 +1,7 @@
 """The stream jobs delivery by delivery: lateness, waits, restarts and outages."""
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 from unittest.mock import patch
 
@@ -8,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs.orders import read_orders
+from footfall.operators.catalog import enrich
+from footfall.runtime import session_settings
 from footfall.schemas import ORDER_CHANGE, RECEIVED_CLICK, STREAM_RECORD
 from footfall.sources import storage
 from footfall.sources.feed import Feed
 from footfall.streaming import alerts, ingest, replay, sessions, traffic, upkeep
-from footfall.streaming.runner import StreamSettings, for_each_delivery
+from footfall.streaming.runner import StreamSettings, append_stream, for_each_delivery
 from tests.support.faults import files_under, stopped_at
 from tests.support.rows import at, catalog, click, clicks, frame, values
 
@@ -45,7 +48,7 @@ def test_late_clicks_join_open_sessions_start_new_ones_or_are_dropped(spark, lak
 
     def deliver(*rows):
         feed.send(clicks(spark, *[click(*row) for row in rows]))
-        job = sessions.sessionize_clicks(feed.stream(), catalog(spark), target, settings)
+        job = sessions.sessionize_stream(feed, "earliest", catalog(spark), target, settings)
         dropped = job.wait().late_rows()
         return values(target.read(), "session_id", "session_end", "event_count"), dropped
 
@@ -72,11 +75,53 @@ def test_a_click_that_is_too_late_is_dropped_even_beside_one_that_is_not(
     for rows in deliveries:
         feed.send(clicks(spark, *rows).coalesce(1))
         target = lake.bronze_sessions
-        job = sessions.sessionize_clicks(feed.stream(), catalog(spark), target, settings).wait()
+        job = sessions.sessionize_stream(feed, "earliest", catalog(spark), target, settings).wait()
     assert values(target.read(), "user_id", "event_count") == [("a", 1), ("b", 1)]
     assert job.late_rows() == 2
 
 
+def test_a_running_job_judges_each_click_alone_and_stores_how_many_were_late(spark, lake, feed):
+    target, settings = lake.bronze_sessions, StreamSettings(lake.checkpoint("job"), 0, 1)
+    job = sessions.sessionize_stream(feed.stream(), "earliest", catalog(spark), target, settings)
+    try:
+        for rows in ([("a", "11:00:15")], [("b", "10:10"), ("b", "10:35")], [("z", "23:00")]):
+            feed.send(clicks(spark, *[click(*row) for row in rows]).coalesce(1))
+            job.queries[0].processAllAvailable()
+        assert values(target.beside("late_rows").read(), "late_rows") == [(1,)]
+    finally:
+        job.stop()
+    assert values(target.read(), "user_id", "session_start", "event_count") == [
+        ("a", at("11:00:15"), 1),
+        ("b", at("10:35"), 1),
+    ]
+
+
+def test_a_session_waits_for_the_source_that_lags(spark, lake, feed, record_feed, settings):
+    target, sources = lake.silver("visits"), {"web": feed.stream(), "app": record_feed.stream()}
+
+    def run():
+        sessions.sessionize_sources(sources, catalog(spark), target, settings).wait()
+        return values(target.read(), "user_id", "session_end", "web_clicks", "app_clicks")
+
+    feed.send(clicks(spark, click("a", "10:00", product=None), click("z", "22:00")))
+    send_records(record_feed, ("a", "09:50"))
+    assert run() == []
+    feed.send(clicks(spark, click("z", "22:01")))
+    send_records(record_feed, ("a", "10:20"), ("z", "22:00"))
+    assert run() == [("a", at("10:50"), 1, 2)]
+
+
+def test_a_hot_product_is_spread_when_the_catalog_cannot_be_broadcast(spark, lake, feed, settings):
+    feed.send(clicks(spark, *[click(f"u{number}", "10:00") for number in range(400)]))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, unaided):
+        priced = enrich(feed.stream(), catalog(spark)).withColumn("task", F.spark_partition_id())
+        append_stream(priced, lake.silver("priced"), replace(settings, state_partitions=8)).wait()
+    stored = lake.silver("priced").read().where("category = 'books'")
+    per_task = [count for _, count in values(stored.groupBy("task").count())]
+    assert sum(per_task) == 400 and max(per_task) < 150
+
+
 def test_a_send_that_fails_is_not_seen(spark, feed):
     feed.send(clicks(spark, click("whole", "10:00")))
     with patch.object(storage, "reveal", side_effect=OSError("made-up outage")):
@@ -103,7 +148,7 @@ def test_starting_at_the_latest_record_skips_only_the_first_backlog(
 ):
     def run():
         target = lake.bronze_sessions
-        sessions.sessionize_records(record_feed, "latest", catalog(spark), target, settings).wait()
+        sessions.sessionize_stream(record_feed, "latest", catalog(spark), target, settings).wait()
 
     send_records(record_feed, ("backlog", "09:00"))
     run()
