@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import UTC, date
 
 from pyspark.sql import DataFrame
 
+from footfall.functions.time import DAY
 from footfall.jobs.orders import read_orders
 from footfall.marts import audits, campaigns, estimates, journeys, products, revenue, shoppers
 from footfall.marts.catalog import catalog_gaps
@@ -15,13 +17,14 @@ from footfall.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-SOURCES: dict[str, Callable[[Lake], DataFrame]] = {
+SOURCES: dict[str, Callable[[Lake], DataFrame | date]] = {
     "clicks": lambda lake: lake.events.read(),
     "catalog": lambda lake: lake.products.read(),
     "sessions": lambda lake: lake.sessions.read(),
     "accounts": lambda lake: lake.accounts.read(),
     "orders": read_orders,
     "daily_revenue": lambda lake: lake.daily_revenue.read(),
+    "yesterday": lambda lake: lake.clock().astimezone(UTC).date() - DAY,
 }
 
 
@@ -53,7 +56,7 @@ MARTS = {
     "landing_pages": Mart(journeys.landing_pages, ["clicks"]),
     "order_session_match": Mart(match_sessions, ["orders", "clicks"]),
     "product_rank": Mart(products.product_rank, ["clicks"]),
-    "revenue_anomalies": Mart(audits.revenue_anomalies, ["daily_revenue"]),
+    "revenue_anomalies": Mart(audits.revenue_anomalies, ["daily_revenue", "yesterday"]),
     "revenue_by_channel": Mart(revenue.revenue_by_channel, ["sessions", "accounts"]),
     "revenue_reconciliation": Mart(audits.revenue_reconciliation, ["clicks", "orders", "catalog"]),
     "revenue_rollup": Mart(revenue.revenue_rollup, ["sessions"]),

@@ -1,6 +1,7 @@
 """Audits: where layers, definitions and departments disagree, and what arrives late."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,29 +134,44 @@ def revenue_reconciliation(clicks: DataFrame, orders: DataFrame, catalog: DataFr
     )
 
 
-def revenue_anomalies(mart: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
-    """The days on which a category's revenue is over ``factor`` times above or below the usual.
+def revenue_anomalies(
+    mart: DataFrame, through: date, weeks: int = 4, factor: float = 1.5, sigmas: float = 6.0
+) -> DataFrame:
+    """The days up to ``through`` on which revenue is far from the usual.
+
+    The row tests of the mart cannot see a lost or doubled load. Each category is tested, and so is the
+    whole store under the null category, where a loss shows that no small category can prove.
+    ``usual`` is the median of the same weekday in the ``weeks`` before, of which more than half must
+    be in the mart. A row that should be there and is not counts as no revenue.
 
-    The row tests of the mart cannot see a lost or doubled load. ``usual`` is the median of the same
-    weekday in the ``weeks`` before, of which more than half must be in the mart. A row that should
-    be there and is not counts as no revenue, up to the mart's last day.
+    Revenue must be off by ``factor``, and by more than chance allows. Counted in usual purchases, its
+    root has a standard deviation of about a half, or more as prices vary; ``sigmas`` are allowed.
     """
-    dated = mart.where(F.col("activity_date").isNotNull())
+    scopes = F.explode(F.array(or_unknown("category"), F.lit(None))).alias("category")
+    days = (
+        mart.where(F.col("activity_date") <= through)
+        .select("activity_date", scopes, "revenue", "converting_sessions")
+        .groupBy(*_DAY_AND_CATEGORY)
+        .agg(*sums("revenue", "converting_sessions"))
+    )
     weeks_back = F.col("weeks_back")
     revenue, usual = F.col("revenue").cast(DOUBLE), F.col("usual")
     compared = (
-        dated.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        days.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .groupBy(F.date_add("activity_date", weeks_back * 7).alias("activity_date"), "category")
         .agg(
             total(F.when(weeks_back == 0, F.col("revenue"))).alias("revenue"),
             F.median(F.when(weeks_back > 0, revenue)).alias("usual"),
+            F.median(F.when(weeks_back > 0, F.col("converting_sessions"))).alias("purchases"),
             F.count(F.when(weeks_back > 0, revenue)).alias("known"),
         )
     )
-    anomaly = F.when(revenue > usual * factor, "surge").when(revenue < usual / factor, "slump")
+    ratio = F.greatest(F.try_divide(revenue, usual), F.lit(0.0))
+    beyond_chance = 2 * F.sqrt("purchases") * F.abs(F.sqrt(ratio) - 1) > sigmas
+    anomaly = F.when(ratio > factor, "surge").when(ratio < 1 / factor, "slump")
     return (
-        compared.where(F.col("activity_date") <= dated.select(F.max("activity_date")).scalar())
-        .where((F.col("known") > weeks / 2) & (usual > 0))
+        compared.where(F.col("activity_date") <= through)
+        .where((F.col("known") > weeks / 2) & (usual > 0) & beyond_chance)
         .select(*_DAY_AND_CATEGORY, "revenue", "usual", anomaly.alias("anomaly"))
         .where(F.col("anomaly").isNotNull())
     )

@@ -1,7 +1,7 @@
 """Plans that test the lake's data and reconcile its layers."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from footfall.marts.revenue import daily_revenue, daily_revenue_of_clicks
 from footfall.operators.quality import freshness, valid_sessions
 from footfall.operators.sessions import build_sessions
 from footfall.plans import statements as sql
-from footfall.plans.loads import on_time_and_late
+from footfall.plans.loads import LAST_FULL_DAY, on_time_and_late
 from footfall.sources.extract import Extract
 from footfall.sources.lake import Lake
 
@@ -151,28 +151,36 @@ FROM sides LEFT JOIN catalog USING (product_id) GROUP BY 1, 2
 """
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days and categories whose revenue is more than double or under half the usual."""
+def revenue_anomalies(spark: SparkSession, data_dir: str, through: date = LAST_FULL_DAY) -> DataFrame:
+    """The days up to ``through`` on which the store or a category took far more or less than usual."""
     extract = Extract(spark, data_dir)
     mart = daily_revenue_of_clicks(extract.clicks, extract.catalog)
-    return audits.revenue_anomalies(Lake.scratch(spark).daily_revenue.store(mart))
+    return audits.revenue_anomalies(Lake.scratch(spark).daily_revenue.store(mart), through)
 
 
 REVENUE_ANOMALIES_SQL = f"""
 WITH {sql.WEB_SESSIONS}, {sql.gold("valid_sessions")},
+days AS (
+    SELECT activity_date, category, {sql.total("revenue")} AS revenue,
+           sum(converting_sessions) AS purchases
+    FROM gold GROUP BY activity_date, ROLLUP (category)
+),
 expected AS (
     SELECT activity_date + 7 * weeks AS activity_date, category,
-           median(CAST(revenue AS DOUBLE)) AS usual
-    FROM gold, unnest([1, 2, 3, 4]) AS ahead (weeks)
+           median(CAST(revenue AS DOUBLE)) AS usual, median(purchases) AS usual_purchases
+    FROM days, unnest([1, 2, 3, 4]) AS ahead (weeks)
     GROUP BY 1, 2 HAVING count(*) >= 3 AND usual > 0
 ),
 compared AS (
-    SELECT activity_date, category, coalesce(revenue, 0) AS revenue, usual
-    FROM expected LEFT JOIN gold USING (activity_date, category)
-    WHERE activity_date <= (SELECT max(activity_date) FROM gold)
+    SELECT expected.*, coalesce(revenue, 0) AS taken, taken / usual AS ratio
+    FROM expected LEFT JOIN days
+      ON days.activity_date = expected.activity_date
+     AND days.category IS NOT DISTINCT FROM expected.category
+    WHERE expected.activity_date <= DATE '{LAST_FULL_DAY}'
 )
-SELECT *, if(revenue > usual, 'surge', 'slump') AS anomaly FROM compared
-WHERE CAST(revenue AS DOUBLE) NOT BETWEEN usual / 2 AND usual * 2
+SELECT activity_date, category, taken AS revenue, usual, if(ratio > 1, 'surge', 'slump') AS anomaly
+FROM compared
+WHERE ratio NOT BETWEEN 1 / 1.5 AND 1.5 AND 2 * sqrt(usual_purchases) * abs(sqrt(ratio) - 1) > 6
 """
 
 

@@ -1,6 +1,6 @@
 """How plans set up a scratch lake, and cut an extract into the loads in which it arrived."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ FIRST_REFRESH = datetime(2025, 3, 21, tzinfo=UTC)
 MONTH_END = datetime(2025, 4, 1, tzinfo=UTC)
 SECOND_REFRESH = datetime(2025, 4, 11, tzinfo=UTC)
 TRAINING_END = datetime(2025, 4, 17, tzinfo=UTC)
+LAST_FULL_DAY = date(2025, 4, 30)
 LAST_REFRESH = datetime(2025, 5, 2, tzinfo=UTC)
 
 # A click that takes longer than this to arrive has missed the hourly refresh that it belongs to.

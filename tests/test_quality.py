@@ -60,20 +60,31 @@ def test_freshness_limits_are_inclusive(spark):
     assert [row[-1] for row in graded] == ["pass", "warn", "warn", "error"]
 
 
-def test_a_lost_day_and_a_doubled_load_are_anomalies(spark):
-    weekly = {"lost": [10, 12, 11], "doubled": [10, 12, 11, 23], "steady": [10, 12, 11, 22]}
+def weekly_mart(spark, weekly, purchases):
     rows = [
-        {"activity_date": DAY + timedelta(weeks=week), "category": name, "revenue": Decimal(amount)}
+        (DAY + timedelta(weeks=week), name, 1, 1, Decimal(amount), purchases)
         for name, amounts in weekly.items()
         for week, amount in enumerate(amounts)
     ]
+    wrong_clock = date(2031, 1, 1), "steady", 1, 1, Decimal(1), 1
+    return frame(spark, [*rows, wrong_clock], DAILY_REVENUE)
+
+
+def test_a_lost_day_and_a_doubled_load_are_anomalies(spark):
+    weekly = {"lost": [10, 12, 11], "doubled": [10, 12, 11, 22], "steady": [10, 12, 11, 16]}
     last_day = DAY + timedelta(weeks=3)
-    assert values(revenue_anomalies(frame(spark, rows, DAILY_REVENUE))) == [
-        (last_day, "doubled", 23, 11, "surge"),
+    assert values(revenue_anomalies(weekly_mart(spark, weekly, purchases=500), last_day)) == [
+        (last_day, "doubled", 22, 11, "surge"),
         (last_day, "lost", 0, 11, "slump"),
     ]
 
 
+def test_the_loss_of_the_last_day_shows_in_the_total_where_categories_are_too_small(spark):
+    mart = weekly_mart(spark, dict.fromkeys("abcdef", [10, 12, 11]), purchases=3)
+    last_day = DAY + timedelta(weeks=3)
+    assert values(revenue_anomalies(mart, last_day)) == [(last_day, None, 0, 66, "slump")]
+
+
 def test_the_dashboard_reads_a_mart_stored_as_text(spark):
     rows = [
         ("yesterday", "toys", "many", "1", "n/a", "0", ""),
