@@ -240,7 +240,7 @@ def stream_campaign_traffic(spark: SparkSession, data_dir: str, deliveries: int
 
 STREAM_CAMPAIGN_TRAFFIC_SQL = f"""
 WITH {sql.CLICKS}, {sql.CATALOG}
-SELECT to_timestamp({sql.seconds("event_time")} // 300 * 300) AS window_start,
+SELECT to_timestamp(floor({sql.seconds("event_time")} / 300) * 300) AS window_start,
        {sql.CAMPAIGN} AS campaign, count(*) AS click_count, count(DISTINCT user_id) AS users,
        count(*) FILTER (event_type = 'purchase') AS purchases,
        {sql.total("if(event_type = 'purchase', price, 0)")} AS revenue
@@ -262,7 +262,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str, deliveries: int
 STREAM_TRENDING_PRODUCTS_SQL = f"""
 WITH {sql.CLICKS},
 counted AS (
-    SELECT to_timestamp(({sql.seconds("event_time")} // 900 - back) * 900) AS window_start,
+    SELECT to_timestamp((floor({sql.seconds("event_time")} / 900) - back) * 900) AS window_start,
            product_id, count(*) AS views
     FROM clicks, range(4) AS quarters (back)
     WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY ALL
