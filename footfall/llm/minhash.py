@@ -17,6 +17,7 @@ from footfall.llm.arrays import run_starts, scramble
 
 SIGNATURE_VALUE = np.dtype("<u2")
 
+_PARITY_WORDS = 64
 _SHINGLES_AT_ONCE = 1024
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,6 +47,12 @@ class MinHash:
     def hashes(self) -> int:
         return math.ceil(self.bands * self.band_rows / self.batch) * self.batch
 
+    @property
+    def profile_type(self) -> np.dtype:
+        """What a candidate is compared by: its signature, its set's size and a parity bitmap."""
+        signature = ("signature", SIGNATURE_VALUE, self.hashes)
+        return np.dtype([signature, ("size", np.int64), ("parities", np.uint64, _PARITY_WORDS)])
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """A text's distinct shingles, A-Z lower-cased. Fewer words than a shingle's make one."""
         words = text.lower().split()
@@ -57,25 +64,35 @@ class MinHash:
 
 
 class Sketcher:
-    """Reduces a text to its number of shingles, a digest of its words, and its signature."""
+    """Reduces texts to summaries of fixed size."""
 
     def __init__(self, minhash: MinHash):
         random = np.random.default_rng(minhash.seed)
         self._permutations = random.integers(2**32, size=(minhash.hashes, 1), dtype=np.uint32) | 1
-        self._shingle_words = minhash.shingle_words
+        self._shingle_words, self._profile_type = minhash.shingle_words, minhash.profile_type
 
     def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
+        """The number of shingles, a digest of the words, and the signature."""
         words = text.lower().split()
         if not words:
             return 0, None, None
-        shingles = self._hashed_shingles(words).astype(np.uint32)
+        shingles, digest = self._hashed_shingles(words), hashlib.sha256(b" ".join(words)).digest()
+        return len(shingles), digest, self._signature(shingles).tobytes()
+
+    def profile(self, text: bytes) -> bytes:
+        """One record of ``MinHash.profile_type``."""
+        shingles, bits = self._hashed_shingles(text.lower().split()), 64 * _PARITY_WORDS
+        counts = np.bincount(shingles.view(np.int64) % bits, minlength=bits)
+        record = self._signature(shingles), len(shingles), np.packbits(counts & 1).view(np.uint64)
+        return np.array(record, self._profile_type).tobytes()
+
+    def _signature(self, shingles: np.ndarray) -> np.ndarray:
         least = np.full(len(self._permutations), 2**32 - 1, np.uint32)
         for begin in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            permuted = self._permutations * shingles[begin : begin + _SHINGLES_AT_ONCE]
-            np.minimum(least, permuted.min(axis=1), out=least)
+            some = shingles[begin : begin + _SHINGLES_AT_ONCE].astype(np.uint32)
+            np.minimum(least, (self._permutations * some).min(axis=1), out=least)
         # Folding to 16 bits can only add agreement, so it causes no miss.
-        signature = (least ^ least >> 16).astype(SIGNATURE_VALUE)
-        return len(shingles), hashlib.sha256(b" ".join(words)).digest(), signature.tobytes()
+        return (least ^ least >> 16).astype(SIGNATURE_VALUE)
 
     def _hashed_shingles(self, words: list[bytes]) -> np.ndarray:
         hashed = shingles = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -86,10 +103,16 @@ class Sketcher:
 
 
 class SequentialTest:
-    """Compares signatures batch by batch, and prunes a pair once it is unlikely to be similar."""
+    """Compares signatures batch by batch, and prunes a pair once it is unlikely to be similar.
+
+    No signature of this length tells 0.70 from 0.75, and many edits of one text give such pairs in
+    square numbers. So an exact bound follows (Sandes et al., "Bitmap filter", 2020): two sets differ
+    in at least as many shingles as their parity bitmaps do in bits.
+    """
 
     def __init__(self, minhash: MinHash):
         self._batch = minhash.batch
+        self._most_differing = (1 - minhash.threshold) / (1 + minhash.threshold)
         looks = range(minhash.batch, minhash.hashes + 1, minhash.batch)
         threshold = float(minhash.threshold)
         # A pair on the threshold fails a test at most 1 / (1 - threshold) times the bound.
@@ -101,16 +124,20 @@ class SequentialTest:
     def survivors(
         self, left: np.ndarray, right: np.ndarray, lefts: np.ndarray, rights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the pairs of signatures ``left[lefts]`` and ``right[rights]`` that pass."""
+        """Those of the pairs of profiles ``left[lefts]`` and ``right[rights]`` that pass."""
         matches = np.zeros(len(lefts), np.int64)
         for look, least in enumerate(self.least_matches):
             hashes = slice(look * self._batch, (look + 1) * self._batch)
-            matches += (left[lefts, hashes] == right[rights, hashes]).sum(axis=1, dtype=np.uint16)
+            agreeing = left["signature"][lefts, hashes] == right["signature"][rights, hashes]
+            matches += agreeing.sum(axis=1, dtype=np.uint16)
             alive = np.flatnonzero(matches >= least)
             lefts, rights, matches = lefts[alive], rights[alive], matches[alive]
             if not len(alive):
-                break
-        return lefts, rights
+                return lefts, rights
+        differing = np.bitwise_count(left["parities"][lefts] ^ right["parities"][rights]).sum(axis=1)
+        allowed = float(self._most_differing) * (left["size"][lefts] + right["size"][rights])
+        possible = differing <= np.ceil(allowed)
+        return lefts[possible], rights[possible]
 
 
 def posterior_similar(seen: int, threshold: float) -> list[float]:

@@ -35,6 +35,7 @@ _SKETCHES = pa.schema(
         ("signature", pa.binary()),
     ]
 )
+_CANDIDATES = pa.schema([("node", pa.int64()), ("text", pa.binary()), ("profile", pa.binary())])
 _PAIRS = pa.schema([("source", pa.int64()), ("target", pa.int64())])
 
 
@@ -58,20 +59,15 @@ def find_near_copies(
         "nodes",
     )
     members = settle(_shared_buckets(nodes, minhash))
-    involved = members.select("node").distinct()
-    signatures = materialize(nodes.join(involved, "node").select("node", "signature"), "signatures")
-    wordings = settle(
-        texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary"))
-        .join(involved, "node", "left_semi")
-        .distinct()
-    )
+    candidates = _candidates(texts, members, minhash)
+    profiles, wordings = candidates.select("node", "profile"), candidates.select("node", "text")
 
     twins = sketches.join(nodes.where("has_twins"), "digest").select("doc_id", "node")
     with_pivot = members.where(F.col("node") != F.col("pivot")).select("pivot", "node").distinct()
-    likely = map_batches(_with_both(with_pivot, signatures), partial(_prune, minhash), _PAIRS)
+    likely = map_batches(_with_both(with_pivot, profiles), partial(_prune, minhash), _PAIRS)
     components = connected_components(_confirmed(likely, wordings, minhash).union(twins))
 
-    tiles = _tiles(members, components, signatures, tile_nodes)
+    tiles = _tiles(members, components, profiles, tile_nodes)
     remaining = map_batches(tiles, partial(_search_tiles, minhash), _PAIRS).distinct()
     further = _confirmed(remaining, wordings, minhash)
     components = connected_components(further.union(components))
@@ -110,7 +106,22 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
         .where(F.col("pivot") < F.col("last"))
     )
-    return banded.join(pivots.drop("last"), ["band", "bucket"])
+    # Spark splits a hot bucket only if it shuffles both sides for the join itself.
+    return banded.join(settle(pivots.drop("last")), ["band", "bucket"])
+
+
+def _candidates(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``text`` and ``profile`` of each ``node`` that shares a bucket."""
+
+    def add_profiles(batches: Batches) -> Batches:
+        sketcher = Sketcher(minhash)
+        for nodes, column in batches:
+            profiles = list(map(sketcher.profile, each_value(column)))
+            yield pa.record_batch([nodes, column, profiles], schema=_CANDIDATES)
+
+    named = texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary")).dropna()
+    involved = named.join(members.select("node").distinct(), "node", "left_semi").distinct()
+    return materialize(map_batches(involved, add_profiles, _CANDIDATES), "candidates")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -123,14 +134,14 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
-def _signature_rows(column: pa.Array, minhash: MinHash) -> np.ndarray:
-    return flat_bytes(column)[0].view(SIGNATURE_VALUE).reshape(-1, minhash.hashes)
+def _profiles(column: pa.Array, minhash: MinHash) -> np.ndarray:
+    return flat_bytes(column)[0].view(minhash.profile_type)
 
 
 def _prune(minhash: MinHash, batches: Batches) -> Batches:
     test = SequentialTest(minhash)
     for batch in batches:
-        left, right = (_signature_rows(batch[side], minhash) for side in ("left", "right"))
+        left, right = (_profiles(batch[side], minhash) for side in ("left", "right"))
         rows = np.arange(len(batch))
         yield batch.select(_PAIRS.names).take(test.survivors(left, right, rows, rows)[0])
 
@@ -145,7 +156,7 @@ def _confirmed(pairs: DataFrame, wordings: DataFrame, minhash: MinHash) -> DataF
             similar = [
                 (source, target)
                 for source, target, left, right in each_row([batch])
-                if minhash.is_similar(shingles(left or b""), shingles(right or b""))
+                if minhash.is_similar(shingles(left), shingles(right))
             ]
             yield to_batch(similar, _PAIRS)
 
@@ -153,7 +164,7 @@ def _confirmed(pairs: DataFrame, wordings: DataFrame, minhash: MinHash) -> DataF
 
 
 def _tiles(
-    members: DataFrame, components: DataFrame, signatures: DataFrame, tile_nodes: int
+    members: DataFrame, components: DataFrame, profiles: DataFrame, tile_nodes: int
 ) -> DataFrame:
     """Rows of a ``band`` and some ``nodes`` of one bucket, of which the ``asking`` meet the others.
 
@@ -185,11 +196,11 @@ def _tiles(
     answers, asks = cells("columns", "rows", False), cells("rows", "columns", True)
     visits = F.when(F.col("component") == F.col("largest"), answers)
     return (
-        placed.join(grids.where(F.col("rows") > 0), bucket)
-        .join(signatures, "node")
+        placed.join(settle(grids.where(F.col("rows") > 0)), bucket)
+        .join(profiles, "node")
         .select("*", F.inline(visits.otherwise(F.concat(answers, asks))))
         .groupBy(*bucket, "cell")
-        .agg(F.collect_list(F.struct("node", "component", "asking", "signature")).alias("nodes"))
+        .agg(F.collect_list(F.struct("node", "component", "asking", "profile")).alias("nodes"))
         .select("band", "nodes")
     )
 
@@ -208,12 +219,12 @@ def _search_tile(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The surviving pairs across components. Each is left to the first band that it shares."""
     node, component, asking = (field.to_numpy(False) for field in tile.flatten()[:3])
-    signature = _signature_rows(tile.field("signature"), minhash)
-    earlier = signature[:, : band * minhash.band_rows].reshape(len(tile), band, minhash.band_rows)
+    profiles, width = _profiles(tile.field("profile"), minhash), minhash.band_rows
+    earlier = profiles["signature"][:, : band * width].reshape(len(tile), band, width)
     askers, others = np.flatnonzero(asking), np.flatnonzero(~asking)
     for some in np.array_split(askers, 1 + len(askers) * len(others) // _PAIRS_AT_ONCE):
         rows, columns = np.nonzero(component[some, None] != component[others])
-        lefts, rights = test.survivors(signature, signature, some[rows], others[columns])
+        lefts, rights = test.survivors(profiles, profiles, some[rows], others[columns])
         first = ~(earlier[lefts] == earlier[rights]).all(axis=2).any(axis=1)
         if first.any():
             yield node[lefts[first]], node[rights[first]]

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from footfall.llm.minhash import SIGNATURE_VALUE, MinHash, SequentialTest, Sketcher
+from footfall.llm.minhash import MinHash, SequentialTest, Sketcher
 from footfall.llm.near_copies import find_near_copies
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -36,12 +36,12 @@ def test_the_threshold_is_exact_and_links_form_chains(spark):
 
 
 def test_links_are_found_in_buckets_whose_pivot_is_like_no_other_member(spark):
-    # Twins share only the passage, so the passage itself, text 0, leads nearly all their buckets.
+    # Twins share only the passage, so a stranger that has it too leads each of their buckets.
     passage = words("p", 0, 104)
-    strangers = [f"{passage} {words(f's{name}-', 0, 40)}" for name in range(30)]
+    strangers = [f"{passage} {words(f's{name}-', 0, 40)}" for name in range(60)]
     twins = [f"{passage} {words(f't{name}-', 0, 16)}" for name in range(12)]
     groups = assert_like_brute_force(spark, strangers + twins, tile_nodes=4)
-    assert list(groups.values()) == [*range(30), *[30] * 12]
+    assert list(groups.values()) == [*range(60), *[60] * 12]
 
 
 def test_a_third_of_the_corpus_is_one_group_of_edited_copies(spark):
@@ -80,12 +80,14 @@ def test_a_pair_on_the_threshold_is_missed_no_more_often_than_allowed(miss_proba
 def test_signatures_estimate_similarity_and_unlike_pairs_are_pruned():
     sketcher, test, pairs = Sketcher(MinHash()), SequentialTest(MinHash()), np.arange(200)
 
-    def signatures(length: int) -> np.ndarray:
-        sketches = (sketcher.sketch(words(f"w{pair}-", 0, length).encode()) for pair in pairs)
-        return np.array([np.frombuffer(signature, SIGNATURE_VALUE) for *_, signature in sketches])
+    def profiles(length: int) -> np.ndarray:
+        packed = (sketcher.profile(words(f"w{pair}-", 0, length).encode()) for pair in pairs)
+        return np.frombuffer(b"".join(packed), MinHash().profile_type).copy()
 
-    whole, alike, unlike = signatures(104), signatures(79), signatures(44)
-    estimates = (whole == alike).mean(axis=1)
+    whole, alike, just_short, unlike = map(profiles, (104, 79, 74, 44))
+    estimates = (whole["signature"] == alike["signature"]).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.75, abs=0.01) and estimates.std() < 0.035
     assert len(test.survivors(whole, alike, pairs, pairs)[0]) == len(pairs)
+    assert len(test.survivors(whole, just_short, pairs, pairs)[0]) == 0
+    unlike["parities"] = whole["parities"]
     assert len(test.survivors(whole, unlike, pairs, pairs)[0]) == 0
