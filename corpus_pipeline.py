@@ -5,6 +5,8 @@ All stages but the last return the columns that they were given, whatever their
 table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from footfall.llm.near_copies import drop_near_copies
 from footfall.llm.packing import pack_documents
 from footfall.llm.plans import END_OF_DOCUMENT_ID, load_vocabulary, read_table
 from footfall.llm.privacy import sanitise
-from footfall.runtime import materialize
+from footfall.runtime import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that reveal them. No row goes, and a null text stays null."""
+    """Replace identifiers and the terms that reveal them. No row goes; a null text stays null."""
     return sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -61,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
