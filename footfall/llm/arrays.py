@@ -58,7 +58,7 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def scramble(words: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit words in which every bit affects all others (SplitMix64's finaliser)."""
+    """A bijection of 64-bit words in which each bit affects all others (SplitMix64's last step)."""
     words = (words ^ words >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     words = (words ^ words >> 27) * np.uint64(0x94D049BB133111EB)
     return words ^ words >> 31

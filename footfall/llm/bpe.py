@@ -39,7 +39,7 @@ _NO_TOKEN = -1
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's tables: the bytes of each id, and per rank the two ids merged and the new id."""
+    """A tokenizer's tables: the bytes of each id, and per rank two ids and the id they make."""
 
     spellings: pa.Array
     byte_ids: np.ndarray
@@ -85,7 +85,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     """``doc_id`` and ``token_ids`` of each whole ``text``, as the ``tokenizers`` library has them.
 
     A special token's string becomes its id, and none is added. A null or empty text has no ids.
-    Each row is encoded on its own, so null and repeated ids pass through; other columns are ignored.
+    Each row is encoded on its own, so null and repeated ids pass through; other columns are
+    ignored.
     """
     return map_batches(
         id_and_text(docs), lambda batches: encode_batches(batches, vocabulary, block_bytes), ENCODED
@@ -154,7 +155,7 @@ def _encode_block(block: list[pa.RecordBatch], vocabulary: Vocabulary) -> Batche
 
 
 class _PairIndex:
-    """The positions of each mergeable pair, by rank. A position may be stale when its turn comes."""
+    """The positions of each mergeable pair, by rank. Some are stale when their turn comes."""
 
     def __init__(self, merges: np.ndarray):
         keys = self._key(merges[:, 0], merges[:, 1])

@@ -1,4 +1,4 @@
-"""Decision lists learned by sequential covering, after Cohen, "Fast Effective Rule Induction" (1995).
+"""Decision lists by sequential covering, after Cohen, "Fast Effective Rule Induction" (1995).
 
 A rule is grown on two thirds of the uncovered examples by adding the threshold with the best FOIL
 gain, and is pruned on the other third. The examples that it covers are then set aside, and the next
@@ -105,7 +105,7 @@ def _split(positive: np.ndarray, random: np.random.Generator) -> np.ndarray:
 def _grow(examples: Examples, positive: np.ndarray) -> tuple[Condition, ...]:
     conditions = []
     while not positive.all():
-        offers = [offer for name in examples for offer in _best_cuts(name, examples[name], positive)]
+        offers = [cut for name in examples for cut in _best_cuts(name, examples[name], positive)]
         gain, _, condition = max(offers, default=(0, 0, None))
         if gain <= 0:
             break
@@ -116,7 +116,7 @@ def _grow(examples: Examples, positive: np.ndarray) -> tuple[Condition, ...]:
 
 
 def _best_cuts(feature: str, values: np.ndarray, positive: np.ndarray):
-    """For either direction: the best gain, the relative gap at its cut to break ties, and the cut."""
+    """For either direction: the best gain, the gap at its cut to break ties, and the cut."""
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return

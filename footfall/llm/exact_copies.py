@@ -1,7 +1,7 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
-Each partition sorts its digests into runs. In round r, nodes whose numbers differ only in their r-th
-digit exchange runs, and each takes on one part of their common digest range. So every range is
+Each partition sorts its digests into runs. In round r, nodes whose numbers differ only in their
+r-th digit exchange runs, and each takes on one part of their common digest range. So every range is
 gathered along a binomial tree, all trees grow side by side, and no node ever holds more than a
 partition's worth. Every merge leaves one entry per text, which is why a text that fills a third of
 the corpus weighs no more than any other. No text is shuffled to find the copies.
@@ -171,7 +171,7 @@ def merge_runs(runs: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _pass_on(origin: int, run: np.ndarray, parts: int, fan_in: int) -> pa.RecordBatch:
-    """Cut a run where the digests' range is cut into ``parts``, and address it to the next nodes."""
+    """Cut a run as the digests' range is cut into ``parts``, and address it to the next nodes."""
     part = run["identity"].astype("S4").view(">u4").astype(np.int64) * parts >> 32
     bounds = pairwise([*run_starts(part).tolist(), len(run)])
     rows = [(origin // fan_in, part[begin], run[begin:end].tobytes()) for begin, end in bounds]

@@ -51,7 +51,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
-    """Store ``rows`` for a join: broadcast if they measure up to ``BROADCAST_BYTES``, else shuffled."""
+    """Store ``rows`` for a join: broadcast if they are within ``BROADCAST_BYTES``, else not."""
     stored = materialize(rows, label)
     (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored

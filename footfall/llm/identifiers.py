@@ -1,4 +1,4 @@
-"""Email addresses, IPv4 addresses, card numbers and phone numbers, found by built-in expressions."""
+"""Email and IPv4 addresses, card numbers and phone numbers, found by built-in expressions."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from footfall.llm.spans import find_all, let
 
 
 class Identifier(NamedTuple):
-    """A match of ``pattern`` counts if it ``is_valid``. A text without ``needs`` is not searched."""
+    """A match of ``pattern`` counts if it ``is_valid``. Only texts with ``needs`` are searched."""
 
     kind: str
     needs: str

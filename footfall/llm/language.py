@@ -1,9 +1,10 @@
 """Language identification from averaged embeddings of hashed subwords.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017): a text
-is the mean embedding of its character n-grams, and a linear softmax names the language. It is fitted
-by stochastic gradient descent on a bounded sample. A part of that sample is held back, to make the
-probabilities honest for texts of any length and to find the one below which a text is rejected.
+is the mean embedding of its character n-grams, and a linear softmax names the language. It is
+fitted by stochastic gradient descent on a bounded sample. A part of that sample is held back, to
+make the probabilities honest for texts of any length and to find the one below which a text is
+rejected.
 """
 
 import sys
@@ -97,7 +98,7 @@ class LanguageModel:
     threshold: float = 0.0
 
     def identify(self, text: Column | str) -> Column:
-        """A ``VERDICT`` on each whole text: the likeliest ``lang``, its ``score``, and ``rejected``.
+        """A ``VERDICT`` on each whole text: the likeliest ``lang``, its ``score`` and ``rejected``.
 
         A text that is null or has no letter is ``und`` with score 0, and is rejected. A tie goes to
         the first language by name. A model that saw no labels calls every other text ``und`` too,
@@ -185,7 +186,7 @@ def _held_back_texts(rows: Sequence[tuple], languages: Sequence[str]) -> set[tup
 def _descend(
     examples: Sequence[_Example], languages: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings and softmax weights. Embeddings start at 0, so unseen subwords speak for nothing."""
+    """Embeddings and softmax weights. Embeddings start at 0, so unseen subwords say nothing."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     weights = random.standard_normal((languages, training.dimensions), np.float32)

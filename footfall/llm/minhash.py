@@ -24,7 +24,7 @@ _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class MinHash:
-    """Texts are similar if their sets of ``shingle_words`` words have a Jaccard index of ``threshold``.
+    """Texts are similar if their shingles have a Jaccard index of ``threshold`` or more.
 
     ``miss_probability`` is the accepted chance of overlooking a pair that lies exactly on the
     threshold; it falls steeply above. Half of it sets the number of bands of ``band_rows`` hashes,
@@ -106,8 +106,8 @@ class SequentialTest:
     """Compares signatures batch by batch, and prunes a pair once it is unlikely to be similar.
 
     No signature of this length tells 0.70 from 0.75, and many edits of one text give such pairs in
-    square numbers. So an exact bound follows (Sandes et al., "Bitmap filter", 2020): two sets differ
-    in at least as many shingles as their parity bitmaps do in bits.
+    square numbers. So an exact bound follows (Sandes et al., "Bitmap filter", 2020): two sets
+    differ in at least as many shingles as their parity bitmaps do in bits.
     """
 
     def __init__(self, minhash: MinHash):
@@ -134,7 +134,8 @@ class SequentialTest:
             lefts, rights, matches = lefts[alive], rights[alive], matches[alive]
             if not len(alive):
                 return lefts, rights
-        differing = np.bitwise_count(left["parities"][lefts] ^ right["parities"][rights]).sum(axis=1)
+        unequal = left["parities"][lefts] ^ right["parities"][rights]
+        differing = np.bitwise_count(unequal).sum(axis=1)
         allowed = float(self._most_differing) * (left["size"][lefts] + right["size"][rights])
         possible = differing <= np.ceil(allowed)
         return lefts[possible], rights[possible]

@@ -6,8 +6,8 @@ The pairs of a bucket are never listed, since one bucket may hold a third of the
 2. Each node is compared with the smallest node of each of its buckets, its *pivot*. That is linear,
    and joins nearly all of a large group of copies.
 3. In a bucket that still holds several components, the nodes outside the largest one are compared
-   with all others. This is done in tiles of bounded size, from which only the pairs that survive the
-   test leave. So every candidate pair is either compared or already connected.
+   with all others. This is done in tiles of bounded size, from which only the pairs that survive
+   the test leave. So every candidate pair is either compared or already connected.
 """
 
 from collections.abc import Iterator

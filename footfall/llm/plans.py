@@ -1,7 +1,7 @@
 """Each corpus operator, run with its production settings over a folder of tables.
 
-A plan reports sizes and digests in place of the operator's texts and token ids, so that two runs are
-easy to compare. Where SQL can state a plan's result, a DuckDB statement stands beside it.
+A plan reports sizes and digests in place of the operator's texts and token ids, so that two runs
+are easy to compare. Where SQL can state a plan's result, a DuckDB statement stands beside it.
 """
 
 import os
@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = load_vocabulary()
     return bpe.decode(bpe.encode(read_table(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
@@ -117,7 +117,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     pieces = pack_documents(read_table(spark, data_dir), load_vocabulary(), END_OF_DOCUMENT_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that share 75% of their five-word shingles, and if it stays."""
+    """Each document's group of texts that share 75% of their shingles, and whether it stays."""
     return find_near_copies(read_table(spark, data_dir))
 
 

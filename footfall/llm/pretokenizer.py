@@ -67,7 +67,7 @@ def _class_members(characters: str) -> np.ndarray:
 
 
 def _detach_last_blanks(starts, data, blank, fences) -> None:
-    """The blank before a word leaves its run: a space to join the word, any other to stand alone."""
+    """The blank before a word leaves its run: a space joins the word, any other stands alone."""
     last = np.flatnonzero(blank[:-1] & ~blank[1:] & ~fences[1:-1])
     is_space = data[last] == _SPACE
     starts[last + 1] = ~is_space

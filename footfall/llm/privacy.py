@@ -1,9 +1,9 @@
 """Information-theoretic sanitisation, after Sánchez and Batet, "C-sanitized" (2016).
 
 The protected entities are the identifiers in the corpus. Masking them is not enough if a term keeps
-appearing beside one and hardly anywhere else, as a rare surname does beside its owner's phone number.
-With probabilities counted over all documents, a term's *disclosure* is the largest share of an
-entity's information content that it gives away::
+appearing beside one and hardly anywhere else, as a rare surname does beside its owner's phone
+number. With probabilities counted over all documents, a term's *disclosure* is the largest share of
+an entity's information content that it gives away::
 
     PMI(entity; term) / IC(entity) = log(p(entity, term) / (p(entity) p(term))) / -log p(entity)
 
@@ -127,8 +127,8 @@ def _terms_by_text(texts: DataFrame) -> DataFrame:
 def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     """Each mention of an ``entity``, its ``row``, and the terms of its ``context``.
 
-    A term comes with the hash of its ``wording``: the terms to its left and right. A context ends at
-    the next identifier, so the rows of a text grow with its length and not with its pairs.
+    A term comes with the hash of its ``wording``: the terms to its left and right. A context ends
+    at the next identifier, so the rows of a text grow with its length and not with its pairs.
     """
     text = F.col("text")
 

@@ -55,10 +55,10 @@ _MEASURED = pa.schema([(name, pa.int64()) for name in ("doc_id", *STATISTICS)])
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``STATISTICS`` of each whole ``text``; all are 0 if it is null or empty.
 
-    Words are split at ASCII white space, and ``word_chars`` counts their code points. Lines count if
-    they have a word, and are duplicates if they equal an earlier line. ``n_repeat_words`` counts the
-    words in any three-word phrase that occurs twice or more. Each row is measured on its own, so null
-    and repeated ids pass through; other columns are ignored.
+    Words are split at ASCII white space, and ``word_chars`` counts their code points. Lines count
+    if they have a word, and are duplicates if they equal an earlier line. ``n_repeat_words`` counts
+    the words in any three-word phrase that occurs twice or more. Each row is measured on its own,
+    so null and repeated ids pass through; other columns are ignored.
     """
 
     def measure(batches: Batches) -> Batches:
@@ -74,7 +74,7 @@ def _byte_weights() -> np.ndarray:
     """Which bytes count for ``word_chars`` and for each of ``COUNTED_CHARACTERS``."""
     values = np.arange(256)
     begins_word_character = (values & 0xC0 != 0x80) & ~np.isin(values, list(b" \t\n\v\f\r"))
-    counted = [np.isin(values, list(characters.encode())) for characters in COUNTED_CHARACTERS.values()]
+    counted = [np.isin(values, list(signs.encode())) for signs in COUNTED_CHARACTERS.values()]
     return np.array([begins_word_character, *counted], np.int64)
 
 
@@ -131,7 +131,7 @@ def learn_quality_rules(
 
 
 def judge_quality(statistics: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add ``base_failed`` for the fixed rules, the first learned ``rule`` that rejects, and ``kept``.
+    """Add ``base_failed`` by the fixed rules, the first learned ``rule`` to reject, and ``kept``.
 
     A value that lies exactly on a threshold is not above it.
     """

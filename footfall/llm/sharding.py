@@ -1,9 +1,10 @@
 """Shards that all have the corpus's mixture of sources, by proportional stratified interleaving.
 
-The rows of each source are shuffled by a seeded hash and ranked. A row's rank divided by its source's
-size spreads each source evenly over [0, 1), so that any stretch of the corpus in that order holds
-every source in proportion. Shards are equal stretches. Only built-in Spark functions are used, and
-both rankings are over sorted ranges, so a source that holds most rows is not one task's work.
+The rows of each source are shuffled by a seeded hash and ranked. A row's rank divided by its
+source's size spreads each source evenly over [0, 1), so that any stretch of the corpus in that
+order holds every source in proportion. Shards are equal stretches. Only built-in Spark functions
+are used, and both rankings are over sorted ranges, so a source that holds most rows is not one
+task's work.
 """
 
 from pyspark.sql import DataFrame

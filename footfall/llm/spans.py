@@ -35,7 +35,7 @@ def _match(value: Column, end: Column) -> Column:
 
 
 def gaps_around(text: Column, spans: Column) -> Column:
-    """The uncovered text before each of the sorted ``spans``, which may overlap, and after the last."""
+    """The uncovered text before each of the sorted ``spans``, and after the last."""
     reach = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
     begins = F.concat(F.array(F.lit(0)), reach)
     ends = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.length(text)))
@@ -51,7 +51,7 @@ def gaps_around(text: Column, spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """Put each of the sorted spans' ``replacement`` in its place; of overlapping ones, the first."""
+    """Put each sorted span's ``replacement`` in its place; of overlapping ones, the first."""
     reach = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
     replacements = F.zip_with(
         spans,

@@ -31,8 +31,8 @@ class Stretches(NamedTuple):
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Stretches]:
     """Give each window of each text its anchor: the hash of a part that its content alone selects.
 
-    The part begins at the window's smallest hashed word, as in Schleimer et al., "Winnowing" (2003),
-    so equal windows have equal anchors, and neighbouring windows mostly share theirs.
+    The part begins at the window's smallest hashed word, as in Schleimer et al., "Winnowing"
+    (2003), so equal windows have equal anchors, and neighbouring windows mostly share theirs.
     """
     words, width = eight_bytes(data), max(8, window * 2 // 5)
     text_edges = np.sort(np.concatenate([offsets, offsets - window + 1]))

@@ -32,7 +32,7 @@ _SEGMENT = pa.schema([(name, pa.binary()) for name in ("digests", "blocks", "rul
 
 
 def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
     return _lower_ascii(F.coalesce(F.regexp_extract(url, _URL_PARTS, 1), F.lit("")))
 
 
@@ -108,7 +108,7 @@ class _MappedRules:
         self._rules = pa.Array.from_buffers(pa.large_binary(), size, buffers)
 
     def find(self, digests: np.ndarray, probes: list[bytes]) -> np.ndarray:
-        """The entry of each probe, or -1. Of the entries with its digest, only an equal one counts."""
+        """The entry of each probe, or -1. Of those with its digest, only an equal one counts."""
         wanted = pa.array(probes, pa.large_binary())
         entries = np.full(len(probes), -1)
         asking, slots = np.arange(len(probes)), np.searchsorted(self._digests, digests)
@@ -122,7 +122,8 @@ class _MappedRules:
         return entries
 
     def take(self, entries: pa.Array) -> pa.Array:
-        fields = [self._rules.take(entries).cast(pa.string()), self._blocks.take(entries).cast("bool")]
+        rules, blocks = self._rules.take(entries), self._blocks.take(entries)
+        fields = [rules.cast(pa.string()), blocks.cast(pa.bool_())]
         return pa.StructArray.from_arrays(fields, ["rule", "blocks"])
 
 
@@ -131,7 +132,8 @@ def build_rule_index(rules: DataFrame, digest_bits: int = 64) -> RuleIndex:
 
     A null path is empty and fits every path. Rules that could fit no url, for want of a host or of
     a leading ``/`` in the path, are left out, as are those with an unknown verdict. Of repeated
-    rules, block wins. Fewer ``digest_bits`` cause collisions, which cost time but change no verdict.
+    rules, block wins. Fewer ``digest_bits`` cause collisions, which cost time but change no
+    verdict.
     """
     host, path = _lower_ascii("host"), F.coalesce("path", F.lit(""))
     usable = host.rlike("^[^/]+$") & path.rlike("^(/|$)") & F.col("verdict").isin(ALLOW, BLOCK)
@@ -146,7 +148,8 @@ def build_rule_index(rules: DataFrame, digest_bits: int = 64) -> RuleIndex:
 
     rule = F.concat("host", "path")
     digest = F.shiftright(F.xxhash64(rule), 64 - digest_bits)
-    ordered = distinct.select(digest.alias("digest"), "blocks", rule.alias("rule")).orderBy("digest")
+    entries = distinct.select(digest.alias("digest"), "blocks", rule.alias("rule"))
+    ordered = entries.orderBy("digest")
     name = _publish(map_batches(ordered, _segments, _SEGMENT))
     return RuleIndex(name, longest_host or 0, tuple(sorted(path_lengths)), digest_bits)
 
@@ -178,12 +181,12 @@ def _publish(segments: DataFrame) -> str:
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides, and its ``verdict``.
 
-    A rule fits its host and all subdomains if the path starts with the rule's path. The longest rule
-    wins, then the one with the longer host. Where none fits, as for a url that is null or has no
-    ``://``, ``rule`` is null and the verdict is ``default``. Every row is kept, repeated ones too,
-    and columns that have one of the four names are replaced.
+    A rule fits its host and all subdomains if the path starts with the rule's path. The longest
+    rule wins, then the one with the longer host. Where none fits, as for a url that is null or has
+    no ``://``, ``rule`` is null and the verdict is ``default``. Every row is kept, repeated ones
+    too, and columns that have one of the four names are replaced.
     """
     best = unused_name(pages, "best")
     parts = pages.withColumns({"host": url_host("url"), "path": url_path("url")})

@@ -26,7 +26,8 @@ def prose(seed: int, words: int = 80, lang: str = "aa") -> str:
     """Lines of random words; two seeds have next to no phrase in common."""
     chance = random.Random(f"{lang} {seed}")
     return "".join(
-        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) + chance.choice("       \n")
+        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4)))
+        + chance.choice("       \n")
         for _ in range(words)
     )
 

@@ -15,7 +15,7 @@ from footfall.llm.arrays import each_row
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support.rows import frame, in_order, values
 
-FRAGMENTS = [*" \n\t\u00a0\u2003'.1é😀", "  ", "s", "t", "re", "ll", "a", "aa", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\u00a0\u2003'.1é😀sta", "  ", "re", "ll", "aa", "<|endoftext|>", "<|"]
 
 
 def packed(ids) -> bytes:

@@ -67,7 +67,8 @@ def test_odd_rows_each_get_a_verdict(spark):
 def test_without_labels_nothing_is_named_and_nothing_with_letters_rejected(spark, texts):
     docs = documents(spark, texts)
     verdict = train_language_model(docs, Training(bucket_bits=8)).identify("text")
-    assert values(docs.withColumn("verdict", verdict), "verdict.*") == [("und", 0, False)] * len(texts)
+    verdicts = values(docs.withColumn("verdict", verdict), "verdict.*")
+    assert verdicts == [("und", 0, False)] * len(texts)
 
 
 def test_the_sample_is_bounded_and_leaves_room_for_a_rare_label(spark):

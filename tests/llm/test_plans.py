@@ -102,5 +102,6 @@ def test_quality_verdicts(spark, sample_extract, texts):
     rows = values(plans.quality_verdicts(spark, sample_extract))
     assert [row[:6] for row in rows] == [(k, *brute_force.statistics(v)) for k, v in texts.items()]
     quality = column_by_id(sample_extract, "labels", "quality")
-    judged = [kept == quality[key] for key, *_, failed, kept, _ in rows if key in quality and not failed]
+    learned = {key: kept for key, *_, failed, kept, _ in rows if not failed}
+    judged = [learned[key] == quality[key] for key in learned.keys() & quality]
     assert np.mean(judged) > 0.98

@@ -17,7 +17,8 @@ COLUMNS = ["url", "host", "path", "rule", "verdict"]
 def judged(spark, urls, rules, **options):
     pages = frame(spark, list(zip(urls)), "url string")
     extras = {name: F.lit("extra") for name in ("best", "host", "verdict")}
-    return judge_urls(pages.withColumns(extras), build_rule_index(frame(spark, rules, RULES), **options))
+    index = build_rule_index(frame(spark, rules, RULES), **options)
+    return judge_urls(pages.withColumns(extras), index)
 
 
 def test_odd_urls_and_odd_rules(spark):
@@ -34,7 +35,7 @@ def test_odd_urls_and_odd_rules(spark):
     long_host = "a." * 20_000 + "example.com"
     expected = [
         ("https://M.EXAMPLE.com/en/x?y/z", "m.example.com", "/en/x", "example.com/en/", "block"),
-        ("http://www.example.com/en/#top", "www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("http://www.example.com/en/#a", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         *[("http://example.com/EN/", "example.com", "/EN/", "com/", "allow")] * 2,
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://xwww.example.com/en/", "xwww.example.com", "/en/", "example.com/en/", "block"),
