@@ -3,7 +3,7 @@
 Rankings carry a ``position``, because the order of a DataFrame does not survive being stored.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, sums, total
@@ -66,7 +66,8 @@ def category_summary(mart: DataFrame) -> DataFrame:
 def detail(mart: DataFrame) -> DataFrame:
     """Every row of the mart, highest revenue first."""
     ties = F.asc_nulls_last("activity_date"), F.asc_nulls_last("category")
-    return _ranked(typed(mart), F.desc_nulls_last("revenue"), *ties)
+    ranked = number_rows(typed(mart), "position", [F.desc_nulls_last("revenue"), *ties])
+    return ranked.orderBy("position")
 
 
 def _grouped(mart: DataFrame, key: str) -> GroupedData:
@@ -78,5 +79,7 @@ def _mean_conversion() -> Column:
     return F.avg(F.col("conversion_rate").try_cast("decimal(34,16)")).cast(DOUBLE)
 
 
-def _ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
-    return number_rows(rows, "position", order).orderBy("position")
+def _ranked(points: DataFrame, *order: Column | str) -> DataFrame:
+    """Number the points of a chart, of which there is one per category or one per day."""
+    position = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return points.withColumn("position", position).orderBy("position")

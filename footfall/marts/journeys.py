@@ -19,6 +19,7 @@ from footfall.functions.clicks import (
 from footfall.functions.time import utc_date, whole_seconds_between
 from footfall.operators.catalog import enrich
 from footfall.operators.sessions import GAP_MINUTES, SessionRule
+from footfall.runtime import materialize
 
 FUNNEL_STEPS = {"viewed": VIEW, "carted": ADD_TO_CART, "purchased": PURCHASE}
 SWEPT_GAPS = (5, 15, 30, 60, 1440)
@@ -63,7 +64,7 @@ def session_funnel(
     slots = rule.slots(
         clicks, F.min(time_of(steps[first])).alias(first), F.max(time_of(steps[last])).alias(last)
     )
-    slots = rule.number(slots).drop("last_time", "event_count")
+    slots = materialize(rule.number(slots).drop("last_time", "event_count"), "slots")
 
     previous = first
     for step in between:
