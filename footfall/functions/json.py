@@ -20,7 +20,7 @@ _END_MARK = f"_end_{uuid.uuid4().hex[:12]}"
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
-# Spark would print a number anew, 1.50 as 1.5. So numbers pass the parser as strings with this mark.
+# Spark would print 1.50 anew as 1.5. So numbers pass the parser as strings with this mark.
 _NUMBER_MARK = f"_number_{uuid.uuid4().hex[:12]}"
 _MAY_HOLD_A_NUMBER = r'"\s*+:\s*+[-\d\[{]'
 _UP_TO_A_NUMBER = (

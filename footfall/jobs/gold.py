@@ -88,8 +88,8 @@ def build_daily_revenue(lake: Lake) -> Build:
 def update_daily_revenue(lake: Lake) -> Build | None:
     """Bring the revenue mart in line with the stored sessions, unless it is so already.
 
-    Only the days whose sessions have been written since the last build are computed again, whichever
-    job wrote them. The mart is still written, tested and published whole.
+    Only the days whose sessions have been written since the last build are computed again,
+    whichever job wrote them. The mart is still written, tested and published whole.
     """
     sessions, mart = lake.sessions.snapshot(), lake.daily_revenue.snapshot()
     covered = mart.progress.get("sessions")

@@ -88,7 +88,7 @@ def replay_bronze(lake: Lake, ingest_dates: Collection[date] | None = None) -> N
 
 
 def clicks_from_bronze(lake: Lake) -> DataFrame:
-    """Every click: decoded afresh where bronze has its date, and otherwise from the stored events."""
+    """Every click: decoded afresh where bronze has its date, otherwise from the stored events."""
     lines, events = lake.bronze.read(), lake.events.snapshot()
     expired = events.without(events.only(lake.events.partitions_of(lines)))
     return accepted(decode_records(lines), "ingest_date").unionByName(lake.events.rows_of(expired))
@@ -97,8 +97,8 @@ def clicks_from_bronze(lake: Lake) -> DataFrame:
 def load_clicks(lake: Lake, clicks: DataFrame, load_number: int) -> None:
     """Append clicks that are already typed to the silver events.
 
-    Loads are numbered in rising order, and one whose number has been reached is skipped. Such clicks
-    were never in bronze, so they have no ingest date and no replay touches them.
+    Loads are numbered in rising order, and one whose number has been reached is skipped. Such
+    clicks were never in bronze, so they have no ingest date and no replay touches them.
     """
     if load_number > lake.events.snapshot().progress.get("typed load", -1):
         no_date = F.lit(None).cast(DATE).alias("ingest_date")

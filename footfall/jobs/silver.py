@@ -4,8 +4,9 @@ A refresh has three stages: bronze files to events, events to session state, and
 validated sessions. Each commit notes how much of the stage's input it covers, so a stage does only
 what is new, and a run that stops anywhere is completed by the next one.
 
-The state is partitioned by the day on which a user's *next* session starts, so all last sessions lie
-in one partition. Clicks that come on time need no other; older days are opened only for late clicks.
+The state is partitioned by the day on which a user's *next* session starts, so all last sessions
+lie in one partition. Clicks that come on time need no other; older days are opened only for late
+clicks.
 """
 
 import logging
@@ -206,7 +207,8 @@ def _keep_first_stamps(rejects: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert_sessions(lake: Lake, sessions: DataFrame) -> None:
     """Merge sessions into silver by id: replace matches, insert the rest and delete nothing.
 
-    An id does not tell its day, so the stored ids are searched. Only days with a match are rewritten.
+    An id does not tell its day, so the stored ids are searched. Only days with a match are
+    rewritten.
     """
     table = lake.sessions
     with cached(sessions):

@@ -139,13 +139,14 @@ def revenue_anomalies(
 ) -> DataFrame:
     """The days up to ``through`` on which revenue is far from the usual.
 
-    The row tests of the mart cannot see a lost or doubled load. Each category is tested, and so is the
-    whole store under the null category, where a loss shows that no small category can prove.
-    ``usual`` is the median of the same weekday in the ``weeks`` before, of which more than half must
-    be in the mart. A row that should be there and is not counts as no revenue.
-
-    Revenue must be off by ``factor``, and by more than chance allows. Counted in usual purchases, its
-    root has a standard deviation of about a half, or more as prices vary; ``sigmas`` are allowed.
+    The row tests of the mart cannot see a lost or doubled load. Each category is tested, and so is
+    the whole store under the null category, where a loss shows that no small category can prove.
+    ``usual`` is the median of the same weekday in the ``weeks`` before, of which more than half
+    must be in the mart. A row that should be there and is not counts as no revenue.
+
+    Revenue must be off by ``factor``, and by more than chance allows. Counted in usual purchases,
+    its root has a standard deviation of about a half, or more as prices vary; ``sigmas`` are
+    allowed.
     """
     scopes = F.explode(F.array(or_unknown("category"), F.lit(None))).alias("category")
     days = (

@@ -112,7 +112,8 @@ def _add_large_baskets(counts: DataFrame, members: DataFrame, count: int) -> Dat
 def _overlaps(held: DataFrame) -> DataFrame:
     """In how many baskets each ``kind`` lies with each ``partner_kind``, itself included.
 
-    Baskets are taken 64 at a time as the bits of a word, so one pair of rows counts for all of them.
+    Baskets are taken 64 at a time as the bits of a word, so one pair of rows counts for all of
+    them.
     """
     numbered = number_rows(held.select("basket").distinct(), "number", ["basket"])
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
@@ -195,7 +196,8 @@ def _grow(found: DataFrame, frequent: DataFrame, members: DataFrame, min_baskets
         .where(F.col("count") + F.col("large_baskets") >= min_baskets)
     )
     contents = members.select("basket", F.col("item").alias("partner"))
-    looked_up = large.join(proposals, ["stem", "item"]).join(contents, contents.columns, "left_semi")
+    asked = large.join(proposals, ["stem", "item"])
+    looked_up = asked.join(contents, ["basket", "partner"], "left_semi")
 
     items = F.concat("stem", F.array("item", "partner")).alias("items")
     unions = [part.select("basket", "is_large", items) for part in (in_small, in_large, looked_up)]

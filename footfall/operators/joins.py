@@ -13,11 +13,12 @@ BLOCK_ROWS = 128
 def pairs_within(
     rows: DataFrame, keys: Sequence[str], by: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Each two rows with equal ``keys``, as structs ``a`` and ``b`` with ``a`` the smaller in ``by``.
+    """Each two rows with equal ``keys``, as structs ``a`` and ``b`` in the order of ``by``.
 
-    This is for results that are a row per pair by their nature. A group is dealt into blocks of about
-    ``block_rows``, and each tile of the triangle of block pairs is joined on its own. So the number of
-    tiles grows with the group, no pair is made twice, and no task holds a large group's pairs.
+    This is for results that are a row per pair by their nature. A group is dealt into blocks of
+    about ``block_rows``, and each tile of the triangle of block pairs is joined on its own. So the
+    number of tiles grows with the group, no pair is made twice, and no task holds a large group's
+    pairs.
     """
     if keys:
         sized = rows.join(rows.groupBy(*keys).agg(F.count("*").alias("_size")), list(keys))

@@ -3,7 +3,8 @@
 Let ``visits[a, b]`` be the expected number of visits to ``b`` on a walk from ``a``. Removing state
 ``c`` loses the walks that touch it, ``visits[start, c] / visits[c, c]`` of all, and that would have
 won from there. So a state needs one column of ``visits``, which is one sparse linear system. Tasks
-solve these for a block of states each; they hold the counted moves and a few vectors, never a square.
+solve these for a block of states each; they hold the counted moves and a few vectors, never a
+square.
 """
 
 import sys

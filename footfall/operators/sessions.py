@@ -144,7 +144,8 @@ def continue_sessions(state: DataFrame, new: DataFrame, gap_minutes: int) -> Dat
     """The rows of session state that take the place of ``state`` once ``new`` priced slots join it.
 
     ``state`` need hold only a user's last sessions, from the first whose ``next_start`` is null or
-    after their earliest new click; sessions before that one cannot change. Numbers go on from there.
+    after their earliest new click; sessions before that one cannot change. Numbers go on from
+    there.
     """
     as_slots = state.select(
         "user_id",

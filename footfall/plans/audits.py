@@ -151,8 +151,10 @@ FROM sides LEFT JOIN catalog USING (product_id) GROUP BY 1, 2
 """
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str, through: date = LAST_FULL_DAY) -> DataFrame:
-    """The days up to ``through`` on which the store or a category took far more or less than usual."""
+def revenue_anomalies(
+    spark: SparkSession, data_dir: str, through: date = LAST_FULL_DAY
+) -> DataFrame:
+    """The days on which the store or a category took far more or less than usual."""
     extract = Extract(spark, data_dir)
     mart = daily_revenue_of_clicks(extract.clicks, extract.catalog)
     return audits.revenue_anomalies(Lake.scratch(spark).daily_revenue.store(mart), through)

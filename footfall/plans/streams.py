@@ -117,7 +117,7 @@ WITH {sql.DECODED_CLICKS}, {sql.CATALOG}, {sql.CATEGORIZED_CLICKS}, {sql.windowe
 def stream_web_app_sessions(
     spark: SparkSession, data_dir: str, deliveries: int = 2, app_lag_days: int = 7
 ) -> DataFrame:
-    """Sessionize the web clicks and the app's records as one, while the app's stream lags behind."""
+    """Sessionize the web clicks and the app's records as one, while the app's stream lags."""
     extract = Extract(spark, data_dir)
     target = Lake.scratch(spark).table("bronze", "web_app_sessions")
     replay, web = _replayed(extract.clicks, "event_time", deliveries)
@@ -125,7 +125,9 @@ def stream_web_app_sessions(
     app = replay.feed(records, "event_time", ["payload"], timedelta(days=app_lag_days))
     sources, beats = {"web": web.stream(), "app": app.stream()}, replay.heartbeats()
     replay.run(
-        lambda: sessions.sessionize_sources(sources, extract.catalog, target, replay.settings, beats)
+        lambda: sessions.sessionize_sources(
+            sources, extract.catalog, target, replay.settings, beats
+        )
     )
     return target.read()
 
@@ -144,7 +146,8 @@ categorized AS (
 ),
 {sql.windowed()}
 SELECT user_id, category, session_start, session_end,
-       count(*) FILTER (origin = 'web') AS web_clicks, count(*) FILTER (origin = 'app') AS app_clicks,
+       count(*) FILTER (origin = 'web') AS web_clicks,
+       count(*) FILTER (origin = 'app') AS app_clicks,
        TRY_CAST(sum(value) AS DECIMAL(12, 2)) AS revenue
 FROM windowed GROUP BY user_id, category, session_start, session_end
 """

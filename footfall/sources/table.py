@@ -1,8 +1,9 @@
 """Parquet tables with a log of runs.
 
 Spark writes each result to a folder of its own, with ``partitionBy`` if the table is partitioned. A
-small JSON commit then names the folders that make up the table, and readers follow the newest commit.
-Nothing is ever changed, so a write that stops midway is invisible and earlier versions stay readable.
+small JSON commit then names the folders that make up the table, and readers follow the newest
+commit. Nothing is ever changed, so a write that stops midway is invisible and earlier versions stay
+readable.
 
 A table has one writer at a time.
 """

@@ -104,7 +104,7 @@ def _window_sessions(
         .drop("event_time")
         .dropDuplicates(["ticket", "session_window"])
     )
-    bounds = [true_time(f"session_window.{end}").alias(f"session_{end}") for end in ("start", "end")]
+    bounds = [true_time(f"session_window.{at}").alias(f"session_{at}") for at in ("start", "end")]
     sessions = (
         enrich(timely, catalog)
         .groupBy("user_id", or_unknown("category").alias("category"), "session_window")

@@ -29,7 +29,8 @@ def stopped_at(table, after_commit: bool = False):
 @contextmanager
 def unreadable(table, partitions):
     """Corrupt the files of some partitions on purpose, so that the block fails if it opens one."""
-    folders = [Path(table.location, "data", part) for part in table.snapshot().only(partitions).parts]
+    parts = table.snapshot().only(partitions).parts
+    folders = [Path(table.location, "data", part) for part in parts]
     contents = {path: path.read_bytes() for folder in folders for path in folder.glob("part-*")}
     assert contents
     for path, content in contents.items():

@@ -238,7 +238,8 @@ def test_a_steady_crawler_is_told_from_a_keen_shopper(spark):
 def test_a_crawler_that_is_faster_than_its_clock_is_flagged(spark):
     rows = [click("fast", f"10:00:{page % 20:02}", product=f"p{page}") for page in range(20_000)]
     scores = automation.automation_scores(clicks(spark, *rows, *rows[:50]))
-    assert values(scores, "clicks", "peak_pages_per_hour", "is_automated") == [(20_000, 20_000, True)]
+    signals = values(scores, "clicks", "peak_pages_per_hour", "is_automated")
+    assert signals == [(20_000, 20_000, True)]
 
 
 def test_human_revenue_is_the_mart_without_a_robot_that_buys(spark, tmp_path):

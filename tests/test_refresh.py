@@ -130,7 +130,8 @@ def test_an_hour_of_clicks_that_come_on_time_opens_no_file_of_an_earlier_day(spa
     ):
         land(*[click(user, "2024-03-04 10:10") for user in "abc"], click("a", "2024-03-04 10:55"))
     newest = lake.sessions.read().where(F.col("session_start") > at("2024-03-04"))
-    assert dict(values(newest, "session_id", "event_count")) == {"a-4": 2, "a-5": 1, "b-2": 1, "c-1": 1}
+    counts = dict(values(newest, "session_id", "event_count"))
+    assert counts == {"a-4": 2, "a-5": 1, "b-2": 1, "c-1": 1}
     assert values(lake.daily_revenue.read()) == values(daily_revenue(lake.sessions.read()))
 
 
@@ -141,7 +142,8 @@ def test_gold_loses_an_imported_session_when_a_new_one_takes_its_id(spark, lake)
         lake.bronze.upload_clicks(clicks(spark, click(user, "10:00", "purchase")))
         refresh(lake)
     assert sessions_in(lake.sessions) == [("a-1", 1, 10), ("b-1", 1, 10)]
-    assert values(lake.daily_revenue.read(), "activity_date", "sessions", "revenue") == [(DAY, 2, 20)]
+    mart = lake.daily_revenue.read()
+    assert values(mart, "activity_date", "sessions", "revenue") == [(DAY, 2, 20)]
 
 
 def test_a_replay_of_bronze_repairs_a_rollback_and_keeps_what_has_expired(spark, lake):

@@ -73,7 +73,7 @@ EXPECTED = {
         ("bob", 1, 1, 0, 0, 1, 0, "toys", at("2024-03-03 23:59"), at("2024-03-03 23:59")),
         ("cy", 1, 1, 0, 1, 2, -5, "home", at("2024-03-04 09:00"), at("2024-03-04 09:01")),
     ],
-    shoppers.landing_pages: [("/home", 2, 1, 1, 0.5), ("/toys", 1, 1, 1, 1.0), (None, 1, 0, 1, 0.0)],
+    shoppers.landing_pages: [("/home", 2, 1, 1, 0.5), ("/toys", 1, 1, 1, 1), (None, 1, 0, 1, 0)],
     shoppers.customer_value: [("ann", 2, 2, 16, at("11:00"), at("11:00"))],
     revenue.revenue_rollup: [
         ("category", None, "books", 2, 1, 10, 0.5),

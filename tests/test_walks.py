@@ -118,7 +118,8 @@ def test_removal_chances_however_long_the_walks_are(spark, crawl):
 
 def test_removal_chances_of_five_thousand_campaigns(spark):
     chance, names = random.Random(1), [f"c{number}" for number in range(5000)]
-    paths = [[name, *chance.sample(names[:40], 2), chance.choice(["won", "lost"])] for name in names]
+    hubs, ends = names[:40], ["won", "lost"]
+    paths = [[name, *chance.sample(hubs, 2), chance.choice(ends)] for name in names]
     weights = Counter(step for path in paths for step in pairwise(["start", *path]))
     chances = dict(values(removal_chances(links(spark, weights), "start", "won")))
     assert len(chances) == len(names) + 1
