@@ -2,16 +2,26 @@
 executor repeat only the pass it was in."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import or_zero, sums
 from footfall.operators.windows import over_group
-from footfall.runtime import materialize
+from footfall.runtime import REUSE_COMPILED_CODE, cached, materialize, private_session
 
 STEPS_PER_PASS = 10
 MAX_PASSES = 200
+MOVES_PER_TASK = 250_000
+
+# The steps of a pass are all alike, so they are planned in one go and share their compiled code.
+_REPEATED_STEPS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    **REUSE_COMPILED_CODE,
+}
 
 
 class NotConvergedError(RuntimeError):
@@ -128,6 +138,21 @@ def transition_shares(links: DataFrame) -> DataFrame:
     return totalled.select("source", "target", (F.col("weight") / F.col("leaving")).alias("share"))
 
 
+@contextmanager
+def _pinned(moves: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``moves`` in place by ``source``, in a session of their own, for many steps along them.
+
+    All shuffles of that session have the same width, chosen from the number of moves. Masses then
+    arrive in the very partition that holds their onward moves, and the moves are shuffled once.
+    """
+    session = private_session(moves.sparkSession, _REPEATED_STEPS)
+    stored = materialize(moves, "moves", into=session)
+    width = 1 + stored.count() // MOVES_PER_TASK
+    session.conf.set("spark.sql.shuffle.partitions", width)
+    with cached(stored.repartition(width, "source")) as by_source:
+        yield by_source
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -137,25 +162,25 @@ def page_rank(
     any node. It ends once a whole pass moves less than ``tolerance`` of the mass. The amount that
     jumps is measured once per pass and not once per step, so a step is a single shuffle.
     """
-    moves = materialize(
-        transition_shares(links).withColumn("share", F.col("share") * damping), "moves"
-    )
-    leaving = moves.select(F.col("source").alias("node"), F.col("share").alias("onward"))
-    state = materialize(
-        leaving.union(nodes.select("node", F.lit(0.0)))
-        .groupBy("node")
-        .agg(*sums("onward"), F.lit(1.0).alias("mass"), F.lit(0.0).alias("before")),
-        "ranks",
-    )
-    for _ in range(MAX_PASSES):
-        mass, jump, moved = state.agg(
-            F.sum("mass"),
-            F.avg(F.col("mass") * (1 - F.col("onward"))),
-            F.sum(F.abs(F.col("mass") - F.col("before"))),
-        ).first()
-        if mass is None or moved <= tolerance * mass:
-            return state.select("node", (F.col("mass") / F.lit(mass)).alias("score"))
-        state = materialize(_rank_pass(state, moves, jump), "ranks")
+    with _pinned(transition_shares(links).withColumn("share", F.col("share") * damping)) as moves:
+        nodes = materialize(nodes.select("node"), "nodes", into=moves.sparkSession)
+        leaving = moves.select(F.col("source").alias("node"), F.col("share").alias("onward"))
+        state = materialize(
+            leaving.union(nodes.select("node", F.lit(0.0)))
+            .groupBy("node")
+            .agg(*sums("onward"), F.lit(1.0).alias("mass"), F.lit(0.0).alias("before")),
+            "ranks",
+        )
+        for _ in range(MAX_PASSES):
+            mass, jump, moved = state.agg(
+                F.sum("mass"),
+                F.avg(F.col("mass") * (1 - F.col("onward"))),
+                F.sum(F.abs(F.col("mass") - F.col("before"))),
+            ).first()
+            if mass is None or moved <= tolerance * mass:
+                scores = state.select("node", (F.col("mass") / F.lit(mass)).alias("score"))
+                return materialize(scores, "scores", into=links.sparkSession)
+            state = materialize(_rank_pass(state, moves, jump), "ranks")
     raise NotConvergedError("page rank")
 
 

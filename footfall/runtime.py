@@ -29,6 +29,7 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **REUSE_COMPILED_CODE,
@@ -66,8 +67,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/footfall/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but with other ``settings``, which no other job is affected by."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, if need be ``into`` another session.
 
     This cuts the lineage in a way that outlives any executor, and gives the planner the true size
     of the result when it chooses between broadcasting and shuffling it.
@@ -75,7 +84,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     location = scratch_folder(spark, label)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return (into or spark).read.schema(rows.schema).parquet(location)
 
 
 def write_partitioned(rows: DataFrame, column: str, location: str, **options: str) -> None:

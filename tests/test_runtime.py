@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from footfall import runtime
 from footfall.plans import audits, ingestion, merchandising, orders, revenue, sessions, shoppers
@@ -31,6 +32,14 @@ def test_settings_are_put_back_after_a_failure(spark):
     assert [spark.conf.get(key, None) for key in settings] == ["2", None]
 
 
+def test_a_private_session_inherits_settings_and_gives_none_back(spark):
+    width, records = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with runtime.session_settings(spark, {records: "9"}):
+        private = runtime.private_session(spark, {width: "7"})
+    assert (private.conf.get(records), private.conf.get(width)) == ("9", "7")
+    assert spark.conf.get(width) == "2" and SparkSession.getActiveSession().conf.get(width) == "2"
+
+
 def test_sessions_read_four_columns_and_shuffle_only_slots(spark, odd_extract, capsys):
     plan = physical_plan(sessions.priced_sessions(spark, odd_extract), capsys)
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_time)]" in plan
