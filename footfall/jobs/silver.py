@@ -176,7 +176,9 @@ def _replace_valid(
 
     def change(stored: DataFrame) -> DataFrame:
         remaining = stored.join(outdated, outdated.columns, "left_anti")
-        return added.unionByName(remaining.join(ids, "session_id", "left_anti"))
+        if imported & days:
+            remaining = remaining.join(ids, "session_id", "left_anti")
+        return added.unionByName(remaining)
 
     notes = {**progress, "refreshed_in": current.snapshot_id + 1, "imported": list(imported)}
     table.replace_partitions(days, change, notes)

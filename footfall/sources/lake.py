@@ -58,7 +58,9 @@ class Lake:
     def table(self, database: str, name: str, schema: StructType | None = None) -> Table:
         """A table of any database."""
         location = f"{self.database(database)}/{name}"
-        return Table(self.spark, location, schema, self.clock, PARTITIONING.get(name))
+        # Events come from bronze files, each of which has one date.
+        layout = {"partitioning": PARTITIONING.get(name), "come_together": name == "events"}
+        return Table(self.spark, location, schema, self.clock, **layout)
 
     def named(self, qualified_name: str) -> Table:
         """A table by its layer and name, as in ``silver.sessions``."""

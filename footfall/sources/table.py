@@ -45,6 +45,7 @@ class Table:
     """A versioned table at ``location``. Without a ``schema``, each overwrite sets its columns.
 
     ``partitioning`` gives the number of a row's partition. Without it there is one, called None.
+    Rows are gathered by partition before they are written, unless they ``come_together`` anyway.
     """
 
     spark: SparkSession
@@ -52,6 +53,7 @@ class Table:
     schema: StructType | None = None
     clock: Callable[[], datetime] = utc_now
     partitioning: Callable[[], Column] | None = None
+    come_together: bool = False
 
     @property
     def name(self) -> str:
@@ -201,7 +203,10 @@ class Table:
             parts = [run]
         else:
             numbered = rows.withColumn(_PARTITION, self.partitioning())
-            write_partitioned(numbered, _PARTITION, self._path(run), format="parquet")
+            if self.come_together:
+                numbered.write.partitionBy(_PARTITION).parquet(self._path(run))
+            else:
+                write_partitioned(numbered, _PARTITION, self._path(run), format="parquet")
             folders = storage.list_names(self.spark, self._path(run), f"{_PARTITION}=*")
             parts = [f"{run}/{folder}" for folder in folders]
         return Draft(base, run, Snapshot(0, schema, parts=parts))

@@ -21,6 +21,9 @@ END_OF_TIME = 10**12
 # A job holds a whole delivery in its state, so a long history is cut into more of them.
 ROWS_PER_CORE_AND_DELIVERY = 2_000_000
 
+# Each partition opens and saves its own state stores, which fewer rows than this do not repay.
+MIN_ROWS_PER_PARTITION = 40_000
+
 NO_LAG = timedelta(0)
 
 
@@ -30,7 +33,9 @@ class Replay:
     The job is started afresh from its checkpoint for each delivery.
     """
 
-    def __init__(self, spark: SparkSession, cuts: Sequence[datetime]) -> None:
+    def __init__(
+        self, spark: SparkSession, cuts: Sequence[datetime], max_partitions: int = sys.maxsize
+    ) -> None:
         self._spark = spark
         self._cuts = sorted(cuts)
         self._folder = scratch_folder(spark, "replay")
@@ -39,7 +44,7 @@ class Replay:
         self.settings = StreamSettings(
             f"{self._folder}/checkpoint",
             interval_seconds=None,
-            state_partitions=spark.sparkContext.defaultParallelism,
+            state_partitions=min(spark.sparkContext.defaultParallelism, max_partitions),
         )
 
     @classmethod
@@ -53,7 +58,8 @@ class Replay:
             return cls(spark, [])
         shares = [part / parts for part in range(1, parts)]
         (cuts,) = rows.agg(F.percentile_approx(F.unix_seconds(time), shares, 100 * parts)).first()
-        return cls(spark, [datetime.fromtimestamp(cut, UTC) for cut in cuts])
+        moments = [datetime.fromtimestamp(cut, UTC) for cut in cuts]
+        return cls(spark, moments, math.ceil(count / MIN_ROWS_PER_PARTITION))
 
     def feed(
         self, rows: DataFrame, time: str, columns: Sequence[str] = ("*",), lag: timedelta = NO_LAG
