@@ -3,8 +3,7 @@
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017): a text
 is the mean embedding of its character n-grams, and a linear softmax names the language. It is
 fitted by stochastic gradient descent on a bounded sample. A part of that sample is held back, to
-make the probabilities honest for texts of any length and to find the one below which a text is
-rejected.
+make the probabilities honest for texts of any length, so that a low one is a reason to reject.
 """
 
 import sys
@@ -42,11 +41,12 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 class Training:
     """``max_documents`` bounds the labelled sample, in which all languages get equal room.
 
-    Of the held-back texts and excerpts that are not rejected, ``precision`` are labelled rightly.
+    A text is rejected if the calibrated chance that its language is named rightly is below
+    ``min_confidence``, as in Chow, "On optimum recognition error and reject tradeoff" (1970).
     """
 
     max_documents: int = 2000
-    precision: float = 0.99
+    min_confidence: float = 0.6
     bucket_bits: int = 17
     dimensions: int = 16
     epochs: int = 5
@@ -93,9 +93,9 @@ class LanguageModel:
     subwords: Subwords
     embeddings: np.ndarray
     weights: np.ndarray
+    threshold: float
     sharpness: float = 1.0
     half_evidence: float = 0.0
-    threshold: float = 0.0
 
     def identify(self, text: Column | str) -> Column:
         """A ``VERDICT`` on each whole text: the likeliest ``lang``, its ``score`` and ``rejected``.
@@ -155,8 +155,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         example = _Example(languages.index(lang), np.frombuffer(buckets, "u4"), counts / size, size)
         (calibrating if (lang, draw) in held_back else fitting).append(example)
 
-    model = LanguageModel(languages, subwords, *_descend(fitting, len(languages), training))
-    return _calibrate(model, calibrating, training.precision) if calibrating else model
+    embeddings, weights = _descend(fitting, len(languages), training)
+    model = LanguageModel(languages, subwords, embeddings, weights, training.min_confidence)
+    return _calibrate(model, calibrating) if calibrating else model
 
 
 def _bags(batches: Batches, subwords: Subwords) -> Batches:
@@ -203,8 +204,8 @@ def _descend(
     return embeddings, weights
 
 
-def _calibrate(model: LanguageModel, examples: Sequence[_Example], precision: float):
-    """Scale the logits for the best likelihood, then accept as much as ``precision`` allows."""
+def _calibrate(model: LanguageModel, examples: Sequence[_Example]) -> LanguageModel:
+    """Scale the logits so that examples which the model has not seen are likeliest."""
     truth = np.array([example.language for example in examples])
     sizes = np.array([[example.subwords] for example in examples])
     means = np.array([example.shares @ model.embeddings[example.buckets] for example in examples])
@@ -216,14 +217,7 @@ def _calibrate(model: LanguageModel, examples: Sequence[_Example], precision: fl
 
     scalings = product(np.geomspace(0.25, 8, 16).tolist(), (0.0, 5.0, 15.0, 50.0, 150.0))
     candidates = (replace(model, sharpness=scale, half_evidence=half) for scale, half in scalings)
-    model = min(candidates, key=surprise)
-
-    chances = model.probabilities(logits, sizes)
-    scores, right = chances.max(axis=1), chances.argmax(axis=1) == truth
-    thresholds = np.arange(50, 100) / 100
-    accepted = scores >= thresholds[:, None]
-    precise = (accepted & right).sum(axis=1) >= precision * accepted.sum(axis=1)
-    return replace(model, threshold=float(thresholds[precise].min(initial=thresholds[-1])))
+    return min(candidates, key=surprise)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

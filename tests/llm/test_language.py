@@ -45,6 +45,16 @@ def test_scores_are_low_and_texts_rejected_where_labels_cannot_be_told_apart(spa
     assert not model.verdict(prose(1000, lang="bb"))[2]
 
 
+def test_foreign_passages_and_wrong_labels_in_training_get_no_clean_text_rejected(spark):
+    quoting = [(seed, text + prose(0, 30) * (seed % 3 == 0), lang) for seed, text, lang in LABELLED]
+    mislabelled = [(seed, prose(seed), "bb") for seed in range(500, 506)]
+    model = train_language_model(frame(spark, quoting + mislabelled, DOCUMENTS))
+    for lang in SYLLABLES:
+        assert {model.verdict(prose(seed, 60, lang))[::2] for seed in range(100, 140)} == {
+            (lang, False)
+        }
+
+
 def test_order_partitioning_repeats_and_ids_do_not_change_the_model(spark, model):
     shuffled = [(None, text, lang) for _, text, lang in LABELLED[::-1] * 2]
     again = train_language_model(frame(spark, shuffled, DOCUMENTS).repartition(5))
