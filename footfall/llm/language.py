@@ -7,7 +7,7 @@ make the probabilities honest for texts of any length, so that a low one is a re
 """
 
 import sys
-import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -26,8 +26,15 @@ UNDETERMINED = "und"
 
 VERDICT = pa.schema([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
-_EXAMPLES = pa.schema(
-    [("draw", pa.int64()), ("lang", pa.string()), ("buckets", pa.binary()), ("counts", pa.binary())]
+_FITTED = pa.schema(
+    [
+        ("languages", pa.list_(pa.string())),
+        ("buckets", pa.binary()),
+        ("embeddings", pa.binary()),
+        ("weights", pa.binary()),
+        ("sharpness", pa.float64()),
+        ("half_evidence", pa.float64()),
+    ]
 )
 
 # Beside each whole text, the model learns from one excerpt with each of these numbers of words.
@@ -143,45 +150,57 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     subwords = Subwords(training.bucket_bits)
     labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"))
     sample = balanced_sample(labelled, "lang", training.max_documents, training.seed)
-    bags = map_batches(sample, lambda batches: _bags(batches, subwords), _EXAMPLES)
-    rows = sorted(each_row(bags.toArrow().to_batches()))
-
-    languages = tuple(sorted({lang for _, lang, _, _ in rows}))
-    held_back = _held_back_texts(rows, languages)
-    fitting, calibrating = [], []
-    for draw, lang, buckets, packed_counts in rows:
-        counts = np.frombuffer(packed_counts, np.float32)
-        size = int(counts.sum())
-        example = _Example(languages.index(lang), np.frombuffer(buckets, "u4"), counts / size, size)
-        (calibrating if (lang, draw) in held_back else fitting).append(example)
 
+    def fit(batches: Batches) -> Batches:
+        model = _fit(sorted(row for row in each_row(batches) if row[1]), subwords, training)
+        seen = np.flatnonzero(model.embeddings.any(axis=1))
+        arrays = [array.tobytes() for array in (seen, model.embeddings[seen], model.weights)]
+        yield to_batch([(model.languages, *arrays, model.sharpness, model.half_evidence)], _FITTED)
+
+    def matrix(packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed, np.float32).reshape(-1, training.dimensions)
+
+    fitted = map_batches(sample.coalesce(1), fit, _FITTED).collect()
+    if not fitted:
+        return _fit([], subwords, training)
+    ((languages, seen, rows, weights, *scaling),) = fitted
+    embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
+    embeddings[np.frombuffer(seen, np.intp)] = matrix(rows)
+    return LanguageModel(
+        tuple(languages), subwords, embeddings, matrix(weights), training.min_confidence, *scaling
+    )
+
+
+def _fit(sample: list[tuple[str, str]], subwords: Subwords, training: Training) -> LanguageModel:
+    """Every fifth text of each language is held back, so that even the rarest is also learned."""
+    texts_by_language = defaultdict(list)
+    for lang, text in sample:
+        if any(map(str.isalpha, text)):
+            texts_by_language[lang].append(text)
+
+    random, fitting, held_back = np.random.default_rng(training.seed), [], []
+    for language, texts in enumerate(texts_by_language.values()):
+        for number, text in enumerate(texts, 1):
+            examples = fitting if number % _CALIBRATION_ONE_IN else held_back
+            examples.extend(_examples(language, text, subwords, random))
+
+    languages = tuple(texts_by_language)
     embeddings, weights = _descend(fitting, len(languages), training)
     model = LanguageModel(languages, subwords, embeddings, weights, training.min_confidence)
-    return _calibrate(model, calibrating) if calibrating else model
-
-
-def _bags(batches: Batches, subwords: Subwords) -> Batches:
-    """The subword counts of each text and of a few excerpts, which share the text's ``draw``."""
-    for lang, text in each_row(batches):
-        words = (text or "").split()
-        draw = zlib.crc32(" ".join(words).encode())
-        random = np.random.default_rng(draw)
-        bags = []
-        for size in (len(words), *(size for size in _EXCERPT_WORDS if size < len(words))):
-            begin = random.integers(len(words) - size + 1)
-            found = np.concatenate(list(subwords.of(" ".join(words[begin : begin + size]))))
+    return _calibrate(model, held_back) if held_back else model
+
+
+def _examples(
+    language: int, text: str, subwords: Subwords, random: np.random.Generator
+) -> Iterator[_Example]:
+    """The subword counts of a whole text, and of a few excerpts from it."""
+    words = text.split()
+    for size in (len(words), *(size for size in _EXCERPT_WORDS if size < len(words))):
+        begin = random.integers(len(words) - size + 1)
+        found = np.concatenate(list(subwords.of(" ".join(words[begin : begin + size]))))
+        if len(found):
             buckets, counts = np.unique(found, return_counts=True)
-            if len(buckets):
-                bags.append((draw, lang, buckets.tobytes(), counts.astype(np.float32).tobytes()))
-        yield to_batch(bags, _EXAMPLES)
-
-
-def _held_back_texts(rows: Sequence[tuple], languages: Sequence[str]) -> set[tuple[str, int]]:
-    """Every fifth text of each language, so that even the rarest one is also learned."""
-    texts = sorted({(lang, draw) for draw, lang, _, _ in rows})
-    every_fifth = slice(_CALIBRATION_ONE_IN - 1, None, _CALIBRATION_ONE_IN)
-    per_language = ([text for text in texts if text[0] == lang] for lang in languages)
-    return {text for own in per_language for text in own[every_fifth]}
+            yield _Example(language, buckets, counts.astype(np.float32) / len(found), len(found))
 
 
 def _descend(
