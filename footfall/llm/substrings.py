@@ -9,8 +9,8 @@ are cut by content, in a way that brings equal windows together and loses none:
    passage travels in one piece.
 2. Passages are sorted by family and cut into shards of bounded size, through the middle of a large
    family if need be. A shard's suffix array and common prefixes show its repeats.
-3. For the families that reach over its edges, a shard passes on its distinct windows in suffix order.
-   These runs are merged by binary search, which shows the repeats between shards.
+3. For the families that reach over its edges, a shard passes on its distinct windows in suffix
+   order. These runs are merged by binary search, which shows the repeats between shards.
 
 Hashes only decide where bytes meet. What is removed is decided by comparing the bytes themselves.
 """
@@ -72,10 +72,11 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 2**19)
 
     Earlier means in a document with a smaller id, or further up in the same one. Texts are UTF-8
     bytes, null is empty, and no match crosses documents. Returns ``CLEANED`` for every row: its
-    length, the maximal ``removed`` byte ranges, and the ``kept`` bytes, which may split a character.
+    length, the maximal ``removed`` byte ranges, and the ``kept`` bytes, which may split a
+    character.
 
-    Rows without an id come last. Different texts with one id are ordered by a hash, and rows with the
-    same id and text are one document and get the same result. Other columns are ignored.
+    Rows without an id come last. Different texts with one id are ordered by a hash, and rows with
+    the same id and text are one document and get the same result. Other columns are ignored.
     ``shard_bytes`` bounds the text of one suffix array and has no effect on the result.
     """
     if not 8 <= window <= _SECTION_BYTES:
@@ -113,7 +114,8 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
 
     stretches = map_batches(texts.select("doc", "text"), find, _STRETCHES)
     section = F.xxhash64("doc", _section(F.col("first")))
-    families = (
+    # Spark splits a hot anchor only if it shuffles both sides for the join itself.
+    families = settle(
         stretches.groupBy("anchor")
         .agg(F.min(section).alias("family"), F.sum("places").alias("places"))
         .where(F.col("places") > 1)
@@ -203,14 +205,15 @@ def _search_shard(
 
     is_open = np.logical_or.reduceat(np.isin(family, open_families)[passage], firsts)
     run = np.empty(is_open.sum(), suffix_arrays.run_type(window))
-    run["bytes"] = sliding_window_view(text, window)[order[firsts[is_open]]].view(f"S{window}")[:, 0]
+    windows = sliding_window_view(text, window)[order[firsts[is_open]]]
+    run["bytes"] = windows.view(f"S{window}").ravel()
     run["doc_id"], run["doc"] = documents[earliest[is_open] >> 32].T
     run["start"] = earliest[is_open] & 0xFFFFFFFF
     return spans, run
 
 
 def _consecutive(positions: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of consecutive ``positions`` with equal ``keys`` begin and end, inclusively."""
+    """The first and last index of each run of consecutive ``positions`` with equal ``keys``."""
     heads = run_starts(positions - np.arange(len(positions)), *keys)
     return heads, heads + np.diff(heads, append=len(positions)) - 1
 
