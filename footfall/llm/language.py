@@ -4,12 +4,17 @@ The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 is the mean embedding of its character n-grams, and a linear softmax names the language. It is
 fitted by stochastic gradient descent on a bounded sample. A part of that sample is held back, to
 make the probabilities honest for texts of any length, so that a low one is a reason to reject.
+
+A softmax only chooses among the languages that it knows, and is often sure of a text in another
+one. So a text is also rejected if subwords that training never saw run through most of it.
 """
 
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
@@ -34,6 +39,7 @@ _FITTED = pa.schema(
         ("weights", pa.binary()),
         ("sharpness", pa.float64()),
         ("half_evidence", pa.float64()),
+        ("max_novelty", pa.float64()),
     ]
 )
 
@@ -43,6 +49,11 @@ _CALIBRATION_ONE_IN = 5
 _CHARACTERS_AT_ONCE = 2**15
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# Novelty is counted in phrases of about a dozen words. Every text is credited with a few familiar
+# ones, so that a name or a key does not make a short text foreign.
+_PHRASE_SUBWORDS = 200
+_CREDITED_PHRASES = 3
+
 
 @dataclass(frozen=True)
 class Training:
@@ -50,10 +61,16 @@ class Training:
 
     A text is rejected if the calibrated chance that its language is named rightly is below
     ``min_confidence``, as in Chow, "On optimum recognition error and reject tradeoff" (1970).
+
+    It is also rejected if its novelty is above both ``tolerated_novelty`` and a limit that texts
+    like the held-back ones exceed with a chance of ``false_alarm_rate`` at most. Too few held-back
+    texts to vouch for that rate, or a rate of 0, set no such limit.
     """
 
     max_documents: int = 2000
     min_confidence: float = 0.6
+    tolerated_novelty: float = 0.5
+    false_alarm_rate: float = 0.01
     bucket_bits: int = 17
     dimensions: int = 16
     epochs: int = 5
@@ -71,7 +88,7 @@ class Subwords:
         self._folded[letters] = [ord(chr(point).lower()[0]) for point in letters]
 
     def of(self, text: str) -> Iterator[np.ndarray]:
-        """The buckets of all subwords of ``text``, in arrays of bounded size."""
+        """The buckets of all subwords of ``text``, in its order and in arrays of bounded size."""
         padded = f" {text}   "
         for begin in range(0, len(padded) - 3, _CHARACTERS_AT_ONCE):
             stretch = padded[begin : begin + _CHARACTERS_AT_ONCE + 3].encode("utf-32-le")
@@ -80,12 +97,9 @@ class Subwords:
             two = (first * _HASH_FACTOR + second) * _HASH_FACTOR
             three = (two + third) * _HASH_FACTOR
             four = (three + fourth) * _HASH_FACTOR
-            within_words = [
-                two[(first | second) > 0],
-                three[second > 0] + 1,
-                four[(second > 0) & (third > 0)] + 2,
-            ]
-            yield np.concatenate(within_words) * _HASH_FACTOR >> self._shift
+            within_words = [(first | second) > 0, second > 0, (second > 0) & (third > 0)]
+            hashes = np.column_stack([two, three + 1, four + 2])[np.column_stack(within_words)]
+            yield hashes * _HASH_FACTOR >> self._shift
 
 
 @dataclass(frozen=True)
@@ -103,6 +117,7 @@ class LanguageModel:
     threshold: float
     sharpness: float = 1.0
     half_evidence: float = 0.0
+    max_novelty: float = 1.0
 
     def identify(self, text: Column | str) -> Column:
         """A ``VERDICT`` on each whole text: the likeliest ``lang``, its ``score`` and ``rejected``.
@@ -120,15 +135,34 @@ class LanguageModel:
         return identify_language(text)
 
     def verdict(self, text: str) -> tuple[str, float, bool]:
-        total, count = np.zeros(self.embeddings.shape[1]), 0
-        for buckets in self.subwords.of(text):
-            total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
-            count += len(buckets)
+        total, count, novelty = self.measure(text)
         if not count or not self.languages:
             return UNDETERMINED, 0.0, not count
         chances = self.probabilities(self.weights @ (total / count), count)
         best = chances.argmax()
-        return self.languages[best], float(chances[best]), bool(chances[best] < self.threshold)
+        rejected = chances[best] < self.threshold or novelty > self.max_novelty
+        return self.languages[best], float(chances[best]), bool(rejected)
+
+    def measure(self, text: str) -> tuple[np.ndarray, int, float]:
+        """A text's summed embeddings, its number of subwords, and its *novelty*.
+
+        That is the share of its phrases which hold a subword that training never saw. No more
+        phrases count than there are distinct such subwords, so one rare word may recur freely.
+        """
+        total, count = np.zeros(self.embeddings.shape[1]), 0
+        novel, phrases = 0, _CREDITED_PHRASES
+        for buckets in self.subwords.of(text):
+            total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+            count += len(buckets)
+            places = np.flatnonzero(self.unseen.take(buckets))
+            novel += min(len(set(places // _PHRASE_SUBWORDS)), len(set(buckets[places])))
+            phrases += math.ceil(len(buckets) / _PHRASE_SUBWORDS)
+        return total, count, novel / phrases
+
+    @cached_property
+    def unseen(self) -> np.ndarray:
+        """For each bucket, whether no subword of the training texts fell into it."""
+        return ~self.embeddings.any(axis=1)
 
     def probabilities(self, logits: np.ndarray, subwords: np.ndarray | int) -> np.ndarray:
         return _softmax(logits * self.sharpness * subwords / (subwords + self.half_evidence))
@@ -153,9 +187,10 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     def fit(batches: Batches) -> Batches:
         model = _fit(sorted(row for row in each_row(batches) if row[1]), subwords, training)
-        seen = np.flatnonzero(model.embeddings.any(axis=1))
+        seen = np.flatnonzero(~model.unseen)
         arrays = [array.tobytes() for array in (seen, model.embeddings[seen], model.weights)]
-        yield to_batch([(model.languages, *arrays, model.sharpness, model.half_evidence)], _FITTED)
+        calibration = model.sharpness, model.half_evidence, model.max_novelty
+        yield to_batch([(model.languages, *arrays, *calibration)], _FITTED)
 
     def matrix(packed: bytes) -> np.ndarray:
         return np.frombuffer(packed, np.float32).reshape(-1, training.dimensions)
@@ -163,12 +198,11 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     fitted = map_batches(sample.coalesce(1), fit, _FITTED).collect()
     if not fitted:
         return _fit([], subwords, training)
-    ((languages, seen, rows, weights, *scaling),) = fitted
+    ((languages, seen, rows, weights, *calibration),) = fitted
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     embeddings[np.frombuffer(seen, np.intp)] = matrix(rows)
-    return LanguageModel(
-        tuple(languages), subwords, embeddings, matrix(weights), training.min_confidence, *scaling
-    )
+    learned = tuple(languages), subwords, embeddings, matrix(weights)
+    return LanguageModel(*learned, training.min_confidence, *calibration)
 
 
 def _fit(sample: list[tuple[str, str]], subwords: Subwords, training: Training) -> LanguageModel:
@@ -179,7 +213,9 @@ def _fit(sample: list[tuple[str, str]], subwords: Subwords, training: Training)
             texts_by_language[lang].append(text)
 
     random, fitting, held_back = np.random.default_rng(training.seed), [], []
+    held_back_texts = []
     for language, texts in enumerate(texts_by_language.values()):
+        held_back_texts += texts[_CALIBRATION_ONE_IN - 1 :: _CALIBRATION_ONE_IN]
         for number, text in enumerate(texts, 1):
             examples = fitting if number % _CALIBRATION_ONE_IN else held_back
             examples.extend(_examples(language, text, subwords, random))
@@ -187,6 +223,7 @@ def _fit(sample: list[tuple[str, str]], subwords: Subwords, training: Training)
     languages = tuple(texts_by_language)
     embeddings, weights = _descend(fitting, len(languages), training)
     model = LanguageModel(languages, subwords, embeddings, weights, training.min_confidence)
+    model = replace(model, max_novelty=_novelty_limit(model, held_back_texts, training))
     return _calibrate(model, held_back) if held_back else model
 
 
@@ -239,6 +276,13 @@ def _calibrate(model: LanguageModel, examples: Sequence[_Example]) -> LanguageMo
     return min(candidates, key=surprise)
 
 
+def _novelty_limit(model: LanguageModel, texts: Sequence[str], training: Training) -> float:
+    """A conformal quantile: one more such text is equally likely to take any rank among them."""
+    novelties = [*sorted(novelty for *_, novelty in map(model.measure, texts)), 1.0]
+    rank = math.ceil(len(novelties) * (1 - training.false_alarm_rate))
+    return max(novelties[rank - 1], training.tolerated_novelty)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)

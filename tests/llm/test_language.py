@@ -30,6 +30,41 @@ def test_an_unknown_script_is_rejected(model, text):
     assert name in SYLLABLES and score < model.threshold and rejected
 
 
+def unlabelled_language(seed: int, words: int) -> str:
+    """Like the language "aa", but for one syllable."""
+    return prose(seed, words).replace("ke", "wy")
+
+
+@pytest.fixture(scope="module")
+def many_labelled(spark):
+    rows = [(seed, prose(seed, 40, lang), lang) for lang in ("aa", "bb") for seed in range(300)]
+    return frame(spark, rows, DOCUMENTS)
+
+
+@pytest.fixture(scope="module")
+def wary_model(many_labelled):
+    return train_language_model(many_labelled)
+
+
+def test_a_language_without_labels_is_rejected_however_sure_the_softmax_is(wary_model):
+    for seed in range(1000, 1030):
+        name, score, rejected = wary_model.verdict(unlabelled_language(seed, 200))
+        assert name == "aa" and score > 0.9 and rejected
+
+
+def test_a_foreign_quotation_or_name_gets_no_known_text_rejected(wary_model):
+    for seed in range(1000, 1030):
+        assert not wary_model.verdict(prose(seed, 200) + unlabelled_language(seed, 150))[2]
+        assert not wary_model.verdict(f"Xqzj {prose(seed, 20)} Wyxq")[2]
+        assert not wary_model.verdict(prose(seed, 600).replace("\n", " Xqzj "))[2]
+
+
+def test_novelty_counts_only_where_its_false_alarms_can_be_bounded(many_labelled, model):
+    trusting = train_language_model(many_labelled, Training(false_alarm_rate=0))
+    assert not trusting.verdict(unlabelled_language(1000, 200))[2]
+    assert trusting.max_novelty == model.max_novelty == 1
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_beginning(model, monkeypatch):
     text = prose(1, 10_000, "aa") + prose(1, 30_000, "bb")
     name, score, _ = model.verdict(text)
