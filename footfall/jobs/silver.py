@@ -11,6 +11,7 @@ clicks.
 
 import logging
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ from footfall.operators.sessions import (
     priced_slots,
     sessions_from_state,
 )
-from footfall.runtime import cached, materialize
+from footfall.runtime import at_once, cached, materialize
 from footfall.schemas import SESSION
 from footfall.sources.commits import Partition, Progress, Snapshot
 from footfall.sources.lake import Lake
@@ -154,11 +155,14 @@ def _store_changes(
     valid, rejects = split_by_contract(changes.where(is_added).drop("sign"), contract, lake.clock())
     # A removal goes by the start as well as the id, since an imported session may share the id.
     outdated = changes.select("session_id", "session_start")
-    for table, changed in zip(tables, map(set, partitions)):
+
+    def store(table: Table, changed: list[Partition]) -> None:
         if table == lake.sessions:
-            _replace_valid(table, changed, outdated, valid, progress)
+            _replace_valid(table, set(changed), outdated, valid, progress)
         else:
-            _replace_rejects(table, changed, outdated, rejects, progress)
+            _replace_rejects(table, set(changed), outdated, rejects, progress)
+
+    at_once(lake.spark, [partial(store, *target) for target in zip(tables, partitions)])
     return SessionCounts(valid_count, added_count - valid_count)
 
 

@@ -4,9 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,6 +77,27 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a private session, so that ``settings`` bind them and nothing else."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return private_session(spark, settings).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def at_once(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+    """Run independent steps side by side, so that the last tasks of one leave no cores idle.
+
+    They belong to the caller's job group. All of them have ended before a failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, if need be ``into`` another session.
 
@@ -89,8 +112,8 @@ def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -
 
 def write_partitioned(rows: DataFrame, column: str, location: str, **options: str) -> None:
     """Write a folder for each value of ``column``, splitting busy values over several files."""
-    with session_settings(rows.sparkSession, _ON_EVERY_CORE):
-        rows.hint("rebalance", column).write.partitionBy(column).save(location, **options)
+    balanced = under_settings(rows.hint("rebalance", column), _ON_EVERY_CORE)
+    balanced.write.partitionBy(column).save(location, **options)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -124,8 +147,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. Lost blocks are recomputed from lineage."""
     sized_by_data = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with session_settings(rows.sparkSession, sized_by_data):
-        rows.persist()
+    under_settings(rows, sized_by_data).persist()
     try:
         yield rows
     finally:

@@ -14,7 +14,7 @@ folder see only the files listed in it.
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import DataStreamReader
 from footfall.functions.json import is_one_line
 from footfall.functions.time import utc_date
 from footfall.operators.records import click_payload
-from footfall.runtime import literal_rows, write_partitioned
+from footfall.runtime import at_once, literal_rows, write_partitioned
 from footfall.schemas import DATE, TEXT, schema_of
 from footfall.sources import storage
 
@@ -64,9 +64,8 @@ class Bronze:
 
         A load with a ``name`` is stored only once, so that a retry cannot double its clicks.
         """
-        load = name or uuid.uuid4().hex
-        for kind, rows in route(records).items():
-            self._append(kind, rows, load)
+        load, routed = name or uuid.uuid4().hex, route(records).items()
+        at_once(self.spark, [partial(self._append, kind, rows, load) for kind, rows in routed])
 
     def upload_clicks(self, clicks: DataFrame, name: str | None = None) -> None:
         """Append typed clicks, which must have a ``received_at``, as JSON lines, once per name."""

@@ -1,6 +1,8 @@
 """What the library asks of a cluster: a shared folder, and plans that stay in the JVM."""
 
+from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -40,6 +42,36 @@ def test_a_private_session_inherits_settings_and_gives_none_back(spark):
     assert spark.conf.get(width) == "2" and SparkSession.getActiveSession().conf.get(width) == "2"
 
 
+def test_caching_and_partitioned_writes_leave_the_callers_session_alone(spark, tmp_path, capsys):
+    rows, views = spark.range(9).selectExpr("id", "id % 3 AS part"), spark.catalog.listTables()
+    with patch.object(type(spark.conf), "set", autospec=True) as set_value:
+        with runtime.cached(rows):
+            assert "InMemoryRelation" in physical_plan(rows.where("id > 3"), capsys)
+            runtime.write_partitioned(rows, "part", str(tmp_path / "parts"))
+            assert rows.storageLevel.useMemory
+    assert not [call for call in set_value.call_args_list if call.args[0] is spark.conf]
+    assert not rows.storageLevel.useMemory and spark.catalog.listTables() == views
+    assert spark.read.parquet(str(tmp_path / "parts")).count() == 9
+
+
+def test_steps_overlap_keep_the_callers_properties_and_all_end_before_a_failure(spark):
+    both_started, seen = Barrier(2, timeout=30), []
+
+    def failing():
+        both_started.wait()
+        raise OSError("made-up outage")
+
+    def counting():
+        both_started.wait()
+        seen.append((spark.range(5).count(), spark.sparkContext.getLocalProperty("owner")))
+
+    spark.sparkContext.setLocalProperty("owner", "refresh")
+    with pytest.raises(OSError, match="made-up outage"):
+        runtime.at_once(spark, [failing, counting])
+    spark.sparkContext.setLocalProperty("owner", None)
+    assert seen == [(5, "refresh")]
+
+
 def test_sessions_read_four_columns_and_shuffle_only_slots(spark, odd_extract, capsys):
     plan = physical_plan(sessions.priced_sessions(spark, odd_extract), capsys)
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_time)]" in plan

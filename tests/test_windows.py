@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 
