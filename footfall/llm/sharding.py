@@ -14,6 +14,8 @@ from footfall.llm.frames import uniform_draw
 from footfall.operators.windows import number_rows
 from footfall.runtime import materialize
 
+_KEY = ["stratum", "draw"]
+
 
 def assign_shards(
     docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0
@@ -27,28 +29,33 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    # Stored with a handle each, so that the texts stay out of both rankings.
-    stored = materialize(
-        docs.select(
-            F.monotonically_increasing_id().alias("handle"),
-            F.struct(F.col(stratum).alias("value")).alias("stratum"),
-            F.struct(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id").alias("draw"),
-            F.struct("*").alias("row"),
-        ),
-        "unsharded",
+    rows = docs.select(
+        F.struct(F.col(stratum).alias("value")).alias("stratum"),
+        F.struct(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id").alias("draw"),
+        F.struct("*").alias("row"),
+    )
+    # Keys are ranked in place of the texts. Only rows that share a key are stored, to number them.
+    keys = materialize(rows.groupBy(*_KEY).count(), "shard-keys")
+    shared = materialize(keys.where(F.col("count") > 1), "shared-keys")
+    repeated = rows.join(shared, _KEY, "left_semi")
+    copies = materialize(repeated.withColumn("copy", F.monotonically_increasing_id()), "copies")
+    singles = keys.where(F.col("count") == 1).drop("count")
+    order = _interleave(singles.unionByName(copies.drop("row"), allowMissingColumns=True))
+    positioned = rows.join(order.where(F.col("copy").isNull()), _KEY).unionByName(
+        copies.join(order.drop(*_KEY), "copy")
     )
-    order = _interleave(stored.drop("row"))
-    total, position = F.lit(max(stored.count(), 1)).cast("long"), F.col("position")
+
+    total, position = F.lit(max(order.count(), 1)).cast("long"), F.col("position")
     shard = F.call_function("div", position * shards, total)
     first_position = F.call_function("div", shard * total + shards - 1, F.lit(shards))
     placed = F.col("row").withField("shard", shard.cast("int"))
     placed = placed.withField("slot", position - first_position)
-    return stored.join(order, "handle").select(F.inline(F.array(placed)))
+    return positioned.select(F.inline(F.array(placed)))
 
 
-def _interleave(handles: DataFrame) -> DataFrame:
-    """Each ``handle``'s ``position``, from 0, in the order of fractional ranks."""
-    ranked = number_rows(handles, "number", ["stratum", "draw", "handle"])
+def _interleave(keys: DataFrame) -> DataFrame:
+    """The ``position``, from 0, of each key and ``copy`` in the order of fractional ranks."""
+    ranked = number_rows(keys, "number", [*_KEY, "copy"])
     # Each source starts at a phase of its own, or all tiny sources would meet in the middle.
     sources = ranked.groupBy("stratum").agg(
         F.count("*").alias("size"),
@@ -57,10 +64,10 @@ def _interleave(handles: DataFrame) -> DataFrame:
     )
     fraction = (F.col("number") - F.col("first") + F.col("phase")) / F.col("size")
     spread = ranked.join(materialize(sources, "sources"), "stratum").select(
-        "handle", "number", fraction.alias("fraction")
+        *keys.columns, "number", fraction.alias("fraction")
     )
     ordered = number_rows(spread, "position", ["fraction", "number"])
-    return ordered.select("handle", (F.col("position") - 1).alias("position"))
+    return ordered.select(*keys.columns, (F.col("position") - 1).alias("position"))
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:

@@ -66,6 +66,18 @@ def test_odd_rows_each_get_a_slot_without_python(spark, capsys, shards):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_a_row_that_fills_a_third_of_the_corpus_gets_a_slot_for_each_copy(spark):
+    rows = ROWS + [(None, None, None, "hot")] * 500
+    with session_settings(spark, SEVERAL_RANGES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_even_and_gapless(assign_shards(frame(spark, rows, DOCUMENTS), 7), len(rows), 7)
+
+
+def test_only_the_texts_of_repeated_rows_are_stored(spark):
+    sharded = assign_shards(frame(spark, ROWS + ROWS[:2], DOCUMENTS), 7)
+    stored = [pq.read_table(file) for file in sharded.inputFiles()]
+    assert sum(len(table) for table in stored if "row" in table.column_names) == 4
+
+
 def test_an_empty_table_and_no_shards(spark):
     assert values(assign_shards(documents(spark, []), 4)) == []
     with pytest.raises(ValueError, match="at least one"):
