@@ -68,17 +68,23 @@ def learn_decision_list(
     min_cover: int = 3,
     min_precision: float = 0.8,
     seed: int = 0,
+    negative_weight: float = 1.0,
 ) -> DecisionList:
-    """Cover the ``positive`` examples, until the next rule would be too rare or too often wrong."""
+    """Cover the ``positive`` examples, until the next rule would be too rare or too often wrong.
+
+    If the classes were sampled at different rates, a negative example stands for
+    ``negative_weight`` times as many rows as a positive one, and counts so against a rule.
+    """
     random, rules = np.random.default_rng(seed), []
     while positive.sum() >= min_cover:
         growing = _split(positive, random)
         grown = _grow(_subset(examples, growing), positive[growing])
         if not grown:
             break
-        conditions = _prune(grown, _subset(examples, ~growing), positive[~growing])
+        conditions = _prune(grown, _subset(examples, ~growing), positive[~growing], negative_weight)
         covered = _all_hold(conditions, examples)
-        rule = Rule(conditions, int(covered.sum()), float(positive[covered].mean()))
+        hits, misses = int(positive[covered].sum()), int((~positive[covered]).sum())
+        rule = Rule(conditions, hits + misses, hits / (hits + negative_weight * misses))
         if rule.covered < min_cover or rule.precision < min_precision:
             break
         rules.append(rule)
@@ -136,11 +142,14 @@ def _round_between(low: float, high: float) -> float:
     return next((value for value in rounded if abs(value - middle) < (high - low) / 4), low)
 
 
-def _prune(grown: tuple[Condition, ...], examples: Examples, positive: np.ndarray):
+def _prune(
+    grown: tuple[Condition, ...], examples: Examples, positive: np.ndarray, negative_weight: float
+) -> tuple[Condition, ...]:
     """The shortest beginning of a rule that does best on examples that it was not grown on."""
+    weights = np.where(positive, 1.0, negative_weight)
 
     def worth(length: int) -> float:
         covered = _all_hold(grown[:length], examples)
-        return (positive[covered].sum() + 1) / (covered.sum() + 2)
+        return (positive[covered].sum() + 1) / (weights[covered].sum() + 2)
 
     return grown[: max(range(1, len(grown) + 1), key=worth)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import each_value, to_batch
 from footfall.llm.decision_lists import DecisionList, learn_decision_list
 from footfall.llm.frames import Batches, balanced_sample, map_batches
+from footfall.runtime import materialize
 
 # The fixed rules: a text fails with fewer words, or with more of its words in repeated phrases.
 MIN_WORDS = 50
@@ -117,17 +118,23 @@ def learn_quality_rules(
 ) -> DecisionList:
     """Learn to recognise the texts whose ``quality`` in ``labels`` is 0, of those that pass so far.
 
-    At most ``max_examples`` labelled rows are fitted, with equal room for either class. Null labels
-    and ids teach nothing, a repeated label counts once, and conflicting ones both count. Without
-    enough examples of both classes, the list is empty and rejects nothing.
+    At most ``max_examples`` labelled rows are fitted, with equal room for either class, but a
+    rule's precision is reckoned by the shares of the classes among all labels. Null labels and ids
+    teach nothing, a repeated label counts once, and conflicting ones both count. Without enough
+    examples of both classes, the list is empty and rejects nothing.
     """
     labelled = statistics.where(~fails_fixed_rules()).join(
         labels.select("doc_id", (F.col("quality") == 0).alias("poor")).distinct(), "doc_id"
     )
     examples = labelled.withColumns(features()).select("doc_id", "poor", *FEATURES)
+    examples = materialize(examples.dropna().distinct(), "examples")
     sample = balanced_sample(examples, "poor", max_examples, seed).toArrow()
-    values = {name: sample[name].to_numpy() for name in FEATURES}
-    return learn_decision_list(values, sample["poor"].to_numpy(), seed=seed)
+    values, poor = {name: sample[name].to_numpy() for name in FEATURES}, sample["poor"].to_numpy()
+    if poor.all() or not poor.any():
+        return DecisionList()
+    all_poor, all_good = examples.agg(F.count_if("poor"), F.count_if(~F.col("poor"))).first()
+    weight = float(all_good / (~poor).sum() / (all_poor / poor.sum()))
+    return learn_decision_list(values, poor, seed=seed, negative_weight=weight)
 
 
 def judge_quality(statistics: DataFrame, rules: DecisionList) -> DataFrame:

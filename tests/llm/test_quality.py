@@ -1,9 +1,11 @@
 """Text statistics, and the rules that are learned from them."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm.decision_lists import Condition, DecisionList, Rule, learn_decision_list
-from footfall.llm.quality import judge_quality, learn_quality_rules, text_statistics
+from footfall.llm.quality import STATISTICS, judge_quality, learn_quality_rules, text_statistics
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support.rows import frame, in_order, values
@@ -53,6 +55,18 @@ def test_rules_learned_from_half_of_the_texts_judge_the_other_half(spark):
     assert values(judge_quality(statistics, rules), "doc_id", "kept") == list(enumerate(quality))
 
 
+@pytest.mark.parametrize("max_examples", [600, 50_000])
+def test_sampling_does_not_make_a_rule_seem_precise(spark, max_examples):
+    """Symbols mark only poor texts. Digits mark the other poor ones, but mostly good ones."""
+    kind = F.col("doc_id") % 100
+    signs = {"n_symbols": (kind == 0).cast("long") * 50, "n_digits": (kind >= 94).cast("long") * 50}
+    usual = dict.fromkeys(STATISTICS, F.lit(1)) | {"n_words": F.lit(100)}
+    statistics = spark.range(20_000).toDF("doc_id").withColumns(usual | signs)
+    labels = statistics.select("doc_id", (~kind.isin(0, 99)).cast("int").alias("quality"))
+    (rule,) = learn_quality_rules(statistics, labels, max_examples).rules
+    assert [condition.feature for condition in rule.conditions] == ["symbols_per_word"]
+
+
 def test_conjunctions_are_recovered_from_noisy_labels():
     random = np.random.default_rng(0)
 
