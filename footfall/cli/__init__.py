@@ -14,7 +14,7 @@ from footfall.cli import building, loading, reading, repairing, streams
 from footfall.cli.commands import commands_of, instant
 from footfall.jobs.gold import FailedBuildError
 from footfall.operators.merge import DuplicateKeyError, SchemaChangeError
-from footfall.runtime import build_session
+from footfall.runtime import build_session, reclaiming
 from footfall.sources.commits import ConcurrentWriteError
 from footfall.sources.lake import Lake
 from footfall.sources.storage import UnsafeLocationError
@@ -45,15 +45,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run, now, output = options.pop("run"), options.pop("now"), options.pop("output", None)
     places = [options.pop(name) for name in ("lake", "silver_database", "gold_database")]
     lake = Lake(spark or build_session(), *places)
-    try:
-        report = run(lake.at(now) if now else lake, **options)
-    except _REFUSALS as refusal:
-        log.error("%s", refusal)
-        return 1
-    if output:
-        report.write.parquet(output)
-    elif report is not None:
-        report.show(SHOWN_ROWS, truncate=False)
+    with reclaiming(lake.spark):
+        try:
+            report = run(lake.at(now) if now else lake, **options)
+        except _REFUSALS as refusal:
+            log.error("%s", refusal)
+            return 1
+        if output:
+            report.write.parquet(output)
+        elif report is not None:
+            report.show(SHOWN_ROWS, truncate=False)
     return 0
 
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ SESSION_DEFAULTS = {
     **REUSE_COMPILED_CODE,
 }
 
+# The folders that the innermost ``reclaiming`` block has made so far.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def build_session(
     app_name: str = "footfall", settings: Mapping[str, str] | None = None
@@ -107,9 +111,27 @@ def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -
     spark = rows.sparkSession
     location = scratch_folder(spark, label)
     rows.write.parquet(location)
+    _made_in_block.get([]).append(location)
     return (into or spark).read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def reclaiming(spark: SparkSession) -> Iterator[None]:
+    """When a block ends, remove the folders that ``materialize`` made in it, and nothing else.
+
+    What is computed from them must be written or shown within the block.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for location in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_partitioned(rows: DataFrame, column: str, location: str, **options: str) -> None:
     """Write a folder for each value of ``column``, splitting busy values over several files."""
     balanced = under_settings(rows.hint("rebalance", column), _ON_EVERY_CORE)

@@ -1,5 +1,6 @@
 """What the library asks of a cluster: a shared folder, and plans that stay in the JVM."""
 
+from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -21,6 +22,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_block_reclaims_what_it_stored_and_nothing_else(spark):
+    earlier = runtime.materialize(spark.range(3), "earlier")
+    scratch = Path(runtime.shared_folder(spark), "footfall")
+    before = set(scratch.iterdir())
+    with pytest.raises(ZeroDivisionError), runtime.reclaiming(spark):
+        result = runtime.scratch_folder(spark, "result")
+        runtime.materialize(earlier, "passing").write.parquet(result)
+        raise ZeroDivisionError
+    assert set(scratch.iterdir()) == before | {Path(result)}
+    assert earlier.count() == spark.read.parquet(result).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
