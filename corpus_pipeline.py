@@ -16,7 +16,7 @@ from footfall.llm.near_copies import drop_near_copies
 from footfall.llm.packing import pack_documents
 from footfall.llm.plans import END_OF_DOCUMENT_ID, load_vocabulary, read_table
 from footfall.llm.privacy import sanitise
-from footfall.runtime import build_session, materialize
+from footfall.runtime import build_session, materialize, reclaiming
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +70,9 @@ def main() -> None:
     parser.add_argument("corpus", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.corpus).write.parquet(options.output)
+    spark = build_session("corpus-pipeline")
+    with reclaiming(spark):
+        run(spark, options.corpus).write.parquet(options.output)
 
 
 if __name__ == "__main__":
