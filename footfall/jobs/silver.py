@@ -38,7 +38,7 @@ from footfall.runtime import at_once, cached, materialize
 from footfall.schemas import SESSION
 from footfall.sources.commits import Partition, Progress, Snapshot
 from footfall.sources.lake import Lake
-from footfall.sources.table import Table
+from footfall.sources.table import Draft, Table
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +144,11 @@ def _changes_since(table: Table, covered: int, newest: Snapshot) -> DataFrame:
 def _store_changes(
     lake: Lake, tables: Collection[Table], changes: DataFrame, progress: Progress
 ) -> SessionCounts:
-    """Replace, in each of ``tables``, the partitions in which changed sessions start."""
+    """Replace, in each of ``tables``, the partitions in which changed sessions start.
+
+    The tables are written side by side but committed in turn, so that a session is in quarantine
+    before it leaves silver.
+    """
     contract, is_added = session_contract(), F.col("sign") > 0
     added_count, valid_count, *partitions = changes.agg(
         F.count_if(is_added),
@@ -156,20 +160,24 @@ def _store_changes(
     # A removal goes by the start as well as the id, since an imported session may share the id.
     outdated = changes.select("session_id", "session_start")
 
-    def store(table: Table, changed: list[Partition]) -> None:
+    def stage(table: Table, changed: list[Partition]) -> tuple[Draft, Progress]:
         if table == lake.sessions:
-            _replace_valid(table, set(changed), outdated, valid, progress)
-        else:
-            _replace_rejects(table, set(changed), outdated, rejects, progress)
+            return _stage_valid(table, set(changed), outdated, valid)
+        return _stage_rejects(table, set(changed), outdated, rejects), {}
 
-    at_once(lake.spark, [partial(store, *target) for target in zip(tables, partitions)])
+    staged = at_once(lake.spark, [partial(stage, *target) for target in zip(tables, partitions)])
+    for table, (draft, notes) in zip(tables, staged):
+        table.publish(draft, {**progress, **notes})
     return SessionCounts(valid_count, added_count - valid_count)
 
 
-def _replace_valid(
-    table: Table, days: set[Partition], outdated: DataFrame, added: DataFrame, progress: Progress
-) -> None:
-    """Merge ``added`` by id. Only days that other jobs have written are searched for such ids."""
+def _stage_valid(
+    table: Table, days: set[Partition], outdated: DataFrame, added: DataFrame
+) -> tuple[Draft, Progress]:
+    """A draft with ``added`` merged by id, and the notes to commit with it.
+
+    Only days that other jobs have written are searched for such ids.
+    """
     current = table.snapshot()
     last_refresh = table.snapshot(current.progress.get("refreshed_in", 0))
     imported = current.without(last_refresh).partitions.union(current.progress.get("imported", []))
@@ -184,18 +192,18 @@ def _replace_valid(
             remaining = remaining.join(ids, "session_id", "left_anti")
         return added.unionByName(remaining)
 
-    notes = {**progress, "refreshed_in": current.snapshot_id + 1, "imported": list(imported)}
-    table.replace_partitions(days, change, notes)
+    notes = {"refreshed_in": current.snapshot_id + 1, "imported": list(imported)}
+    return table.stage_partitions(days, change), notes
 
 
-def _replace_rejects(
-    table: Table, periods: set[Partition], outdated: DataFrame, added: DataFrame, progress: Progress
-) -> None:
+def _stage_rejects(
+    table: Table, periods: set[Partition], outdated: DataFrame, added: DataFrame
+) -> Draft:
     def change(stored: DataFrame) -> DataFrame:
         remaining = stored.join(outdated, outdated.columns, "left_anti")
         return _keep_first_stamps(added, stored).unionByName(remaining)
 
-    table.replace_partitions(periods, change, progress)
+    return table.stage_partitions(periods, change)
 
 
 def _keep_first_stamps(rejects: DataFrame, stored: DataFrame) -> DataFrame:
@@ -268,6 +276,6 @@ def release_quarantined(lake: Lake, gap_minutes: int = GAP_MINUTES) -> DataFrame
         return stored.join(released, ["session_id", "session_start"], "left_anti")
 
     days, moved = lake.sessions.partitions_of(released), released.drop("old_revenue")
-    _replace_valid(lake.sessions, days, moved.select("session_id"), moved, progress={})
+    lake.sessions.publish(*_stage_valid(lake.sessions, days, moved.select("session_id"), moved))
     quarantine.replace_partitions(quarantine.partitions_of(released), without_released)
     return released

@@ -91,15 +91,15 @@ def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropTempView(view)
 
 
-def at_once(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+def at_once(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
     """Run independent steps side by side, so that the last tasks of one leave no cores idle.
 
-    They belong to the caller's job group. All of them have ended before a failure is raised.
+    Returns their results in order. They belong to the caller's job group, and all of them have
+    ended before a failure is raised.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
 
 
 def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ class Draft:
     base: Snapshot
     run: str
     content: Snapshot
+    operation: str = "overwrite"
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,7 @@ class Table:
     def publish(self, draft: Draft, progress: Progress | None = None) -> Snapshot:
         """Make a draft the whole content of the table, all at once."""
         content = draft.content
-        return self._commit(draft.base, "overwrite", content.schema, content.parts, progress)
+        return self._commit(draft.base, draft.operation, content.schema, content.parts, progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Replace the whole content of the table."""
@@ -160,11 +161,20 @@ class Table:
 
         No other partition is read or rewritten. Returned rows that belong in one are added to it.
         """
+        return self.publish(self.stage_partitions(partitions, change, add_columns), progress)
+
+    def stage_partitions(
+        self,
+        partitions: Collection[Partition],
+        change: Callable[[DataFrame], DataFrame],
+        add_columns: bool = False,
+    ) -> Draft:
+        """Do the writing of ``replace_partitions``, and leave the commit to ``publish``."""
         base = self.snapshot()
         replaced = base.only(partitions)
-        written = self._write(base, change(self.rows_of(replaced)), add_columns).content
-        parts = [*base.without(replaced).parts, *written.parts]
-        return self._commit(base, "merge", written.schema, parts, progress)
+        draft = self._write(base, change(self.rows_of(replaced)), add_columns)
+        parts = [*base.without(replaced).parts, *draft.content.parts]
+        return replace(draft, content=replace(draft.content, parts=parts), operation="merge")
 
     def restore(self, snapshot_id: int, discard_deliveries: bool = False) -> Snapshot:
         """Make an earlier snapshot current again, as a new commit. No data is read or copied.
