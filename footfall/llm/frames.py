@@ -61,11 +61,12 @@ def balanced_sample(rows: DataFrame, label: str, size: int, seed: int) -> DataFr
     """At most ``size`` distinct rows, with about equal room for each non-null value of ``label``.
 
     Rows are drawn by a hash of their content, so neither order nor partitioning matters, and they
-    are thinned out before anything is shuffled.
+    are thinned out before anything but hashes is shuffled. Copies of a row take up no room.
     """
-    totals = lookup_table(rows.groupBy(F.col(label).alias("label")).count().dropna(), "labels")
-    room = size / max(totals.count(), 1)
     drawn = rows.select(F.col(label).alias("label"), F.struct("*").alias("row"))
+    distinct_rows = F.count_distinct(F.xxhash64("row")).alias("count")
+    totals = lookup_table(drawn.groupBy("label").agg(distinct_rows).dropna(), "labels")
+    room = size / max(totals.count(), 1)
     return (
         drawn.join(totals, "label")
         .select((uniform_draw(seed, "row") * F.col("count")).alias("turn"), "row")

@@ -6,7 +6,8 @@ fitted by stochastic gradient descent on a bounded sample. A part of that sample
 make the probabilities honest for texts of any length, so that a low one is a reason to reject.
 
 A softmax only chooses among the languages that it knows, and is often sure of a text in another
-one. So a text is also rejected if subwords that training never saw run through most of it.
+one. So a text is also rejected if subwords that no labelled text has, in the sample or outside it,
+run through most of it.
 """
 
 import math
@@ -14,7 +15,6 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import each_row, each_value, to_batch
+from footfall.llm.arrays import each_row, each_value, scramble, to_batch
 from footfall.llm.frames import Batches, balanced_sample, map_batches
+from footfall.runtime import materialize
 
 UNDETERMINED = "und"
 
@@ -40,6 +41,15 @@ _FITTED = pa.schema(
         ("sharpness", pa.float64()),
         ("half_evidence", pa.float64()),
         ("max_novelty", pa.float64()),
+        ("usual_novelty", pa.list_(pa.float64())),
+    ]
+)
+
+# A row tells of one text, or of one bucket with the extreme digests of a partition's texts in it.
+_SCANNED = pa.schema(
+    [
+        ("lang", pa.string()),
+        *((name, pa.int64()) for name in ("digest", "family", "bucket", "lowest", "highest")),
     ]
 )
 
@@ -54,6 +64,9 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _PHRASE_SUBWORDS = 200
 _CREDITED_PHRASES = 3
 
+# Near copies are recognised by runs of about five words.
+_SHINGLE_SUBWORDS = 90
+
 
 @dataclass(frozen=True)
 class Training:
@@ -64,7 +77,8 @@ class Training:
 
     It is also rejected if its novelty is above both ``tolerated_novelty`` and a limit that texts
     like the held-back ones exceed with a chance of ``false_alarm_rate`` at most. Too few held-back
-    texts to vouch for that rate, or a rate of 0, set no such limit.
+    texts to vouch for that rate, or a rate of 0, set no such limit. A language whose own texts are
+    more novel than that gets a higher limit of its own.
     """
 
     max_documents: int = 2000
@@ -108,16 +122,21 @@ class LanguageModel:
 
     Logits are scaled by ``sharpness * n / (n + half_evidence)`` for a text of n subwords, since a
     mean over few subwords says less than the same mean over many.
+
+    ``unseen`` tells for each bucket whether no labelled text has a subword in it. A language's
+    limit on novelty is its entry in ``usual_novelty``, or ``max_novelty`` if that is higher.
     """
 
     languages: tuple[str, ...]
     subwords: Subwords
     embeddings: np.ndarray
     weights: np.ndarray
+    unseen: np.ndarray
     threshold: float
     sharpness: float = 1.0
     half_evidence: float = 0.0
     max_novelty: float = 1.0
+    usual_novelty: tuple[float, ...] = ()
 
     def identify(self, text: Column | str) -> Column:
         """A ``VERDICT`` on each whole text: the likeliest ``lang``, its ``score`` and ``rejected``.
@@ -140,7 +159,8 @@ class LanguageModel:
             return UNDETERMINED, 0.0, not count
         chances = self.probabilities(self.weights @ (total / count), count)
         best = chances.argmax()
-        rejected = chances[best] < self.threshold or novelty > self.max_novelty
+        limit = max(self.max_novelty, self.usual_novelty[best])
+        rejected = chances[best] < self.threshold or novelty > limit
         return self.languages[best], float(chances[best]), bool(rejected)
 
     def measure(self, text: str) -> tuple[np.ndarray, int, float]:
@@ -159,11 +179,6 @@ class LanguageModel:
             phrases += math.ceil(len(buckets) / _PHRASE_SUBWORDS)
         return total, count, novel / phrases
 
-    @cached_property
-    def unseen(self) -> np.ndarray:
-        """For each bucket, whether no subword of the training texts fell into it."""
-        return ~self.embeddings.any(axis=1)
-
     def probabilities(self, logits: np.ndarray, subwords: np.ndarray | int) -> np.ndarray:
         return _softmax(logits * self.sharpness * subwords / (subwords + self.half_evidence))
 
@@ -178,39 +193,92 @@ class _Example(NamedTuple):
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of ``docs``; no other column is read.
 
-    Rows without a label or a letter teach nothing, and repeated rows count once. The result does
-    not depend on the order or the partitioning of the rows.
+    Rows without a label or a letter teach nothing. All others add their subwords to the known ones,
+    and the sample takes one text at most from a family of copies. The result does not depend on the
+    order or the partitioning of the rows.
     """
     subwords = Subwords(training.bucket_bits)
-    labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"))
-    sample = balanced_sample(labelled, "lang", training.max_documents, training.seed)
+    labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
+    labelled = labelled.withColumn("digest", F.xxhash64("text"))
+    scanned = materialize(_scan(labelled, subwords, training), "subwords")
+    unseen, unshared = _rare_buckets(scanned, training)
+    families = scanned.groupBy("lang", "family").agg(F.min("digest").alias("digest"))
+    drawn = balanced_sample(families, "lang", training.max_documents, training.seed)
+    sample = labelled.join(F.broadcast(drawn), ["lang", "digest"]).select("lang", "text").distinct()
 
     def fit(batches: Batches) -> Batches:
-        model = _fit(sorted(row for row in each_row(batches) if row[1]), subwords, training)
-        seen = np.flatnonzero(~model.unseen)
+        model = _fit(sorted(each_row(batches)), subwords, unshared, training)
+        seen = np.flatnonzero(model.embeddings.any(axis=1))
         arrays = [array.tobytes() for array in (seen, model.embeddings[seen], model.weights)]
-        calibration = model.sharpness, model.half_evidence, model.max_novelty
+        calibration = model.sharpness, model.half_evidence, model.max_novelty, model.usual_novelty
         yield to_batch([(model.languages, *arrays, *calibration)], _FITTED)
 
     def matrix(packed: bytes) -> np.ndarray:
         return np.frombuffer(packed, np.float32).reshape(-1, training.dimensions)
 
-    fitted = map_batches(sample.coalesce(1), fit, _FITTED).collect()
+    fitted = map_batches(sample.repartition(1), fit, _FITTED).collect()
     if not fitted:
-        return _fit([], subwords, training)
-    ((languages, seen, rows, weights, *calibration),) = fitted
+        return _fit([], subwords, unseen, training)
+    ((languages, seen, rows, weights, *calibration, usual_novelty),) = fitted
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     embeddings[np.frombuffer(seen, np.intp)] = matrix(rows)
-    learned = tuple(languages), subwords, embeddings, matrix(weights)
-    return LanguageModel(*learned, training.min_confidence, *calibration)
+    learned = tuple(languages), subwords, embeddings, matrix(weights), unseen
+    return LanguageModel(*learned, training.min_confidence, *calibration, tuple(usual_novelty))
 
 
-def _fit(sample: list[tuple[str, str]], subwords: Subwords, training: Training) -> LanguageModel:
-    """Every fifth text of each language is held back, so that even the rarest is also learned."""
+def _scan(labelled: DataFrame, subwords: Subwords, training: Training) -> DataFrame:
+    """Read every ``lang``, whole ``text`` and ``digest`` once, into ``_SCANNED`` rows.
+
+    A text's ``family`` is the lowest hash of its shingles, which most of its near copies share.
+    """
+
+    def scan(batches: Batches) -> Batches:
+        lowest = np.full(2**training.bucket_bits, np.iinfo(np.int64).max)
+        highest = np.full(2**training.bucket_bits, np.iinfo(np.int64).min)
+        for batch in batches:
+            texts = []
+            for lang, text, digest in each_row([batch]):
+                shingles = []
+                for found in filter(len, subwords.of(text)):
+                    buckets = found.astype(np.intp)
+                    lowest[buckets[lowest.take(buckets) > digest]] = digest
+                    highest[buckets[highest.take(buckets) < digest]] = digest
+                    shingles.append(_lowest_shingle(found))
+                if shingles:
+                    texts.append((lang, digest, min(shingles), None, None, None))
+            yield to_batch(texts, _SCANNED)
+        seen = np.flatnonzero(lowest <= highest)
+        no_text = [pa.nulls(len(seen), kind) for kind in _SCANNED.types[:3]]
+        yield pa.record_batch([*no_text, seen, lowest[seen], highest[seen]], schema=_SCANNED)
+
+    return map_batches(labelled, scan, _SCANNED)
+
+
+def _lowest_shingle(buckets: np.ndarray) -> int:
+    sums = np.cumsum(scramble(buckets.astype(np.uint64))).view(np.int64)
+    first = sums[:_SHINGLE_SUBWORDS][-1]
+    return int((sums[_SHINGLE_SUBWORDS:] - sums[:-_SHINGLE_SUBWORDS]).min(initial=first))
+
+
+def _rare_buckets(scanned: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket, whether no text has a subword in it, and whether one text at most does."""
+    shared = (F.min("lowest") < F.max("highest")).alias("shared")
+    seen = scanned.dropna(subset="bucket").groupBy("bucket").agg(shared).toArrow()
+    texts = np.zeros(2**training.bucket_bits, np.int8)
+    texts[seen["bucket"].to_numpy()] = 1 + seen["shared"].to_numpy()
+    return texts == 0, texts <= 1
+
+
+def _fit(
+    sample: list[tuple[str, str]], subwords: Subwords, unshared: np.ndarray, training: Training
+) -> LanguageModel:
+    """Every fifth text of each language is held back, so that even the rarest is also learned.
+
+    The ``unshared`` buckets count as unseen, so each text is as novel as it would be if left out.
+    """
     texts_by_language = defaultdict(list)
     for lang, text in sample:
-        if any(map(str.isalpha, text)):
-            texts_by_language[lang].append(text)
+        texts_by_language[lang].append(text)
 
     random, fitting, held_back = np.random.default_rng(training.seed), [], []
     held_back_texts = []
@@ -222,8 +290,11 @@ def _fit(sample: list[tuple[str, str]], subwords: Subwords, training: Training)
 
     languages = tuple(texts_by_language)
     embeddings, weights = _descend(fitting, len(languages), training)
-    model = LanguageModel(languages, subwords, embeddings, weights, training.min_confidence)
-    model = replace(model, max_novelty=_novelty_limit(model, held_back_texts, training))
+    learned = languages, subwords, embeddings, weights, unshared
+    model = LanguageModel(*learned, training.min_confidence)
+    limit = _novelty_limit(model, held_back_texts, training)
+    usual = tuple(_usual_novelty(model, texts, training) for texts in texts_by_language.values())
+    model = replace(model, max_novelty=limit, usual_novelty=usual)
     return _calibrate(model, held_back) if held_back else model
 
 
@@ -283,6 +354,13 @@ def _novelty_limit(model: LanguageModel, texts: Sequence[str], training: Trainin
     return max(novelties[rank - 1], training.tolerated_novelty)
 
 
+def _usual_novelty(model: LanguageModel, texts: Sequence[str], training: Training) -> float:
+    """The same quantile within one language, or its highest novelty if it has too few texts."""
+    novelties = sorted(novelty for *_, novelty in map(model.measure, texts))
+    rank = math.ceil((len(novelties) + 1) * (1 - training.false_alarm_rate))
+    return novelties[min(rank, len(novelties)) - 1]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)

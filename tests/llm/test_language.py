@@ -1,5 +1,7 @@
 """Language identification, judged on texts that it has not seen."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -65,6 +67,38 @@ def test_novelty_counts_only_where_its_false_alarms_can_be_bounded(many_labelled
     assert trusting.max_novelty == model.max_novelty == 1
 
 
+def rich_prose(seed: int, words: int = 200, lexicon: int = 6000, signs: int = 24) -> str:
+    """A made-up language with more words than a few dozen texts can show."""
+    letters = [chr(0x4E00 + place) for place in range(signs)]
+    numbers = random.Random(seed).choices(range(lexicon), k=words)
+    return " ".join("".join(random.Random(number).choices(letters, k=4)) for number in numbers)
+
+
+@pytest.mark.parametrize("edited_words", [0, 1], ids=["exact copies", "near copies"])
+def test_a_third_of_all_rows_being_copies_gets_no_clean_text_rejected(spark, edited_words):
+    rows = [(seed, prose(seed, 40, lang), lang) for lang in SYLLABLES for seed in range(1200)]
+    clean = [rich_prose(seed) for seed in range(70)]
+    rows += [(0, text, "dd") for text in clean[:40]]
+    rows += [(0, f"{clean[0]} {rich_prose(seed, edited_words)}", "dd") for seed in range(1820)]
+    model = train_language_model(frame(spark, rows, DOCUMENTS))
+    assert {model.verdict(text)[::2] for text in clean} == {("dd", False)}
+    assert model.verdict(unlabelled_language(2000, 200))[2]
+
+
+def test_subwords_outside_the_sample_are_known(spark):
+    rows = [(seed, rich_prose(seed, 20), "dd") for seed in range(100)]
+    model = train_language_model(frame(spark, rows, DOCUMENTS), Training(max_documents=10))
+    assert {model.measure(text)[2] for _, text, _ in rows} == {0}
+
+
+def test_a_rare_language_with_ever_new_words_has_a_limit_of_its_own(spark):
+    rows = [(seed, prose(seed, 40, lang), lang) for lang in SYLLABLES for seed in range(500)]
+    rows += [(seed, rich_prose(seed), "dd") for seed in range(9)]
+    model = train_language_model(frame(spark, rows, DOCUMENTS))
+    assert {model.verdict(rich_prose(seed))[::2] for seed in range(100, 130)} == {("dd", False)}
+    assert model.verdict(unlabelled_language(2000, 200))[2]
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_beginning(model, monkeypatch):
     text = prose(1, 10_000, "aa") + prose(1, 30_000, "bb")
     name, score, _ = model.verdict(text)
@@ -121,3 +155,12 @@ def test_the_sample_is_bounded_and_leaves_room_for_a_rare_label(spark):
     sample = balanced_sample(frame(spark, rows, "id long, lang string"), "lang", size=100, seed=0)
     counts = dict(values(sample.groupBy("lang").count()))
     assert counts.pop("rare") == 9 and 25 < counts.pop("usual") < 75 and not counts
+
+
+def test_copies_take_up_no_room_in_the_sample(spark):
+    rows = [(number, "aa") for number in range(300)]
+    plain, flooded = (
+        values(balanced_sample(frame(spark, own, "id long, lang string"), "lang", size=100, seed=0))
+        for own in (rows, rows + rows[:1] * 3000)
+    )
+    assert flooded == plain
