@@ -31,9 +31,9 @@ class Policy:
     """A term is hidden from a disclosure of ``max_disclosure``, where 1 identifies the entity.
 
     It occurs with an entity if it is part of it or within ``context_terms`` of it. It must do so
-    in ``min_contexts`` documents that word it differently, since any rare word beside a single
-    mention, or beside copies of it, would seem to give the entity away. A generalised term keeps
-    ``stem_length`` characters.
+    in ``min_contexts`` documents whose terms differ, wherever in the text, since any rare word
+    beside a single mention, or in copies of its document, would seem to give the entity away. A
+    generalised term keeps ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.8
@@ -54,7 +54,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     information = F.log(documents / F.count_distinct("row"))
     entities = mentions.groupBy("entity").agg(information.alias("information"))
     together = (
-        mentions.select("entity", "row", F.inline("context"))
+        mentions.select("entity", "row", "wording", F.explode("context").alias("term"))
         .groupBy("entity", "term", "row")
         .agg(F.min("wording").alias("wording"))
         .groupBy("entity", "term")
@@ -127,27 +127,26 @@ def _terms_by_text(texts: DataFrame) -> DataFrame:
 def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     """Each mention of an ``entity``, its ``row``, and the terms of its ``context``.
 
-    A term comes with the hash of its ``wording``: the terms to its left and right. A context ends
-    at the next identifier, so the rows of a text grow with its length and not with its pairs.
+    Its ``wording`` is a hash of all terms of its text, so a fixed name or signature does not make
+    two texts copies. A context ends at the next identifier, so the rows of a text grow with its
+    length and not with its pairs.
     """
     text = F.col("text")
 
-    def worded(terms: Column) -> Column:
-        def with_wording(term: Column, place: Column) -> Column:
-            wording = F.xxhash64(F.get(terms, place - 1), term, F.get(terms, place + 1))
-            return F.struct(term.alias("term"), wording.alias("wording"))
-
-        return F.transform(terms, with_wording)
-
     def in_context(spans: Column, gaps: Column) -> Column:
-        def mention(span: Column, place: Column) -> Column:
+        def mention(wording: Column, span: Column, place: Column) -> Column:
             before = F.reverse(F.slice(F.reverse(F.get(gaps, place)), 1, reach))
             after = F.slice(F.get(gaps, place + 1), 1, reach)
-            context = let(F.concat(before, _terms(span["value"]), after), worded)
+            context = F.concat(before, _terms(span["value"]), after)
             entity = F.xxhash64(span["kind"], F.array_join(_terms(span["value"]), ""))
-            return F.struct(entity.alias("entity"), context.alias("context"))
-
-        return F.transform(spans, mention)
+            return F.struct(
+                entity.alias("entity"), wording.alias("wording"), context.alias("context")
+            )
+
+        return let(
+            F.xxhash64(_terms(text)),
+            lambda wording: F.transform(spans, lambda span, place: mention(wording, span, place)),
+        )
 
     def of_text(spans: Column) -> Column:
         gaps = F.transform(gaps_around(text, spans), _terms)

@@ -75,6 +75,28 @@ def test_a_term_is_revealing_by_its_mutual_information_and_not_by_being_copied(s
     ]
 
 
+def test_a_fixed_name_address_or_signature_in_different_texts_is_hidden(spark):
+    # The people and their details are made up for the test.
+    padding = "with the best wishes from all of us at the office"
+    signature = f"{padding} Quuxley {CARD} {padding}"
+    fixed = [f"Ann Zyxler {PHONE}", "ann.vorquist@example.com", signature]
+    texts = [f"{prose(seed, 9)} {part} {prose(-seed, 9)}" for part in fixed for seed in (1, 2, 3)]
+    numbers = "1 555 010 0199 or 4111 1111"
+    others = [f"{prose(seed)} ann example com {padding} {numbers}" for seed in range(200)]
+    docs = documents(spark, texts + others)
+    assert {term: disclosure for term, disclosure, _ in values(revealing_terms(docs))} == {
+        name: pytest.approx(1) for name in ("zyxler", "vorquist", "quuxley")
+    }
+    cleaned = dict(values(sanitise(docs), "doc_id", "text"))
+    assert "Ann [REMOVED] [PHONE]" in cleaned[0] and "office [REMOVED] [CARD]" in cleaned[6]
+
+
+def test_texts_that_differ_in_case_spacing_or_punctuation_are_copies(spark):
+    copies = [f"ask Zyxler {PHONE}", f"ASK  Zyxler {PHONE}", f"Ask Zyxler: {PHONE}!"]
+    others = [prose(seed, 5) for seed in range(50)]
+    assert values(revealing_terms(documents(spark, copies + others))) == []
+
+
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
 def test_revealing_terms_are_hidden_everywhere(spark, monkeypatch, capsys, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
