@@ -88,9 +88,16 @@ def replay_bronze(lake: Lake, ingest_dates: Collection[date] | None = None) -> N
 
 
 def clicks_from_bronze(lake: Lake) -> DataFrame:
-    """Every click: decoded afresh where bronze has its date, otherwise from the stored events."""
+    """Every click: decoded afresh where bronze has its date, otherwise from the stored events.
+
+    The listing tells which dates bronze has. Only files so small that they may be empty are opened
+    to find out, and only if their date has no other.
+    """
+    days = lake.events.partitions_of(lake.bronze.filled_files())
     lines, events = lake.bronze.read(), lake.events.snapshot()
-    expired = events.without(events.only(lake.events.partitions_of(lines)))
+    if events.partitions - days - {None}:
+        days |= lake.events.partitions_of(lines.where(~F.unix_date("ingest_date").isin(list(days))))
+    expired = events.without(events.only(days))
     return accepted(decode_records(lines), "ingest_date").unionByName(lake.events.rows_of(expired))
 
 

@@ -33,12 +33,16 @@ RETENTION_DAYS = 30
 # A backlog is read in deliveries of at most this size, so that a failure repeats only one of them.
 DELIVERY_BYTES = 512 * 1024**3
 
+# A compressed file without a line still has a header, which may hold a name of up to 255 bytes.
+EMPTY_FILE_BYTES = 512
+
 UPLOADS, STREAM = "uploads", "stream"
 RAW_CLICKS, ERRORS = "raw_clicks", "errors"
 FILE_FORMATS = {RAW_CLICKS: "text", ERRORS: "json"}
 
 _PAYLOAD = schema_of(payload=TEXT)
-_LANDED = schema_of(_PAYLOAD, ingest_date=DATE)
+_DATED = schema_of(ingest_date=DATE)
+_LANDED = schema_of(_PAYLOAD, _DATED)
 
 
 def route(records: DataFrame) -> dict[str, DataFrame]:
@@ -75,14 +79,22 @@ class Bronze:
 
     def read(self, kind: str = RAW_CLICKS) -> DataFrame:
         """``payload`` and ``ingest_date`` of everything that has not expired."""
-        folders = [self.folder(origin, kind) for origin in (UPLOADS, STREAM)]
-        scans = [
-            self._scan(self.spark.read, folder, kind)
-            for folder in folders
-            if storage.exists(self.spark, folder)
-        ]
+        scans = [self._scan(self.spark.read, folder, kind) for folder in self._folders(kind)]
         return reduce(DataFrame.union, scans, literal_rows(self.spark, [], _LANDED))
 
+    def filled_files(self) -> DataFrame:
+        """The ``ingest_date`` of each unexpired file of raw clicks that is too large to be empty.
+
+        The files are listed but not opened.
+        """
+        listings = [
+            self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+            for folder in self._folders(RAW_CLICKS)
+        ]
+        is_filled = F.col("length") > EMPTY_FILE_BYTES
+        dates = [self._unexpired(files.where(is_filled)) for files in listings]
+        return reduce(DataFrame.union, dates, literal_rows(self.spark, [], _DATED))
+
     def read_stream(self, delivery_bytes: int = DELIVERY_BYTES) -> DataFrame:
         """The raw clicks as a stream, whose checkpoint hands over each file exactly once."""
         scans = []
@@ -118,6 +130,10 @@ class Bronze:
     def _horizons(self) -> str:
         return f"{self.location}/expired_before"
 
+    def _folders(self, kind: str) -> list[str]:
+        folders = [self.folder(origin, kind) for origin in (UPLOADS, STREAM)]
+        return [folder for folder in folders if storage.exists(self.spark, folder)]
+
     def _append(self, kind: str, rows: DataFrame, load: str) -> None:
         """The files of a load appear all at once or not at all."""
         folder = self.folder(UPLOADS, kind)
@@ -131,7 +147,10 @@ class Bronze:
         self, reader: DataFrameReader | DataStreamReader, folder: str, kind: str
     ) -> DataFrame:
         files = reader.load(folder, FILE_FORMATS[kind], _PAYLOAD, recursiveFileLookup=True)
-        dated = files.select("payload", _ingest_date().alias("ingest_date"))
+        return self._unexpired(files, "payload")
+
+    def _unexpired(self, files: DataFrame, *columns: str) -> DataFrame:
+        dated = files.select(*columns, _ingest_date().alias("ingest_date"))
         horizon = self.horizon()
         return dated if horizon == date.min else dated.where(F.col("ingest_date") >= horizon)
 

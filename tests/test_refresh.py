@@ -1,15 +1,18 @@
 """The batch jobs under retries, outages, late clicks and failing tests."""
 
+import gzip
+import json
 import random
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall import Lake
 from footfall.jobs import gold, silver
-from footfall.jobs.ingest import load_clicks, replace_catalog
+from footfall.jobs.ingest import clicks_from_bronze, load_bronze, load_clicks, replace_catalog
 from footfall.jobs.refresh import rebuild_from_bronze, refresh
 from footfall.marts.revenue import daily_revenue
 from footfall.operators.merge import DuplicateKeyError
@@ -325,3 +328,43 @@ def test_a_backfill_cuts_no_session_and_drops_groups_that_vanished(spark, lake):
         ]
     with pytest.raises(ValueError, match="before it starts"):
         gold.backfill_daily_revenue(lake, second_day, DAY)
+
+
+def land_file(lake, day, *users):
+    """Put a file of made-up clicks into bronze, as another tool would."""
+    folder = Path(lake.bronze.folder("uploads", "raw_clicks"), f"ingest_date=2024-03-0{day}")
+    folder.mkdir(parents=True, exist_ok=True)
+    lines = [json.dumps({"user_id": user, "event_time": "2024-03-01T10:00:00Z"}) for user in users]
+    file = folder / "clicks.json.gz"
+    with gzip.open(file, "wt") as text:
+        text.write("\n".join(lines))
+    return file
+
+
+def test_a_backfill_does_not_read_bronze_to_learn_its_dates(lake):
+    users = [f"u{number}" for number in range(1000)]
+    large, _ = land_file(lake, 1, *users), land_file(lake, 2, "a")
+    load_bronze(lake)
+
+    # Corrupted on purpose until the clicks are asked for.
+    content = large.read_bytes()
+    large.write_bytes(bytes(len(content)))
+    replayed = clicks_from_bronze(lake)
+    large.write_bytes(content)
+    assert values(replayed, "user_id") == [(user,) for user in sorted(["a", *users])]
+
+
+def test_stored_events_stand_in_for_exactly_the_dates_that_have_no_line_in_bronze(spark, lake):
+    many = [f"u{number}" for number in range(1000)]
+    land_file(lake, 1, *many)
+    files = [land_file(lake, day, user) for day, user in enumerate("abcd", start=2)]
+    load_bronze(lake)
+    load_clicks(lake, clicks(spark, click("typed", "10:00")), load_number=0)
+
+    lake.bronze.expire(at("2024-03-02"), retention_days=0)
+    files[0].write_bytes(b"")
+    land_file(lake, 3)
+    land_file(lake, 4, None)
+    land_file(lake, 5, "twice", "twice", "")
+    expected = sorted([*many, "a", "b", "twice", "twice", "", "typed"])
+    assert values(clicks_from_bronze(lake), "user_id") == [(user,) for user in expected]

@@ -238,6 +238,19 @@ def test_landing_runs_at_an_interval_and_never_edits_a_file(lake, record_feed):
     assert lake.bronze.read().count() == 2
 
 
+def test_only_files_that_the_landing_has_committed_count_as_filled(lake, record_feed, settings):
+    send_records(record_feed, *[(f"u{number}", "10:00") for number in range(2000)])
+    ingest.land_in_bronze(record_feed.stream(), lake.bronze, settings).wait()
+
+    # A made-up leftover of a delivery that failed.
+    landed, _ = min(files_under(lake.bronze.folder("stream", "raw_clicks"), "part-*.gz"))
+    leftover = landed.parent.with_name("ingest_date=2020-01-01")
+    leftover.mkdir()
+    (leftover / landed.name).write_bytes(landed.read_bytes())
+    (day,) = set(values(lake.bronze.read(), "ingest_date"))
+    assert set(values(lake.bronze.filled_files())) == {day}
+
+
 def test_a_replayed_delivery_of_order_changes_is_merged_once(spark, lake, settings):
     changes = Feed(spark, f"{lake.location}/changes", ORDER_CHANGE)
     changes.send(frame(spark, [{"order_id": 1, "change_seq": 1, "op": "I"}], ORDER_CHANGE))
