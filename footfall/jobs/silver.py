@@ -107,21 +107,21 @@ def _continue_state(table: Table, new: DataFrame, gap_minutes: int, progress: Pr
     """Replace the last sessions, and the earlier ones that ``new`` slots can reach or renumber."""
     state = table.snapshot()
     earliest = new.groupBy(F.col("user_id").alias("user")).agg(F.min("first_time").alias("since"))
-    is_reached = (F.col("user_id") == F.col("user")) & (F.col("next_start") > F.col("since"))
+    same_user = F.col("user_id") == F.col("user")
+    is_reached = F.col("next_start") > F.col("since")
 
     (first_day,) = new.agg(time_bucket(F.min("first_time"), DAY)).first()
     days = {day for day in state.partitions if None not in (day, first_day) and day >= first_day}
     if days:
         candidates = table.rows_of(state.only(days))
-        days = table.partitions_of(candidates.join(earliest, is_reached, "left_semi"))
-
-    def change(stored: DataFrame) -> DataFrame:
-        last, earlier = (stored.where(test("next_start")) for test in (F.isnull, F.isnotnull))
-        reopened = last.union(earlier.join(earliest, is_reached, "left_semi"))
-        continued = continue_sessions(reopened, new, gap_minutes)
-        return continued.union(earlier.join(earliest, is_reached, "left_anti"))
-
-    return table.replace_partitions({None, *days}, change, progress)
+        days = table.partitions_of(candidates.join(earliest, same_user & is_reached, "left_semi"))
+
+    # Reopened and kept sessions come from the same join, so that they share one shuffle.
+    last, earlier = table.rows_of(state.only({None})), table.rows_of(state.only(days))
+    matched, reopens = earlier.join(earliest, same_user, "left"), is_reached.eqNullSafe(True)
+    reopened, kept = (matched.where(side).select(*last.columns) for side in (reopens, ~reopens))
+    rows = continue_sessions(last.union(reopened), new, gap_minutes).union(kept)
+    return table.replace_partitions({None, *days}, lambda _: rows, progress)
 
 
 def _changes_since(table: Table, covered: int, newest: Snapshot) -> DataFrame:

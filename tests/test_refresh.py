@@ -3,9 +3,11 @@
 import gzip
 import json
 import random
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from footfall.marts.revenue import daily_revenue
 from footfall.operators.merge import DuplicateKeyError
 from footfall.operators.quality import valid_sessions
 from footfall.operators.sessions import build_sessions
+from footfall.runtime import session_settings, write_partitioned
 from footfall.schemas import SESSION
 from tests.support.faults import stopped_at, unreadable
 from tests.support.rows import PRODUCTS, at, click, clicks, frame, products, values
@@ -138,6 +141,31 @@ def test_an_hour_of_clicks_that_come_on_time_opens_no_file_of_an_earlier_day(spa
     assert values(lake.daily_revenue.read()) == values(daily_revenue(lake.sessions.read()))
 
 
+def test_late_clicks_rewrite_the_state_from_one_scan_of_its_last_and_one_of_its_earlier_days(lake):
+    load_and_refresh(lake, *FIRST_LOAD, click("b", "12:00"))
+    with patch("footfall.sources.table.write_partitioned", wraps=write_partitioned) as write:
+        load_and_refresh(lake, JOINING_CLICK)
+
+    state = write.call_args_list[0].args[0]
+    with session_settings(lake.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(state.collect()) == 4
+    plan = state._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[\S*session_number", plan)) == 2
+
+
+def test_late_clicks_that_are_odd_repeated_or_absent_give_the_sessions_of_one_rebuild(lake):
+    users, no_time = ["a", "", "quiet", None], ("a", "view", "p1", None, None, at("10:00"))
+    load_and_refresh(lake, *[click(user, f"{hour}:00") for user in users for hour in (10, 11, 12)])
+    late = [click("a", "10:30", None, None), click("", "11:00"), click(None, "10:30"), no_time]
+    for load in (late * 2, [], [click("new", "09:00")]):
+        load_and_refresh(lake, *load)
+    assert values(lake.sessions.read()) == values(
+        build_sessions(lake.events.read(), lake.products.read())
+    )
+    counts = dict(values(lake.sessions.read(), "session_id", "event_count"))
+    assert (len(counts), counts["a-1"], counts["-2"], counts["quiet-2"]) == (9, 4, 3, 1)
+
+
 def test_gold_loses_an_imported_session_when_a_new_one_takes_its_id(spark, lake):
     imported = "a-1", "a", "books", 7, Decimal(99), at("2023-01-01"), at("2023-01-01")
     silver.import_sessions(lake, frame(spark, [imported], SESSION), "old job")
