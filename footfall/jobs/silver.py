catalog_repricing: replace repriced sessions without reading the old ones

Symptom: After a new catalog, a refresh read the whole old session state and the whole sessions table, only to remove every stored row with an anti join.
Evidence: On 2.2 million clicks, storing the repriced sessions read 1,255,941 rows and shuffled 64 MB in 13 stages to write 416,454 sessions.
Fix: Each table's commits count its refreshes. If no other job has written silver or its quarantine, a fresh build replaces them outright and times of quarantine are still carried over; otherwise they are merged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 897 -> 805 s, shuffle 2.63 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3383 -> 2883 s, shuffle 15.80 -> 12.60 GB, spill 0.08 -> 0.08 GB, read 27.81 -> 16.26 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 907 -> 877 s, shuffle 2.46 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.60 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -71,10 +71,13 @@ def refresh_sessions(lake: Lake, gap_minutes: int = GAP_MINUTES) -> SessionCount
         if covered < state.snapshot_id:
             behind.setdefault(covered, []).append(table)
 
-    counts = SessionCounts(0, 0)
+    counts, progress = SessionCounts(0, 0), {"session_state": state.snapshot_id}
     for covered, tables in behind.items():
-        with cached(_changes_since(lake.session_state, covered, state)) as changes:
-            counts = _store_changes(lake, tables, changes, {"session_state": state.snapshot_id})
+        # A fresh build outdates all that earlier refreshes stored, so none of it need be looked up.
+        is_afresh = _built_afresh_since(lake.session_state.snapshot(covered), state)
+        whole = is_afresh and all(_only_refreshed(table.snapshot()) for table in tables)
+        with cached(_changes_since(lake.session_state, 0 if whole else covered, state)) as changes:
+            counts = _store_changes(lake, tables, changes, progress, whole)
     log.info("built %d valid and %d quarantined sessions", *counts)
     return counts
 
@@ -124,6 +127,15 @@ def _continue_state(table: Table, new: DataFrame, gap_minutes: int, progress: Pr
     return table.replace_partitions({None, *days}, lambda _: rows, progress)
 
 
+def _built_afresh_since(known: Snapshot, newest: Snapshot) -> bool:
+    return known.progress.get("built_afresh") != newest.progress["built_afresh"]
+
+
+def _only_refreshed(stored: Snapshot) -> bool:
+    """Whether every commit of a table was a refresh, so that all its rows come from the state."""
+    return stored.progress.get("refreshes", 0) == stored.snapshot_id
+
+
 def _changes_since(table: Table, covered: int, newest: Snapshot) -> DataFrame:
     """The sessions that a newer state has added (``sign`` 1) or removed (``sign`` -1).
 
@@ -135,16 +147,16 @@ def _changes_since(table: Table, covered: int, newest: Snapshot) -> DataFrame:
         for own, other, sign in ((newest, known, 1), (known, newest, -1))
     )
     changes = added.union(removed)
-    if known.progress.get("built_afresh") != newest.progress["built_afresh"]:
+    if _built_afresh_since(known, newest):
         return changes
     net = changes.groupBy(*SESSION.names).agg(F.sum("sign").alias("sign"))
     return net.where(F.col("sign") != 0)
 
 
 def _store_changes(
-    lake: Lake, tables: Collection[Table], changes: DataFrame, progress: Progress
+    lake: Lake, tables: Collection[Table], changes: DataFrame, progress: Progress, whole: bool
 ) -> SessionCounts:
-    """Replace, in each of ``tables``, the partitions in which changed sessions start.
+    """Replace the partitions in which changed sessions start, or the ``whole`` of ``tables``.
 
     The tables are written side by side but committed in turn, so that a session is in quarantine
     before it leaves silver.
@@ -158,21 +170,23 @@ def _store_changes(
 
     valid, rejects = split_by_contract(changes.where(is_added).drop("sign"), contract, lake.clock())
     # A removal goes by the start as well as the id, since an imported session may share the id.
-    outdated = changes.select("session_id", "session_start")
+    outdated = None if whole else changes.select("session_id", "session_start")
 
     def stage(table: Table, changed: list[Partition]) -> tuple[Draft, Progress]:
+        replaced = table.snapshot().partitions if whole else set(changed)
         if table == lake.sessions:
-            return _stage_valid(table, set(changed), outdated, valid)
-        return _stage_rejects(table, set(changed), outdated, rejects), {}
+            return _stage_valid(table, replaced, outdated, valid)
+        return _stage_rejects(table, replaced, outdated, rejects), {}
 
     staged = at_once(lake.spark, [partial(stage, *target) for target in zip(tables, partitions)])
     for table, (draft, notes) in zip(tables, staged):
-        table.publish(draft, {**progress, **notes})
+        refreshes = draft.base.progress.get("refreshes", 0) + 1
+        table.publish(draft, {**progress, **notes, "refreshes": refreshes})
     return SessionCounts(valid_count, added_count - valid_count)
 
 
 def _stage_valid(
-    table: Table, days: set[Partition], outdated: DataFrame, added: DataFrame
+    table: Table, days: set[Partition], outdated: DataFrame | None, added: DataFrame
 ) -> tuple[Draft, Progress]:
     """A draft with ``added`` merged by id, and the notes to commit with it.
 
@@ -187,7 +201,7 @@ def _stage_valid(
         days = days | table.partitions_of(searched.join(ids, "session_id", "left_semi"))
 
     def change(stored: DataFrame) -> DataFrame:
-        remaining = stored.join(outdated, outdated.columns, "left_anti")
+        remaining = _remaining(stored, outdated)
         if imported & days:
             remaining = remaining.join(ids, "session_id", "left_anti")
         return added.unionByName(remaining)
@@ -197,15 +211,21 @@ def _stage_valid(
 
 
 def _stage_rejects(
-    table: Table, periods: set[Partition], outdated: DataFrame, added: DataFrame
+    table: Table, periods: set[Partition], outdated: DataFrame | None, added: DataFrame
 ) -> Draft:
     def change(stored: DataFrame) -> DataFrame:
-        remaining = stored.join(outdated, outdated.columns, "left_anti")
-        return _keep_first_stamps(added, stored).unionByName(remaining)
+        return _keep_first_stamps(added, stored).unionByName(_remaining(stored, outdated))
 
     return table.stage_partitions(periods, change)
 
 
+def _remaining(stored: DataFrame, outdated: DataFrame | None) -> DataFrame:
+    """The stored sessions that are not ``outdated``. None stands for all, and reads nothing."""
+    if outdated is None:
+        return stored.limit(0)
+    return stored.join(outdated, outdated.columns, "left_anti")
+
+
 def _keep_first_stamps(rejects: DataFrame, stored: DataFrame) -> DataFrame:
     """A session that was already quarantined with the same values keeps its time of quarantine."""
     values = F.struct(*SESSION.names).alias("values")

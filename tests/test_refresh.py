@@ -263,6 +263,39 @@ def test_repricing_keeps_the_time_of_quarantine_of_a_session_that_stays_the_same
     ]
 
 
+def test_repricing_replaces_all_sessions_without_reading_the_old_ones(spark, lake):
+    odd = [click("", "2024-03-02 10:00", "purchase", "p2"), click("d", "10:00", None, None)]
+    load_and_refresh(lake, *FIRST_LOAD)
+    load_and_refresh(lake, *odd, *odd, click(None, "10:00"))
+    replace_catalog(lake, products(spark, [("p1", None, 12.0), ("p404", "maps", 4.0)]))
+    with (
+        unreadable(lake.session_state, [None, DAY_NUMBER]),
+        unreadable(lake.sessions, [DAY_NUMBER, DAY_NUMBER + 1]),
+    ):
+        with stopped_at(lake.sessions):
+            silver.refresh_sessions(lake)
+        assert silver.refresh_sessions(lake) == silver.SessionCounts(valid=4, quarantined=2)
+    assert sessions_in(lake.sessions) == [
+        ("a-1", 1, 0),
+        ("a-2", 1, 12),
+        ("c-1", 1, 4),
+        ("d-1", 2, 0),
+    ]
+    assert sessions_in(lake.quarantine_sessions) == [("-1", 2, None), ("b-1", 1, None)]
+
+
+@pytest.mark.parametrize("name", ["sessions", "quarantine_sessions"])
+def test_repricing_keeps_what_another_job_has_stored(spark, lake, name):
+    table, without_id = getattr(lake, name), (None, "x", None, 7, None, at("10:00"), None)
+    load_and_refresh(lake, *FIRST_LOAD)
+    table.append(frame(spark, [without_id] * 2, table.schema))
+    for catalog in ([], PRODUCTS):
+        replace_catalog(lake, products(spark, catalog))
+        silver.refresh_sessions(lake)
+    assert sessions_in(table)[-2:] == [(None, 7, None)] * 2
+    assert lake.sessions.read().count() + lake.quarantine_sessions.read().count() == 6
+
+
 def test_an_imported_session_is_not_removed_for_sharing_an_id_in_the_other_table(spark, lake):
     imported = "c-1", "c", "books", 7, Decimal(1), at("2023-01-01"), at("2023-01-01")
     silver.import_sessions(lake, frame(spark, [imported], SESSION), "old job")
